@@ -35,6 +35,7 @@ BATCH_JOBS = [
     loading.upsert_bars,
     loading.check_quality,
     loading.load_clean_bars,
+    loading.import_ticker_tables,
     files.load_ticker_lists,
     files.load_csv_bars,
     files.load_trades,
@@ -160,10 +161,13 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, metavar="FOLDER")
     query.add_argument("--target", metavar="PATH", help="publish the result here instead of showing its first rows")
 
-    compact = commands.add_parser("compact", help=_summary(_compact))
-    compact.set_defaults(action=_compact)
-    compact.add_argument("kind", choices=sorted(LAYOUTS), metavar="KIND", help="one of: %(choices)s")
-    compact.add_argument("path", metavar="TABLE")
+    for name, action in {"compact": _compact, "adopt": _adopt}.items():
+        upkeep = commands.add_parser(name, help=_summary(action))
+        upkeep.set_defaults(action=action)
+        upkeep.add_argument("kind", choices=sorted(LAYOUTS), metavar="KIND", help="one of: %(choices)s")
+        upkeep.add_argument("path", metavar="TABLE")
+        if action is _adopt:
+            upkeep.add_argument("--source", required=True, metavar="PATH")
     return parser
 
 
@@ -209,6 +213,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*table.superseded(), sep="\n")
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a table from existing Parquet data, which stays where it is and is only ever read."""
+    Table(spark, options.path, LAYOUTS[options.kind]).start_from(options.source)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")

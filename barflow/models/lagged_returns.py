@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from barflow.models.least_squares import LinearFit, fit_per_ticker, least_squares, ridge_slopes, root_mean_square
+from barflow.models.least_squares import (
+    LinearFit,
+    fit_per_ticker,
+    least_squares,
+    reduce_rows,
+    ridge_slopes,
+    root_mean_square,
+    solve_reduced,
+)
 from barflow.operators.series import DAILY, clipped_returns
 from barflow.schemas import DATE, DOUBLE, DOUBLES, INT, LONG
 
@@ -38,7 +46,7 @@ class _Examples(NamedTuple):
             return cls(np.empty((0, lags)), np.empty(0))
         return cls(sliding_window_view(returns[:-1], lags)[:, ::-1], returns[lags:])
 
-    def take(self, rows: np.ndarray) -> "_Examples":
+    def take(self, rows: np.ndarray | slice) -> "_Examples":
         return _Examples(self.inputs[rows], self.targets[rows])
 
     def with_lags(self, lags: Sequence[int]) -> "_Examples":
@@ -89,8 +97,10 @@ def select_lags(bars: DataFrame, split_date: date, n_lags: int = 10) -> DataFram
     """
 
     def study(train: _Examples, valid: _Examples) -> Iterator[dict]:
+        reduced = reduce_rows(*train)
+
         def attempt(lags: list[int]) -> dict:
-            model = least_squares(*train.with_lags(lags))
+            model = solve_reduced(reduced[:, [0, *lags, -1]])
             return model._asdict() | {"lags": lags, "valid_rmse": model.rmse(*valid.with_lags(lags))}
 
         current = attempt([])
@@ -145,17 +155,18 @@ def walk_forward(bars: DataFrame, n_lags: int = BASELINE_LAGS) -> DataFrame:
     """Per ticker and month, the error of the baseline as trained on everything before that month."""
 
     def fit(daily_return: np.ndarray, month: np.ndarray) -> Iterator[dict]:
-        inputs, targets = _Examples.of(daily_return, n_lags)
+        examples, earlier = _Examples.of(daily_return, n_lags), None
         for month_start, start, count in zip(*np.unique(month[n_lags:], return_index=True, return_counts=True)):
+            test = examples.take(slice(start, start + count))
             if start >= MIN_TRAINING_EXAMPLES:
-                test = slice(start, start + count)
                 yield {
                     "month_start": month_start.item(),
                     "n_train": start,
                     "n_test": count,
-                    "test_rmse": least_squares(inputs[:start], targets[:start]).rmse(inputs[test], targets[test]),
-                    "naive_rmse": root_mean_square(targets[test]),
+                    "test_rmse": solve_reduced(earlier).rmse(*test),
+                    "naive_rmse": root_mean_square(test.targets),
                 }
+            earlier = reduce_rows(*test, earlier)
 
     returns = clipped_returns(bars).withColumn("month", F.trunc("date", "month"))
     return fit_per_ticker(

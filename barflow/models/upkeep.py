@@ -13,7 +13,7 @@ from barflow.models.serving import LINEAR, roll_forward
 from barflow.models.window_linear import close_weights, fit_window_models
 from barflow.operators.downloads import only_listed
 from barflow.operators.series import finite_closes
-from barflow.operators.training_data import windows, with_lead_in
+from barflow.operators.training_data import windows
 
 
 def retraining_reasons(tickers: DataFrame, registry: DataFrame, **checks: DataFrame) -> DataFrame:
@@ -40,9 +40,8 @@ def backtest(challengers: DataFrame, champion_pairs: DataFrame, bars: DataFrame,
 
     The champion's are those it really served. The challenger, which has not seen these days, makes them anew.
     """
-    closes = with_lead_in(only_listed(finite_closes(bars), challengers), split_date)
     replayed = (
-        windows(closes, inputs="close")
+        windows(only_listed(finite_closes(bars), challengers), inputs="close")
         .where(F.col("date") >= split_date)
         .join(challengers, "ticker")
         .select("ticker", F.col("date").alias("as_of"), roll_forward(F.reverse("inputs")).alias("replayed"))

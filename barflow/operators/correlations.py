@@ -19,6 +19,9 @@ MIN_OBSERVATIONS = 20
 _MEMBERS = Series(("file_id",), ("ticker",))
 _SERIES_PER_JOIN_TASK = 2_000
 
+# A spread below this share of the sum of squares is what rounding leaves of a constant series.
+_CONSTANT_SHARE = 1e-13
+
 
 def feature_correlations(bars: DataFrame) -> DataFrame:
     """Per ticker, each feature's correlation with the next bar's return."""
@@ -74,44 +77,32 @@ def list_correlations(members: DataFrame, bars: DataFrame, tile_size: int = 64)
 
 def _correlate_tile(tile: pa.Table) -> pa.Table:
     """The pairs within the tile's one block of tickers, or between its two."""
-    days, returns = tile["days"].to_numpy(), tile["returns"].to_numpy()
-    calendar = np.unique(np.concatenate(days))
-    places = [np.searchsorted(calendar, own) for own in days]
-    matrix = np.full((len(days), len(calendar)), np.nan)
-    for row, place, values in zip(matrix, places, returns):
-        row[place] = values
-
-    # Each pair is computed over the dates of its shorter series, and so alike in every list that holds it.
-    by_length = np.lexsort([tile["ticker"].to_numpy(), [len(own) for own in days]])
-    one, other = by_length[np.array(np.triu_indices(len(days), 1))]
+    n_days, correlation = _correlation_matrix(tile["days"].to_numpy(), tile["returns"].to_numpy())
+    one, other = np.triu_indices(len(tile), 1)
     wanted = tile["partner"].to_numpy()[one] == tile["block"].to_numpy()[other]
     one, other = one[wanted], other[wanted]
-    n_days, correlation = np.zeros(len(one), np.int64), np.zeros(len(one))
-    for row in np.unique(one):
-        pairs, place = one == row, np.sort(places[row])
-        n_days[pairs], correlation[pairs] = _pearson_rows(matrix[row, place], matrix[np.ix_(other[pairs], place)])
     return pa.table(
         {
             "file_id": tile["file_id"].take(one),
             "one": tile["ticker"].take(one),
             "other": tile["ticker"].take(other),
-            "n_days": n_days,
-            "correlation": pa.array(correlation, mask=np.isnan(correlation)),
+            "n_days": n_days[one, other].astype(np.int64),
+            "correlation": pa.array(correlation[one, other], from_pandas=True),
         }
     )
 
 
-def _pearson_rows(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count and correlation of `own` with each row of `others`, where that is not NaN. Constant sides give NaN."""
-    common = ~np.isnan(others)
-    count = common.sum(axis=1)
-    first = common.argmax(axis=1)[:, None]
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        # Measuring from one of the values first makes a constant series exactly zero.
-        shifted = np.where(common, values - np.take_along_axis(values, first, axis=1), 0.0)
-        return (shifted - (shifted.sum(axis=1) / count)[:, None]) * common
+def _correlation_matrix(days: np.ndarray, returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every two series, their number of common days and their correlation on these, NaN if either is constant."""
+    calendar, places = np.unique(np.concatenate(days), return_inverse=True)
+    cells = np.repeat(np.arange(len(days)), [len(own) for own in days]), places
+    present, values = np.zeros((2, len(days), len(calendar)))
+    present[cells] = 1
+    # Measured from a middle value, a series' sums of squares keep their digits and a constant one is exactly zero.
+    values[cells] = np.concatenate([own - np.partition(own, len(own) // 2)[len(own) // 2] for own in returns])
 
+    count, sums, squares = present @ present.T, values @ present.T, np.square(values) @ present.T
     with np.errstate(invalid="ignore", divide="ignore"):
-        left, right = centred(np.broadcast_to(own, others.shape)), centred(others)
-        return count, (left * right).sum(axis=1) / np.sqrt((left * left).sum(axis=1) * (right * right).sum(axis=1))
+        spread = squares - np.square(sums) / count
+        deviation = np.sqrt(np.where(spread > _CONSTANT_SHARE * squares, spread, np.nan))
+        return count, (values @ values.T - sums * sums.T / count) / (deviation * deviation.T)

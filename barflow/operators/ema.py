@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.numbers import finite_or_null
-from barflow.operators.segments import LAST_SEGMENT, SEGMENT, Segments, hand_to_next_segment
+from barflow.operators.segments import SEGMENT, Segments, hand_to_next_segment, without_copies
 from barflow.operators.series import Series
 
 _SMALLEST_WEIGHT = 1e-200
@@ -100,33 +100,39 @@ def resume_emas(rows: DataFrame, spans: Mapping[str, float], steps: str) -> Data
 
 
 def with_emas_across(segments: Segments, column: str, spans: Mapping[str, float]) -> DataFrame:
-    """`with_emas` for series that were cut into segments. `column` must be finite and the spans above 1.
+    """`with_emas` on each distinct row of series that were cut. `column` must be finite and the spans above 1.
 
-    Every segment is averaged on its own. Its effect on later rows is linear, so the same decayed sum, run over one
-    summary row per segment, gives the true average at each cut, from which the next segment is corrected.
+    Every segment is averaged on its own and then corrected by the true average at the cut before it.
     """
     each = segments.each
+    rows = without_copies(segments.rows, each)
     if not segments.any_cut:
-        return with_emas(segments.rows, each, column, spans)
+        return with_emas(rows, each, column, spans)
+    rows = rows.withColumns({"_steps": each.position(), "_start": F.first(column).over(each.so_far)})
+    rows = hand_to_next_segment(with_emas(rows, each, column, spans), segments, _emas_at_cuts(segments, column, spans))
+    gaps = {f"_gap_{name}": F.col(f"_gap_{name}") - F.col("_start") for name in spans}
+    return resume_emas(rows.withColumns(gaps), spans, "_steps").drop("_steps", "_start")
 
-    rows = segments.rows.withColumns({"_steps": each.position(), "_start": F.first(column).over(each.so_far)})
-    rows = with_emas(rows, each, column, spans)
 
+def _emas_at_cuts(segments: Segments, column: str, spans: Mapping[str, float]) -> DataFrame:
+    """The true averages, as `_gap_<name>`, at the end of each segment that has a successor.
+
+    A segment's share in all later averages is one weighted sum of its values. The decayed sum of these shares, with
+    one row per segment, is therefore the average of the whole series so far.
+    """
     decays = {f"_gap_{name}": decay_of(span) for name, span in spans.items()}
-    assumed_start = F.when(F.col(SEGMENT) > 0, F.max("_start")).otherwise(0.0)
-    own_shares = [
-        (F.max_by(name, "_steps") - assumed_start * F.pow(decay_of(span), F.count("*"))).alias(f"_gap_{name}")
-        for name, span in spans.items()
+    each, value, length = segments.each, F.col(column), F.count("*")
+    age = F.col("_length") - F.col("_steps")
+    seed = F.when(F.col(SEGMENT) == 0, F.min_by(value, "_steps")).otherwise(0.0)
+    shares = [
+        ((1 - decay) * F.sum(value * F.pow(decay, age)) + seed * F.pow(decay, length)).alias(name)
+        for name, decay in decays.items()
     ]
-    across = Series(segments.series.keys, (SEGMENT,))
     summaries = (
-        rows.where(F.col(SEGMENT) < F.col(LAST_SEGMENT))
+        without_copies(segments.followed, each)
+        .withColumns({"_steps": each.position(), "_length": F.count("*").over(each.whole)})
         .groupBy(*each.keys)
-        .agg(F.count("*").alias("_end"), *own_shares)
-        .withColumn("_end", F.sum("_end").over(across.so_far))
+        .agg(length.alias("_end"), *shares)
+        .withColumn("_end", F.sum("_end").over(segments.across.so_far))
     )
-    at_cuts = decayed_sums(summaries, across, "_end", decays).drop("_end")
-
-    rows = hand_to_next_segment(rows, segments, at_cuts)
-    rows = rows.withColumns({gap: F.col(gap) - F.col("_start") for gap in decays})
-    return resume_emas(rows, spans, "_steps").drop("_steps", "_start")
+    return decayed_sums(summaries, segments.across, "_end", decays).drop("_end")

@@ -102,10 +102,9 @@ def created_before(moment: datetime) -> Column:
     return F.col("created_at").isNotNull() & (F.col("created_at") < local_time(moment))
 
 
-def first_changes(bars: DataFrame, last_run: datetime) -> DataFrame:
-    """(ticker, date) of each ticker's earliest bar that was inserted or revised since `last_run`."""
-    changed = ~created_before(last_run) | (F.col("last_modified_at") >= local_time(last_run))
-    return bars.where(changed).groupBy("ticker").agg(F.min("date").alias("date"))
+def changed_since(bars: DataFrame, last_run: datetime) -> DataFrame:
+    """The bars that were inserted or revised since `last_run`."""
+    return bars.where(~created_before(last_run) | (F.col("last_modified_at") >= local_time(last_run)))
 
 
 def stale_features(bars: DataFrame, last_run: datetime, tolerance: float = 1e-6) -> DataFrame:

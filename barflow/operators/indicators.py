@@ -12,11 +12,25 @@ from barflow.operators.features import EMA_SPANS, macd, with_bands, with_macd
 from barflow.operators.series import DAILY, finite_closes, with_returns
 from barflow.schemas import BAR_KEY
 
+_BLOCK = 10
+
 
 def simple_averages(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """`SMA_<n>` for each length: the mean of this close and up to n - 1 earlier ones."""
-    averages = [F.avg("close").over(DAILY.trailing(length)).alias(f"SMA_{length}") for length in lengths]
-    return finite_closes(bars).select(*BAR_KEY, "close", *averages)
+    """`SMA_<n>` for each length: the mean of this close and up to n - 1 earlier ones.
+
+    Spark adds up a sliding frame anew for every row, so long frames are put together from sums of `_BLOCK` bars.
+    Unlike a difference of running totals, this leaves no trace of an outlier once it is out of the frame.
+    """
+
+    def total(length: int) -> Column:
+        whole, rest = divmod(length, _BLOCK)
+        sizes = [_BLOCK] * whole + [rest] * (rest > 0)
+        return sum(DAILY.previous(f"_sum_{size}", _BLOCK * place, 0.0) for place, size in enumerate(sizes))
+
+    sizes = {_BLOCK} | {length % _BLOCK for length in lengths} - {0}
+    sums = {f"_sum_{size}": F.sum("close").over(DAILY.trailing(size)) for size in sizes}
+    averages = [(total(length) / F.least("_row", F.lit(length))).alias(f"SMA_{length}") for length in lengths]
+    return finite_closes(bars).withColumns({"_row": DAILY.position(), **sums}).select(*BAR_KEY, "close", *averages)
 
 
 def exponential_averages(bars: DataFrame, spans: Mapping[str, Sequence[int]]) -> DataFrame:

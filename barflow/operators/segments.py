@@ -3,12 +3,12 @@
 One ticker can hold a third of all trades, and `Window.partitionBy("ticker")` would sort them in a single task.
 `split_series` cuts long series at sampled rows into segments of about equal size. The cuts follow the full sort
 order, so even a burst of rows with one timestamp is spread out. Windows then run per segment, and what they need
-from earlier segments arrives as a few borrowed rows (`with_lookback`) or as a per-segment offset
-(`with_running_count`). Where the cuts fall affects the balance of the tasks, never the result.
+from earlier segments arrives as a few borrowed rows (`with_lookback`) or as one summary row per segment
+(`hand_to_next_segment`). Where the cuts fall affects the balance of the tasks, never the result.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +17,23 @@ from barflow.operators.series import Series
 from barflow.session import checkpoint
 
 SEGMENT = "_segment"
-LAST_SEGMENT = "_last_segment"
+_FOLLOWED = "_followed"
 
 MAX_CUTS = 200_000
-MIN_SEGMENT_ROWS = 2_000
+MIN_SEGMENT_ROWS = 10_000
 MAX_SEGMENT_ROWS = 1_000_000
 SEGMENTS_PER_CORE = 4
 
-# Every segment but a series' last holds this many sampled rows, and so at least this many rows.
+# Every segment but a series' last holds this many distinct sampled rows, and so at least this many distinct rows.
 SAMPLES_PER_SEGMENT = 32
 
+# A row that the sample drew more often than this has enough copies to unbalance its segment.
+_MAX_DRAWS = 3
+
 
 @dataclass(frozen=True)
 class Segments:
-    """Rows with their segment number, counted from 0, and the number of their series' last segment."""
+    """Rows with their segment number, counted from 0. Repeated rows stay until `without_copies` drops them."""
 
     rows: DataFrame
     series: Series
@@ -41,58 +44,93 @@ class Segments:
         """A single segment, seen as a series."""
         return self.series.split_by(SEGMENT)
 
+    @property
+    def across(self) -> Series:
+        """A series with one row per segment."""
+        return Series(self.series.keys, (SEGMENT,))
+
+    @property
+    def followed(self) -> DataFrame:
+        """The rows of the segments that end in a cut. Short series have none."""
+        return self.rows.where(_FOLLOWED)
+
 
 def split_series(rows: DataFrame, series: Series, row_count: int, segment_rows: int | None = None) -> Segments:
-    """Cut the long series among `rows`, whose keys and order must be unique and not null.
+    """Cut the long series among `rows`. Keys and order must not be null, and rows equal in both must be copies.
 
     `row_count` may be generous: the size of the unfiltered table, which Parquet knows without a scan, will do.
+    Copies meet in their segment's sort and cost no shuffle of their own, unless the sample finds a crowd of them:
+    then they are first combined on the map side.
     """
     if segment_rows is None:
         fair_share = row_count // (SEGMENTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
         segment_rows = max(MIN_SEGMENT_ROWS, min(fair_share, MAX_SEGMENT_ROWS), row_count // MAX_CUTS)
-    while row_count > segment_rows:
+    total = 0
+    if row_count > segment_rows:
         cuts = checkpoint(_cut_points(rows, series, segment_rows))
-        total, longest = cuts.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts"))).first()
-        if not total:
-            break
-        if total <= MAX_CUTS:
-            return Segments(_number_segments(rows, series, F.broadcast(cuts), longest), series, any_cut=True)
-        segment_rows *= 2
-    return Segments(rows.withColumns({SEGMENT: F.lit(0), LAST_SEGMENT: F.lit(0)}), series, any_cut=False)
+        total, longest, draws = cuts.agg(F.sum("_n_cuts"), F.max("_n_cuts"), F.max("_draws")).first()
+        if (total or 0) > MAX_CUTS:
+            return split_series(rows, series, row_count, 2 * segment_rows)
+        if (draws or 0) > _MAX_DRAWS:
+            rows = rows.distinct()
+    if not total:
+        return Segments(rows.withColumns({SEGMENT: F.lit(0), _FOLLOWED: F.lit(False)}), series, any_cut=False)
+    cuts = F.broadcast(cuts.where(F.col("_n_cuts") > 0).select(*series.keys, "_cuts"))
+    return Segments(_number_segments(rows, series, cuts, longest), series, any_cut=True)
 
 
 def _cut_points(rows: DataFrame, series: Series, segment_rows: int) -> DataFrame:
-    """For each long series, the sorted order values of the rows that end a segment."""
-    stride = max(1, segment_rows // SAMPLES_PER_SEGMENT)
+    """For each long or crowded series, the sorted order values of the rows that end a segment."""
+    ends_segment = F.col("_sample") % SAMPLES_PER_SEGMENT == 0
     return (
-        rows.where(F.xxhash64(*series.keys, *series.order) % stride == 0)
+        rows.sample(min(1.0, SAMPLES_PER_SEGMENT / segment_rows), seed=0)
+        .groupBy(*series.keys, *series.order)
+        .agg(F.count("*").alias("_draws"))
         .withColumn("_sample", series.position())
-        .where(F.col("_sample") % SAMPLES_PER_SEGMENT == 0)
+        .where(ends_segment | (F.col("_draws") > _MAX_DRAWS))
         .groupBy(*series.keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*series.order))).alias("_cuts"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(ends_segment, F.struct(*series.order)))).alias("_cuts"),
+            F.count_if(ends_segment).alias("_n_cuts"),
+            F.max("_draws").alias("_draws"),
+        )
     )
 
 
 def _number_segments(rows: DataFrame, series: Series, cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Count the cuts before each row by binary search, unrolled so that it stays in generated code."""
-    rows = rows.join(cuts, list(series.keys), "left").withColumn(SEGMENT, F.lit(0))
+    """Count the cuts before each row by binary search, unrolled so that it stays in generated code.
+
+    `_followed` is derived apart from the search: pushed down through it, a filter would triple with every step.
+    """
+    place = F.struct(*series.order)
+    rows = rows.join(cuts, list(series.keys), "left").withColumns(
+        {SEGMENT: F.lit(0), _FOLLOWED: place <= F.try_element_at("_cuts", F.lit(-1))}
+    )
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(SEGMENT) + (1 << bit)
-        passed = F.try_element_at("_cuts", further) < F.struct(*series.order)
+        passed = F.try_element_at("_cuts", further) < place
         rows = rows.withColumn(SEGMENT, F.when(passed, further).otherwise(F.col(SEGMENT)))
-    return rows.withColumn(LAST_SEGMENT, F.coalesce(F.array_size("_cuts"), F.lit(0))).drop("_cuts")
+    return rows.drop("_cuts")
+
+
+def without_copies(rows: DataFrame, series: Series) -> DataFrame:
+    """Keep one of each run of copies, using the sort that the series' other windows need anyway."""
+    is_new = F.lit(False)
+    for name in series.order:
+        is_new |= ~F.col(name).eqNullSafe(series.previous(name))
+    return rows.withColumn("_is_new", is_new).where("_is_new").drop("_is_new")
 
 
 def with_lookback(segments: Segments, lookback: int, compute: Callable[[DataFrame, Series], DataFrame]) -> Segments:
-    """Apply `compute`, whose windows reach at most `lookback` rows back, as if no series had been cut."""
+    """Apply `compute`, whose windows reach at most `lookback` rows back, as if there were no cuts and no copies."""
     if lookback > SAMPLES_PER_SEGMENT:
         raise ValueError(f"a segment can lend at most {SAMPLES_PER_SEGMENT} rows, not {lookback}")
-    rows = segments.rows.withColumn("_borrowed", F.lit(False))
+    rows, each = segments.rows.withColumn("_borrowed", F.lit(False)), segments.each
     if segments.any_cut:
-        tails = segments.each.latest(rows.where(F.col(SEGMENT) < F.col(LAST_SEGMENT)), lookback).drop("recency")
+        tails = each.latest(segments.followed, lookback).drop("recency")
         rows = rows.unionByName(tails.withColumns({SEGMENT: F.col(SEGMENT) + 1, "_borrowed": F.lit(True)}))
-    own_rows = compute(rows, segments.each).where(~F.col("_borrowed")).drop("_borrowed")
-    return Segments(own_rows, segments.series, segments.any_cut)
+    computed = compute(without_copies(rows, each), each)
+    return replace(segments, rows=computed.where(~F.col("_borrowed")).drop("_borrowed"))
 
 
 def hand_to_next_segment(rows: DataFrame, segments: Segments, summaries: DataFrame) -> DataFrame:
@@ -109,12 +147,10 @@ def with_running_count(segments: Segments, flag: str, name: str) -> DataFrame:
     rows = segments.rows.withColumn(name, F.count_if(flag).over(segments.each.so_far))
     if not segments.any_cut:
         return rows
-    across = Series(segments.series.keys, (SEGMENT,))
     totals = (
-        segments.rows.where(F.col(SEGMENT) < F.col(LAST_SEGMENT))
-        .groupBy(*segments.each.keys)
+        segments.followed.groupBy(*segments.each.keys)
         .agg(F.count_if(flag).alias("_offset"))
-        .withColumn("_offset", F.sum("_offset").over(across.so_far))
+        .withColumn("_offset", F.sum("_offset").over(segments.across.so_far))
     )
     rows = hand_to_next_segment(rows, segments, totals)
     return rows.withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0))).drop("_offset")

@@ -45,8 +45,12 @@ class Series:
         """1 on the first row."""
         return F.row_number().over(self.ordered)
 
-    def previous(self, value: Column | str) -> Column:
-        return F.lag(value).over(self.ordered)
+    def recency(self) -> Column:
+        """1 on the last row, 2 on the one before. Copies of a row share its number."""
+        return F.dense_rank().over(self.whole.orderBy(*[F.desc(name) for name in self.order]))
+
+    def previous(self, value: Column | str, distance: int = 1, default: float | None = None) -> Column:
+        return F.lag(value, distance, default).over(self.ordered)
 
     def following(self, value: Column | str, distance: int = 1) -> Column:
         return F.lead(value, distance).over(self.ordered)
@@ -56,8 +60,7 @@ class Series:
 
     def latest(self, rows: DataFrame, count: int) -> DataFrame:
         """Each series' last `count` rows, with `recency` 1 on the newest. Spark trims them before the shuffle."""
-        newest_first = self.whole.orderBy(*[F.desc(name) for name in self.order])
-        return rows.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
+        return rows.withColumn("recency", self.recency()).where(F.col("recency") <= count)
 
 
 # A ticker has at most one bar per day or hour, so the calendar bounds these series and none can be a hot key.

@@ -1,4 +1,4 @@
-"""Joins and an exact median that hold up when one key has a large share of all rows."""
+"""Joins and an exact median that hold up at any size, and when one key has a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.series import Series
+from barflow.session import checkpoint
 
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_PART = 500_000
 
@@ -14,6 +16,16 @@ ROWS_PER_PART = 500_000
 _BUCKET_BITS = 20
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute narrow `rows` once, and mark them for broadcast if there are at most `limit`; else joins shuffle them.
+
+    Spark takes whatever is derived from a large table to be large, and by the time it knows better it has already
+    shuffled the other side of the join.
+    """
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
     """The crowded keys, with the number of `_parts` to deal each into. The limit bounds the broadcast."""
     return F.broadcast(

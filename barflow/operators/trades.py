@@ -24,11 +24,15 @@ def _requirements() -> dict[str, Column]:
     }
 
 
-def usable_trades(ticks: DataFrame) -> DataFrame:
-    """The trades with a ticker, a time, a positive price and positive shares, once each."""
+def _usable(ticks: DataFrame) -> DataFrame:
     for requirement in _requirements().values():
         ticks = ticks.where(requirement)
-    return ticks.select(schemas.TRADES.names).distinct()
+    return ticks.select(schemas.TRADES.names)
+
+
+def usable_trades(ticks: DataFrame) -> DataFrame:
+    """The trades with a ticker, a time, a positive price and positive shares, once each."""
+    return _usable(ticks).distinct()
 
 
 def unusable_trades(ticks: DataFrame) -> DataFrame:
@@ -46,22 +50,42 @@ def _bars(trades: DataFrame, interval: Column) -> DataFrame:
         F.max_by("price", order).alias("close"),
         F.sum("shares").alias("volume"),
         F.count("*").alias("n_ticks"),
+        F.min(order).alias("first_trade"),
+        F.max(order).alias("last_trade"),
     )
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One bar per ticker and calendar day of the usable `trades`."""
-    return _bars(trades, F.to_date("ts").alias("date"))
+    return _bars(trades, F.to_date("ts").alias("date")).drop("first_trade", "last_trade")
 
 
 def hourly_bars(trades: DataFrame) -> DataFrame:
-    """One bar per ticker and clock hour of the usable `trades`."""
+    """One bar per ticker and clock hour of the usable `trades`, with the time and id of its first and last trade."""
     return _bars(trades, hour_start("ts").alias("hour_start"))
 
 
+def merge_hourly_bars(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The `hourly_bars` of two disjoint sets of trades taken together, from the bars of each."""
+    return (
+        some.unionByName(others)
+        .groupBy("ticker", "hour_start")
+        .agg(
+            F.min_by("open", "first_trade").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "last_trade").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("n_ticks").alias("n_ticks"),
+            F.min("first_trade").alias("first_trade"),
+            F.max("last_trade").alias("last_trade"),
+        )
+    )
+
+
 def trade_macd(ticks: DataFrame, segment_rows: int | None = None) -> DataFrame:
     """Exponential averages of the price, and MACD, on every usable trade."""
-    segments = split_series(usable_trades(ticks), TRADES, ticks.count(), segment_rows)
+    segments = split_series(_usable(ticks), TRADES, ticks.count(), segment_rows)
     return with_emas_across(segments, "price", EMA_SPANS).select(
         "tick_id", "ticker", "ts", "price", *EMA_SPANS, macd().alias("MACD")
     )
@@ -73,7 +97,7 @@ def _with_bands_and_size_change(trades: DataFrame, series: Series) -> DataFrame:
 
 def trade_bands(ticks: DataFrame, segment_rows: int | None = None) -> DataFrame:
     """Bollinger bands of the price, and the change in shares, on every usable trade."""
-    segments = split_series(usable_trades(ticks), TRADES, ticks.count(), segment_rows)
+    segments = split_series(_usable(ticks), TRADES, ticks.count(), segment_rows)
     return with_lookback(segments, LOOKBACK, _with_bands_and_size_change).rows.select(
         "tick_id", "ticker", "ts", "SMA_20", "STD_20", "Upper_Band", "Lower_Band", "Prev_Volume", "Volume_Change_Perc"
     )

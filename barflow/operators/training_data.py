@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions.labels import first_label
 from barflow.operators.downloads import only_listed
 from barflow.operators.features import with_bands, with_macd
-from barflow.operators.series import DAILY, finite_closes
+from barflow.operators.series import DAILY, finite_closes, in_date_order
 from barflow.schemas import BAR_KEY, BAR_VALUES
 
 # Models look at this many bars and predict this many.
@@ -55,28 +55,32 @@ def latest_bars(tickers: DataFrame, bars: DataFrame, count: int = INPUT_DAYS) ->
     return only_listed(DAILY.latest(bars, count), tickers).select(*BAR_KEY, *BAR_VALUES, "recency")
 
 
-def with_lead_in(rows: DataFrame, first_day: date) -> DataFrame:
-    """Only the rows that the windows ending on `first_day` or later can be made of."""
-    reached = F.coalesce(DAILY.following("date", INPUT_DAYS - 1), F.max("date").over(DAILY.whole))
-    return rows.withColumn("_reached", reached).where(F.col("_reached") >= first_day).drop("_reached")
-
-
 def windows(rows: DataFrame, **inputs: str) -> DataFrame:
-    """The rows at which a complete window ends.
+    """The `date` and `close` of every bar at which a complete window ends.
 
     Each keyword names an array of the last `INPUT_DAYS` values of a column. `targets` holds the next `HORIZON`
     closes, dated `target_start` to `target_end`. All arrays run from oldest to newest.
+
+    A ticker's bars, which the calendar bounds, are gathered once and each window is a slice of them. A sliding frame
+    would collect every value anew for each window that holds it.
     """
-    arrays = {name: F.collect_list(column).over(DAILY.trailing(INPUT_DAYS)) for name, column in inputs.items()}
-    ahead = {
-        "targets": F.collect_list("close").over(DAILY.ordered.rowsBetween(1, HORIZON)),
-        "target_start": DAILY.following("date"),
-        "target_end": DAILY.following("date", HORIZON),
-    }
+    columns = list(dict.fromkeys(["close", *inputs.values()]))
+    first, last = F.col("_first"), F.col("_first") + (INPUT_DAYS - 1)
     return (
-        rows.withColumns({"_row": DAILY.position(), **arrays, **ahead})
-        .where((F.col("_row") >= INPUT_DAYS) & F.col("target_end").isNotNull())
-        .drop("_row")
+        rows.groupBy("ticker")
+        .agg(in_date_order(*columns).alias("bars"))
+        .where(F.size("bars") >= INPUT_DAYS + HORIZON)
+        .select("ticker", *[f"bars.{name}" for name in ["date", *columns]])
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), F.size("date") - (INPUT_DAYS + HORIZON - 1))))
+        .select(
+            "ticker",
+            F.element_at("date", last).alias("date"),
+            F.element_at("close", last).alias("close"),
+            *[F.slice(column, first, INPUT_DAYS).alias(name) for name, column in inputs.items()],
+            F.slice("close", last + 1, HORIZON).alias("targets"),
+            F.element_at("date", last + 1).alias("target_start"),
+            F.element_at("date", last + HORIZON).alias("target_end"),
+        )
     )
 
 
@@ -90,7 +94,7 @@ def indicator_windows(bars: DataFrame, split_date: date) -> DataFrame:
 
     Windows whose targets straddle `split_date` are left out, so that no close is a target on both sides.
     """
-    inputs = {"closes": "close", "ema_10": "EMA_10", "macd": "_macd", "sma_20": "SMA_20"}
+    inputs = {"closes": "close", "ema_10": "EMA_10", "macd": "MACD", "sma_20": "SMA_20"}
     split = first_label({"train": F.col("target_end") < split_date, "validation": F.col("target_start") >= split_date})
-    rows = with_macd(with_bands(finite_closes(bars))).withColumnRenamed("MACD", "_macd")
+    rows = with_macd(with_bands(finite_closes(bars)))
     return windows(rows, **inputs).select(*BAR_KEY, split.alias("split"), *inputs, "targets").dropna(subset="split")

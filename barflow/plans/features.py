@@ -12,6 +12,7 @@ from barflow.operators.downloads import only_listed
 from barflow.operators.features import LOOKBACK, compute_features, continued_features, missing_features
 from barflow.operators.run_log import step_outcomes
 from barflow.operators.series import DAILY
+from barflow.operators.skew import broadcast_if_small
 from barflow.plans.runs import Run
 from barflow.sources.database import Database
 from barflow.sources.tables import Table, publish
@@ -55,22 +56,38 @@ def extend_features(bars: DataFrame, features: Table, tails: Table) -> DataFrame
     return features.append(continued_features(bars, _current_tails(features, tails)))
 
 
+def follow_increment(
+    latest: DataFrame, gained: DataFrame, bars: DataFrame, features: Table, tails: Table, label: str
+) -> DataFrame:
+    """Append and return the features after an increment, which added `gained` to `bars` behind the `latest` dates.
+
+    A ticker whose features had reached its latest date is continued from its tail. Only the others, such as new
+    tickers, are computed from their history.
+    """
+    if not features.exists():
+        return features.append(compute_features(only_listed(bars, latest)), label)
+    known = _current_tails(features, tails)
+    reached = known.groupBy("ticker").agg(F.max("date").alias("latest_date"))
+    behind = broadcast_if_small(latest.join(reached, ["ticker", "latest_date"], "left_anti").select("ticker"))
+    continued = continued_features(gained.join(behind, "ticker", "left_anti"), known)
+    caught_up = missing_features(only_listed(bars, behind), only_listed(features.read(), behind))
+    return features.append(continued.unionByName(caught_up), label)
+
+
 def _current_tails(features: Table, tails: Table) -> DataFrame:
-    """Catch `tails` up with the feature table. Its label tells the last write that it has seen."""
-    writes = features.writes()
-    seen = max((int(write.label) for write in tails.writes()), default=0)
-    unseen = [write for write in writes if write.number > seen]
-    rewritten = any(write.since for write in unseen)
-    rows = features.read() if rewritten else tails.read().unionByName(features.read_writes(unseen))
-    return tails.replace(DAILY.latest(rows, LOOKBACK), label=str(writes[-1].number))
+    def last_rows(rows: DataFrame) -> DataFrame:
+        return DAILY.latest(rows, LOOKBACK).drop("recency")
+
+    tails.catch_up(features, last_rows, lambda stored, added: last_rows(stored.unionByName(added)))
+    return tails.read()
 
 
 def refresh_features(bars: DataFrame, features: Table, changes: DataFrame) -> DataFrame:
-    """Recompute each ticker's features from its date in `changes` on, in one write, and return the new rows."""
-    periods = features.periods_of(changes)
+    """Recompute each ticker's features from its first date in `changes` on, in one write, and return the new rows."""
+    starts = broadcast_if_small(changes.groupBy("ticker").agg(F.min("date").alias("changed_from")))
+    periods = features.periods_of(starts.withColumnRenamed("changed_from", "date"))
     if not periods:
-        return features.read_writes([])
-    starts = changes.select("ticker", F.col("date").alias("changed_from"))
+        return features.no_rows()
     affected = F.coalesce(F.col("date") >= F.col("changed_from"), F.lit(False))
     kept = features.read_since(periods[0]).join(starts, "ticker", "left").where(~affected)
     fresh = compute_features(only_listed(bars, starts)).join(starts, "ticker").where(affected)

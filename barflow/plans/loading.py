@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow import schemas
+from barflow.functions.symbols import BAR_TABLE_SUFFIX
 from barflow.operators import increments, quality
 from barflow.operators.downloads import (
     first_arrivals,
@@ -17,7 +19,9 @@ from barflow.operators.downloads import (
     stamped,
 )
 from barflow.operators.revisions import merge_revisions
+from barflow.operators.skew import broadcast_if_small
 from barflow.session import checkpoint
+from barflow.sources.database import Database
 from barflow.sources.tables import Table, publish
 
 
@@ -36,7 +40,7 @@ def load_history(
 def reload_tickers(tickers: DataFrame, history: DataFrame, bars: Table, run_time: datetime) -> None:
     """Replace listed tickers' bars with their newest download, in one write. Those without a download stay."""
     fresh = checkpoint(stamped(only_listed(newest_downloads(keyed_arrivals(history)), tickers), run_time))
-    reloaded = fresh.select("ticker").distinct()
+    reloaded = broadcast_if_small(fresh.select("ticker").distinct())
     periods = bars.periods_of(only_listed(bars.read(), reloaded).unionByName(fresh))
     if periods:
         others = bars.read_since(periods[0]).join(reloaded, "ticker", "left_anti")
@@ -95,3 +99,11 @@ def load_clean_bars(downloads: DataFrame, traced_bars: Table, rejects: Table, ru
     traced_bars.insert_missing(stamped(clean, run_time), periods)
     others = judged.distinct().join(traced_bars.read_periods(periods), "arrival_id", "left_anti")
     rejects.insert_missing(others.fillna(quality.DUPLICATE_KEY, "reason"))
+
+
+def import_ticker_tables(database: Database, bars: Table) -> DataFrame:
+    """Move over from a SQL database with a `<ticker>_daily_stock_data` table per ticker. Returns the inserted bars.
+
+    Bars keep their stamps, and those that are stored already stay as they are.
+    """
+    return bars.insert_missing(checkpoint(database.read_ticker_tables(BAR_TABLE_SUFFIX, schemas.BARS)))

@@ -9,7 +9,7 @@ from barflow.operators import increments
 from barflow.operators.downloads import stamped
 from barflow.operators.run_log import step_outcomes
 from barflow.operators.training_data import join_features
-from barflow.plans.features import append_features
+from barflow.plans.features import follow_increment
 from barflow.plans.runs import Run
 from barflow.session import checkpoint
 from barflow.sources.tables import Table
@@ -21,6 +21,7 @@ def run_morning(
     history: DataFrame,
     bars: Table,
     features: Table,
+    tails: Table,
     training: Table,
     unusable_bars: Table,
     log: Table,
@@ -30,6 +31,8 @@ def run_morning(
 
     Every write carries the run's label. A run that is started again with the same `run_time` therefore skips what it
     has finished, and hands the next stage the same rows as the first time.
+
+    Features are continued from `tails`. A job that changes old bars must be followed by `refresh_features`.
     """
     run = Run.at(log, run_time)
 
@@ -39,7 +42,7 @@ def run_morning(
     with_bars = latest.dropna().select("ticker").union(gained.select("ticker"))
 
     unusable_bars.append(gained.where(~is_finite("close")), run.label)
-    appended = append_features(bars.read(), features, tickers, run.label)
+    appended = follow_increment(latest, gained, bars.read(), features, tails, run.label)
     run.record("features", step_outcomes(tickers, with_bars, appended))
 
     delivered = training.append(join_features(gained, appended), run.label)

@@ -53,7 +53,7 @@ def stream_hourly_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     ticks = Replay(work.read("trade_ticks"), work.path("ticks"), order=F.col("received_at").cast("timestamp"))
     seen, hourly = work.table("seen_trades", trades.SEEN_TRADES), work.table("hourly_bars", trades.HOURLY_BARS)
     replay(trades.keep_hourly_bars(ticks.stream, seen, hourly), work.path("progress"), ticks)
-    return hourly.read()
+    return hourly.read().select(schemas.HOURLY_BARS.names)
 
 
 def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:

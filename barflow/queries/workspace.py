@@ -43,7 +43,10 @@ class Workspace:
         self.folder = folder
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(self._input(name))
+
+    def _input(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     @cached_property
     def bars(self) -> DataFrame:
@@ -70,5 +73,5 @@ class Workspace:
     def copy(self, name: str, layout: Layout) -> Table:
         """A writable copy of an input, for a job that changes it."""
         table = self.table(name, layout)
-        table.replace(self.read(name))
+        table.start_from(self._input(name))
         return table

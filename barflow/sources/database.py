@@ -6,6 +6,7 @@ The SQL is standard, with quoted identifiers, as PostgreSQL and Derby accept it.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,10 +22,11 @@ _SQL_TYPES = {
     schemas.LONG: "BIGINT",
 }
 _ROWS_PER_ROUND_TRIP = "10000"
+_TABLES_PER_STATEMENT = 50
 
 
-def _quoted(identifier: str) -> str:
-    return '"' + identifier.replace('"', '""') + '"'
+def _quoted(text: str, quote: str = '"') -> str:
+    return quote + text.replace(quote, 2 * quote) + quote
 
 
 @dataclass(frozen=True)
@@ -40,43 +42,61 @@ class Database:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
     def has_table(self, table: str) -> bool:
         """Ask the catalog. A failure is raised, never taken for an absent table."""
-        with self._connection() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
-            while found.next():
-                if found.getString("TABLE_NAME") == table:
-                    return True
-        return False
+        return table in self._tables_like(table)
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
-        """Create the table with (ticker, date) as primary key, so that no retried task can double a row."""
-        if self.has_table(table):
-            return
-        columns = ", ".join(f"{_quoted(column.name)} {_SQL_TYPES[column.dataType]}" for column in schema)
-        with self._connection() as connection:
-            statement = f'CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ("ticker", "date"))'
-            connection.createStatement().executeUpdate(statement)
+        """Create the table with a primary key, so that no retried task can double a row.
+
+        The key leads with the date, by which the table is read in parallel and at whose end it grows.
+        """
+        if not self.has_table(table):
+            columns = ", ".join(f"{_quoted(column.name)} {_SQL_TYPES[column.dataType]}" for column in schema)
+            self.execute(f'CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ("date", "ticker"))')
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The columns of `schema`, fetched in parallel as date ranges of about equally many rows."""
-        ranges = self._date_ranges(table)
-        return self.spark.read.jdbc(self.url, _quoted(table), predicates=ranges, properties=self._options()).to(schema)
+        return self._read(_quoted(table), self._date_ranges(table)).to(schema)
+
+    def read_ticker_tables(self, suffix: str, schema: StructType) -> DataFrame:
+        """All tables named `<ticker><suffix>` as one DataFrame, with the upper-cased `ticker` as a column."""
+        columns = ", ".join(_quoted(name) for name in schema.names if name != "ticker")
+        tickers = {table: table.removesuffix(suffix).upper() for table in self._tables_like(f"_%{suffix}")}
+        selects = [
+            f"""SELECT CAST({_quoted(ticker, "'")} AS VARCHAR(255)) AS "ticker", {columns} FROM {_quoted(table)}"""
+            for table, ticker in tickers.items()
+            if table.endswith(suffix)
+        ]
+        if not selects:
+            raise LookupError(f"the database has no table named <ticker>{suffix}")
+        parts = [
+            self._read(f"({' UNION ALL '.join(selects[start : start + _TABLES_PER_STATEMENT])}) AS bars").to(schema)
+            for start in range(0, len(selects), _TABLES_PER_STATEMENT)
+        ]
+        return reduce(DataFrame.union, parts).coalesce(self.connections)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert in batches, one transaction per task. NaN and infinities, which not all databases hold, become null."""
+        """Insert in batches, one transaction per task. NaN and infinities, which few databases hold, become null."""
         doubles = [column.name for column in rows.schema if column.dataType == schemas.DOUBLE]
         rows = rows.withColumns({name: finite_or_null(name) for name in doubles})
-        rows = rows.repartition(self.connections, "ticker").sortWithinPartitions(schemas.BAR_KEY)
+        rows = rows.repartition(self.connections, "date").sortWithinPartitions("date", "ticker")
         rows.write.jdbc(self.url, _quoted(table), "append", self._options())
 
     def _options(self) -> dict[str, str]:
         return {"fetchsize": _ROWS_PER_ROUND_TRIP, "batchsize": _ROWS_PER_ROUND_TRIP} | self.properties
 
+    def _read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self._options())
+
     def _date_ranges(self, table: str) -> list[str]:
         """Predicates that cover every date once. The database counts rows per day, as most bars are recent."""
-        query = f'(SELECT "date", COUNT(*) AS "n" FROM {_quoted(table)} GROUP BY "date") AS days'
-        days = sorted(self.spark.read.jdbc(self.url, query, properties=self._options()).collect())
+        per_day = self._read(f'(SELECT "date", COUNT(*) AS "n" FROM {_quoted(table)} GROUP BY "date") AS days')
+        days = sorted(per_day.collect())
         share = sum(count for _, count in days) / self.connections
         ranges, lower, taken = [], "1 = 1", 0
         for day, count in days:
@@ -86,6 +106,11 @@ class Database:
             taken += count
         return [*ranges, lower]
 
+    def _tables_like(self, pattern: str) -> list[str]:
+        with self._connection() as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), pattern, None)
+            return [found.getString("TABLE_NAME") for _ in iter(found.next, False)]
+
     @contextmanager
     def _connection(self) -> Iterator:
         jvm = self.spark._jvm

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow import schemas
-from barflow.sources.writes import Write, finished_writes, holds_writes, save
+from barflow.sources.writes import Write, finished_writes, holds_writes, link, linked_source, save
 
 _PERIOD = "period"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -59,33 +61,32 @@ class Table:
         """All rows, or all as they were before the write labelled `before`. An absent table has none."""
         writes = self.writes()
         labels = [write.label for write in writes]
-        return self.read_writes(writes[: labels.index(before)] if before and before in labels else writes)
-
-    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows that these writes add up to."""
-        return self._scan(writes).select(self.layout.schema.names)
+        return self._scan(writes[: labels.index(before)] if before and before in labels else writes)
 
     def read_since(self, first_period: date) -> DataFrame:
-        return self._scan(self.writes()).where(self._dated() >= first_period).select(self.layout.schema.names)
+        return self._scan(self.writes(), first_period)
 
     def read_periods(self, periods: Sequence[date]) -> DataFrame:
-        if not periods:
-            return self.read_writes([])
-        period = F.col(_PERIOD) if self.layout.partitioned else self.layout.period()
-        wanted = period.isin(list(periods)) & (self._dated() >= min(periods))
-        return self._scan(self.writes()).where(wanted).select(self.layout.schema.names)
+        return self._scan(self.writes(), min(periods), only=periods) if periods else self.no_rows()
+
+    def no_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.layout.schema).parquet().limit(0)
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         """The periods that `rows` fall into. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(self.layout.period()).distinct().collect())
 
+    def start_from(self, source: str) -> None:
+        """Make this table a copy of plain Parquet data without moving it. `source` is only ever read."""
+        link(self.spark, self.path, str(source))
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, creating the table if it is absent. Returns them as stored."""
-        return self._write(rows, None, label)
+        return self._scan([self._write(rows, None, label)])
 
     def replace(self, rows: DataFrame, since: date = date.min, label: str | None = None) -> DataFrame:
-        """Let `rows` take the place of the whole table, or of its periods from `since` on."""
-        return self._write(rows, since, label)
+        """Let `rows` take the place of the whole table, or of its periods from `since` on. Returns them as stored."""
+        return self._scan([self._write(rows, since, label)])
 
     def insert_missing(self, rows: DataFrame, periods: Sequence[date] | None = None) -> DataFrame:
         """Append those of the uniquely keyed `rows` whose key is not stored, looking only at their periods."""
@@ -96,44 +97,71 @@ class Table:
         else:
             periods = self.periods_of(rows) if periods is None else periods
             if not periods:
-                return self.read_writes([])
+                return self.no_rows()
             stored = self.read_periods(periods)
         return self.append(rows.join(stored, list(self.layout.key), "left_anti"))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the table as `combine(stored, rows)` from the first period of `rows` on."""
-        periods = self.periods_of(rows)
+    def merge(self, rows: DataFrame, combine: Combine, label: str | None = None) -> None:
+        """Rewrite the table as `combine(stored, rows)`, from the first period of `rows` on if it has periods."""
+        periods = self.periods_of(rows) if self.layout.time and self.exists() else [date.min]
         if periods:
-            self.replace(combine(self.read_since(periods[0]), rows), periods[0])
-
-    def replace_periods(self, rows: DataFrame, periods: Sequence[date]) -> None:
-        """Let `rows` take the place of what is stored for exactly these periods."""
-        if periods:
-            others = self.read_since(min(periods)).where(~self.layout.period().isin(list(periods)))
-            self.replace(others.unionByName(rows), min(periods))
+            self._write(combine(self.read_since(periods[0]), rows), periods[0], label)
+
+    def catch_up(self, source: "Table", summarise: Callable[[DataFrame], DataFrame], combine: Combine) -> None:
+        """Keep this table a summary of `source`, merging in the summary of what was appended since the last time.
+
+        The label of each write here tells the last write there that it covers, so a stop at any point makes no row
+        count twice or never. If `source` was rewritten, the summary is made anew.
+        """
+        writes = source.writes()
+        covered = max((int(write.label) for write in self.writes() if write.label), default=0)
+        unseen = [write for write in writes if write.number > covered]
+        if any(write.since for write in unseen):
+            self._write(summarise(source.read()), date.min, str(writes[-1].number))
+        elif unseen:
+            self.merge(summarise(source._scan(unseen)), combine, str(writes[-1].number))
+
+    def compact(self) -> None:
+        """Rewrite all rows as a single write. A summary keeps the label that tells how far it has caught up."""
+        writes = self.writes()
+        covered = writes[-1].label if writes and (writes[-1].label or "").isdigit() else None
+        self._save(self._scan(writes), date.min, covered)
 
     def superseded(self) -> list[str]:
         """Folders that later writes have replaced entirely, for the storage's retention policy to expire."""
-        needed = {path for paths in _live_paths(self.writes()).values() for path in paths}
-        return [write.path for write in self.writes() if write.path not in needed]
-
-    def _dated(self) -> Column:
-        """The column on which a comparison with a period's first day prunes the scan."""
-        return F.col(_PERIOD if self.layout.partitioned else self.layout.time)
+        writes = self.writes()
+        needed = {write for live in _live_writes(writes).values() for write in live}
+        return [write.path for write in writes if write not in needed]
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        schema = self.layout.schema
-        if self.layout.partitioned:
-            schema = schemas.struct(schema, **{_PERIOD: schemas.DATE})
+    def _scan(self, writes: Sequence[Write], since: date = date.min, only: Sequence[date] = ()) -> DataFrame:
+        """The rows that `writes` add up to. Filters name the folders and the time column, so that both prune."""
         parts = []
-        for until, paths in _live_paths(writes).items():
-            part = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
-            parts.append(part if until == date.max else part.where(self._dated() < until))
-        return reduce(DataFrame.union, parts) if parts else self.spark.read.schema(schema).parquet().limit(0)
-
-    def _write(self, rows: DataFrame, since: date | None, label: str | None) -> DataFrame:
-        if label and (done := [write for write in self.writes() if write.label == label]):
-            return self.read_writes(done)
+        for (until, _), live in _live_writes(writes).items():
+            rows = self._files(live)
+            for dated in (_PERIOD, self.layout.time):
+                rows = rows.where(F.col(dated) >= since) if since > date.min else rows
+                rows = rows.where(F.col(dated) < until) if until < date.max else rows
+            rows = rows.where(F.col(_PERIOD).isin(list(only))) if only else rows
+            parts.append(rows.select(self.layout.schema.names))
+        return reduce(DataFrame.union, parts) if parts else self.no_rows()
+
+    def _files(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of one link, or of several ordinary writes, with their period if the layout has one."""
+        layout, paths = self.layout, [write.path for write in writes]
+        if writes[0].is_link:
+            rows = self.spark.read.schema(layout.schema).parquet(linked_source(self.spark, writes[0]))
+        elif layout.partitioned:
+            schema = schemas.struct(layout.schema, **{_PERIOD: schemas.DATE})
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        else:
+            rows = self.spark.read.schema(layout.schema).parquet(*paths)
+        return rows.withColumn(_PERIOD, layout.period()) if layout.time else rows
+
+    def _write(self, rows: DataFrame, since: date | None, label: str | None) -> Write:
+        done = [write for write in self.writes() if write.label == label] if label else []
+        return done[0] if done else self._save(rows, since, label)
+
+    def _save(self, rows: DataFrame, since: date | None, label: str | None) -> Write:
         rows = rows.to(self.layout.schema)
         if self.layout.partitioned:
             # Rebalancing merges small periods and splits crowded ones, so files come out evenly sized.
@@ -141,16 +169,16 @@ class Table:
             writer = writer.partitionBy(_PERIOD)
         else:
             writer = rows.write
-        return self.read_writes([save(self.spark, writer.format("parquet"), self.path, since, label)])
+        return save(self.spark, writer.format("parquet"), self.path, since, label)
 
 
-def _live_paths(writes: Sequence[Write]) -> dict[date, list[str]]:
-    """The folders that still count, by the date from which later writes have replaced their rows."""
+def _live_writes(writes: Sequence[Write]) -> dict[tuple[date, bool], list[Write]]:
+    """The writes that still count, by the date from which later ones have replaced their rows. A link stands alone."""
     live = defaultdict(list)
     until = date.max
     for write in reversed(writes):
-        if until > date.min:
-            live[until].append(write.path)
+        if (write.since or date.min) < until:
+            live[until, write.is_link].append(write)
         until = min(until, write.since or date.max)
     return live
 

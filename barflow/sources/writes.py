@@ -16,17 +16,21 @@ from datetime import date
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-_FOLDER_NAME = re.compile(r"write=(\d+)_(append|replace)(?:-from-([\d-]{10}))?(?:_([\w-]+))?")
+_FOLDER_NAME = re.compile(r"write=(\d+)_(append|replace|link)(?:-from-([\d-]{10}))?(?:_([\w-]+))?")
 
 
 @dataclass(frozen=True)
 class Write:
-    """One folder. It replaces earlier rows dated `since` or later, or none if that is None."""
+    """One folder. It replaces earlier rows dated `since` or later, or none if that is None.
+
+    The folder of a link holds no rows, only the path of the Parquet data that stands in for them.
+    """
 
     path: str
     number: int
     since: date | None
     label: str | None
+    is_link: bool
 
 
 def locate(spark: SparkSession, path: str):
@@ -49,8 +53,14 @@ def _parse(root: str, name: str) -> Write:
     if not match:
         raise ValueError(f"{root}/{name} is not a numbered write; a table needs a folder of its own")
     number, mode, since, label = match.groups()
-    replaces_from = date.fromisoformat(since) if since else date.min
-    return Write(f"{root}/{name}", int(number), replaces_from if mode == "replace" else None, label)
+    replaces_from = None if mode == "append" else date.fromisoformat(since) if since else date.min
+    return Write(f"{root}/{name}", int(number), replaces_from, label, is_link=mode == "link")
+
+
+def _next_write(spark: SparkSession, root: str, mode: str, label: str | None = None) -> Write:
+    """The numbers of unfinished writes are not used again."""
+    number = 1 + max((_parse(root, name).number for name in _entries(spark, root)), default=0)
+    return _parse(root, f"write={number:06d}_{mode}" + (f"_{label}" if label else ""))
 
 
 def holds_writes(spark: SparkSession, root: str) -> bool:
@@ -69,9 +79,28 @@ def finished_writes(spark: SparkSession, root: str) -> list[Write]:
 def save(
     spark: SparkSession, writer: DataFrameWriter, root: str, since: date | None, label: str | None = None
 ) -> Write:
-    """Run `writer` into the next folder. The numbers of unfinished writes are not used again."""
-    number = 1 + max((_parse(root, name).number for name in _entries(spark, root)), default=0)
-    mode = {None: "append", date.min: "replace"}.get(since, f"replace-from-{since}")
-    write = _parse(root, f"write={number:06d}_{mode}" + (f"_{label}" if label else ""))
+    """Run `writer` into the next folder."""
+    write = _next_write(spark, root, {None: "append", date.min: "replace"}.get(since, f"replace-from-{since}"), label)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(write.path)
     return write
+
+
+def link(spark: SparkSession, root: str, source: str) -> None:
+    """Let the next folder point to existing Parquet data, in place of all earlier writes."""
+    source_system, source_location = locate(spark, source)
+    absolute = source_system.getFileStatus(source_location).getPath().toString()
+    file_system, folder = locate(spark, _next_write(spark, root, "link").path)
+    pointer = file_system.create(folder.suffix("/_SOURCE"))
+    pointer.writeUTF(absolute)
+    pointer.close()
+    file_system.create(folder.suffix("/_SUCCESS")).close()
+
+
+def linked_source(spark: SparkSession, write: Write) -> str:
+    """The path that a link points to."""
+    file_system, location = locate(spark, f"{write.path}/_SOURCE")
+    pointer = file_system.open(location)
+    try:
+        return pointer.readUTF()
+    finally:
+        pointer.close()

@@ -24,9 +24,7 @@ _PREDICTIONS = schemas.struct(
 VERDICTS = Layout(
     schemas.struct(arrival_id=LONG, fetch_date=DATE, fault=STRING, age_days=INT), ["arrival_id"], "fetch_date", "day"
 )
-DAILY_QUALITY = Layout(
-    schemas.struct(fetch_date=DATE, **dict.fromkeys(_COUNTS, LONG)), ["fetch_date"], "fetch_date", "day"
-)
+DAILY_QUALITY = Layout(schemas.struct(fetch_date=DATE, **dict.fromkeys(_COUNTS, LONG)), ["fetch_date"])
 SEEN_CLOSES = Layout(
     schemas.struct(ticker=STRING, target_date=DATE, actual=DOUBLE), ["ticker", "target_date"], "target_date"
 )
@@ -39,12 +37,13 @@ FORECAST_ERRORS = Layout(
 def monitor_quality(feed: DataFrame, verdicts: Table, rejects: Table, daily_quality: Table) -> DataStreamWriter:
     """Quarantine faulty arrivals, and keep counts per day of fetching. `verdicts` makes each arrival count once."""
 
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return stored.unionByName(added).groupBy("fetch_date").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+
     def handle(batch: DataFrame) -> None:
-        judged = quality.verdicts(batch)
-        days = verdicts.periods_of(judged)
-        verdicts.insert_missing(judged, days)
+        verdicts.insert_missing(quality.verdicts(batch))
         rejects.insert_missing(batch.withColumn("reason", quality.first_fault()).dropna(subset="reason").distinct())
-        daily_quality.replace_periods(quality.daily_quality(verdicts.read_periods(days)), days)
+        daily_quality.catch_up(verdicts, quality.daily_quality, add_up)
 
     return for_each_batch(feed, handle)
 

@@ -8,17 +8,23 @@ from barflow.operators import trades
 from barflow.sources.tables import Layout, Table
 from barflow.streaming.running import for_each_batch
 
+_TRADE = schemas.struct(ts=schemas.TIME, tick_id=schemas.LONG)
+
 SEEN_TRADES = Layout(schemas.TRADES, ["tick_id"], time="ts", grain="day", partitioned=True)
-HOURLY_BARS = Layout(schemas.HOURLY_BARS, ["ticker", "hour_start"], time="hour_start", grain="day", partitioned=True)
+HOURLY_BARS = Layout(
+    schemas.struct(schemas.HOURLY_BARS, first_trade=_TRADE, last_trade=_TRADE),
+    ["ticker", "hour_start"],
+    time="hour_start",
+    grain="day",
+    partitioned=True,
+)
 
 
 def keep_hourly_bars(ticks: DataFrame, seen_trades: Table, hourly_bars: Table) -> DataStreamWriter:
-    """Keep hourly bars by trade time. Each trade is stored once, and the days that a batch touches are summed anew."""
+    """Keep hourly bars by trade time. Each trade is stored once, and merged into its bar however late it comes."""
 
     def handle(batch: DataFrame) -> None:
-        usable = trades.usable_trades(batch)
-        days = seen_trades.periods_of(usable)
-        seen_trades.insert_missing(usable, days)
-        hourly_bars.replace_periods(trades.hourly_bars(seen_trades.read_periods(days)), days)
+        seen_trades.insert_missing(trades.usable_trades(batch))
+        hourly_bars.catch_up(seen_trades, trades.hourly_bars, trades.merge_hourly_bars)
 
     return for_each_batch(ticks, handle)
