@@ -33,10 +33,10 @@ class Layout:
     grain: Literal["year", "month", "day"] = "year"
     partitioned: bool = False
 
-    def period(self) -> Column:
-        """The first day of a row's period."""
-        day = F.to_date(self.time)
-        return day if self.grain == "day" else F.trunc(day, self.grain)
+    def period(self, day: date | None = None) -> Column:
+        """The first day of a row's period, or of the period that holds `day`."""
+        dated = F.lit(day) if day else F.to_date(self.time)
+        return dated if self.grain == "day" else F.trunc(dated, self.grain)
 
 
 class Table:
@@ -63,8 +63,8 @@ class Table:
         labels = [write.label for write in writes]
         return self._scan(writes[: labels.index(before)] if before and before in labels else writes)
 
-    def read_since(self, first_period: date) -> DataFrame:
-        return self._scan(self.writes(), first_period)
+    def read_since(self, first_day: date) -> DataFrame:
+        return self._scan(self.writes(), first_day)
 
     def read_periods(self, periods: Sequence[date]) -> DataFrame:
         return self._scan(self.writes(), min(periods), only=periods) if periods else self.no_rows()
@@ -135,14 +135,16 @@ class Table:
 
     def _scan(self, writes: Sequence[Write], since: date = date.min, only: Sequence[date] = ()) -> DataFrame:
         """The rows that `writes` add up to. Filters name the folders and the time column, so that both prune."""
-        parts = []
+        layout, period, parts = self.layout, F.col(_PERIOD), []
         for (until, _), live in _live_writes(writes).items():
             rows = self._files(live)
-            for dated in (_PERIOD, self.layout.time):
-                rows = rows.where(F.col(dated) >= since) if since > date.min else rows
-                rows = rows.where(F.col(dated) < until) if until < date.max else rows
-            rows = rows.where(F.col(_PERIOD).isin(list(only))) if only else rows
-            parts.append(rows.select(self.layout.schema.names))
+            if since > date.min:
+                rows = rows.where((period >= layout.period(since)) & (F.col(layout.time) >= since))
+            if until < date.max:
+                rows = rows.where((period < until) & (F.col(layout.time) < until))
+            if only:
+                rows = rows.where(period.isin(list(only)))
+            parts.append(rows.select(layout.schema.names))
         return reduce(DataFrame.union, parts) if parts else self.no_rows()
 
     def _files(self, writes: Sequence[Write]) -> DataFrame:
