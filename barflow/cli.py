@@ -15,7 +15,18 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.trading_days import TradingCalendar
-from barflow.plans import datasets, deployment, features, files, loading, monitoring, morning, serving, training
+from barflow.plans import (
+    database,
+    datasets,
+    deployment,
+    features,
+    files,
+    loading,
+    monitoring,
+    morning,
+    serving,
+    training,
+)
 from barflow.queries.catalog import all_queries
 from barflow.session import build_session
 from barflow.sources import layouts
@@ -35,7 +46,7 @@ BATCH_JOBS = [
     loading.upsert_bars,
     loading.check_quality,
     loading.load_clean_bars,
-    loading.import_ticker_tables,
+    loading.repair_bars,
     files.load_ticker_lists,
     files.load_csv_bars,
     files.load_trades,
@@ -45,8 +56,12 @@ BATCH_JOBS = [
     features.append_features_logged,
     features.extend_features,
     features.refresh_features,
-    features.update_database_features,
+    features.publish_indicators,
     morning.run_morning,
+    database.import_ticker_tables,
+    database.append_database_bars,
+    database.update_database_features,
+    database.assemble_database_frame,
     datasets.assemble_training_frame,
     datasets.write_close_windows,
     datasets.write_indicator_windows,
@@ -61,11 +76,15 @@ BATCH_JOBS = [
     monitoring.report_scores,
     monitoring.report_data_drift,
     monitoring.report_model_drift,
+    monitoring.report_step_health,
+    monitoring.report_resume_points,
     deployment.choose_best_models,
     deployment.promote_models,
     deployment.retrain_baselines,
+    deployment.release_networks,
     deployment.run_upkeep,
     serving.feed_dashboard,
+    serving.forecast_with_linear_models,
     serving.forecast_with_networks,
 ]
 
@@ -110,7 +129,7 @@ LAYOUTS = {
     "verdicts": monitors.VERDICTS,
 }
 
-_TEXT_READERS = {"tickers": read_tickers, "ticker_files": read_ticker_files, "csv_exports": read_whole_files}
+TEXT_READERS = {"tickers": read_tickers, "ticker_files": read_ticker_files, "csv_exports": read_whole_files}
 _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _PLACEHOLDERS = {
     DataFrame: "PATH",
@@ -180,7 +199,7 @@ def _open(spark: SparkSession, parameter: inspect.Parameter, value, streaming: b
     if kind is DataFrame and streaming:
         return read_landing(spark, value, LAYOUTS[name].schema)
     if kind is DataFrame:
-        return _TEXT_READERS[name](spark, value) if name in _TEXT_READERS else read_parquet(spark, value, LAYOUTS[name])
+        return TEXT_READERS[name](spark, value) if name in TEXT_READERS else read_parquet(spark, value, LAYOUTS[name])
     if kind is TradingCalendar:
         return TradingCalendar.from_table(read_parquet(spark, value, layouts.HOLIDAYS))
     if kind is Database:

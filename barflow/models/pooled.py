@@ -4,14 +4,17 @@ from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barflow.functions.numbers import clip, relative_change
 from barflow.operators.features import with_features
 from barflow.operators.series import DAILY, RETURN_LIMIT, positive_closes
+from barflow.schemas import DOUBLE, LONG, STRING, struct
 
-_MODEL_SCHEMA = "term string, coefficient double, n_train bigint, n_valid bigint, valid_rmse double"
+_MODEL = struct(term=STRING, coefficient=DOUBLE, n_train=LONG, n_valid=LONG, valid_rmse=DOUBLE)
 
 # A direction with less than this share of the inputs' size is rounding noise, and gets no slope.
 _NOISE_SHARE = 1e-14
@@ -59,10 +62,12 @@ def fit_indicator_model(bars: DataFrame, split_date: date) -> DataFrame:
         )
     )
     moments = {row.trains: row for row in periods.collect()}
-    train, valid = moments.get(True), moments.get(False)
-    if train is None:
-        return bars.sparkSession.createDataFrame([], _MODEL_SCHEMA)
+    terms = _solve([*inputs, "intercept"], moments[True], moments.get(False)) if True in moments else []
+    return bars.sparkSession.createDataFrame(pa.Table.from_pylist(terms, to_arrow_schema(_MODEL)), _MODEL)
 
+
+def _solve(terms: list[str], train: Row, valid: Row | None) -> list[dict]:
+    """The model's rows, from the moments of its two periods. Of equally good fits, that with the smallest slopes."""
     means, covariances = np.array(train.means), _covariances(train)
     spreads, directions = np.linalg.eigh(covariances[:-1, :-1])
     real = spreads > _NOISE_SHARE * (spreads.max() + means[:-1] @ means[:-1])
@@ -70,10 +75,9 @@ def fit_indicator_model(bars: DataFrame, split_date: date) -> DataFrame:
     error_weights = np.append(slopes, -1.0)
     intercept = float(-means @ error_weights)
 
-    n_valid, valid_rmse = 0, None
+    scores = {"n_train": train.n, "n_valid": 0}
     if valid is not None:
         bias = intercept + np.array(valid.means) @ error_weights
         variance = max(error_weights @ _covariances(valid) @ error_weights, 0.0)
-        n_valid, valid_rmse = valid.n, float(np.sqrt(bias**2 + variance))
-    terms = zip([*inputs, "intercept"], [*slopes.tolist(), intercept])
-    return bars.sparkSession.createDataFrame([(*term, train.n, n_valid, valid_rmse) for term in terms], _MODEL_SCHEMA)
+        scores |= {"n_valid": valid.n, "valid_rmse": float(np.sqrt(bias**2 + variance))}
+    return [{"term": term, "coefficient": value} | scores for term, value in zip(terms, [*slopes, intercept])]

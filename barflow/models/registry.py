@@ -25,17 +25,18 @@ def derived_id(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 1)
 
 
-def new_versions(models: DataFrame, family: str, run_time: datetime) -> DataFrame:
-    """Add the registry's columns to freshly trained, undeployed linear models."""
-    return models.withColumns(
-        {
-            "model_id": derived_id("ticker", F.lit(family), local_time(run_time)),
-            "family": F.lit(family),
-            "trained_at": local_time(run_time),
-            "deployed_at": F.lit(None).cast(schemas.TIME),
-            "params": F.lit(None).cast(schemas.PARAMS),
-        }
-    )
+def new_versions(models: DataFrame, family: Column | str, run_time: datetime, job: str = "") -> DataFrame:
+    """Registry rows for freshly trained, undeployed models. Registry columns that `models` lacks are null.
+
+    `job` keeps the ids apart where two jobs may train the same family at the same time.
+    """
+    family = F.lit(family)
+    identity = {
+        "model_id": derived_id("ticker", family, F.lit(job), local_time(run_time)),
+        "family": family,
+        "trained_at": local_time(run_time),
+    }
+    return models.withColumns(identity).to(schemas.MODEL_VERSIONS)
 
 
 def deployed_models(registry: DataFrame, *columns: str) -> DataFrame:

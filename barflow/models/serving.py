@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numbers import dot, is_finite
 from barflow.functions.trading_days import TradingCalendar
-from barflow.models.registry import deployed_models
+from barflow.models.registry import MODEL_KEY, deployed_models
 from barflow.operators.series import DAILY, finite_closes, in_date_order
-from barflow.operators.training_data import HORIZON, INPUT_DAYS
+from barflow.operators.skew import salted_join
+from barflow.operators.training_data import HORIZON, INPUT_DAYS, latest_windows
 
 LINEAR = "linear"
 
@@ -25,10 +26,22 @@ def roll_forward(closes: Column) -> Column:
     return F.reverse(F.slice(extended, 1, HORIZON))
 
 
+def _intact_models(registry: DataFrame) -> DataFrame:
+    """The linear models with a finite intercept and a finite weight for each close of a window."""
+    intact = is_finite("intercept") & (F.size("weights") == INPUT_DAYS) & F.forall("weights", is_finite)
+    return registry.where((F.col("family") == LINEAR) & intact)
+
+
 def serving_models(registry: DataFrame) -> DataFrame:
     """Each ticker's most recently deployed linear model among those that are intact."""
-    intact = is_finite("intercept") & (F.size("weights") == INPUT_DAYS) & F.forall("weights", is_finite)
-    return deployed_models(registry.where((F.col("family") == LINEAR) & intact), "intercept", "weights")
+    return deployed_models(_intact_models(registry), "intercept", "weights")
+
+
+def linear_forecasts(bars: DataFrame, registry: DataFrame) -> DataFrame:
+    """(ticker, model_id, as_of, predicted) by every intact linear model, deployed or not, from the latest closes."""
+    latest = latest_windows(finite_closes(bars))
+    inputs = salted_join(_intact_models(registry), latest, ["ticker"], "inner", spread_by="model_id")
+    return inputs.select(*MODEL_KEY, "as_of", roll_forward(F.reverse("closes")).alias("predicted"))
 
 
 def dashboard_rows(bars: DataFrame, registry: DataFrame, calendar: TradingCalendar) -> DataFrame:

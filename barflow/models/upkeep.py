@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow import schemas
 from barflow.functions.labels import first_label
 from barflow.functions.numbers import root_mean_square
 from barflow.models.registry import MIN_PAIRS, deployed_models, new_versions
@@ -32,7 +31,7 @@ def retraining_reasons(tickers: DataFrame, registry: DataFrame, **checks: DataFr
 def train_challengers(bars: DataFrame, split_date: date, run_time: datetime) -> DataFrame:
     """Registry rows of linear models that the dashboard can serve, trained on the bars before `split_date`."""
     fitted = fit_window_models(bars, split_date).withColumns({"intercept": F.lit(0.0), "weights": close_weights()})
-    return new_versions(fitted, LINEAR, run_time).select(schemas.MODEL_VERSIONS.names)
+    return new_versions(fitted, LINEAR, run_time)
 
 
 def backtest(challengers: DataFrame, champion_pairs: DataFrame, bars: DataFrame, split_date: date) -> DataFrame:

@@ -11,7 +11,7 @@ from barflow.functions.numbers import pearson, relative_change
 from barflow.operators.downloads import only_listed
 from barflow.operators.features import with_features
 from barflow.operators.series import DAILY, Series, positive_closes, with_returns
-from barflow.operators.skew import salted_join
+from barflow.operators.skew import salted_join, spread
 
 # Fewer observations than this give no correlation.
 MIN_OBSERVATIONS = 20
@@ -58,11 +58,15 @@ def list_correlations(members: DataFrame, bars: DataFrame, tile_size: int = 64)
     series = return_series(with_returns(wanted), MIN_OBSERVATIONS)
     n_blocks = F.ceil(F.count("*").over(_MEMBERS.whole) / tile_size)
     blocks = members.withColumns({"n_blocks": n_blocks, "block": _MEMBERS.position() % n_blocks})
-    return (
+    tile = ["file_id", "line", "column"]
+    tiled = (
         salted_join(blocks, series, ["ticker"], "inner", spread_by="file_id", rows_per_part=_SERIES_PER_JOIN_TASK)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"line": F.least("block", "partner"), "column": F.greatest("block", "partner")})
-        .groupBy("file_id", "line", "column")
+    )
+    return (
+        spread(tiled, *tile)
+        .groupBy(tile)
         .applyInArrow(_correlate_tile, "file_id bigint, one string, other string, n_days bigint, correlation double")
         .where(F.col("n_days") >= MIN_OBSERVATIONS)
         .select(

@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 
 from barflow.functions.labels import all_labels
 from barflow.operators.ema import decay_of, decayed_sums, with_emas
-from barflow.operators.features import EMA_SPANS, macd, with_bands, with_macd
+from barflow.operators.features import EMA_SPANS, macd, with_bands, with_features, with_macd
 from barflow.operators.series import DAILY, finite_closes, with_returns
-from barflow.schemas import BAR_KEY
+from barflow.schemas import BAR_KEY, FEATURE_INPUT, FEATURES
+
+# The customary lengths of the simple averages.
+SMA_LENGTHS = (5, 10, 50, 200)
 
 _BLOCK = 10
 
 
-def simple_averages(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """`SMA_<n>` for each length: the mean of this close and up to n - 1 earlier ones.
+def all_indicators(bars: DataFrame) -> DataFrame:
+    """The feature table's columns, the simple averages, RSI, return and volatility, all from one shuffle."""
+    rows = finite_closes(bars).select(FEATURE_INPUT.names)
+    rows = with_relative_strength(with_features(with_volatility(with_simple_averages(rows))))
+    return rows.select(*FEATURES.names, *[name for name in rows.columns if name not in FEATURES.names])
+
+
+def with_simple_averages(rows: DataFrame, lengths: Sequence[int] = SMA_LENGTHS) -> DataFrame:
+    """Add `SMA_<n>` for each length: the mean of this finite close and up to n - 1 earlier ones.
 
     Spark adds up a sliding frame anew for every row, so long frames are put together from sums of `_BLOCK` bars.
     Unlike a difference of running totals, this leaves no trace of an outlier once it is out of the frame.
@@ -28,9 +38,9 @@ def simple_averages(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
         return sum(DAILY.previous(f"_sum_{size}", _BLOCK * place, 0.0) for place, size in enumerate(sizes))
 
     sizes = {_BLOCK} | {length % _BLOCK for length in lengths} - {0}
-    sums = {f"_sum_{size}": F.sum("close").over(DAILY.trailing(size)) for size in sizes}
-    averages = [(total(length) / F.least("_row", F.lit(length))).alias(f"SMA_{length}") for length in lengths]
-    return finite_closes(bars).withColumns({"_row": DAILY.position(), **sums}).select(*BAR_KEY, "close", *averages)
+    parts = {"_row": DAILY.position()} | {f"_sum_{size}": F.sum("close").over(DAILY.trailing(size)) for size in sizes}
+    averages = {f"SMA_{length}": total(length) / F.least("_row", F.lit(length)) for length in lengths}
+    return rows.withColumns(parts).withColumns(averages).drop(*parts)
 
 
 def exponential_averages(bars: DataFrame, spans: Mapping[str, Sequence[int]]) -> DataFrame:
@@ -63,8 +73,8 @@ def latest_emas(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     )
 
 
-def relative_strength(bars: DataFrame, length: int = 14) -> DataFrame:
-    """The relative strength index from plain sums of gains and losses, and with Wilder's smoothing.
+def with_relative_strength(rows: DataFrame, length: int = 14) -> DataFrame:
+    """Add the relative strength index of finite closes: from plain sums of gains and losses, and Wilder's smoothed one.
 
     Both are null until `length` changes are known, and where there is neither gain nor loss.
     """
@@ -75,22 +85,24 @@ def relative_strength(bars: DataFrame, length: int = 14) -> DataFrame:
     gain, loss, change = F.col("_gain"), F.col("_loss"), F.col("_change")
     recent = DAILY.trailing(length)
     rows = (
-        finite_closes(bars)
-        .select(*BAR_KEY, DAILY.position().alias("_row"), (F.col("close") - DAILY.previous("close")).alias("_change"))
+        rows.withColumns({"_row": DAILY.position(), "_change": F.col("close") - DAILY.previous("close")})
         .withColumns({"_gain": F.greatest(change, F.lit(0.0)), "_loss": F.greatest(-change, F.lit(0.0))})
         .withColumn(f"RSI_{length}", index(F.sum(gain).over(recent), F.sum(loss).over(recent)))
         # The smoothing starts from a plain mean, so the first changes share a position and a weight.
         .withColumn("_position", F.greatest("_row", F.lit(length + 1)))
     )
     decay = 1 - 1 / length
-    smoothed = decayed_sums(rows, DAILY, "_position", {"_gain": decay, "_loss": decay})
-    return smoothed.select(*BAR_KEY, f"RSI_{length}", index(gain, loss).alias(f"RSI_{length}_smoothed"))
+    return (
+        decayed_sums(rows, DAILY, "_position", {"_gain": decay, "_loss": decay})
+        .withColumn(f"RSI_{length}_smoothed", index(gain, loss))
+        .drop("_row", "_change", "_gain", "_loss", "_position")
+    )
 
 
-def returns_and_volatility(bars: DataFrame, length: int = 20) -> DataFrame:
-    """Each bar's simple return, and the sample deviation of the returns of the last `length` bars."""
+def with_volatility(rows: DataFrame, length: int = 20) -> DataFrame:
+    """Add the simple return of finite closes, and the sample deviation of the returns of the last `length` bars."""
     volatility = F.stddev_samp("daily_return").over(DAILY.trailing(length))
-    return with_returns(finite_closes(bars)).select(*BAR_KEY, "daily_return", volatility.alias(f"volatility_{length}"))
+    return with_returns(rows).withColumn(f"volatility_{length}", volatility).drop("prev_close")
 
 
 def crossing_signals(bars: DataFrame, margin: float = 1e-6) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quality rules for downloaded bars."""
+"""Quality rules for downloaded and stored bars."""
 
 import operator
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.labels import all_labels, first_label, one_row_each
 from barflow.functions.numbers import is_finite
-from barflow.operators.downloads import has_key, keyed_arrivals, with_bar_key
+from barflow.operators.downloads import has_key, is_finished, keyed_arrivals, last_arrivals, with_bar_key
 from barflow.schemas import BAR_KEY, PRICES
 
 DUPLICATE_KEY = "duplicate_key"
@@ -17,13 +17,12 @@ DUPLICATE_KEY = "duplicate_key"
 LATE_AFTER_DAYS = 4
 
 
-def row_rules() -> dict[str, Column]:
-    """The rules that a row can break on its own, gravest first."""
+def value_rules() -> dict[str, Column]:
+    """The rules that a bar's prices and volume can break, gravest first."""
     high, low, close, volume = (F.col(name) for name in ("high", "low", "close", "volume"))
     finite = {name: is_finite(name) for name in PRICES}
     has_range = finite["high"] & finite["low"]
     return {
-        "missing_key": ~has_key(),
         "missing_value": ~reduce(operator.and_, finite.values()) | volume.isNull(),
         "high_below_low": has_range & (high < low),
         "close_outside_range": has_range & finite["close"] & ~close.between(low, high),
@@ -31,6 +30,11 @@ def row_rules() -> dict[str, Column]:
     }
 
 
+def row_rules() -> dict[str, Column]:
+    """The rules that a download can break on its own, gravest first."""
+    return {"missing_key": ~has_key()} | value_rules()
+
+
 def first_fault() -> Column:
     """The gravest rule that a row breaks, or null for a valid row."""
     return first_label(row_rules())
@@ -68,6 +72,16 @@ def offending_rows(downloads: DataFrame) -> DataFrame:
     )
 
 
+def repairs(bars: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each faulty stored bar's key and `fault`, with the values of the last valid, finished download of its day.
+
+    The values and `arrival_id` are null where there is no such download.
+    """
+    faulty = bars.select(*BAR_KEY, first_label(value_rules()).alias("fault")).dropna(subset="fault")
+    valid = keyed_arrivals(downloads.where(first_fault().isNull())).where(is_finished())
+    return faulty.join(last_arrivals(valid), BAR_KEY, "left")
+
+
 def verdicts(downloads: DataFrame) -> DataFrame:
     """One narrow row per distinct arrival: its day of fetching, its gravest fault and the age of its bar in days."""
     fetch_date = F.to_date("fetched_at")

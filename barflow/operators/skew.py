@@ -26,6 +26,13 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small in bytes but heavy in work. The explicit count stops Spark from merging them."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
     """The crowded keys, with the number of `_parts` to deal each into. The limit bounds the broadcast."""
     return F.broadcast(

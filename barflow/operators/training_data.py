@@ -15,6 +15,8 @@ from barflow.schemas import BAR_KEY, BAR_VALUES
 INPUT_DAYS = 60
 HORIZON = 5
 
+_WINDOWS_PER_BLOCK = 1_000
+
 
 def join_features(bars: DataFrame, features: DataFrame) -> DataFrame:
     """Open, high and low of each bar beside its feature row. Bars without one drop out."""
@@ -55,23 +57,38 @@ def latest_bars(tickers: DataFrame, bars: DataFrame, count: int = INPUT_DAYS) ->
     return only_listed(DAILY.latest(bars, count), tickers).select(*BAR_KEY, *BAR_VALUES, "recency")
 
 
+def latest_windows(bars: DataFrame) -> DataFrame:
+    """What a prediction starts from: (ticker, as_of, closes) with the last `INPUT_DAYS` closes, oldest first."""
+    return (
+        DAILY.latest(bars, INPUT_DAYS)
+        .groupBy("ticker")
+        .agg(F.max("date").alias("as_of"), in_date_order("close")["close"].alias("closes"))
+        .where(F.size("closes") == INPUT_DAYS)
+    )
+
+
 def windows(rows: DataFrame, **inputs: str) -> DataFrame:
     """The `date` and `close` of every bar at which a complete window ends.
 
     Each keyword names an array of the last `INPUT_DAYS` values of a column. `targets` holds the next `HORIZON`
     closes, dated `target_start` to `target_end`. All arrays run from oldest to newest.
 
-    A ticker's bars, which the calendar bounds, are gathered once and each window is a slice of them. A sliding frame
-    would collect every value anew for each window that holds it.
+    The bars are gathered in overlapping blocks of fixed size, and each window is a slice of its block. A sliding
+    frame would collect every value anew for each window that holds it.
     """
     columns = list(dict.fromkeys(["close", *inputs.values()]))
-    first, last = F.col("_first"), F.col("_first") + (INPUT_DAYS - 1)
+    overlap = INPUT_DAYS + HORIZON - 1
+    row, first, last = F.col("_row"), F.col("_first"), F.col("_first") + (INPUT_DAYS - 1)
+    earliest_start = F.greatest(row - overlap, F.lit(0))
+    blocks = F.sequence(F.floor(earliest_start / _WINDOWS_PER_BLOCK), F.floor(row / _WINDOWS_PER_BLOCK))
     return (
-        rows.groupBy("ticker")
+        rows.withColumn("_row", DAILY.position() - 1)
+        .withColumn("_block", F.explode(blocks))
+        .groupBy("ticker", "_block")
         .agg(in_date_order(*columns).alias("bars"))
-        .where(F.size("bars") >= INPUT_DAYS + HORIZON)
+        .where(F.size("bars") > overlap)
         .select("ticker", *[f"bars.{name}" for name in ["date", *columns]])
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), F.size("date") - (INPUT_DAYS + HORIZON - 1))))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), F.size("date") - overlap)))
         .select(
             "ticker",
             F.element_at("date", last).alias("date"),
@@ -89,12 +106,20 @@ def close_windows(bars: DataFrame) -> DataFrame:
     return windows(finite_closes(bars), inputs="close").select(*BAR_KEY, "target_end", "inputs", "targets")
 
 
-def indicator_windows(bars: DataFrame, split_date: date) -> DataFrame:
-    """Windows of closes and indicators, split by the dates of their targets.
+def indicator_windows(bars: DataFrame, split_date: date) -> dict[str, DataFrame]:
+    """The 'train' and the 'validation' windows of closes and indicators, told apart by the dates of their targets.
 
-    Windows whose targets straddle `split_date` are left out, so that no close is a target on both sides.
+    Windows whose targets straddle `split_date` are in neither, so that no close is a target on both sides.
     """
     inputs = {"closes": "close", "ema_10": "EMA_10", "macd": "MACD", "sma_20": "SMA_20"}
-    split = first_label({"train": F.col("target_end") < split_date, "validation": F.col("target_start") >= split_date})
-    rows = with_macd(with_bands(finite_closes(bars)))
-    return windows(rows, **inputs).select(*BAR_KEY, split.alias("split"), *inputs, "targets").dropna(subset="split")
+
+    def windows_of(seen: DataFrame) -> DataFrame:
+        return windows(with_macd(with_bands(finite_closes(seen))), **inputs)
+
+    splits = {
+        "train": windows_of(bars.where(F.col("date") < split_date)),
+        "validation": windows_of(bars).where(F.col("target_start") >= split_date),
+    }
+    return {
+        split: rows.select(*BAR_KEY, F.lit(split).alias("split"), *inputs, "targets") for split, rows in splits.items()
+    }

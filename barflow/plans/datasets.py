@@ -27,5 +27,10 @@ def write_close_windows(bars: DataFrame, target: str) -> DataFrame:
 
 
 def write_indicator_windows(bars: DataFrame, target: str, split_date: date) -> DataFrame:
-    """Publish the windows with indicator inputs, with training and validation windows in folders of their own."""
-    return publish(training_data.indicator_windows(bars, split_date), target, partition_by="split")
+    """Publish the windows with indicator inputs, at `<target>/train` and `<target>/validation`.
+
+    One partitioned write would first sort the windows, which are sixty times the size of their bars.
+    """
+    splits = training_data.indicator_windows(bars, split_date)
+    train, validation = (publish(rows, f"{target}/{split}") for split, rows in splits.items())
+    return train.union(validation)

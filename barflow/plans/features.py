@@ -1,7 +1,6 @@
 """Jobs that build the feature table and keep it in step with the bars."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +9,11 @@ from barflow import schemas
 from barflow.functions.numbers import is_finite
 from barflow.operators.downloads import only_listed
 from barflow.operators.features import LOOKBACK, compute_features, continued_features, missing_features
+from barflow.operators.indicators import all_indicators
 from barflow.operators.run_log import step_outcomes
 from barflow.operators.series import DAILY
 from barflow.operators.skew import broadcast_if_small
 from barflow.plans.runs import Run
-from barflow.sources.database import Database
 from barflow.sources.tables import Table, publish
 
 logger = logging.getLogger(__name__)
@@ -42,7 +41,7 @@ def append_features_logged(tickers: DataFrame, bars: DataFrame, features: Table,
     """Append the missing feature rows as a step of a run, and log how that ended for each listed ticker."""
     run = Run(log, run_id)
     appended = append_features(bars, features, tickers, run.label)
-    run.record("features", step_outcomes(tickers, bars, appended))
+    run.record(features=step_outcomes(tickers, bars, appended))
     return appended
 
 
@@ -95,12 +94,6 @@ def refresh_features(bars: DataFrame, features: Table, changes: DataFrame) -> Da
     return written.join(starts, "ticker").where(affected).drop("changed_from")
 
 
-def update_database_features(
-    database: Database, bar_table: str, feature_table: str, before: date | None = None
-) -> None:
-    """Append the missing feature rows within a SQL database, optionally only for the bars dated `before` a day."""
-    bars = database.read(bar_table, schemas.FEATURE_INPUT)
-    if before:
-        bars = bars.where(F.col("date") < before)
-    database.create_if_absent(feature_table, schemas.FEATURES)
-    database.append(feature_table, missing_features(bars, database.read(feature_table, schemas.FEATURES)))
+def publish_indicators(bars: DataFrame, target: str, tickers: DataFrame | None = None) -> DataFrame:
+    """Publish one wide table with every daily indicator, for the listed tickers or for all."""
+    return publish(all_indicators(only_listed(bars, tickers)), target)

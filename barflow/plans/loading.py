@@ -6,8 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow import schemas
-from barflow.functions.symbols import BAR_TABLE_SUFFIX
 from barflow.operators import increments, quality
 from barflow.operators.downloads import (
     first_arrivals,
@@ -20,8 +18,8 @@ from barflow.operators.downloads import (
 )
 from barflow.operators.revisions import merge_revisions
 from barflow.operators.skew import broadcast_if_small
+from barflow.plans.runs import run_label
 from barflow.session import checkpoint
-from barflow.sources.database import Database
 from barflow.sources.tables import Table, publish
 
 
@@ -52,10 +50,11 @@ def append_daily_bars(
 ) -> DataFrame:
     """Add each listed ticker's finished bars after its latest one, or its history if it has none.
 
-    Publishes and returns how that ended for each ticker.
+    Publishes and returns how that ended for each ticker. A rerun at the same `run_time` reports the same bars.
     """
-    latest = checkpoint(increments.latest_dates(tickers, bars.read()))
-    added = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time))
+    label = run_label("daily", run_time)
+    latest = checkpoint(increments.latest_dates(tickers, bars.read(before=label)))
+    added = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time), label)
     return publish(increments.increment_status(latest, added), report)
 
 
@@ -64,12 +63,14 @@ def backfill_late_bars(
 ) -> DataFrame:
     """The daily increment, reaching back for bars that came late. Returns the inserted bars, marked `late` or not.
 
-    The report holds each ticker's earliest inserted date, from which `refresh_features` has to recompute.
+    The report holds each ticker's earliest inserted date, from which `refresh_features` has to recompute. A rerun
+    at the same `run_time` reports the same bars, so that a stop cannot lose a refresh.
     """
-    latest = checkpoint(increments.latest_dates(tickers, bars.read()))
+    label = run_label("backfill", run_time)
+    latest = checkpoint(increments.latest_dates(tickers, bars.read(before=label)))
     stored = bars.read_periods(bars.periods_of(keyed_arrivals(feed)))
     missing = increments.backfill_bars(latest, feed, stored, run_time.date(), lookback_days)
-    inserted = bars.append(stamped(missing, run_time))
+    inserted = bars.append(stamped(missing, run_time), label)
     publish(inserted.groupBy("ticker").agg(F.min("date").alias("date")), report)
     return inserted.join(latest, "ticker").withColumn("late", F.col("date") < F.col("latest_date")).drop("latest_date")
 
@@ -101,9 +102,11 @@ def load_clean_bars(downloads: DataFrame, traced_bars: Table, rejects: Table, ru
     rejects.insert_missing(others.fillna(quality.DUPLICATE_KEY, "reason"))
 
 
-def import_ticker_tables(database: Database, bars: Table) -> DataFrame:
-    """Move over from a SQL database with a `<ticker>_daily_stock_data` table per ticker. Returns the inserted bars.
+def repair_bars(downloads: DataFrame, bars: Table, report: str, run_time: datetime) -> DataFrame:
+    """Replace stored bars that break a quality rule by a valid download of their day, where there is one.
 
-    Bars keep their stamps, and those that are stored already stay as they are.
+    The loads keep a bar's first arrival even if it is faulty. Publishes and returns all faults with their repairs.
     """
-    return bars.insert_missing(checkpoint(database.read_ticker_tables(BAR_TABLE_SUFFIX, schemas.BARS)))
+    faults = publish(quality.repairs(bars.read(), downloads), report)
+    bars.merge(faults.dropna(subset="arrival_id"), partial(merge_revisions, run_time=run_time))
+    return faults

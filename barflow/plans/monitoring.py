@@ -1,4 +1,4 @@
-"""Jobs that publish scores and drift reports."""
+"""Jobs that publish scores, drift reports and the state of the daily runs."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from barflow.models import scoring
 from barflow.operators.drift import population_stability
+from barflow.operators.run_log import resume_points, step_health
 from barflow.sources.tables import publish
 
 
@@ -24,3 +25,13 @@ def report_model_drift(
 ) -> DataFrame:
     """Publish whether each deployed model has forecast worse since `split_date`."""
     return publish(scoring.deployed_drift(scoring.forecast_pairs(forecasts, bars), registry, split_date), report)
+
+
+def report_step_health(log: DataFrame, report: str) -> DataFrame:
+    """Publish the runs' outcomes, rows and durations per day and step."""
+    return publish(step_health(log), report)
+
+
+def report_resume_points(log: DataFrame, report: str) -> DataFrame:
+    """Publish the steps that failed or were cut off, and whether they are still due."""
+    return publish(resume_points(log), report)

@@ -38,13 +38,13 @@ def run_morning(
 
     latest = checkpoint(increments.latest_dates(tickers, bars.read(before=run.label)))
     gained = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time), run.label)
-    run.record("sourcing", increments.increment_status(latest, gained).withColumnRenamed("n_new", "n_rows"))
+    run.record(sourcing=increments.increment_status(latest, gained).withColumnRenamed("n_new", "n_rows"))
     with_bars = latest.dropna().select("ticker").union(gained.select("ticker"))
 
     unusable_bars.append(gained.where(~is_finite("close")), run.label)
     appended = follow_increment(latest, gained, bars.read(), features, tails, run.label)
-    run.record("features", step_outcomes(tickers, with_bars, appended))
+    run.record(features=step_outcomes(tickers, with_bars, appended))
 
     delivered = training.append(join_features(gained, appended), run.label)
-    run.record("ingestion", step_outcomes(tickers, with_bars, delivered))
+    run.record(ingestion=step_outcomes(tickers, with_bars, delivered))
     return delivered

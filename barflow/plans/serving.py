@@ -10,7 +10,8 @@ from barflow.functions.trading_days import TradingCalendar
 from barflow.models.layers import FAMILIES
 from barflow.models.networks import predict_next_closes
 from barflow.models.registry import MODEL_KEY, deployed_models, derived_id
-from barflow.models.serving import dashboard_rows, unserved_tickers
+from barflow.models.serving import dashboard_rows, linear_forecasts, unserved_tickers
+from barflow.plans.runs import run_label
 from barflow.sources.tables import Table, publish
 
 
@@ -23,22 +24,42 @@ def feed_dashboard(
     return served
 
 
+def forecast_with_linear_models(
+    bars: DataFrame, registry: DataFrame, forecasts: Table, run_time: datetime
+) -> DataFrame:
+    """Log and return the next closes by every linear model, so that candidates earn a score beside the live ones.
+
+    A model that has already forecast from its ticker's latest bar is skipped, so a rerun adds nothing.
+    """
+    origin = [*MODEL_KEY, "as_of"]
+    due = linear_forecasts(bars, registry).join(forecasts.read().select(origin).distinct(), origin, "left_anti")
+    return forecasts.append(_as_requests(due, run_time))
+
+
 def forecast_with_networks(
-    bars: DataFrame, registry: DataFrame, networks: DataFrame, forecasts: Table, report: str, run_time: datetime
+    bars: DataFrame,
+    registry: DataFrame,
+    networks: DataFrame,
+    forecasts: Table,
+    report: str,
+    run_time: datetime,
+    candidates: bool = False,
 ) -> DataFrame:
-    """Log and return the next closes by each ticker's most recently deployed network.
+    """Log and return the next closes by each ticker's most recently deployed network, or by its `candidates` too.
 
-    The report lists the deployed networks that gave no forecast, for want of stored weights or of closes.
+    The report lists the networks that gave no forecast, for want of stored weights or of closes.
     """
-    deployed = deployed_models(registry.where(F.col("family").isin(*FAMILIES)))
-    loaded = networks.join(deployed, MODEL_KEY, "left_semi")
-    made_at = local_time(run_time)
-    predictions = predict_next_closes(loaded, bars).withColumns(
-        {"forecast_id": derived_id("model_id", made_at), "made_at": made_at}
-    )
-    logged = forecasts.append(predictions, f"networks-{run_time:%Y%m%d%H%M%S}")
+    registered = registry.where(F.col("family").isin(*FAMILIES))
+    asked = registered.select(MODEL_KEY) if candidates else deployed_models(registered)
+    predictions = predict_next_closes(networks.join(asked, MODEL_KEY, "left_semi"), bars)
+    logged = forecasts.append(_as_requests(predictions, run_time), run_label("networks", run_time))
 
-    silent = deployed.join(logged, MODEL_KEY, "left_anti")
+    silent = asked.join(logged, MODEL_KEY, "left_anti")
     has_weights = networks.select(*MODEL_KEY, F.lit("too_few_closes").alias("reason"))
     publish(silent.join(has_weights, MODEL_KEY, "left").fillna("no_weights", "reason"), report)
     return logged
+
+
+def _as_requests(predictions: DataFrame, run_time: datetime) -> DataFrame:
+    made_at = local_time(run_time)
+    return predictions.withColumns({"forecast_id": derived_id("model_id", "as_of", made_at), "made_at": made_at})

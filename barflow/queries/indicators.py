@@ -4,9 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import indicators, trades
 from barflow.operators.features import compute_features
-from barflow.operators.series import HOURLY
+from barflow.operators.series import HOURLY, finite_closes
+from barflow.plans.features import publish_indicators
 from barflow.plans.files import load_trades
 from barflow.queries.workspace import Workspace
+from barflow.schemas import BAR_KEY
+
+
+def _closes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return finite_closes(Workspace(spark, sf_dir).bars).select(*BAR_KEY, "close")
+
+
+def indicator_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One wide table with every daily indicator: the features, simple averages, return, volatility and RSI."""
+    work = Workspace(spark, sf_dir)
+    return publish_indicators(work.bars, work.path("indicators"))
 
 
 def ema_any_span(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,17 +29,17 @@ def ema_any_span(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def moving_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Simple averages of the close over 5, 10, 50 and 200 bars."""
-    return indicators.simple_averages(Workspace(spark, sf_dir).bars, [5, 10, 50, 200])
+    return indicators.with_simple_averages(_closes(spark, sf_dir))
 
 
 def rsi_14(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 14-bar relative strength index, plain and smoothed."""
-    return indicators.relative_strength(Workspace(spark, sf_dir).bars)
+    return indicators.with_relative_strength(_closes(spark, sf_dir)).drop("close")
 
 
 def daily_return(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each bar's return and 20-bar volatility."""
-    return indicators.returns_and_volatility(Workspace(spark, sf_dir).bars)
+    return indicators.with_volatility(_closes(spark, sf_dir)).drop("close")
 
 
 def indicator_signals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ RSI_14 = f"""
 WITH changes AS (
     SELECT ticker, date, close - lag(close) OVER ({BY_DATE}) AS change FROM {FINITE_BARS}
 ), history AS (
-    SELECT ticker, date, list(greatest(change, 0)) OVER so_far AS gains, list(greatest(-change, 0)) OVER so_far AS losses
+    SELECT ticker, date, list(greatest(change, 0)) OVER so_far AS gains,
+        list(greatest(-change, 0)) OVER so_far AS losses
     FROM changes WINDOW so_far AS ({BY_DATE} ROWS UNBOUNDED PRECEDING)
 ), strengths AS (
     SELECT ticker, date, len(gains) AS n, list_sum(gains[-14:]) AS gain, list_sum(losses[-14:]) AS loss,
@@ -60,6 +61,13 @@ DAILY_RETURN = f"""
 SELECT ticker, date, daily_return, stddev_samp(daily_return) {trailing(20)} AS volatility_20 FROM {returns(FINITE_BARS)}
 """
 
+INDICATOR_TABLE = f"""
+SELECT * FROM {features("stored_bars")}
+JOIN ({MOVING_AVERAGES}) USING (ticker, date, close)
+JOIN ({DAILY_RETURN}) USING (ticker, date)
+JOIN ({RSI_14}) USING (ticker, date)
+"""
+
 INDICATOR_SIGNALS = f"""
 WITH conditions AS (
     SELECT ticker, date, close, unnest(['macd_up', 'macd_down', 'above_band', 'below_band']) AS signal,

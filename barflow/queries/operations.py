@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barflow.models import scoring
 from barflow.operators import drift, run_log
 from barflow.plans import deployment, monitoring
-from barflow.plans.serving import feed_dashboard
+from barflow.plans.serving import feed_dashboard, forecast_with_linear_models
 from barflow.queries.workspace import REVIEW_DATE, RUN_TIME, SPLIT_DATE, Workspace
 from barflow.sources import layouts
 
@@ -69,6 +69,13 @@ def model_promotion(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deployment.promote_models(work.read("forecasts"), work.bars, registry, work.path("report"), RUN_TIME)
 
 
+def tuned_network_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The networks trained with each ticker's best tracked hyperparameters, as registered and perhaps deployed."""
+    work = Workspace(spark, sf_dir)
+    networks, registry = work.table("networks", layouts.NETWORKS), work.copy("model_versions", layouts.REGISTRY)
+    return deployment.release_networks(work.bars, work.read("tuning_trials"), networks, registry, RUN_TIME)
+
+
 def model_upkeep_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per listed ticker: why it needed a new model, how that did against the live one, and which is live now."""
     work = Workspace(spark, sf_dir)
@@ -92,6 +99,13 @@ def dashboard_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed_dashboard(work.bars, registry, work.calendar, work.path("dashboard"), work.path("unserved"))
 
 
+def forecast_log_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five-day forecasts of live and candidate linear models that this morning adds to the forecast log."""
+    work = Workspace(spark, sf_dir)
+    log = work.copy("forecasts", layouts.FORECASTS)
+    return forecast_with_linear_models(work.bars, work.read("model_versions"), log, RUN_TIME).drop("forecast_id")
+
+
 def run_step_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outcomes, rows and durations of the daily runs per day and step."""
     return run_log.step_health(Workspace(spark, sf_dir).read("run_events"))

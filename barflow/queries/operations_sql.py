@@ -1,6 +1,15 @@
 """The results of `barflow.queries.operations`, stated in DuckDB's SQL. `EXACT_` ones are what is estimated."""
 
-from barflow.queries.sql_parts import BY_DATE, FINITE_BARS, HOLIDAYS, POSITIVE_BARS, returns, trading_days, trailing
+from barflow.queries.sql_parts import (
+    BY_DATE,
+    FINITE_BARS,
+    HOLIDAYS,
+    POSITIVE_BARS,
+    RUN_TIME,
+    returns,
+    trading_days,
+    trailing,
+)
 
 _PAIRS = f"""(
     SELECT ticker, model_id, as_of, horizon, predicted[horizon] AS prediction, close, prediction - close AS miss
@@ -131,26 +140,36 @@ WITH errors AS (
 SELECT *, rolling_rmse / nullif(base_rmse, 0) AS ratio, coalesce(ratio > 1.5, false) AS drifted FROM rolling
 """
 
-DASHBOARD_FEED = f"""
-WITH RECURSIVE past AS (
+_ROLLED_FORWARD = f"""WITH RECURSIVE past AS (
     SELECT ticker, 1 - row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS step, date, close
     FROM {FINITE_BARS} QUALIFY step > -60
 ), models AS (
-    SELECT ticker, model_id, intercept, weights FROM model_versions
-    WHERE family = 'linear' AND deployed_at IS NOT NULL AND isfinite(intercept) AND len(weights) = 60
+    SELECT * FROM model_versions
+    WHERE family = 'linear' AND isfinite(intercept) AND len(weights) = 60
         AND len(list_filter(weights, lambda weight: isfinite(weight))) = 60
-    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY deployed_at DESC, model_id DESC) = 1
 ), ahead AS (
-    SELECT ticker, 0 AS step, max(date) AS last_date, list(close ORDER BY date DESC) AS closes
-    FROM past GROUP BY ticker HAVING count(*) = 60
+    SELECT model_id, 0 AS step, max(date) AS as_of, list(close ORDER BY date DESC) AS closes
+    FROM past JOIN models USING (ticker) GROUP BY model_id HAVING count(*) = 60
     UNION ALL
-    SELECT ticker, step + 1, last_date, list_prepend(intercept + list_dot_product(weights, closes[:60]), closes)
-    FROM ahead JOIN models USING (ticker) WHERE step < 5
+    SELECT model_id, step + 1, as_of, list_prepend(intercept + list_dot_product(weights, closes[:60]), closes)
+    FROM ahead JOIN models USING (model_id) WHERE step < 5
+)"""
+
+DASHBOARD_FEED = f"""
+{_ROLLED_FORWARD}, live AS (
+    SELECT ticker, model_id FROM models WHERE deployed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY deployed_at DESC, model_id DESC) = 1
 )
 SELECT ticker, step::INTEGER AS step, date, close, NULL::BIGINT AS model_id FROM past
 UNION ALL
-SELECT ticker, step, {trading_days("last_date + 1", "last_date + 60")}[step], closes[1], model_id
-FROM ahead JOIN models USING (ticker), {HOLIDAYS} WHERE step > 0
+SELECT ticker, step, {trading_days("as_of + 1", "as_of + 60")}[step], closes[1], model_id
+FROM ahead JOIN live USING (model_id), {HOLIDAYS} WHERE step > 0
+"""
+
+FORECAST_LOG_APPEND = f"""
+{_ROLLED_FORWARD}
+SELECT ticker, model_id, as_of, {RUN_TIME} AS made_at, list_reverse(closes[:5]) AS predicted
+FROM ahead JOIN models USING (model_id) ANTI JOIN forecasts USING (ticker, model_id, as_of) WHERE step = 5
 """
 
 RUN_STEP_HEALTH = f"""

@@ -26,6 +26,13 @@ def clean_bar_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean.union(with_bar_key(rejects.read()).select(*arrival, "reason"))
 
 
+def stored_bar_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored bars that break a quality rule, each with the downloaded values that replaced it, if any."""
+    work = Workspace(spark, sf_dir)
+    bars = work.copy("stored_bars", layouts.BARS)
+    return loading.repair_bars(work.read("history_bars"), bars, work.path("report"), RUN_TIME)
+
+
 def history_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per downloaded ticker, the dates on which the fresh history agrees with, restates or extends the stored one."""
     work = Workspace(spark, sf_dir)

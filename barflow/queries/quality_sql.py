@@ -29,16 +29,17 @@ WITH counts AS (
 SELECT ticker, rule, n_bad, n_rows FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (ticker, n_rows)) INTO NAME rule VALUE n_bad)
 """
 
+_VALUE_FAULT = f"""CASE
+    WHEN NOT {HAS_VALUES} THEN 'missing_value'
+    WHEN high < low THEN 'high_below_low'
+    WHEN close < low OR close > high THEN 'close_outside_range'
+    WHEN volume <= 0 THEN 'volume_not_positive'
+END"""
+
 CLEAN_BAR_LOAD = f"""
 WITH judged AS (
     SELECT arrival_id, ticker, ts::DATE AS date,
-        CASE
-            WHEN ticker IS NULL OR ts IS NULL THEN 'missing_key'
-            WHEN NOT {HAS_VALUES} THEN 'missing_value'
-            WHEN high < low THEN 'high_below_low'
-            WHEN close < low OR close > high THEN 'close_outside_range'
-            WHEN volume <= 0 THEN 'volume_not_positive'
-        END AS fault
+        if(ticker IS NULL OR ts IS NULL, 'missing_key', {_VALUE_FAULT}) AS fault
     FROM (SELECT DISTINCT * REPLACE (nullif(upper(trim(ticker, ' ')), '') AS ticker) FROM history_bars)
 )
 SELECT arrival_id, ticker, date,
@@ -46,6 +47,14 @@ SELECT arrival_id, ticker, date,
 FROM judged WINDOW same AS (PARTITION BY ticker, date, fault)
 """
 
+_VALID_AND_FINISHED = f"{_VALUE_FAULT} IS NULL AND fetched_at::DATE > date"
+
+STORED_BAR_REPAIR = f"""
+SELECT ticker, date, fault, open, high, low, close, volume, arrival_id
+FROM (SELECT ticker, date, {_VALUE_FAULT} AS fault FROM stored_bars WHERE fault IS NOT NULL)
+LEFT JOIN {winners("history_bars", "arrival_id DESC", _VALID_AND_FINISHED)} USING (ticker, date)
+"""
+
 HISTORY_RECONCILE = f"""
 WITH fresh AS {winners("history_bars", "arrival_id DESC")}, compared AS (
     SELECT ticker, date, fresh.close AS new_close, known.close AS old_close,

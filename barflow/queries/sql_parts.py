@@ -15,7 +15,9 @@ FINITE_BARS = "(SELECT * FROM stored_bars WHERE isfinite(close))"
 POSITIVE_BARS = "(SELECT * FROM stored_bars WHERE isfinite(close) AND close > 0)"
 EARLY_BARS = "(SELECT * FROM stored_bars WHERE created_at < TIMESTAMP '2024-06-01')"
 
-HAS_VALUES = "coalesce(isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND volume = volume, false)"
+HAS_VALUES = """coalesce(
+    isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND volume IS NOT NULL, false
+)"""
 
 TRADES = """(
     SELECT DISTINCT tick_id, ticker, ts, price, shares FROM trade_ticks

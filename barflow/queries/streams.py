@@ -7,77 +7,69 @@ from barflow import schemas
 from barflow.queries.workspace import Workspace
 from barflow.sources import layouts
 from barflow.streaming import bars, monitors, trades
-from barflow.streaming.replay import Replay, replay
-
-
-def _downloads(work: Workspace, name: str) -> Replay:
-    return Replay(work.read(name), work.path(name), order="arrival_id")
 
 
 def stream_bar_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The finished bars that the feed added to the bar table, each with the arrival it came from."""
     work = Workspace(spark, sf_dir)
-    feed, table = _downloads(work, "feed_bars"), work.copy("stored_bars", layouts.TRACED_BARS)
-    replay(bars.ingest_bars(feed.stream, table, work.table("rejects", layouts.REJECTS)), work.path("progress"), feed)
+    table, rejects = work.copy("stored_bars", layouts.TRACED_BARS), work.table("rejects", layouts.REJECTS)
+    work.replay.run(bars.ingest_bars(work.stream("feed_bars", "arrival_id"), table, rejects))
     return table.read().where(F.col("arrival_id").isNotNull()).select(*schemas.PLAIN_BARS.names, "arrival_id")
 
 
 def stream_bar_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest version of every bar in the feed, and when the bar was first and last fetched."""
     work = Workspace(spark, sf_dir)
-    feed, live = _downloads(work, "feed_bars"), work.table("live_bars", bars.LIVE_BARS)
-    replay(bars.keep_live_bars(feed.stream, live), work.path("progress"), feed)
+    live = work.table("live_bars", bars.LIVE_BARS)
+    work.replay.run(bars.keep_live_bars(work.stream("feed_bars", "arrival_id"), live))
     return live.read()
 
 
 def stream_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of the feed's finished bars, skipping those that came out of order."""
     work = Workspace(spark, sf_dir)
-    feed = _downloads(work, "feed_bars")
     features, tails = work.table("features", layouts.FEATURES), work.table("tails", layouts.FEATURES)
-    replay(bars.keep_features(feed.stream, features, tails), work.path("progress"), feed)
+    work.replay.run(bars.keep_features(work.stream("feed_bars", "arrival_id"), features, tails))
     return features.read()
 
 
 def stream_last_60_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each downloaded ticker's latest 60 closes, and whether there are enough for a prediction."""
     work = Workspace(spark, sf_dir)
-    history, latest = _downloads(work, "history_bars"), work.table("latest_closes", bars.LATEST_CLOSES)
-    replay(bars.keep_latest_closes(history.stream, latest), work.path("progress"), history)
+    latest = work.table("latest_closes", bars.LATEST_CLOSES)
+    work.replay.run(bars.keep_latest_closes(work.stream("history_bars", "arrival_id"), latest))
     return latest.read().select(bars.SERVED_CLOSES.names)
 
 
 def stream_hourly_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly bars by trade time, with every late trade counted once."""
     work = Workspace(spark, sf_dir)
-    ticks = Replay(work.read("trade_ticks"), work.path("ticks"), order=F.col("received_at").cast("timestamp"))
+    ticks = work.stream("trade_ticks", F.col("received_at").cast("timestamp"))
     seen, hourly = work.table("seen_trades", trades.SEEN_TRADES), work.table("hourly_bars", trades.HOURLY_BARS)
-    replay(trades.keep_hourly_bars(ticks.stream, seen, hourly), work.path("progress"), ticks)
+    work.replay.run(trades.keep_hourly_bars(ticks, seen, hourly))
     return hourly.read().select(schemas.HOURLY_BARS.names)
 
 
 def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed's faulty, unfinished and late bars, counted per day of fetching."""
     work = Workspace(spark, sf_dir)
-    feed, counts = _downloads(work, "feed_bars"), work.table("daily_quality", monitors.DAILY_QUALITY)
+    feed, counts = work.stream("feed_bars", "arrival_id"), work.table("daily_quality", monitors.DAILY_QUALITY)
     verdicts, rejects = work.table("verdicts", monitors.VERDICTS), work.table("rejects", layouts.REJECTS)
-    replay(monitors.monitor_quality(feed.stream, verdicts, rejects, counts), work.path("progress"), feed)
+    work.replay.run(monitors.monitor_quality(feed, verdicts, rejects, counts))
     return counts.read()
 
 
 def stream_forecast_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error of every served prediction whose close has come."""
     work = Workspace(spark, sf_dir)
-    forecasts = Replay(work.read("forecasts"), work.path("forecasts"), order=F.col("made_at").cast("timestamp"))
-    closes = Replay(work.bars.select("ticker", "date", "close"), work.path("closes"), order=F.unix_date("date"))
     errors = work.table("forecast_errors", monitors.FORECAST_ERRORS)
     job = monitors.monitor_forecasts(
-        forecasts.stream,
-        closes.stream,
+        work.stream("forecasts", F.col("made_at").cast("timestamp")),
+        work.replay.stream("closes", work.bars.select("ticker", "date", "close"), F.unix_date("date")),
         work.calendar,
         work.table("seen_closes", monitors.SEEN_CLOSES),
         work.table("open_predictions", monitors.OPEN_PREDICTIONS),
         errors,
     )
-    replay(job, work.path("progress"), forecasts, closes)
+    work.replay.run(job)
     return errors.read()

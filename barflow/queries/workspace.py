@@ -3,13 +3,14 @@
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barflow import schemas
 from barflow.functions.trading_days import TradingCalendar
 from barflow.session import scratch_folder
 from barflow.sources.tables import Layout, Table
 from barflow.sources.ticker_lists import listed_tickers
+from barflow.streaming.replay import Replay
 
 # The moment at which the queries run, and the one at which the feature table was first built.
 RUN_TIME = datetime(2024, 7, 1, 12)
@@ -75,3 +76,11 @@ class Workspace:
         table = self.table(name, layout)
         table.start_from(self._input(name))
         return table
+
+    @cached_property
+    def replay(self) -> Replay:
+        return Replay(self.spark, self.path("replay"))
+
+    def stream(self, name: str, order: Column | str) -> DataFrame:
+        """An input as a stream, which `replay` delivers in this order."""
+        return self.replay.stream(name, self.read(name), order)

@@ -92,5 +92,5 @@ RETRAININGS = struct(
     train_rmse=DOUBLE,
 )
 
-RUN_LOG = struct(run_id=LONG, step=STRING, ticker=STRING, status=STRING, n_rows=LONG)
-RUN_EVENTS = struct(struct(event_id=LONG), RUN_LOG, logged_at=TIME, message=STRING)
+STEP_OUTCOMES = struct(run_id=LONG, step=STRING, ticker=STRING, status=STRING, n_rows=LONG)
+RUN_EVENTS = struct(struct(event_id=LONG), STEP_OUTCOMES, logged_at=TIME, message=STRING)

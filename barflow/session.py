@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(app_name: str = "barflow", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and shuffle partitions come from `settings` or spark-submit."""
     defaults = {
+        # A stream checkpoints frames in every batch; Spark then removes those files once they are out of use.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Noting the Python call site of every expression would triple the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         # Bars compress to a few bytes each, yet windows do much work on them: keep all cores busy on small inputs.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A job's batch generates more classes than the default of 100, which would compile them anew every time.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -3,11 +3,13 @@
 The SQL is standard, with quoted identifiers, as PostgreSQL and Derby accept it.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,8 +23,9 @@ _SQL_TYPES = {
     schemas.DOUBLE: "DOUBLE PRECISION",
     schemas.LONG: "BIGINT",
 }
-_ROWS_PER_ROUND_TRIP = "10000"
+_JDBC_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 _TABLES_PER_STATEMENT = 50
+_APPEND_ATTEMPTS = 3
 
 
 def _quoted(text: str, quote: str = '"') -> str:
@@ -42,6 +45,14 @@ class Database:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def embedded(cls, spark: SparkSession, name: str) -> "Database":
+        """An in-memory Derby database inside this process, for trying jobs out. Other machines cannot see it."""
+        # Derby's writers queue for the table's last page, so few of them with large pages are the fastest.
+        database = cls(spark, f"jdbc:derby:memory:{name};create=true", connections=4)
+        database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.pageSize', '32768')")
+        return database
+
     def execute(self, statement: str) -> None:
         with self._connection() as connection:
             connection.createStatement().execute(statement)
@@ -59,10 +70,24 @@ class Database:
             columns = ", ".join(f"{_quoted(column.name)} {_SQL_TYPES[column.dataType]}" for column in schema)
             self.execute(f'CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ("date", "ticker"))')
 
+    @contextmanager
+    def scratch_table(self, stem: str) -> Iterator[str]:
+        """A new table name for the duration of the block. A table created under it is dropped afterwards."""
+        table = f"{stem}_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            if self.has_table(table):
+                self.execute(f"DROP TABLE {_quoted(table)}")
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The columns of `schema`, fetched in parallel as date ranges of about equally many rows."""
         return self._read(_quoted(table), self._date_ranges(table)).to(schema)
 
+    def read_latest_dates(self, table: str) -> DataFrame:
+        """(ticker, date) of each ticker's newest row. The database aggregates, so no other row leaves it."""
+        return self._read(f'(SELECT "ticker", MAX("date") AS "date" FROM {_quoted(table)} GROUP BY "ticker") AS newest')
+
     def read_ticker_tables(self, suffix: str, schema: StructType) -> DataFrame:
         """All tables named `<ticker><suffix>` as one DataFrame, with the upper-cased `ticker` as a column."""
         columns = ", ".join(_quoted(name) for name in schema.names if name != "ticker")
@@ -81,17 +106,27 @@ class Database:
         return reduce(DataFrame.union, parts).coalesce(self.connections)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert in batches, one transaction per task. NaN and infinities, which few databases hold, become null."""
+        """Insert in batches, each ticker in one transaction. NaN and infinities, which few databases hold, get null."""
         doubles = [column.name for column in rows.schema if column.dataType == schemas.DOUBLE]
         rows = rows.withColumns({name: finite_or_null(name) for name in doubles})
-        rows = rows.repartition(self.connections, "date").sortWithinPartitions("date", "ticker")
-        rows.write.jdbc(self.url, _quoted(table), "append", self._options())
+        rows = rows.repartition(self.connections, "ticker").sortWithinPartitions("date", "ticker")
+        rows.write.jdbc(self.url, _quoted(table), "append", _JDBC_OPTIONS | self.properties)
 
-    def _options(self) -> dict[str, str]:
-        return {"fetchsize": _ROWS_PER_ROUND_TRIP, "batchsize": _ROWS_PER_ROUND_TRIP} | self.properties
+    def append_missing(self, table: str, find_missing: Callable[[], DataFrame]) -> None:
+        """Append the rows that the table lacks.
+
+        A task that commits just before its executor is lost runs into its own rows when Spark retries it. What is
+        still missing is then determined anew.
+        """
+        for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
+            try:
+                return self.append(table, find_missing())
+            except Py4JJavaError as error:
+                if not attempts_left or "duplicate key" not in str(error):
+                    raise
 
     def _read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self._options())
+        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=_JDBC_OPTIONS | self.properties)
 
     def _date_ranges(self, table: str) -> list[str]:
         """Predicates that cover every date once. The database counts rows per day, as most bars are recent."""
@@ -113,14 +148,13 @@ class Database:
 
     @contextmanager
     def _connection(self) -> Iterator:
-        jvm = self.spark._jvm
-        if "driver" in self.properties:
-            # Makes a class that came with --jars visible to DriverManager, as Spark's own reader does.
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        jvm, jdbc_class = self.spark._jvm, self.properties.get("driver")
         properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        # DriverManager does not see a class that came with --jars.
+        connect = getattr(jvm, jdbc_class)().connect if jdbc_class else jvm.java.sql.DriverManager.getConnection
+        connection = connect(self.url, properties)
         try:
             yield connection
         finally:

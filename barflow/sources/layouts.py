@@ -17,7 +17,7 @@ FEATURES = Layout(schemas.FEATURES, schemas.BAR_KEY, time="date")
 TRAINING_FRAME = Layout(schemas.TRAINING_FRAME, schemas.BAR_KEY)
 UNUSABLE_BARS = Layout(schemas.BARS, schemas.BAR_KEY)
 REJECTS = Layout(schemas.struct(schemas.DOWNLOADS, reason=schemas.STRING), ["arrival_id"])
-RUN_LOG = Layout(schemas.RUN_LOG, ["run_id", "step", "ticker"])
+RUN_LOG = Layout(schemas.RUN_EVENTS, ["event_id"])
 REGISTRY = Layout(schemas.MODEL_VERSIONS, ["model_id"])
 TUNING_TRIALS = Layout(schemas.TUNING_TRIALS, ["trial_id"])
 NETWORKS = Layout(schemas.NETWORKS, ["model_id"])
@@ -32,4 +32,3 @@ HOLIDAYS = Layout(schemas.HOLIDAYS)
 DOWNLOADS = Layout(schemas.DOWNLOADS)
 TRADES = Layout(schemas.RECEIVED_TRADES)
 FORECASTS = Layout(schemas.FORECASTS)
-RUN_EVENTS = Layout(schemas.RUN_EVENTS)

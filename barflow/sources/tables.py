@@ -185,12 +185,11 @@ def _live_writes(writes: Sequence[Write]) -> dict[tuple[date, bool], list[Write]
     return live
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Store a report or dataset in place of its previous edition, and return it as stored."""
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Store a report or dataset as Parquet in place of its previous edition, and return it as stored."""
     spark = rows.sparkSession
-    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-    write = save(spark, writer.format("parquet"), str(path), date.min)
-    return spark.read.schema(rows.schema).parquet(write.path).select(rows.columns)
+    write = save(spark, rows.write.format("parquet"), str(path), date.min)
+    return spark.read.schema(rows.schema).parquet(write.path)
 
 
 def published_path(spark: SparkSession, path: str) -> str:

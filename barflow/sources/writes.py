@@ -16,6 +16,7 @@ from datetime import date
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _FOLDER_NAME = re.compile(r"write=(\d+)_(append|replace|link)(?:-from-([\d-]{10}))?(?:_([\w-]+))?")
 
 
@@ -35,7 +36,7 @@ class Write:
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which reach every kind of storage that Spark does."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

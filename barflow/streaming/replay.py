@@ -1,42 +1,46 @@
-"""Feeding an archived table to a streaming job, as when its tables have to be rebuilt."""
+"""Feeding archived tables to a streaming job, as when its tables have to be rebuilt."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barflow.functions.numbers import as_column
 from barflow.sources.writes import locate
-from barflow.streaming.running import read_landing, run_stream
+from barflow.streaming.running import read_landing
 
 DELIVERIES = 3
 
 
 class Replay:
-    """Unchanged `rows`, staged in a new `folder` as deliveries of about equal size that follow a numeric `order`."""
+    """Stages unchanged rows in a new `folder`, and lets them land as several deliveries of about equal size."""
 
-    def __init__(self, rows: DataFrame, folder: str, order: Column | str, deliveries: int = DELIVERIES):
-        spark = rows.sparkSession
+    def __init__(self, spark: SparkSession, folder: str, deliveries: int = DELIVERIES):
+        self.spark = spark
+        self.folder = str(folder)
+        self.deliveries = deliveries
+
+    def stream(self, name: str, rows: DataFrame, order: Column | str) -> DataFrame:
+        """Stage `rows`, cut into deliveries along a numeric `order`, and return the stream in which they will come."""
         position = as_column(order).cast("double")
-        shares = [step / deliveries for step in range(1, deliveries)]
+        shares = [step / self.deliveries for step in range(1, self.deliveries)]
         bounds = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-        delivery = sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/staged")
-
-        self.deliveries = deliveries
-        self._files, self._folder = locate(spark, str(folder))
-        self._files.mkdirs(self._folder.suffix("/landed"))
-        self.stream = read_landing(spark, f"{folder}/landed", rows.schema)
+        folders = {"delivery": sum(((position > bound).cast("int") for bound in bounds), F.lit(0)), "name": F.lit(name)}
+        rows.withColumns(folders).write.partitionBy(*folders).parquet(f"{self.folder}/staged", mode="append")
+        return read_landing(self.spark, f"{self.folder}/landed/*/name={name}", rows.schema)
 
     def land(self, delivery: int) -> None:
-        """Let the stream see a delivery. An empty one has no folder."""
-        staged, landed = (self._folder.suffix(f"/{stage}/delivery={delivery}") for stage in ("staged", "landed"))
-        if self._files.exists(staged) and not self._files.rename(staged, landed):
+        """Let the streams see a delivery. An empty one has no folder."""
+        files, folder = locate(self.spark, self.folder)
+        staged, landed = (folder.suffix(f"/{stage}/delivery={delivery}") for stage in ("staged", "landed"))
+        if files.exists(staged) and not (files.mkdirs(landed.getParent()) and files.rename(staged, landed)):
             raise OSError(f"could not move {staged.toString()} into the landing folder")
 
-
-def replay(job: DataStreamWriter, checkpoint: str, *sources: Replay) -> None:
-    """Land the deliveries one by one, each time resuming the job from its checkpoint."""
-    for delivery in range(max(source.deliveries for source in sources)):
-        for source in sources:
-            source.land(delivery)
-        run_stream(job, checkpoint)
+    def run(self, job: DataStreamWriter) -> None:
+        """Start `job`, land each delivery once it has worked off the one before, and stop it."""
+        query = job.option("checkpointLocation", f"{self.folder}/progress").start()
+        try:
+            for delivery in range(self.deliveries):
+                self.land(delivery)
+                query.processAllAvailable()
+        finally:
+            query.stop()

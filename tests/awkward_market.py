@@ -160,6 +160,7 @@ def _forecasts(draw: random.Random, models: list[dict]) -> list[dict]:
 
 
 def _tuning_trials(draw: random.Random) -> list[dict]:
+    losses = FAULTS[:4] + [0.1, 0.2, 0.3]
     rows = [
         {
             "trial_id": trial_id,
@@ -168,7 +169,7 @@ def _tuning_trials(draw: random.Random) -> list[dict]:
             "params": _params(draw),
             "status": draw.choice(["completed"] * 12 + ["Completed", "stopped", "failed", "running"]),
             "started_at": draw.choice(STAMPS),
-            "val_loss": draw.choice([None, *([draw.choice(FAULTS[:4] + [0.1, 0.2, 0.3]) for _ in range(n)] for n in range(6))]),
+            "val_loss": draw.choice([None, *([draw.choice(losses) for _ in range(n)] for n in range(6))]),
         }
         for trial_id in range(200)
     ]

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,9 @@ from barflow.session import build_session
 from barflow.sources.tables import Table
 from tests import awkward_market
 
+# Tests are over before the JVM's optimising compiler pays off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +19,9 @@ def spark(tmp_path_factory):
         "barflow-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with daylight saving time shows up any timestamp that strays through it.
@@ -28,6 +33,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def pool(spark):
+    """Small jobs mostly wait for planning and scheduling, so fixtures start several of them at once."""
+    executor = ThreadPoolExecutor(6)
+    yield executor
+    executor.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -38,7 +51,7 @@ def awkward(tmp_path_factory) -> str:
     return awkward_market.write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["sample_market", "awkward"])
+@pytest.fixture(scope="module", params=["sample_market", "awkward"])
 def market(request) -> str:
     """A folder with all tables: ordinary ones, then ones made of edge cases."""
     return request.getfixturevalue(request.param)

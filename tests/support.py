@@ -1,24 +1,30 @@
 """Building small frames and comparing results."""
 
 import math
-from contextlib import contextmanager
+from collections.abc import Iterable
+from concurrent.futures import Executor, Future
 from datetime import date, datetime, timedelta
-from itertools import count
-from unittest import mock
+from importlib import import_module
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barflow import schemas
+from barflow.queries.catalog import all_queries
 from barflow.queries.workspace import TABLES
-from barflow.sources import tables
 
 NAN, INF = math.nan, math.inf
 TOLERANCE = 1e-9
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
 
 def frame(spark, schema, rows) -> DataFrame:
     """A DataFrame from dicts; columns that a row leaves out are null."""
@@ -67,6 +73,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
 
+def start_queries(pool: Executor, spark, folder: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    return {name: pool.submit(run, name) for name in names}
+
+
+def selected_names(request, test) -> list[str]:
+    """The values of `name` with which this pytest run calls a test."""
+    calls = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    return list(dict.fromkeys(calls))
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB over the tables in `folder`."""
     with duckdb.connect() as connection:
@@ -98,17 +117,3 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         slack = TOLERANCE * (abs(price) if math.isfinite(price) else 1.0)
         differing = [name for name in wanted if not _agree(got[name], wanted[name], slack)]
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
-
-
-@contextmanager
-def stopping_after(n_writes: int):
-    """Make the job inside fail when it gets to one more write than this."""
-    save, started = tables.save, count()
-
-    def save_or_stop(*args, **kwargs):
-        if next(started) >= n_writes:
-            raise RuntimeError("stopped by the test")
-        return save(*args, **kwargs)
-
-    with mock.patch.object(tables, "save", save_or_stop), pytest.raises(Exception, match="stopped by the test"):
-        yield

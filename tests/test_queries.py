@@ -1,24 +1,19 @@
 """Every query against the SQL that states its result."""
 
-import importlib
-
 import pytest
 
-from barflow.queries.catalog import all_queries
 from tests.awkward_market import write_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import QUERIES, STATEMENTS, assert_same_rows, run_sql, selected_names, start_queries
+
 
-QUERIES = all_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
+@pytest.fixture(scope="module")
+def results(pool, spark, market, request):
+    return start_queries(pool, spark, market, selected_names(request, test_query_agrees_with_its_sql))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, market, name):
-    actual, expected = QUERIES[name](spark, market).toArrow(), run_sql(STATEMENTS[name], market)
+def test_query_agrees_with_its_sql(results, market, name):
+    actual, expected = results[name].result(), run_sql(STATEMENTS[name], market)
     assert actual.schema.names == expected.schema.names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert expected.num_rows > 0
@@ -26,10 +21,11 @@ def test_query_agrees_with_its_sql(spark, market, name):
 
 
 @pytest.fixture(scope="module")
-def empty_market(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def results_of_nothing(pool, spark, tmp_path_factory, request):
+    empty_market = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return start_queries(pool, spark, empty_market, selected_names(request, test_query_gives_no_rows_for_empty_tables))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_no_rows_for_empty_tables(spark, empty_market, name):
-    assert QUERIES[name](spark, empty_market).collect() == []
+def test_query_gives_no_rows_for_empty_tables(results_of_nothing, name):
+    assert results_of_nothing[name].result().num_rows == 0
