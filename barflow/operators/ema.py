@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.numbers import finite_or_null
 from barflow.operators.segments import SEGMENT, Segments, hand_to_next_segment, without_copies
 from barflow.operators.series import Series
 
@@ -64,26 +63,20 @@ def decayed_sums(rows: DataFrame, series: Series, position: str, decays: Mapping
 
 
 def with_emas(rows: DataFrame, series: Series, column: str, spans: Mapping[str, float]) -> DataFrame:
-    """Add an exponential average of `column` for each (name, span).
+    """Add an exponential average of `column`, a double that is finite or null, for each (name, span).
 
-    An average starts at the first finite value and then moves towards each value by 2/(span+1). Rows without a
-    finite value get null and are passed over. What is summed is the average's lag behind the value, a decayed sum
-    of the value's steps, so a constant series keeps its value exactly.
+    An average starts at the first value and then moves towards each value by 2/(span+1). Rows without a value get
+    null and are passed over. What is summed is the average's lag behind the value, a decayed sum of the value's
+    steps, so a constant series keeps its value exactly.
     """
     decays = {name: decay_of(span) for name, span in spans.items()}
-    value = F.col("_value")
-    rows = (
-        rows.withColumn("_value", finite_or_null(F.col(column).cast("double")))
-        .withColumns(
-            {
-                "_position": F.count(value).over(series.so_far),
-                "_step": value - F.coalesce(F.last(value, ignorenulls=True).over(series.earlier), value),
-            }
-        )
-        .withColumns({name: F.col("_step") * decay for name, decay in decays.items()})
-    )
-    lags = decayed_sums(rows, series, "_position", {name: decay for name, decay in decays.items() if decay})
-    return lags.withColumns({name: value - F.col(name) for name in spans}).drop("_value", "_position", "_step")
+    value = F.col(column)
+    step = value - F.coalesce(F.last(value, ignorenulls=True).over(series.earlier), value)
+    rows = rows.withColumns({"_position": F.count(value).over(series.so_far), "_step": step})
+    rows = rows.withColumns(dict.fromkeys(spans, F.col("_step")))
+    rows = decayed_sums(rows, series, "_position", {name: decay for name, decay in decays.items() if decay})
+    averages = {name: value - F.col(name) * decay for name, decay in decays.items()}
+    return rows.withColumns(averages).drop("_position", "_step")
 
 
 def resume_emas(rows: DataFrame, spans: Mapping[str, float], steps: str) -> DataFrame:
@@ -118,9 +111,11 @@ def _emas_at_cuts(segments: Segments, column: str, spans: Mapping[str, float]) -
     """The true averages, as `_gap_<name>`, at the end of each segment that has a successor.
 
     A segment's share in all later averages is one weighted sum of its values. The decayed sum of these shares, with
-    one row per segment, is therefore the average of the whole series so far.
+    one row per segment, is therefore the average of the whole series so far. Of a long segment only the rows that
+    are not yet forgotten at its end are shuffled for this.
     """
     decays = {f"_gap_{name}": decay_of(span) for name, span in spans.items()}
+    memory = math.ceil(math.log(_FORGOTTEN, max(decays.values())))
     each, value, length = segments.each, F.col(column), F.count("*")
     age = F.col("_length") - F.col("_steps")
     seed = F.when(F.col(SEGMENT) == 0, F.min_by(value, "_steps")).otherwise(0.0)
@@ -129,7 +124,7 @@ def _emas_at_cuts(segments: Segments, column: str, spans: Mapping[str, float]) -
         for name, decay in decays.items()
     ]
     summaries = (
-        without_copies(segments.followed, each)
+        without_copies(each.latest(segments.followed, memory), each)
         .withColumns({"_steps": each.position(), "_length": F.count("*").over(each.whole)})
         .groupBy(*each.keys)
         .agg(length.alias("_end"), *shares)

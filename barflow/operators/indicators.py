@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.labels import all_labels
+from barflow.functions.labels import first_label
+from barflow.functions.numbers import finite_or_null
 from barflow.operators.ema import decay_of, decayed_sums, with_emas
 from barflow.operators.features import EMA_SPANS, macd, with_bands, with_features, with_macd
 from barflow.operators.series import DAILY, finite_closes, with_returns
@@ -45,7 +46,7 @@ def with_simple_averages(rows: DataFrame, lengths: Sequence[int] = SMA_LENGTHS)
 
 def exponential_averages(bars: DataFrame, spans: Mapping[str, Sequence[int]]) -> DataFrame:
     """`ema_<column>_<span>` for each column and its spans, on every bar. Each skips its own non-finite values."""
-    rows, names = bars, []
+    rows, names = bars.withColumns({column: finite_or_null(F.col(column).cast("double")) for column in spans}), []
     for column, lengths in spans.items():
         wanted = {f"ema_{column}_{span}": span for span in lengths}
         rows = with_emas(rows, DAILY, column, wanted)
@@ -107,18 +108,18 @@ def with_volatility(rows: DataFrame, length: int = 20) -> DataFrame:
 
 def crossing_signals(bars: DataFrame, margin: float = 1e-6) -> DataFrame:
     """The bars on which MACD takes a new sign or the close leaves a band. `margin` keeps rounding from signalling."""
-    close = F.col("close")
-    holding = all_labels(
-        {
-            "macd_up": F.col("MACD") > margin,
-            "macd_down": F.col("MACD") < -margin,
-            "above_band": close > F.col("Upper_Band") + margin,
-            "below_band": close < F.col("Lower_Band") - margin,
-        }
-    )
+    close, trend = F.col("close"), F.col("MACD")
+    states = {
+        "_trend": first_label({"macd_up": trend > margin, "macd_down": trend < -margin}),
+        "_band": first_label(
+            {"above_band": close > F.col("Upper_Band") + margin, "below_band": close < F.col("Lower_Band") - margin}
+        ),
+    }
+    entered = [F.when(~F.col(name).eqNullSafe(DAILY.previous(name)), F.col(name)) for name in states]
     return (
         with_macd(with_bands(finite_closes(bars)))
-        .withColumn("_holding", holding)
-        .withColumn("_new", F.array_except("_holding", DAILY.previous("_holding")))
-        .select(*BAR_KEY, F.explode("_new").alias("signal"), "close")
+        .withColumns(states)
+        .withColumn("_entered", F.array(*entered))
+        .select(*BAR_KEY, F.explode("_entered").alias("signal"), "close")
+        .dropna(subset="signal")
     )

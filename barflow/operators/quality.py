@@ -62,12 +62,13 @@ def offending_rows(downloads: DataFrame) -> DataFrame:
     """Each arrival that breaks a rule, as it landed, with all its `rules` and its number of copies."""
     firsts = keyed_arrivals(downloads).groupBy(BAR_KEY).agg(F.min("arrival_id").alias("arrival_id"))
     surplus = has_key() & (F.col("_first").isNull() | (F.col("n_copies") > 1))
+    rules = row_rules() | {DUPLICATE_KEY: surplus}
     return (
         downloads.groupBy(downloads.columns)
         .agg(F.count("*").alias("n_copies"))
         .join(firsts.select("arrival_id", F.lit(True).alias("_first")), "arrival_id", "left")
-        .withColumn("rules", all_labels(row_rules() | {DUPLICATE_KEY: surplus}))
-        .where(F.size("rules") > 0)
+        .where(first_label(rules).isNotNull())
+        .withColumn("rules", all_labels(rules))
         .drop("_first")
     )
 

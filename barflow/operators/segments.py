@@ -10,7 +10,7 @@ from earlier segments arrives as a few borrowed rows (`with_lookback`) or as one
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.series import Series
@@ -18,17 +18,20 @@ from barflow.session import checkpoint
 
 SEGMENT = "_segment"
 _FOLLOWED = "_followed"
+_IN_TAIL = "_in_tail"
 
 MAX_CUTS = 200_000
 MIN_SEGMENT_ROWS = 10_000
 MAX_SEGMENT_ROWS = 1_000_000
 SEGMENTS_PER_CORE = 4
 
-# Every segment but a series' last holds this many distinct sampled rows, and so at least this many distinct rows.
-SAMPLES_PER_SEGMENT = 32
+# Every segment but a series' last holds this many distinct sampled rows. Its tail holds the last few of them, and so
+# at least as many distinct rows.
+_SAMPLES_PER_SEGMENT = 256
+_SAMPLES_PER_TAIL = 20
 
 # A row that the sample drew more often than this has enough copies to unbalance its segment.
-_MAX_DRAWS = 3
+_MAX_DRAWS = _SAMPLES_PER_SEGMENT // 10
 
 
 @dataclass(frozen=True)
@@ -75,22 +78,28 @@ def split_series(rows: DataFrame, series: Series, row_count: int, segment_rows:
             rows = rows.distinct()
     if not total:
         return Segments(rows.withColumns({SEGMENT: F.lit(0), _FOLLOWED: F.lit(False)}), series, any_cut=False)
-    cuts = F.broadcast(cuts.where(F.col("_n_cuts") > 0).select(*series.keys, "_cuts"))
+    cuts = F.broadcast(cuts.where(F.col("_n_cuts") > 0).select(*series.keys, "_cuts", "_tails"))
     return Segments(_number_segments(rows, series, cuts, longest), series, any_cut=True)
 
 
 def _cut_points(rows: DataFrame, series: Series, segment_rows: int) -> DataFrame:
-    """For each long or crowded series, the sorted order values of the rows that end a segment."""
-    ends_segment = F.col("_sample") % SAMPLES_PER_SEGMENT == 0
+    """For each long or crowded series, the sorted order values of the rows that end a segment or begin its tail."""
+    ends_segment = F.col("_sample") % _SAMPLES_PER_SEGMENT == 0
+    begins_tail = (F.col("_sample") + _SAMPLES_PER_TAIL) % _SAMPLES_PER_SEGMENT == 1
+
+    def places(chosen: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(chosen, F.struct(*series.order))))
+
     return (
-        rows.sample(min(1.0, SAMPLES_PER_SEGMENT / segment_rows), seed=0)
+        rows.sample(min(1.0, _SAMPLES_PER_SEGMENT / segment_rows), seed=0)
         .groupBy(*series.keys, *series.order)
         .agg(F.count("*").alias("_draws"))
         .withColumn("_sample", series.position())
-        .where(ends_segment | (F.col("_draws") > _MAX_DRAWS))
+        .where(ends_segment | begins_tail | (F.col("_draws") > _MAX_DRAWS))
         .groupBy(*series.keys)
         .agg(
-            F.sort_array(F.collect_list(F.when(ends_segment, F.struct(*series.order)))).alias("_cuts"),
+            places(ends_segment).alias("_cuts"),
+            places(begins_tail).alias("_tails"),
             F.count_if(ends_segment).alias("_n_cuts"),
             F.max("_draws").alias("_draws"),
         )
@@ -110,7 +119,8 @@ def _number_segments(rows: DataFrame, series: Series, cuts: DataFrame, most_cuts
         further = F.col(SEGMENT) + (1 << bit)
         passed = F.try_element_at("_cuts", further) < place
         rows = rows.withColumn(SEGMENT, F.when(passed, further).otherwise(F.col(SEGMENT)))
-    return rows.drop("_cuts")
+    in_tail = F.col(_FOLLOWED) & (F.get("_tails", SEGMENT) <= place)
+    return rows.withColumn(_IN_TAIL, in_tail).drop("_cuts", "_tails")
 
 
 def without_copies(rows: DataFrame, series: Series) -> DataFrame:
@@ -123,14 +133,12 @@ def without_copies(rows: DataFrame, series: Series) -> DataFrame:
 
 def with_lookback(segments: Segments, lookback: int, compute: Callable[[DataFrame, Series], DataFrame]) -> Segments:
     """Apply `compute`, whose windows reach at most `lookback` rows back, as if there were no cuts and no copies."""
-    if lookback > SAMPLES_PER_SEGMENT:
-        raise ValueError(f"a segment can lend at most {SAMPLES_PER_SEGMENT} rows, not {lookback}")
-    rows, each = segments.rows.withColumn("_borrowed", F.lit(False)), segments.each
-    if segments.any_cut:
-        tails = each.latest(segments.followed, lookback).drop("recency")
-        rows = rows.unionByName(tails.withColumns({SEGMENT: F.col(SEGMENT) + 1, "_borrowed": F.lit(True)}))
-    computed = compute(without_copies(rows, each), each)
-    return replace(segments, rows=computed.where(~F.col("_borrowed")).drop("_borrowed"))
+    if lookback > _SAMPLES_PER_TAIL:
+        raise ValueError(f"a segment is only sure to lend {_SAMPLES_PER_TAIL} rows, not {lookback}")
+    ahead = F.explode(F.when(F.col(_IN_TAIL), F.lit([0, 1])).otherwise(F.lit([0]))) if segments.any_cut else F.lit(0)
+    rows = segments.rows.withColumn("_ahead", ahead).withColumn(SEGMENT, F.col(SEGMENT) + F.col("_ahead"))
+    computed = compute(without_copies(rows, segments.each), segments.each)
+    return replace(segments, rows=computed.where(F.col("_ahead") == 0).drop("_ahead"))
 
 
 def hand_to_next_segment(rows: DataFrame, segments: Segments, summaries: DataFrame) -> DataFrame:

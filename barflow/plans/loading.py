@@ -37,11 +37,12 @@ def load_history(
 
 def reload_tickers(tickers: DataFrame, history: DataFrame, bars: Table, run_time: datetime) -> None:
     """Replace listed tickers' bars with their newest download, in one write. Those without a download stay."""
-    fresh = checkpoint(stamped(only_listed(newest_downloads(keyed_arrivals(history)), tickers), run_time))
-    reloaded = broadcast_if_small(fresh.select("ticker").distinct())
-    periods = bars.periods_of(only_listed(bars.read(), reloaded).unionByName(fresh))
+    arrivals = keyed_arrivals(history)
+    reloaded = broadcast_if_small(only_listed(arrivals.groupBy("ticker").agg(F.min("date").alias("date")), tickers))
+    periods = bars.periods_of(only_listed(bars.read(), reloaded).select("date").union(reloaded.select("date")))
     if periods:
         others = bars.read_since(periods[0]).join(reloaded, "ticker", "left_anti")
+        fresh = stamped(only_listed(newest_downloads(arrivals), reloaded), run_time)
         bars.replace(others.unionByName(fresh), since=periods[0])
 
 

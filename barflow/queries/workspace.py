@@ -74,7 +74,8 @@ class Workspace:
     def copy(self, name: str, layout: Layout) -> Table:
         """A writable copy of an input, for a job that changes it."""
         table = self.table(name, layout)
-        table.start_from(self._input(name))
+        if not table.exists():
+            table.start_from(self._input(name))
         return table
 
     @cached_property

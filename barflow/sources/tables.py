@@ -77,7 +77,9 @@ class Table:
         return sorted(row[0] for row in rows.select(self.layout.period()).distinct().collect())
 
     def start_from(self, source: str) -> None:
-        """Make this table a copy of plain Parquet data without moving it. `source` is only ever read."""
+        """Create this table as a copy of plain Parquet data without moving it. `source` is only ever read."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already holds a table")
         link(self.spark, self.path, str(source))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:

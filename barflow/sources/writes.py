@@ -87,7 +87,7 @@ def save(
 
 
 def link(spark: SparkSession, root: str, source: str) -> None:
-    """Let the next folder point to existing Parquet data, in place of all earlier writes."""
+    """Let a table's first folder point to existing Parquet data."""
     source_system, source_location = locate(spark, source)
     absolute = source_system.getFileStatus(source_location).getPath().toString()
     file_system, folder = locate(spark, _next_write(spark, root, "link").path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from pathlib import Path
+from string import digits
 from typing import TypeVar
 
 from barflow.sources import writes
@@ -9,6 +10,7 @@ from barflow.sources import writes
 Result = TypeVar("Result")
 
 _STOP = "stopped by the test"
+_MAX_STARTS = 12
 
 
 class Stops:
@@ -19,15 +21,17 @@ class Stops:
 
     def save(self, spark, writer, root, since, label=None):
         reached = self._reached.get(Path(root).parent)
-        if reached is not None and (root, since, label) not in reached:
-            reached.add((root, since, label))
+        # A summary's label is a number that grows with every attempt, so it does not tell writes apart.
+        write = root, since, (label or "").lstrip(digits)
+        if reached is not None and write not in reached:
+            reached.add(write)
             raise RuntimeError(_STOP)
         return writes.save(spark, writer, root, since, label)
 
     def run(self, folder: Path, job: Callable[[], Result]) -> Result:
         """Stop `job` once before each of its writes to a table in `folder`, and start it again until it ends."""
         self._reached[folder] = set()
-        while True:
+        for _ in range(_MAX_STARTS):
             try:
                 result = job()
             except Exception as error:
@@ -36,3 +40,4 @@ class Stops:
             else:
                 assert self._reached.pop(folder), "the job wrote nothing"
                 return result
+        raise AssertionError("the job never ends")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barflow import schemas
 from barflow.operators import segments
 from barflow.operators.correlations import list_correlations
+from barflow.operators.ema import with_emas_across
 from barflow.operators.revisions import version_history
 from barflow.operators.run_log import step_health
 from barflow.operators.series import Series
@@ -48,6 +49,14 @@ def test_cut_series_give_the_results_of_whole_ones(cut_results, awkward, name):
         assert_same_rows(cut_results[name, segment_rows].result(), expected)
 
 
+def test_slow_average_is_carried_over_many_cuts(spark):
+    rows = spark.range(5_000).selectExpr("id", "1 AS key", "0 AS time", "double(id * id % 101) AS value")
+    cut = segments.split_series(rows, BY_TIME, 5_000, segment_rows=300)
+    averages = with_emas_across(cut, "value", {"average": 2_000}).sort("id").toArrow().to_pandas()
+    assert cut.any_cut
+    assert averages.average.tolist() == pytest.approx(averages.value.ewm(span=2_000, adjust=False).mean(), rel=1e-10)
+
+
 def largest_segment(cut: segments.Segments) -> int:
     return cut.rows.groupBy(*cut.each.keys).count().agg(F.max("count")).first()[0]
 

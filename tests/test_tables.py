@@ -39,6 +39,8 @@ def test_life_of_a_table(rows, new_table, tmp_path, layout):
     assert not table.exists()
 
     table.start_from(source)
+    with pytest.raises(FileExistsError):
+        table.start_from(source)
     assert content(table.insert_missing(rows({2020: 1, 2021: 1, 2023: 1}))) == [(2021, 1), (2023, 1)]
     table.replace(rows({2024: 2}), since=date(2022, 1, 1))
     assert content(table.read_since(date(2021, 1, 1))) == [(2021, 1), (2024, 2)]
