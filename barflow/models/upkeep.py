@@ -40,7 +40,7 @@ def backtest(challengers: DataFrame, champion_pairs: DataFrame, bars: DataFrame,
     The champion's are those it really served. The challenger, which has not seen these days, makes them anew.
     """
     replayed = (
-        windows(only_listed(finite_closes(bars), challengers), inputs="close")
+        windows(only_listed(finite_closes(bars), challengers), targets_since=split_date, inputs="close")
         .where(F.col("date") >= split_date)
         .join(challengers, "ticker")
         .select("ticker", F.col("date").alias("as_of"), roll_forward(F.reverse("inputs")).alias("replayed"))

@@ -42,10 +42,10 @@ def is_finished() -> Column:
     return F.to_date("fetched_at") > F.col("date")
 
 
-def first_arrivals(arrivals: DataFrame, *also_by: str) -> DataFrame:
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """Per ticker and date, the values and id of the earliest arrival."""
     values = [F.min_by(name, "arrival_id").alias(name) for name in BAR_VALUES]
-    return arrivals.groupBy(*BAR_KEY, *also_by).agg(*values, F.min("arrival_id").alias("arrival_id"))
+    return arrivals.groupBy(BAR_KEY).agg(*values, F.min("arrival_id").alias("arrival_id"))
 
 
 def last_arrivals(arrivals: DataFrame, *aggregates: Column) -> DataFrame:

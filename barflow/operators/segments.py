@@ -23,7 +23,7 @@ _IN_TAIL = "_in_tail"
 MAX_CUTS = 200_000
 MIN_SEGMENT_ROWS = 10_000
 MAX_SEGMENT_ROWS = 1_000_000
-SEGMENTS_PER_CORE = 4
+SEGMENTS_PER_CORE = 16
 
 # Every segment but a series' last holds this many distinct sampled rows. Its tail holds the last few of them, and so
 # at least as many distinct rows.

@@ -67,11 +67,11 @@ def latest_windows(bars: DataFrame) -> DataFrame:
     )
 
 
-def windows(rows: DataFrame, **inputs: str) -> DataFrame:
-    """The `date` and `close` of every bar at which a complete window ends.
+def windows(rows: DataFrame, targets_since: date | None = None, **inputs: str) -> DataFrame:
+    """The `date` and `close` of every bar at which a complete window ends, or only of those with `targets_since` a day.
 
     Each keyword names an array of the last `INPUT_DAYS` values of a column. `targets` holds the next `HORIZON`
-    closes, dated `target_start` to `target_end`. All arrays run from oldest to newest.
+    closes, the last of them dated `target_end`. All arrays run from oldest to newest.
 
     The bars are gathered in overlapping blocks of fixed size, and each window is a slice of its block. A sliding
     frame would collect every value anew for each window that holds it.
@@ -81,8 +81,10 @@ def windows(rows: DataFrame, **inputs: str) -> DataFrame:
     row, first, last = F.col("_row"), F.col("_first"), F.col("_first") + (INPUT_DAYS - 1)
     earliest_start = F.greatest(row - overlap, F.lit(0))
     blocks = F.sequence(F.floor(earliest_start / _WINDOWS_PER_BLOCK), F.floor(row / _WINDOWS_PER_BLOCK))
+    too_old = DAILY.following("date", INPUT_DAYS) < targets_since if targets_since else F.lit(False)
     return (
-        rows.withColumn("_row", DAILY.position() - 1)
+        rows.withColumns({"_row": DAILY.position() - 1, "_too_old": too_old})
+        .where("_too_old IS NOT TRUE")
         .withColumn("_block", F.explode(blocks))
         .groupBy("ticker", "_block")
         .agg(in_date_order(*columns).alias("bars"))
@@ -95,7 +97,6 @@ def windows(rows: DataFrame, **inputs: str) -> DataFrame:
             F.element_at("close", last).alias("close"),
             *[F.slice(column, first, INPUT_DAYS).alias(name) for name, column in inputs.items()],
             F.slice("close", last + 1, HORIZON).alias("targets"),
-            F.element_at("date", last + 1).alias("target_start"),
             F.element_at("date", last + HORIZON).alias("target_end"),
         )
     )
@@ -113,12 +114,12 @@ def indicator_windows(bars: DataFrame, split_date: date) -> dict[str, DataFrame]
     """
     inputs = {"closes": "close", "ema_10": "EMA_10", "macd": "MACD", "sma_20": "SMA_20"}
 
-    def windows_of(seen: DataFrame) -> DataFrame:
-        return windows(with_macd(with_bands(finite_closes(seen))), **inputs)
+    def with_inputs(seen: DataFrame) -> DataFrame:
+        return with_macd(with_bands(finite_closes(seen)))
 
     splits = {
-        "train": windows_of(bars.where(F.col("date") < split_date)),
-        "validation": windows_of(bars).where(F.col("target_start") >= split_date),
+        "train": windows(with_inputs(bars.where(F.col("date") < split_date)), **inputs),
+        "validation": windows(with_inputs(bars), targets_since=split_date, **inputs),
     }
     return {
         split: rows.select(*BAR_KEY, F.lit(split).alias("split"), *inputs, "targets") for split, rows in splits.items()

@@ -39,7 +39,7 @@ def append_database_bars(
     """
 
     def latest_dates() -> DataFrame:
-        return checkpoint(increments.latest_dates(tickers, database.read_latest_dates(bar_table)))
+        return increments.latest_dates(tickers, database.read_latest_dates(bar_table))
 
     def due_after(latest: DataFrame) -> DataFrame:
         return stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time).to(schemas.BARS)

@@ -19,7 +19,6 @@ from barflow.operators.downloads import (
 from barflow.operators.revisions import merge_revisions
 from barflow.operators.skew import broadcast_if_small
 from barflow.plans.runs import run_label
-from barflow.session import checkpoint
 from barflow.sources.tables import Table, publish
 
 
@@ -54,7 +53,7 @@ def append_daily_bars(
     Publishes and returns how that ended for each ticker. A rerun at the same `run_time` reports the same bars.
     """
     label = run_label("daily", run_time)
-    latest = checkpoint(increments.latest_dates(tickers, bars.read(before=label)))
+    latest = increments.latest_dates(tickers, bars.read(before=label))
     added = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time), label)
     return publish(increments.increment_status(latest, added), report)
 
@@ -68,7 +67,7 @@ def backfill_late_bars(
     at the same `run_time` reports the same bars, so that a stop cannot lose a refresh.
     """
     label = run_label("backfill", run_time)
-    latest = checkpoint(increments.latest_dates(tickers, bars.read(before=label)))
+    latest = increments.latest_dates(tickers, bars.read(before=label))
     stored = bars.read_periods(bars.periods_of(keyed_arrivals(feed)))
     missing = increments.backfill_bars(latest, feed, stored, run_time.date(), lookback_days)
     inserted = bars.append(stamped(missing, run_time), label)

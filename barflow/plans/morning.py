@@ -11,7 +11,6 @@ from barflow.operators.run_log import step_outcomes
 from barflow.operators.training_data import join_features
 from barflow.plans.features import follow_increment
 from barflow.plans.runs import Run
-from barflow.session import checkpoint
 from barflow.sources.tables import Table
 
 
@@ -36,7 +35,7 @@ def run_morning(
     """
     run = Run.at(log, run_time)
 
-    latest = checkpoint(increments.latest_dates(tickers, bars.read(before=run.label)))
+    latest = increments.latest_dates(tickers, bars.read(before=run.label))
     gained = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time), run.label)
     run.record(sourcing=increments.increment_status(latest, gained).withColumnRenamed("n_new", "n_rows"))
     with_bars = latest.dropna().select("ticker").union(gained.select("ticker"))

@@ -24,7 +24,8 @@ SELECT * FROM (
 
 RETURN_DISTRIBUTION = f"""
 WITH centred AS (
-    SELECT ticker, year(date)::INTEGER AS year, r, r - avg(r) OVER (PARTITION BY ticker, year(date)) AS d FROM {_RETURNS}
+    SELECT ticker, year(date)::INTEGER AS year, r, r - avg(r) OVER (PARTITION BY ticker, year(date)) AS d
+    FROM {_RETURNS}
 )
 SELECT ticker, year, count(*) AS n_returns, avg(r) AS mean_return, stddev_samp(r) AS std_return, min(r) AS min_return,
     max(r) AS max_return, count(*) FILTER (r > 0) / count(*) AS up_share,

@@ -78,7 +78,8 @@ SELECT ticker, champion_id, challenger_id, champion_rmse, challenger_rmse,
         challenger_id IS NOT NULL AND (champion_id IS NULL OR challenger_rmse < 0.95 * champion_rmse), 'deploy', 'keep'
     ) AS action,
     if(action = 'deploy', challenger_id, champion_id) AS live_id
-FROM (SELECT DISTINCT ticker FROM model_versions) LEFT JOIN champions USING (ticker) LEFT JOIN challengers USING (ticker)
+FROM (SELECT DISTINCT ticker FROM model_versions)
+LEFT JOIN champions USING (ticker) LEFT JOIN challengers USING (ticker)
 """
 
 DATA_DRIFT = f"""
@@ -191,7 +192,8 @@ WITH ends AS (
         last(message ORDER BY logged_at, event_id) FILTER (status = 'Failed') AS last_error
     FROM {_EVENTS} GROUP BY ALL
 )
-SELECT run_id, step, ticker, if(last_status = 'Started', 'interrupted', 'failed') AS state, last_at, n_starts, last_error,
+SELECT run_id, step, ticker, if(last_status = 'Started', 'interrupted', 'failed') AS state,
+    last_at, n_starts, last_error,
     NOT EXISTS (
         SELECT 1 FROM run_events
         WHERE step = ends.step AND ticker = ends.ticker AND status IN ('Success', 'Empty') AND logged_at > last_at

@@ -26,7 +26,8 @@ WITH counts AS (
     FROM (SELECT * REPLACE (coalesce(upper(trim(ticker, ' ')), '') AS ticker) FROM history_bars)
     GROUP BY ticker
 )
-SELECT ticker, rule, n_bad, n_rows FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (ticker, n_rows)) INTO NAME rule VALUE n_bad)
+SELECT ticker, rule, n_bad, n_rows
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (ticker, n_rows)) INTO NAME rule VALUE n_bad)
 """
 
 _VALUE_FAULT = f"""CASE

@@ -10,12 +10,15 @@ batch behind. Here each write gets a folder of its own and counts once Spark has
 A folder has one writer at a time; readers are never disturbed.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+logger = logging.getLogger(__name__)
+
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _FOLDER_NAME = re.compile(r"write=(\d+)_(append|replace|link)(?:-from-([\d-]{10}))?(?:_([\w-]+))?")
 
@@ -83,6 +86,7 @@ def save(
     """Run `writer` into the next folder."""
     write = _next_write(spark, root, {None: "append", date.min: "replace"}.get(since, f"replace-from-{since}"), label)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(write.path)
+    logger.info("wrote %s", write.path)
     return write
 
 

@@ -6,7 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from barflow import schemas
-from barflow.operators.downloads import first_arrivals, is_finished, keyed_arrivals, keyless_arrivals, last_arrivals
+from barflow.operators.downloads import (
+    first_arrivals,
+    is_finished,
+    keyed_arrivals,
+    keyless_arrivals,
+    last_arrivals,
+    only_listed,
+)
 from barflow.operators.series import DAILY, Series, finite_closes, in_date_order
 from barflow.operators.training_data import INPUT_DAYS
 from barflow.plans.features import extend_features
@@ -75,27 +82,31 @@ def keep_latest_closes(downloads: DataFrame, latest_closes: Table) -> DataStream
     """Keep a row per ticker with the closes that a prediction needs. A late bar takes its place by date."""
 
     def handle(batch: DataFrame) -> None:
-        columns = ["ticker", "date", "arrival_id", "close"]
-        kept = latest_closes.read().select("ticker", F.inline(F.arrays_zip("dates", "arrival_ids", "closes")))
-        winners = (
-            kept.toDF(*columns)
-            .unionByName(keyed_arrivals(finite_closes(batch)).select(columns))
-            .groupBy(schemas.BAR_KEY)
-            .agg(F.max("arrival_id").alias("arrival_id"), F.max_by("close", "arrival_id").alias("close"))
-        )
-        rows = (
-            DAILY.latest(winners, INPUT_DAYS)
-            .groupBy("ticker")
-            .agg(in_date_order("arrival_id", "close").alias("bars"))
-            .select("ticker", "bars.date", "bars.arrival_id", "bars.close")
-            .toDF(*kept.columns)
-        )
-        summary = {
-            "first_date": F.array_min("dates"),
-            "last_date": F.array_max("dates"),
-            "n_bars": F.size("dates"),
-            "ready": F.size("dates") == INPUT_DAYS,
-        }
-        latest_closes.replace(rows.withColumns(summary))
+        arrivals = keyed_arrivals(finite_closes(batch)).select("ticker", "date", "arrival_id", "close")
+        stored, touched = latest_closes.read(), arrivals.select("ticker").distinct()
+        kept = only_listed(stored, touched).select("ticker", F.inline(F.arrays_zip("dates", "arrival_ids", "closes")))
+        updated = _latest_closes(arrivals.union(kept))
+        latest_closes.replace(updated.unionByName(stored.join(touched, "ticker", "left_anti")))
 
     return for_each_batch(downloads, handle)
+
+
+def _latest_closes(arrivals: DataFrame) -> DataFrame:
+    """The rows of `LATEST_CLOSES` for (ticker, date, arrival_id, close). A date's last arrival wins."""
+    winners = arrivals.groupBy(schemas.BAR_KEY).agg(
+        F.max("arrival_id").alias("arrival_id"), F.max_by("close", "arrival_id").alias("close")
+    )
+    bars = in_date_order("arrival_id", "close")
+    return (
+        DAILY.latest(winners, INPUT_DAYS)
+        .groupBy("ticker")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").cast("int").alias("n_bars"),
+            bars["close"].alias("closes"),
+            (F.count("*") == INPUT_DAYS).alias("ready"),
+            bars["date"].alias("dates"),
+            bars["arrival_id"].alias("arrival_ids"),
+        )
+    )

@@ -198,7 +198,7 @@ def _run_events(draw: random.Random) -> list[dict]:
 
 _TICKER_LISTS = [
     '{"ticker":{"0":"HOT","1":" twin ","2":"hot","10":"^flat","007":"A-B.C","3":"PENNY","4":"\\u00fcber","5":"STEP"}}',
-    '{\n  "note": "geprüft",\n  "ticker": {"b": "DEAR", "1234567890": "HOT", "-1": "GONE", "1\\n": "TWIN", "2": "X"}\n}',
+    '{\n "note": "geprüft",\n "ticker": {"b": "DEAR", "1234567890": "HOT", "-1": "GONE", "1\\n": "TWIN", "2": "X"}\n}',
     '{"ticker":{"0":7,"1":null,"2":true,"3":["HOT"],"4":{"0":"HOT"},"5":"","6":"  ","7":"7","8":"\\tHOT"}}',
     '{"ticker":{"0":"HOT","1":"TWIN"},"note":',
     '{"ticker":{"0":"HOT","1":"TWIN"}',

@@ -81,6 +81,21 @@ def test_forecasters_cover_the_market_and_keep_up_with_no_change(pool, spark, ma
         assert (rows.test_rmse / rows.naive_rmse).median() < 1.05
 
 
+def test_tuning_and_release_cope_with_broken_hyperparameters(pool, spark, awkward):
+    started = start_queries(pool, spark, awkward, ["network_tuning", "tuned_network_release"])
+    trials, released = (result.result().to_pandas() for result in started.values())
+
+    cut_off = """
+        SELECT trial_id FROM tuning_trials
+        WHERE status = 'running' AND family IN ('cnn', 'lstm') AND ticker IN ('HOT', 'TWIN')
+    """
+    assert trials.trial_id.is_unique
+    assert set(trials.trial_id) > set(run_sql(cut_off, awkward)["trial_id"].to_pylist())
+    assert np.isfinite(np.concatenate(trials.val_loss)).all()
+    assert sorted(released.ticker) == ["HOT", "TWIN"]
+    assert np.isfinite(released[["units", "dropout", "learning_rate", "test_rmse"]]).all(axis=None)
+
+
 def trial(trial_id: int, ticker: str, family: str, status: str, *losses: float, params=QUICK_LEARNER) -> dict:
     return dict(trial_id=trial_id, ticker=ticker, family=family, status=status, val_loss=list(losses), params=params)
 

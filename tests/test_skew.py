@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.operators import segments
+from barflow.operators import increments, segments
 from barflow.operators.correlations import list_correlations
 from barflow.operators.ema import with_emas_across
 from barflow.operators.revisions import version_history
@@ -17,6 +17,7 @@ from barflow.operators.series import Series
 from barflow.operators.skew import broadcast_if_small, exact_median, matching_pairs, salted_join
 from barflow.operators.trades import trade_bands, trade_macd
 from barflow.operators.training_data import close_windows
+from barflow.queries.loading import daily_bar_append
 from barflow.queries.workspace import Workspace
 from barflow.sources.ticker_lists import list_entries
 from tests.support import STATEMENTS, assert_same_rows, bars_of, day, frame, records, run_sql, series, tuples
@@ -97,6 +98,12 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_same_rows(salted_join(many, one, ["key"], how, "value", rows_per_part=10), many.join(one, "key", how))
 
 
+def test_increment_is_the_same_when_the_tickers_are_too_many_to_broadcast(spark, awkward, monkeypatch):
+    monkeypatch.setattr(increments, "MAX_BROADCAST_ROWS", 0)
+    expected = run_sql(STATEMENTS["daily_bar_append"], awkward).to_pylist()
+    assert_same_rows(daily_bar_append(spark, awkward), expected)
+
+
 def test_tiles_of_a_crowded_bucket_give_each_pair_once(spark):
     buckets = {"crowded": range(40), "small": range(40, 44)}
     rows = frame(spark, NUMBERS, [{"key": key, "value": value} for key in buckets for value in buckets[key]])
