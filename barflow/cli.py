@@ -140,6 +140,22 @@ _PLACEHOLDERS = {
     datetime: "YYYY-MM-DDTHH:MM",
 }
 
+_HELP = {
+    "bar_table": "name of the bar table in the database",
+    "calendar": "Parquet with the `closed_on` dates of the exchange's holidays",
+    "csv_exports": "folder of <ticker>_daily_stock_data.csv files",
+    "feature_table": "name of the feature table in the database",
+    "models": "folder in which the models are published",
+    "quarantine": "folder in which the rows that were set aside are published",
+    "report": "folder in which the report is published",
+    "review_date": "first day of the period on which live and new models are judged",
+    "run_time": "stamps and names the run; the same time again resumes it",
+    "split_date": "first day of the validation or current period",
+    "target": "folder in which the result is published",
+    "ticker_files": "folder of JSON ticker lists",
+    "tickers": "a .json ticker list, or Parquet with a `ticker` column",
+}
+
 # JDBC properties come from the environment, since a command line is visible to others and ends up in logs.
 _DATABASE_VARIABLES = {"user": "BARFLOW_DB_USER", "password": "BARFLOW_DB_PASSWORD", "driver": "BARFLOW_DB_CLASS"}
 
@@ -153,6 +169,10 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _option_help(name: str) -> str | None:
+    return f"columns: {', '.join(LAYOUTS[name].schema.names)}" if name in LAYOUTS else _HELP.get(name)
+
+
 def _add_job(commands, job: Callable) -> None:
     command = commands.add_parser(job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job))
     command.set_defaults(action=_run_job, job=job)
@@ -162,7 +182,8 @@ def _add_job(commands, job: Callable) -> None:
             command.add_argument(option, action="store_true")
         else:
             given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(option, type=_PARSERS.get(kind, str), metavar=_PLACEHOLDERS.get(kind), **given)
+            parse, placeholder = _PARSERS.get(kind, str), _PLACEHOLDERS.get(kind)
+            command.add_argument(option, type=parse, metavar=placeholder, help=_option_help(name), **given)
     if job in STREAMING_JOBS:
         command.add_argument("--checkpoint", required=True, metavar="PATH", help="where the stream notes its progress")
         command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
@@ -174,9 +195,15 @@ def build_parser() -> argparse.ArgumentParser:
     for job in BATCH_JOBS + STREAMING_JOBS:
         _add_job(commands, job)
 
-    query = commands.add_parser("query", help=_summary(_run_query))
+    queries = all_queries()
+    query = commands.add_parser(
+        "query",
+        help=_summary(_run_query),
+        epilog="\n".join(f"{name:28}{_summary(function)}" for name, function in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     query.set_defaults(action=_run_query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=list(queries), metavar="NAME", help="one of those below")
     query.add_argument("--data", required=True, metavar="FOLDER")
     query.add_argument("--target", metavar="PATH", help="publish the result here instead of showing its first rows")
 

@@ -11,7 +11,6 @@ from barflow.operators import quality
 from barflow.operators.series import finite_closes
 from barflow.operators.skew import salted_join
 from barflow.schemas import DATE, DOUBLE, INT, LONG, STRING
-from barflow.session import checkpoint
 from barflow.sources.tables import Layout, Table
 from barflow.streaming.running import for_each_batch
 
@@ -60,9 +59,10 @@ def monitor_forecasts(
 
     def handle(batch: DataFrame) -> None:
         closes = finite_closes(batch).select("ticker", "date", "close").toDF(*SEEN_CLOSES.schema.names)
-        seen_closes.insert_missing(closes.distinct())
+        seen_closes.insert_missing(closes.dropDuplicates(SEEN_CLOSES.key))
 
-        waiting = checkpoint(dated_predictions(batch, calendar).unionByName(open_predictions.read()).distinct())
+        predictions = dated_predictions(batch, calendar).unionByName(open_predictions.read())
+        waiting = open_predictions.replace(predictions.distinct())
         months = forecast_errors.periods_of(waiting)
         if not months:
             return

@@ -2,6 +2,7 @@
 
 import inspect
 import shlex
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from barflow import cli, schemas
 from barflow.sources import layouts
 from barflow.sources.tables import Table, published_path
 from barflow.streaming.bars import LIVE_BARS
-from tests.support import day, download, frame, tuples
+from tests.support import QUERIES, day, download, frame, tuples
 
 
 @pytest.fixture
@@ -78,3 +79,15 @@ def test_stream_picks_up_where_it_left_off(barflow, land, new_table):
 def test_query_shows_its_rows(barflow, awkward, capsys):
     barflow(f"query eda_summary --data {awkward}")
     assert "^FLAT" in capsys.readouterr().out
+
+
+def test_help_explains_every_query(barflow, capsys):
+    with pytest.raises(SystemExit):
+        barflow("query --help")
+    shown = capsys.readouterr().out
+    assert all(query.__doc__.splitlines()[0] in shown for query in QUERIES.values())
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job for job in cli.BATCH_JOBS + cli.STREAMING_JOBS if job.__name__.replace("_", "-") not in readme] == []
