@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barflow.functions.symbols import clean_symbol
 from barflow.functions.times import local_time
 from barflow.operators.series import DAILY
-from barflow.operators.skew import salted_join
+from barflow.operators.skew import fits_broadcast, salted_join
 from barflow.schemas import BAR_KEY, BAR_VALUES
 
 
@@ -75,6 +75,8 @@ def arrivals_between(downloads: DataFrame, tickers: DataFrame, start: date, end:
     """Every distinct arrival of the listed tickers from `start` up to but excluding `end`."""
     in_range = downloads.where((F.col("ts") >= start) & (F.col("ts") < end))
     arrivals = keyed_arrivals(in_range).select("arrival_id", *BAR_KEY, *BAR_VALUES).distinct()
+    if fits_broadcast(tickers):
+        return only_listed(arrivals, F.broadcast(tickers)).select(arrivals.columns)
     return salted_join(arrivals, tickers, ["ticker"], "left_semi", spread_by="arrival_id").select(arrivals.columns)
 
 

@@ -16,14 +16,19 @@ ROWS_PER_PART = 500_000
 _BUCKET_BITS = 20
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow `rows` once, and mark them for broadcast if there are at most `limit`; else joins shuffle them.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count narrow `rows`, and tell whether every executor can hold them."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute narrow `rows` once, and mark them for broadcast if they are few enough; else joins shuffle them.
 
     Spark takes whatever is derived from a large table to be large, and by the time it knows better it has already
     shuffled the other side of the join.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

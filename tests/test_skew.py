@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.operators import increments, segments
+from barflow.operators import segments, skew
 from barflow.operators.correlations import list_correlations
 from barflow.operators.ema import with_emas_across
 from barflow.operators.revisions import version_history
@@ -17,10 +17,9 @@ from barflow.operators.series import Series
 from barflow.operators.skew import broadcast_if_small, exact_median, matching_pairs, salted_join
 from barflow.operators.trades import trade_bands, trade_macd
 from barflow.operators.training_data import close_windows
-from barflow.queries.loading import daily_bar_append
 from barflow.queries.workspace import Workspace
 from barflow.sources.ticker_lists import list_entries
-from tests.support import STATEMENTS, assert_same_rows, bars_of, day, frame, records, run_sql, series, tuples
+from tests.support import QUERIES, STATEMENTS, assert_same_rows, bars_of, day, frame, records, run_sql, series, tuples
 
 NUMBERS = schemas.struct(key=schemas.STRING, value=schemas.LONG)
 BY_TIME = Series(("key",), ("time", "id"))
@@ -98,10 +97,10 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_same_rows(salted_join(many, one, ["key"], how, "value", rows_per_part=10), many.join(one, "key", how))
 
 
-def test_increment_is_the_same_when_the_tickers_are_too_many_to_broadcast(spark, awkward, monkeypatch):
-    monkeypatch.setattr(increments, "MAX_BROADCAST_ROWS", 0)
-    expected = run_sql(STATEMENTS["daily_bar_append"], awkward).to_pylist()
-    assert_same_rows(daily_bar_append(spark, awkward), expected)
+@pytest.mark.parametrize("name", ["daily_bar_append", "listed_range_scan", "history_reconcile"])
+def test_result_is_the_same_when_the_tickers_are_too_many_to_broadcast(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(QUERIES[name](spark, awkward), run_sql(STATEMENTS[name], awkward).to_pylist())
 
 
 def test_tiles_of_a_crowded_bucket_give_each_pair_once(spark):
@@ -134,6 +133,7 @@ def test_exact_median(spark):
 
 
 @pytest.mark.parametrize("limit, broadcast", [(10, True), (9, False)])
-def test_only_a_side_within_the_limit_is_marked_for_broadcast(spark, capsys, limit, broadcast):
-    broadcast_if_small(spark.range(10), limit).explain(extended=True)
+def test_only_a_side_within_the_limit_is_marked_for_broadcast(spark, capsys, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    broadcast_if_small(spark.range(10)).explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == broadcast
