@@ -120,7 +120,9 @@ def test_second_morning_continues_known_tickers_and_catches_up_on_others(spark,
     gained = {"FAULTY": [31], "NEW": [30, 31], "OLD": [31], "RELISTED": [30, 31]}
     assert tuples(delivered, "ticker", "date") == [(ticker, day(on)) for ticker in gained for on in gained[ticker]]
     assert tuples(tables["unusable_bars"].read(), "ticker", "date") == [("FAULTY", day(30))]
+    # FAULTY gained no usable bar on the first morning, and NEW had no stored bars for the increment to build on.
     assert tuples(tables["log"].read().where("status <> 'Success'"), "ticker", "step", "status") == [
-        *[("FAULTY", step, "Empty") for step in ("features", "ingestion")],
+        ("FAULTY", "ingestion", "Empty"),
+        ("NEW", "sourcing", "Failed"),
         *[("UNKNOWN", step, "Failed") for step in ("features", "ingestion", "sourcing")],
     ]
