@@ -103,15 +103,18 @@ def _agree(actual, expected, slack: float) -> bool:
     return actual == expected
 
 
-def _exact_part(row: dict) -> list:
-    return [str(row[name]) for name in sorted(row) if not isinstance(row[name], (float, list, type(None)))]
+def _place(row: dict) -> tuple[list, list]:
+    """Sorts rows by their exact values, and by their rounded floats only where those tie."""
+    values = [row[name] for name in sorted(row)]
+    exact = [str(value) for value in values if not isinstance(value, (float, list, type(None)))]
+    return exact, [f"{value:.6g}" for value in values if isinstance(value, float)]
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal as sets of rows. Floats may differ by `TOLERANCE`, relative to themselves or to the row's price."""
     actual, expected = (records(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
+    for got, wanted in zip(sorted(actual, key=_place), sorted(expected, key=_place)):
         assert got.keys() == wanted.keys()
         price = wanted.get("close") or wanted.get("price") or (wanted.get("closes") or [1.0])[-1]
         slack = TOLERANCE * (abs(price) if math.isfinite(price) else 1.0)

@@ -107,7 +107,7 @@ def test_ridge_tuning(results, histories):
             {"ticker": ticker, "lookback": trial[0], "penalty": trial[1], "valid_rmse": error, "best": trial == best}
             for trial, error in errors.items()
         ]
-    assert_fitted(*[sorted(rows, key=lambda row: row["penalty"]) for rows in (results("ridge_tuning"), expected)])
+    assert_fitted(results("ridge_tuning"), expected)
 
 
 def test_walk_forward(results, histories):
