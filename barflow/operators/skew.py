@@ -38,11 +38,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int, size: str | None = None) -> DataFrame:
     """The crowded keys, with the number of `_parts` to deal each into. The limit bounds the broadcast."""
     return F.broadcast(
         rows.groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+        .agg(F.ceil((F.max(size) if size else F.count("*")) / rows_per_part).alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -64,19 +64,28 @@ def salted_join(
     how: str,
     spread_by: str,
     rows_per_part: int = ROWS_PER_PART,
+    size: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `many` with `one`, which has few rows per key.
 
     The most crowded keys of `many` are dealt out into parts by the hash of `spread_by`, and only their rows of
-    `one` are repeated. All other keys join as they are.
+    `one` are repeated. All other keys join as they are. If the column `size` of `one` already tells how many rows
+    of `many` have each key, they are not counted again.
     """
     on = list(on)
-    hot = _hot_keys(many, on, rows_per_part)
+    hot = _hot_keys(one if size else many, on, rows_per_part, size)
     dealt = many.join(hot, on, "left").withColumn("_part", _own_part(spread_by)).drop("_parts")
     repeated = one.join(hot, on, "left").withColumn("_part", _every_part()).drop("_parts")
     return dealt.join(repeated, [*on, "_part"], how).drop("_part")
 
 
+def lookup(many: DataFrame, one: DataFrame, key: str, how: str, spread_by: str, size: str | None = None) -> DataFrame:
+    """Join `many` with the narrow, already computed `one`: by broadcast if it counts few enough rows, else salted."""
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), key, how)
+    return salted_join(many, one, [key], how, spread_by, size=size)
+
+
 def matching_pairs(rows: DataFrame, bucket: str, identity: str, matches: Column, rows_per_part: int) -> DataFrame:
     """Structs `a` and `b` for the pairs of one bucket on which `matches` holds, `a` having the lower `identity`.
 
