@@ -1,0 +1,25 @@
+"""Running totals over a whole table, without sorting it in one task."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barflow.session import checkpoint
+
+
+def with_offsets(rows: DataFrame, name: str, size: Column, *order: Column | str) -> DataFrame:
+    """Add the column `name`: the sum of `size` over all rows before this one in the given total order.
+
+    Each range partition sums its own rows. Only the totals, one row per partition, meet and are broadcast.
+    """
+    parts = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+    def total_before(value: Column, window: Window) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
+
+    earlier = (
+        parts.groupBy("_range")
+        .agg(F.sum(size).alias("total"))
+        .select("_range", total_before(F.col("total"), Window.orderBy("_range")).alias("_earlier"))
+    )
+    offset = F.col("_earlier") + total_before(size, Window.partitionBy("_range").orderBy(*order))
+    return parts.join(F.broadcast(earlier), "_range").withColumn(name, offset).drop("_range", "_earlier")
