@@ -31,7 +31,8 @@ from barflow.queries.catalog import all_queries
 from barflow.session import build_session
 from barflow.sources import layouts
 from barflow.sources.database import Database
-from barflow.sources.tables import Table, publish, read_parquet
+from barflow.sources.reports import publish
+from barflow.sources.tables import Table, read_parquet
 from barflow.sources.text_files import read_whole_files
 from barflow.sources.ticker_lists import read_ticker_files, read_tickers
 from barflow.streaming import bars, monitors, trades
@@ -111,6 +112,7 @@ LAYOUTS = {
     "history": layouts.DOWNLOADS,
     "hourly_bars": trades.HOURLY_BARS,
     "latest_closes": bars.LATEST_CLOSES,
+    "latest_dates": layouts.LATEST_DATES,
     "live_bars": bars.LIVE_BARS,
     "log": layouts.RUN_LOG,
     "networks": layouts.NETWORKS,
@@ -120,9 +122,8 @@ LAYOUTS = {
     "retrainings": layouts.RETRAININGS,
     "seen_closes": monitors.SEEN_CLOSES,
     "seen_trades": trades.SEEN_TRADES,
-    "tails": layouts.FEATURES,
+    "tails": layouts.TAILS,
     "ticks": layouts.TRADES,
-    "traced_bars": layouts.TRACED_BARS,
     "training": layouts.TRAINING_FRAME,
     "trials": layouts.TUNING_TRIALS,
     "unusable_bars": layouts.UNUSABLE_BARS,

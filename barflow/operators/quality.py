@@ -7,15 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.labels import all_labels, first_label, one_row_each
-from barflow.functions.numbers import is_finite
-from barflow.operators.downloads import has_key, is_finished, keyed_arrivals, last_arrivals, with_bar_key
-from barflow.schemas import BAR_KEY, PRICES
+from barflow.functions.numbers import is_finite, is_positive, relative_change
+from barflow.operators.downloads import has_key, is_finished, keyed_arrivals, with_bar_key
+from barflow.operators.series import DAILY, RETURN_LIMIT
+from barflow.operators.skew import salted_join
+from barflow.schemas import BAR_KEY, BAR_VALUES, PRICES
+from barflow.session import checkpoint
 
 DUPLICATE_KEY = "duplicate_key"
 
 # A bar is late when it is fetched more than a long weekend after its day.
 LATE_AFTER_DAYS = 4
 
+# Two closes of one day that differ by more than this share are on different price bases.
+RESTATED_FROM = 0.001
+
 
 def value_rules() -> dict[str, Column]:
     """The rules that a bar's prices and volume can break, gravest first."""
@@ -30,6 +36,11 @@ def value_rules() -> dict[str, Column]:
     }
 
 
+def sign_rules() -> dict[str, Column]:
+    """A further rule, for bars that returns will be taken of."""
+    return {"price_not_positive": F.least(*PRICES) <= 0}
+
+
 def row_rules() -> dict[str, Column]:
     """The rules that a download can break on its own, gravest first."""
     return {"missing_key": ~has_key()} | value_rules()
@@ -73,14 +84,48 @@ def offending_rows(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _faults_with_neighbours(bars: DataFrame) -> DataFrame:
+    """Each faulty bar's key and `fault`, with the date and close of the nearest sound bars `before` and `after` it."""
+    sound = F.when(F.isnull("fault") & is_positive("close"), F.struct("date", "close"))
+    return (
+        bars.withColumn("fault", first_label(value_rules()))
+        .select(
+            *BAR_KEY,
+            "fault",
+            F.last(sound, ignorenulls=True).over(DAILY.earlier).alias("before"),
+            F.last(sound, ignorenulls=True).over(DAILY.later).alias("after"),
+        )
+        .dropna(subset="fault")
+    )
+
+
 def repairs(bars: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each faulty stored bar's key and `fault`, with the values of the last valid, finished download of its day.
+    """Each faulty stored bar's key, `fault` and `action`, with the values of the last download that can replace it.
 
-    The values and `arrival_id` are null where there is no such download.
+    Such a download has a valid, finished bar for the day, within an ordinary day's move of a sound neighbour, and
+    gives neither neighbour another close than the stored one. If there are only others, the history was restated, as
+    after a split, and the action is 'needs_reload'. Values and `arrival_id` are null unless it is 'repaired'.
     """
-    faulty = bars.select(*BAR_KEY, first_label(value_rules()).alias("fault")).dropna(subset="fault")
-    valid = keyed_arrivals(downloads.where(first_fault().isNull())).where(is_finished())
-    return faulty.join(last_arrivals(valid), BAR_KEY, "left")
+    faulty = checkpoint(_faults_with_neighbours(bars))
+    offers = checkpoint(
+        keyed_arrivals(downloads.where(first_fault().isNull()))
+        .where(is_finished())
+        .groupBy(*BAR_KEY, "fetched_at")
+        .agg(*[F.max_by(name, "arrival_id").alias(name) for name in [*BAR_VALUES, "arrival_id"]])
+    )
+    candidates = salted_join(offers, faulty, BAR_KEY, "inner", spread_by="arrival_id")
+    near, restated = F.lit(False), F.lit(False)
+    for side in ("before", "after"):
+        seen = offers.select("ticker", "fetched_at", F.col("date").alias("day"), F.col("close").alias(f"seen_{side}"))
+        candidates = candidates.withColumn("day", F.col(f"{side}.date")).join(seen, seen.columns[:3], "left")
+        near |= F.abs(relative_change("close", f"{side}.close")) <= RETURN_LIMIT
+        restated |= F.abs(relative_change(f"seen_{side}", f"{side}.close")) > RESTATED_FROM
+    fitting = F.when(near & ~F.coalesce(restated, F.lit(False)), F.col("arrival_id"))
+    chosen = candidates.groupBy(BAR_KEY).agg(
+        F.when(F.count(fitting) > 0, "repaired").otherwise("needs_reload").alias("action"),
+        *[F.max_by(name, fitting).alias(name) for name in [*BAR_VALUES, "arrival_id"]],
+    )
+    return faulty.drop("before", "after").join(chosen, BAR_KEY, "left").fillna("no_download", "action")
 
 
 def verdicts(downloads: DataFrame) -> DataFrame:

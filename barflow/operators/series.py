@@ -37,6 +37,11 @@ class Series:
         """All rows before this one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
+    @property
+    def later(self) -> WindowSpec:
+        """All rows after this one, newest first: Spark keeps a running result only for frames that grow at their end."""
+        return self.whole.orderBy(*[F.desc(name) for name in self.order]).rowsBetween(Window.unboundedPreceding, -1)
+
     def trailing(self, length: int) -> WindowSpec:
         """This row and up to `length` - 1 before it."""
         return self.ordered.rowsBetween(1 - length, 0)

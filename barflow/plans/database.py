@@ -13,7 +13,8 @@ from barflow.operators.features import missing_features
 from barflow.plans.datasets import assemble_training_frame
 from barflow.session import checkpoint
 from barflow.sources.database import Database
-from barflow.sources.tables import Table, publish
+from barflow.sources.reports import publish
+from barflow.sources.tables import Table
 
 
 def import_ticker_tables(database: Database, bars: Table) -> DataFrame:

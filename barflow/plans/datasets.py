@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import training_data
 from barflow.operators.downloads import only_listed
-from barflow.sources.tables import publish
+from barflow.sources.reports import publish
 
 
 def assemble_training_frame(

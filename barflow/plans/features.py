@@ -14,7 +14,9 @@ from barflow.operators.run_log import step_outcomes
 from barflow.operators.series import DAILY
 from barflow.operators.skew import broadcast_if_small
 from barflow.plans.runs import Run
-from barflow.sources.tables import Table, publish
+from barflow.session import checkpoint
+from barflow.sources.reports import publish
+from barflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ def append_features_logged(tickers: DataFrame, bars: DataFrame, features: Table,
     """Append the missing feature rows as a step of a run, and log how that ended for each listed ticker."""
     run = Run(log, run_id)
     appended = append_features(bars, features, tickers, run.label)
-    run.record(features=step_outcomes(tickers, bars, appended))
+    run.record("features", step_outcomes(tickers, bars, appended))
     return appended
 
 
@@ -56,21 +58,26 @@ def extend_features(bars: DataFrame, features: Table, tails: Table) -> DataFrame
 
 
 def follow_increment(
-    latest: DataFrame, gained: DataFrame, bars: DataFrame, features: Table, tails: Table, label: str
+    latest: DataFrame, gained: DataFrame, bars: Table, features: Table, tails: Table, label: str
 ) -> DataFrame:
     """Append and return the features after an increment, which added `gained` to `bars` behind the `latest` dates.
 
-    A ticker whose features had reached its latest date is continued from its tail. Only the others, such as new
-    tickers, are computed from their history.
+    A ticker whose features had reached its latest usable bar, or that had none, is continued from its tail. History is
+    read only if some ticker is behind, and then only in the buckets of those.
     """
     if not features.exists():
-        return features.append(compute_features(only_listed(bars, latest)), label)
+        appended = features.append(compute_features(only_listed(bars.read(), latest)), label)
+        _current_tails(features, tails)
+        return appended
     known = _current_tails(features, tails)
-    reached = known.groupBy("ticker").agg(F.max("date").alias("latest_date"))
-    behind = broadcast_if_small(latest.join(reached, ["ticker", "latest_date"], "left_anti").select("ticker"))
-    continued = continued_features(gained.join(behind, "ticker", "left_anti"), known)
-    caught_up = missing_features(only_listed(bars, behind), only_listed(features.read(), behind))
-    return features.append(continued.unionByName(caught_up), label)
+    reached = known.groupBy("ticker").agg(F.max("date").alias("latest_usable"))
+    behind = latest.dropna(subset="latest_usable").join(reached, reached.columns, "left_anti")
+    behind = broadcast_if_small(behind.select("ticker"))
+    new_rows = continued_features(gained.join(behind, "ticker", "left_anti"), known)
+    if not behind.isEmpty():
+        histories = [only_listed(table.read(table.layout.in_buckets_of(behind)), behind) for table in (bars, features)]
+        new_rows = new_rows.unionByName(missing_features(*histories))
+    return features.append(new_rows, label)
 
 
 def _current_tails(features: Table, tails: Table) -> DataFrame:
@@ -82,16 +89,21 @@ def _current_tails(features: Table, tails: Table) -> DataFrame:
 
 
 def refresh_features(bars: DataFrame, features: Table, changes: DataFrame) -> DataFrame:
-    """Recompute each ticker's features from its first date in `changes` on, in one write, and return the new rows."""
+    """Recompute each ticker's features from its first date in `changes` on, and return the new rows.
+
+    Only the partitions that hold such rows are rewritten, in one write.
+    """
     starts = broadcast_if_small(changes.groupBy("ticker").agg(F.min("date").alias("changed_from")))
-    periods = features.periods_of(starts.withColumnRenamed("changed_from", "date"))
-    if not periods:
-        return features.no_rows()
     affected = F.coalesce(F.col("date") >= F.col("changed_from"), F.lit(False))
-    kept = features.read_since(periods[0]).join(starts, "ticker", "left").where(~affected)
-    fresh = compute_features(only_listed(bars, starts)).join(starts, "ticker").where(affected)
-    written = features.replace(kept.unionByName(fresh), since=periods[0])
-    return written.join(starts, "ticker").where(affected).drop("changed_from")
+
+    def from_change_on(rows: DataFrame) -> DataFrame:
+        return rows.join(starts, "ticker").where(affected).drop("changed_from")
+
+    fresh = checkpoint(from_change_on(compute_features(only_listed(bars, starts))))
+    parts = features.layout.parts_of(fresh.unionByName(from_change_on(features.read())))
+    kept = features.read(features.layout.in_parts(parts)).join(starts, "ticker", "left").where(~affected)
+    features.replace(kept.drop("changed_from").unionByName(fresh), parts)
+    return fresh
 
 
 def publish_indicators(bars: DataFrame, target: str, tickers: DataFrame | None = None) -> DataFrame:

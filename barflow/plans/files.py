@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from barflow.operators import trades
 from barflow.operators.summaries import export_listing
 from barflow.sources import csv_files, ticker_lists
-from barflow.sources.tables import publish
+from barflow.sources.reports import hide_earlier_editions, publish
 
 
 def load_ticker_lists(ticker_files: DataFrame, target: str, quarantine: str) -> DataFrame:
@@ -22,9 +22,10 @@ def load_csv_bars(csv_exports: DataFrame, target: str, quarantine: str) -> DataF
 
 
 def export_per_ticker(bars: DataFrame, target: str) -> DataFrame:
-    """Export a CSV folder per ticker in place of the previous export, and return what it holds."""
-    csv_files.write_per_ticker(bars, target)
-    return export_listing(bars)
+    """Export a CSV folder per ticker in place of the previous export, and return what the written files hold."""
+    folder = csv_files.write_per_ticker(bars, target)
+    hide_earlier_editions(bars.sparkSession, target)
+    return export_listing(csv_files.read_export(bars.sparkSession, folder))
 
 
 def load_trades(ticks: DataFrame, target: str, quarantine: str) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.labels import first_label
+from barflow.functions.symbols import clean_symbol
 from barflow.operators import increments, quality
 from barflow.operators.downloads import (
     first_arrivals,
@@ -16,10 +18,12 @@ from barflow.operators.downloads import (
     only_listed,
     stamped,
 )
-from barflow.operators.revisions import merge_revisions
+from barflow.operators.revisions import merge_revisions, real_changes
 from barflow.operators.skew import broadcast_if_small
 from barflow.plans.runs import run_label
-from barflow.sources.tables import Table, publish
+from barflow.session import checkpoint
+from barflow.sources.reports import publish
+from barflow.sources.tables import Table
 
 
 def load_history(
@@ -36,24 +40,39 @@ def load_history(
 
 def reload_tickers(tickers: DataFrame, history: DataFrame, bars: Table, run_time: datetime) -> None:
     """Replace listed tickers' bars with their newest download, in one write. Those without a download stay."""
-    arrivals = keyed_arrivals(history)
-    reloaded = broadcast_if_small(only_listed(arrivals.groupBy("ticker").agg(F.min("date").alias("date")), tickers))
-    periods = bars.periods_of(only_listed(bars.read(), reloaded).select("date").union(reloaded.select("date")))
-    if periods:
-        others = bars.read_since(periods[0]).join(reloaded, "ticker", "left_anti")
-        fresh = stamped(only_listed(newest_downloads(arrivals), reloaded), run_time)
-        bars.replace(others.unionByName(fresh), since=periods[0])
+    fresh = checkpoint(stamped(only_listed(newest_downloads(keyed_arrivals(history)), tickers), run_time))
+    reloaded = broadcast_if_small(fresh.select("ticker").distinct())
+    outdated = only_listed(bars.read(bars.layout.in_buckets_of(reloaded)), reloaded)
+    parts = bars.layout.parts_of(outdated.unionByName(fresh, allowMissingColumns=True))
+    others = bars.read(bars.layout.in_parts(parts)).join(reloaded, "ticker", "left_anti")
+    bars.replace(others.unionByName(fresh, allowMissingColumns=True), parts)
+
+
+def stored_reach(tickers: DataFrame, bars: Table, latest_dates: Table, label: str) -> DataFrame:
+    """How far each listed ticker's bars reached before the write `label`. Reads only bars that are new to the summary."""
+    latest_dates.catch_up(bars, increments.reach, increments.joint_reach, before=label)
+    return checkpoint(tickers.join(latest_dates.read(), "ticker", "left"))
 
 
 def append_daily_bars(
-    tickers: DataFrame, feed: DataFrame, history: DataFrame, bars: Table, report: str, run_time: datetime
+    tickers: DataFrame,
+    feed: DataFrame,
+    history: DataFrame,
+    bars: Table,
+    report: str,
+    run_time: datetime,
+    latest_dates: Table | None = None,
 ) -> DataFrame:
     """Add each listed ticker's finished bars after its latest one, or its history if it has none.
 
-    Publishes and returns how that ended for each ticker. A rerun at the same `run_time` reports the same bars.
+    Publishes and returns how that ended for each ticker. A rerun at the same `run_time` reports the same bars. With
+    `latest_dates`, which `run_morning` can share, only the first run reads the stored history.
     """
     label = run_label("daily", run_time)
-    latest = increments.latest_dates(tickers, bars.read(before=label))
+    if latest_dates:
+        latest = stored_reach(tickers, bars, latest_dates, label)
+    else:
+        latest = increments.latest_dates(tickers, bars.read(before=label))
     added = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time), label)
     return publish(increments.increment_status(latest, added), report)
 
@@ -68,7 +87,7 @@ def backfill_late_bars(
     """
     label = run_label("backfill", run_time)
     latest = increments.latest_dates(tickers, bars.read(before=label))
-    stored = bars.read_periods(bars.periods_of(keyed_arrivals(feed)))
+    stored = bars.read(bars.layout.in_periods(bars.layout.periods_of(keyed_arrivals(feed))))
     missing = increments.backfill_bars(latest, feed, stored, run_time.date(), lookback_days)
     inserted = bars.append(stamped(missing, run_time), label)
     publish(inserted.groupBy("ticker").agg(F.min("date").alias("date")), report)
@@ -81,9 +100,10 @@ def insert_bars(downloads: DataFrame, bars: Table, run_time: datetime) -> DataFr
 
 
 def upsert_bars(feed: DataFrame, bars: Table, run_time: datetime) -> None:
-    """Merge the last arrival of every finished bar into the table, rewriting only the years from the oldest on."""
-    revised = last_arrivals(keyed_arrivals(feed).where(F.col("date") < run_time.date()))
-    bars.merge(revised, partial(merge_revisions, run_time=run_time))
+    """Merge the last arrival of every finished bar into the table, rewriting only the partitions that really change."""
+    revised = checkpoint(last_arrivals(keyed_arrivals(feed).where(F.col("date") < run_time.date())))
+    stored = bars.read(bars.layout.in_parts(bars.layout.parts_of(revised)))
+    bars.merge(checkpoint(real_changes(stored, revised)), partial(merge_revisions, run_time=run_time))
 
 
 def check_quality(downloads: DataFrame, report: str, quarantine: str) -> DataFrame:
@@ -92,21 +112,33 @@ def check_quality(downloads: DataFrame, report: str, quarantine: str) -> DataFra
     return publish(quality.rule_counts(downloads), report)
 
 
-def load_clean_bars(downloads: DataFrame, traced_bars: Table, rejects: Table, run_time: datetime) -> None:
-    """Store the first valid arrival of each bar, and every other arrival in the quarantine with its reason."""
-    judged = downloads.withColumn("reason", quality.first_fault())
+def load_clean_bars(
+    downloads: DataFrame, bars: Table, rejects: Table, run_time: datetime, positive_prices: bool = False
+) -> None:
+    """Store the first valid arrival of each bar, and every other arrival in the quarantine with its reason.
+
+    With `positive_prices`, a price of zero or less is a fault too.
+    """
+    rules = quality.row_rules() | (quality.sign_rules() if positive_prices else {})
+    judged = downloads.withColumn("reason", first_label(rules))
     clean = first_arrivals(keyed_arrivals(judged.where(F.col("reason").isNull())))
-    periods = traced_bars.periods_of(clean)
-    traced_bars.insert_missing(stamped(clean, run_time), periods)
-    others = judged.distinct().join(traced_bars.read_periods(periods), "arrival_id", "left_anti")
+    periods = bars.layout.periods_of(clean)
+    bars.insert_missing(stamped(clean, run_time), periods)
+
+    # Each kind of download numbers its arrivals by itself, so the number alone does not tell a row's origin.
+    stored = bars.read(bars.layout.in_periods(periods)).select(F.struct("arrival_id", "ticker", "date").alias("origin"))
+    origin = F.struct("arrival_id", clean_symbol("ticker").alias("ticker"), F.to_date("ts").alias("date"))
+    others = judged.distinct().withColumn("origin", origin).join(stored, "origin", "left_anti")
     rejects.insert_missing(others.fillna(quality.DUPLICATE_KEY, "reason"))
 
 
 def repair_bars(downloads: DataFrame, bars: Table, report: str, run_time: datetime) -> DataFrame:
-    """Replace stored bars that break a quality rule by a valid download of their day, where there is one.
+    """Replace stored bars that break a quality rule by a valid download of their day on the same price basis.
 
-    The loads keep a bar's first arrival even if it is faulty. Publishes and returns all faults with their repairs.
+    The loads keep a bar's first arrival even if it is faulty. Publishes and returns all faults with what was done about
+    them; `reload_tickers` mends those whose history was restated. A rerun at the same `run_time` reports the same.
     """
-    faults = publish(quality.repairs(bars.read(), downloads), report)
-    bars.merge(faults.dropna(subset="arrival_id"), partial(merge_revisions, run_time=run_time))
+    label = run_label("repair", run_time)
+    faults = publish(quality.repairs(bars.read(before=label), downloads), report)
+    bars.merge(faults.dropna(subset="arrival_id"), partial(merge_revisions, run_time=run_time), label)
     return faults

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from barflow.models import scoring
 from barflow.operators.drift import population_stability
 from barflow.operators.run_log import resume_points, step_health
-from barflow.sources.tables import publish
+from barflow.sources.reports import publish
 
 
 def report_scores(forecasts: DataFrame, bars: DataFrame, report: str) -> DataFrame:

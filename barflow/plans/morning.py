@@ -10,6 +10,7 @@ from barflow.operators.downloads import stamped
 from barflow.operators.run_log import step_outcomes
 from barflow.operators.training_data import join_features
 from barflow.plans.features import follow_increment
+from barflow.plans.loading import stored_reach
 from barflow.plans.runs import Run
 from barflow.sources.tables import Table
 
@@ -19,6 +20,7 @@ def run_morning(
     feed: DataFrame,
     history: DataFrame,
     bars: Table,
+    latest_dates: Table,
     features: Table,
     tails: Table,
     training: Table,
@@ -31,19 +33,23 @@ def run_morning(
     Every write carries the run's label. A run that is started again with the same `run_time` therefore skips what it
     has finished, and hands the next stage the same rows as the first time.
 
-    Features are continued from `tails`. A job that changes old bars must be followed by `refresh_features`.
+    After the first morning, `latest_dates` and `tails` stand in for the history, which is not read again. A job that
+    changes old bars must be followed by `refresh_features`.
     """
     run = Run.at(log, run_time)
 
-    latest = increments.latest_dates(tickers, bars.read(before=run.label))
-    gained = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time), run.label)
-    run.record(sourcing=increments.increment_status(latest, gained).withColumnRenamed("n_new", "n_rows"))
-    with_bars = latest.dropna().select("ticker").union(gained.select("ticker"))
+    with run.step("sourcing", tickers) as record:
+        latest = stored_reach(tickers, bars, latest_dates, run.label)
+        gained = bars.append(stamped(increments.due_bars(latest, feed, history, run_time.date()), run_time), run.label)
+        record(increments.increment_status(latest, gained).withColumnRenamed("n_new", "n_rows"))
+    with_bars = latest.dropna(subset="latest_date").select("ticker").union(gained.select("ticker"))
 
-    unusable_bars.append(gained.where(~is_finite("close")), run.label)
-    appended = follow_increment(latest, gained, bars.read(), features, tails, run.label)
-    run.record(features=step_outcomes(tickers, with_bars, appended))
+    with run.step("features", tickers) as record:
+        unusable_bars.append(gained.where(~is_finite("close")), run.label)
+        appended = follow_increment(latest, gained, bars, features, tails, run.label)
+        record(step_outcomes(tickers, with_bars, appended))
 
-    delivered = training.append(join_features(gained, appended), run.label)
-    run.record(ingestion=step_outcomes(tickers, with_bars, delivered))
+    with run.step("ingestion", tickers) as record:
+        delivered = training.append(join_features(gained, appended), run.label)
+        record(step_outcomes(tickers, with_bars, delivered))
     return delivered

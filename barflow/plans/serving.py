@@ -12,7 +12,8 @@ from barflow.models.networks import predict_next_closes
 from barflow.models.registry import MODEL_KEY, deployed_models, derived_id
 from barflow.models.serving import dashboard_rows, linear_forecasts, unserved_tickers
 from barflow.plans.runs import run_label
-from barflow.sources.tables import Table, publish
+from barflow.sources.reports import hide_earlier_editions, publish
+from barflow.sources.tables import Table
 
 
 def feed_dashboard(
@@ -20,6 +21,7 @@ def feed_dashboard(
 ) -> DataFrame:
     """Publish the dashboard's table in place of the previous one, and report the tickers left without predictions."""
     served = publish(dashboard_rows(bars, registry, calendar), target)
+    hide_earlier_editions(bars.sparkSession, target)
     publish(unserved_tickers(bars, served), report)
     return served
 

@@ -1,14 +1,6 @@
 """The results of `barflow.queries.exploration`, stated in DuckDB's SQL. `EXACT_` ones are what is estimated."""
 
-from barflow.queries.sql_parts import (
-    BY_DATE,
-    FINITE_BARS,
-    LIST_ENTRIES,
-    POSITIVE_BARS,
-    features,
-    pearson,
-    returns,
-)
+from barflow.queries.sql_parts import BY_DATE, FINITE_BARS, LIST_ENTRIES, POSITIVE_BARS, features, pearson, returns
 
 _RETURNS = f"(SELECT ticker, date, daily_return AS r FROM {returns(POSITIVE_BARS)} WHERE daily_return IS NOT NULL)"
 

@@ -17,7 +17,7 @@ def full_history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     bars, rejects = work.table("bars", layouts.BARS), work.table("rejects", layouts.REJECTS)
     loading.load_history(work.tickers, work.read("history_bars"), bars, rejects, RUN_TIME, reset=True)
-    return bars.read()
+    return bars.read().drop("arrival_id")
 
 
 def ticker_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def ticker_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     bars = work.copy("stored_bars", layouts.BARS)
     loading.reload_tickers(work.tickers, work.read("history_bars"), bars, RUN_TIME)
-    return bars.read()
+    return bars.read().drop("arrival_id")
 
 
 def daily_bar_append(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def daily_bar_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     bars = work.copy("stored_bars", layouts.BARS)
     feed, history = work.read("feed_bars"), work.read("history_bars")
     loading.append_daily_bars(work.tickers, feed, history, bars, work.path("status"), RUN_TIME)
-    return bars.read()
+    return bars.read().drop("arrival_id")
 
 
 def ingest_status(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def listed_range_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def insert_ignore(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The downloaded bars that the table lacked, as they were inserted."""
     work = Workspace(spark, sf_dir)
-    return loading.insert_bars(work.read("history_bars"), work.copy("stored_bars", layouts.BARS), RUN_TIME)
+    bars = work.copy("stored_bars", layouts.BARS)
+    return loading.insert_bars(work.read("history_bars"), bars, RUN_TIME).drop("arrival_id")
 
 
 def upsert_stamp(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def upsert_stamp(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     bars = work.copy("stored_bars", layouts.BARS)
     loading.upsert_bars(work.read("feed_bars"), bars, RUN_TIME)
-    return bars.read()
+    return bars.read().drop("arrival_id")
 
 
 def late_bar_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clean_bar_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each arrival ended up: in the table of clean bars, or in the quarantine and why."""
     work = Workspace(spark, sf_dir)
-    bars, rejects = work.table("bars", layouts.TRACED_BARS), work.table("rejects", layouts.REJECTS)
+    bars, rejects = work.table("bars", layouts.BARS), work.table("rejects", layouts.REJECTS)
     loading.load_clean_bars(work.read("history_bars"), bars, rejects, RUN_TIME)
     arrival = ["arrival_id", "ticker", "date"]
     clean = bars.read().select(*arrival, F.lit("clean").alias("outcome"))
@@ -27,7 +27,7 @@ def clean_bar_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stored_bar_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored bars that break a quality rule, each with the downloaded values that replaced it, if any."""
+    """The stored bars that break a quality rule, with what was done about each and the values that replaced it."""
     work = Workspace(spark, sf_dir)
     bars = work.copy("stored_bars", layouts.BARS)
     return loading.repair_bars(work.read("history_bars"), bars, work.path("report"), RUN_TIME)

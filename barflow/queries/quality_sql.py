@@ -51,9 +51,32 @@ FROM judged WINDOW same AS (PARTITION BY ticker, date, fault)
 _VALID_AND_FINISHED = f"{_VALUE_FAULT} IS NULL AND fetched_at::DATE > date"
 
 STORED_BAR_REPAIR = f"""
-SELECT ticker, date, fault, open, high, low, close, volume, arrival_id
-FROM (SELECT ticker, date, {_VALUE_FAULT} AS fault FROM stored_bars WHERE fault IS NOT NULL)
-LEFT JOIN {winners("history_bars", "arrival_id DESC", _VALID_AND_FINISHED)} USING (ticker, date)
+WITH judged AS (SELECT ticker, date, close, {_VALUE_FAULT} AS fault FROM stored_bars),
+sound AS (SELECT * FROM judged WHERE fault IS NULL AND close > 0),
+faulty AS (SELECT ticker, date, fault FROM judged WHERE fault IS NOT NULL),
+neighbours AS (
+    SELECT faulty.*, sound.date AS day, sound.close AS known
+    FROM faulty ASOF JOIN sound ON sound.ticker = faulty.ticker AND faulty.date > sound.date
+    UNION ALL
+    SELECT faulty.*, sound.date, sound.close
+    FROM faulty ASOF JOIN sound ON sound.ticker = faulty.ticker AND faulty.date < sound.date
+), offers AS (
+    SELECT * FROM {keyed("history_bars")} WHERE {_VALID_AND_FINISHED}
+    QUALIFY row_number() OVER (PARTITION BY ticker, date, fetched_at ORDER BY arrival_id DESC) = 1
+), fitting AS (
+    SELECT offers.arrival_id FROM offers JOIN neighbours USING (ticker, date)
+    LEFT JOIN offers AS seen ON seen.ticker = offers.ticker AND seen.date = day AND seen.fetched_at = offers.fetched_at
+    GROUP BY ALL HAVING min(abs(offers.close / known - 1)) <= 0.2
+        AND coalesce(max(abs(seen.close / known - 1)), 0) <= 0.001
+), chosen AS (
+    SELECT * FROM offers SEMI JOIN fitting USING (arrival_id)
+    QUALIFY arrival_id = max(arrival_id) OVER (PARTITION BY ticker, date)
+)
+SELECT ticker, date, fault,
+    CASE WHEN arrival_id IS NOT NULL THEN 'repaired' WHEN offered THEN 'needs_reload' ELSE 'no_download' END AS action,
+    open, high, low, close, volume, arrival_id
+FROM faulty LEFT JOIN chosen USING (ticker, date)
+LEFT JOIN (SELECT DISTINCT ticker, date, true AS offered FROM offers) USING (ticker, date)
 """
 
 HISTORY_RECONCILE = f"""

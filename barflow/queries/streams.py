@@ -12,7 +12,7 @@ from barflow.streaming import bars, monitors, trades
 def stream_bar_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The finished bars that the feed added to the bar table, each with the arrival it came from."""
     work = Workspace(spark, sf_dir)
-    table, rejects = work.copy("stored_bars", layouts.TRACED_BARS), work.table("rejects", layouts.REJECTS)
+    table, rejects = work.copy("stored_bars", layouts.BARS), work.table("rejects", layouts.REJECTS)
     work.replay.run(bars.ingest_bars(work.stream("feed_bars", "arrival_id"), table, rejects))
     return table.read().where(F.col("arrival_id").isNotNull()).select(*schemas.PLAIN_BARS.names, "arrival_id")
 
@@ -28,7 +28,7 @@ def stream_bar_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of the feed's finished bars, skipping those that came out of order."""
     work = Workspace(spark, sf_dir)
-    features, tails = work.table("features", layouts.FEATURES), work.table("tails", layouts.FEATURES)
+    features, tails = work.table("features", layouts.FEATURES), work.table("tails", layouts.TAILS)
     work.replay.run(bars.keep_features(work.stream("feed_bars", "arrival_id"), features, tails))
     return features.read()
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from barflow import schemas
 from barflow.functions.trading_days import TradingCalendar
 from barflow.session import scratch_folder
-from barflow.sources.tables import Layout, Table
+from barflow.sources.partitioning import Layout
+from barflow.sources.tables import Table
 from barflow.sources.ticker_lists import listed_tickers
 from barflow.streaming.replay import Replay
 

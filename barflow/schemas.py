@@ -53,6 +53,7 @@ INDICATORS = struct(
 FEATURES = struct(FEATURE_INPUT, INDICATORS)
 TRAINING_FRAME = struct(PLAIN_BARS, INDICATORS)
 CHANGES = struct(ticker=STRING, date=DATE)
+LATEST_DATES = struct(ticker=STRING, latest_date=DATE, latest_usable=DATE)
 
 PARAMS = struct(units=INT, dropout=DOUBLE, learning_rate=DOUBLE)
 MODEL_VERSIONS = struct(

@@ -1,9 +1,8 @@
 """Per-ticker CSV files: `<ticker>_daily_stock_data.csv` with lines of date,open,high,low,close,volume."""
 
 import re
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.symbols import BAR_TABLE_SUFFIX, table_names
@@ -57,4 +56,11 @@ def write_per_ticker(bars: DataFrame, path: str) -> str:
         .format("csv")
         .option("header", True)
     )
-    return save(bars.sparkSession, writer, str(path), date.min).path
+    return save(bars.sparkSession, writer, str(path), "replace").path
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars in one edition of an export. Tickers are in lower case, as the folders have them."""
+    schema = _LINE_SCHEMA.replace("date string", "date date") + ", source_table string"
+    ticker = F.left("source_table", F.length("source_table") - len(BAR_TABLE_SUFFIX))
+    return spark.read.csv(folder, schema, header=True).select(ticker.alias("ticker"), "date", *BAR_VALUES)

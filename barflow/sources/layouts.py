@@ -1,18 +1,27 @@
 """How the tables that several jobs share are keyed and laid out."""
 
-from dataclasses import replace
-
 from barflow import schemas
-from barflow.sources.tables import Layout
+from barflow.sources.partitioning import Layout
 
-# One table holds all tickers. Folders are per year, since a folder per ticker would mean millions of tiny files.
-BARS = Layout(schemas.BARS, schemas.BAR_KEY, time="date", partitioned=True)
+# A change to one ticker rewrites this small a share of each period that it touches. Stored tables depend on the number.
+TICKER_BUCKETS = 256
 
-# The bar table, seen with the download that each row came from. Rows loaded without it read as null.
-TRACED_BARS = replace(BARS, schema=schemas.struct(schemas.BARS, arrival_id=schemas.LONG))
+# One table holds all tickers. Folders are per year, since a folder per ticker would mean millions of tiny files.
+# `arrival_id` names the download that created a row, where that is known.
+BARS = Layout(
+    schemas.struct(schemas.BARS, arrival_id=schemas.LONG),
+    schemas.BAR_KEY,
+    time="date",
+    partitioned=True,
+    buckets=TICKER_BUCKETS,
+)
 
 # Features leave their window sorted by ticker, which is also how they are read, so they are written as they are.
-FEATURES = Layout(schemas.FEATURES, schemas.BAR_KEY, time="date")
+FEATURES = Layout(schemas.FEATURES, schemas.BAR_KEY, time="date", buckets=TICKER_BUCKETS)
+
+# What a daily run needs to know of the history: each ticker's last feature rows, and how far its bars reach.
+TAILS = Layout(schemas.FEATURES, schemas.BAR_KEY, buckets=TICKER_BUCKETS)
+LATEST_DATES = Layout(schemas.LATEST_DATES, ["ticker"], buckets=TICKER_BUCKETS)
 
 TRAINING_FRAME = Layout(schemas.TRAINING_FRAME, schemas.BAR_KEY)
 UNUSABLE_BARS = Layout(schemas.BARS, schemas.BAR_KEY)

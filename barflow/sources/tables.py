@@ -2,43 +2,21 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barflow import schemas
-from barflow.sources.writes import Write, finished_writes, holds_writes, link, linked_source, save
+from barflow.sources.partitioning import Layout
+from barflow.sources.writes import Write, finished_writes, holds_writes, link, save
 
-_PERIOD = "period"
+# This many writes of like size are folded into one, so a table has a logarithmic number of live folders.
+FOLD_WRITES = 16
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, its unique key, and the periods by which it is read and rewritten.
-
-    `time` names the column that dates a row and `grain` the length of a period. A `partitioned` table has a
-    folder per period; any other relies on Parquet statistics and is written without an extra shuffle.
-    """
-
-    schema: StructType
-    key: Sequence[str] = ()
-    time: str | None = None
-    grain: Literal["year", "month", "day"] = "year"
-    partitioned: bool = False
-
-    def period(self, day: date | None = None) -> Column:
-        """The first day of a row's period, or of the period that holds `day`."""
-        dated = F.lit(day) if day else F.to_date(self.time)
-        return dated if self.grain == "day" else F.trunc(dated, self.grain)
-
-
 class Table:
     """A folder of numbered Parquet writes, read as one DataFrame.
 
@@ -47,35 +25,24 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.layout = layout
+        self.spark, self.path, self.layout = spark, str(path).rstrip("/"), layout
+        self._known: tuple[Write, ...] = ()
 
-    def writes(self) -> list[Write]:
-        return finished_writes(self.spark, self.path)
+    def writes(self, before: str | None = None) -> Sequence[Write]:
+        self._known = finished_writes(self.spark, self.path, self._known)
+        labels = [write.label for write in self._known]
+        return self._known[: labels.index(before)] if before and before in labels else self._known
 
     def exists(self) -> bool:
         return bool(self.writes())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """All rows, or all as they were before the write labelled `before`. An absent table has none."""
-        writes = self.writes()
-        labels = [write.label for write in writes]
-        return self._scan(writes[: labels.index(before)] if before and before in labels else writes)
-
-    def read_since(self, first_day: date) -> DataFrame:
-        return self._scan(self.writes(), first_day)
-
-    def read_periods(self, periods: Sequence[date]) -> DataFrame:
-        return self._scan(self.writes(), min(periods), only=periods) if periods else self.no_rows()
+    def read(self, only: Column | None = None, before: str | None = None) -> DataFrame:
+        """All rows or those that a filter of the layout picks, optionally as they were `before` a labelled write."""
+        return self._scan(self.writes(before), only)
 
     def no_rows(self) -> DataFrame:
         return self.spark.read.schema(self.layout.schema).parquet().limit(0)
 
-    def periods_of(self, rows: DataFrame) -> list[date]:
-        """The periods that `rows` fall into. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self.layout.period()).distinct().collect())
-
     def start_from(self, source: str) -> None:
         """Create this table as a copy of plain Parquet data without moving it. `source` is only ever read."""
         if self.exists():
@@ -84,122 +51,107 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, creating the table if it is absent. Returns them as stored."""
-        return self._scan([self._write(rows, None, label)])
+        return self._write(rows, "append", label)
 
-    def replace(self, rows: DataFrame, since: date = date.min, label: str | None = None) -> DataFrame:
-        """Let `rows` take the place of the whole table, or of its periods from `since` on. Returns them as stored."""
-        return self._scan([self._write(rows, since, label)])
+    def replace(self, rows: DataFrame, parts: frozenset[int] | None = None, label: str | None = None) -> DataFrame:
+        """Let `rows` take the place of the whole table, or of the partitions `parts`. Returns them as stored."""
+        if parts is None:
+            return self._write(rows, "replace", label)
+        return self._write(rows, "merge", label, parts) if parts else self.no_rows()
 
     def insert_missing(self, rows: DataFrame, periods: Sequence[date] | None = None) -> DataFrame:
         """Append those of the uniquely keyed `rows` whose key is not stored, looking only at their periods."""
         if not self.exists():
             return self.append(rows)
-        if self.layout.time is None:
-            stored = self.read()
-        else:
-            periods = self.periods_of(rows) if periods is None else periods
-            if not periods:
-                return self.no_rows()
-            stored = self.read_periods(periods)
+        if self.layout.time and not (periods := self.layout.periods_of(rows) if periods is None else periods):
+            return self.no_rows()
+        stored = self.read(self.layout.in_periods(periods) if periods else None)
         return self.append(rows.join(stored, list(self.layout.key), "left_anti"))
 
     def merge(self, rows: DataFrame, combine: Combine, label: str | None = None) -> None:
-        """Rewrite the table as `combine(stored, rows)`, from the first period of `rows` on if it has periods."""
-        periods = self.periods_of(rows) if self.layout.time and self.exists() else [date.min]
-        if periods:
-            self._write(combine(self.read_since(periods[0]), rows), periods[0], label)
+        """Rewrite the partitions that `rows` fall into, and no others, as `combine(stored, rows)`."""
+        parts = self.layout.parts_of(rows)
+        self.replace(combine(self.read(self.layout.in_parts(parts)), rows), parts, label)
 
-    def catch_up(self, source: "Table", summarise: Callable[[DataFrame], DataFrame], combine: Combine) -> None:
+    def catch_up(self, source: "Table", summarise: Callable, combine: Combine, before: str | None = None) -> None:
         """Keep this table a summary of `source`, merging in the summary of what was appended since the last time.
 
         The label of each write here tells the last write there that it covers, so a stop at any point makes no row
-        count twice or never. If `source` was rewritten, the summary is made anew.
+        count twice or never. If rows of `source` were rewritten, the summary is made anew.
         """
-        writes = source.writes()
+        writes = source.writes(before)
         covered = max((int(write.label) for write in self.writes() if write.label), default=0)
-        unseen = [write for write in writes if write.number > covered]
-        if any(write.since for write in unseen):
-            self._write(summarise(source.read()), date.min, str(writes[-1].number))
+        # A fold that follows at once holds nothing but rows that are covered.
+        unseen = [write for write in writes if write.number > covered + bool(write.first_replaced)]
+        if unseen and (not covered or any(write.mode != "append" for write in unseen)):
+            self.replace(summarise(source._scan(writes)), label=str(writes[-1].number))
         elif unseen:
-            self.merge(summarise(source._scan(unseen)), combine, str(writes[-1].number))
-
-    def compact(self) -> None:
-        """Rewrite all rows as a single write. A summary keeps the label that tells how far it has caught up."""
-        writes = self.writes()
-        covered = writes[-1].label if writes and (writes[-1].label or "").isdigit() else None
-        self._save(self._scan(writes), date.min, covered)
+            added = summarise(source._scan(unseen))
+            self.merge(added, combine, str(writes[-1].number))
+            # Stores nothing but the label, and only if there was nothing to merge.
+            self.append(added, str(writes[-1].number))
+
+    def compact(self, last: int = 0) -> None:
+        """Fold the `last` live writes into one, or all of them. A summary keeps the label of how far it has come."""
+        live = list(_live_writes(self.writes()))
+        folded = live[-last:]
+        if folded:
+            covered = folded[-1].label if (folded[-1].label or "").isdigit() else None
+            masked = frozenset().union(*map(_parts, folded)) if folded != live else frozenset()
+            self._save(self._scan(folded), f"replace-from-{folded[0].number if folded != live else 1}", covered, masked)
 
     def superseded(self) -> list[str]:
         """Folders that later writes have replaced entirely, for the storage's retention policy to expire."""
+        live = _live_writes(self.writes())
+        return [write.path for write in self.writes() if write not in live]
+
+    def _scan(self, writes: Sequence[Write], only: Column | None = None) -> DataFrame:
+        alike, scans = defaultdict(list), []
+        for write, replaced in _live_writes(writes).items():
+            alike[replaced, write.mode == "link"].append(write.note if write.mode == "link" else write.path)
+        for (replaced, is_link), paths in alike.items():
+            if self.layout.partitioned and not is_link:
+                schema = schemas.struct(self.layout.schema, bucket=schemas.INT, period=schemas.DATE)
+                rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            else:
+                rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
+                rows = self.layout.placed(rows) if replaced or only is not None else rows
+            rows = rows.where(~self.layout.in_parts(replaced)) if replaced else rows
+            scans.append((rows if only is None else rows.where(only)).select(self.layout.schema.names))
+        return reduce(DataFrame.union, scans) if scans else self.no_rows()
+
+    def _write(self, rows: DataFrame, mode: str, label: str | None, parts: frozenset[int] | None = None) -> DataFrame:
         writes = self.writes()
-        needed = {write for live in _live_writes(writes).values() for write in live}
-        return [write.path for write in writes if write not in needed]
-
-    def _scan(self, writes: Sequence[Write], since: date = date.min, only: Sequence[date] = ()) -> DataFrame:
-        """The rows that `writes` add up to. Filters name the folders and the time column, so that both prune."""
-        layout, period, parts = self.layout, F.col(_PERIOD), []
-        for (until, _), live in _live_writes(writes).items():
-            rows = self._files(live)
-            if since > date.min:
-                rows = rows.where((period >= layout.period(since)) & (F.col(layout.time) >= since))
-            if until < date.max:
-                rows = rows.where((period < until) & (F.col(layout.time) < until))
-            if only:
-                rows = rows.where(period.isin(list(only)))
-            parts.append(rows.select(layout.schema.names))
-        return reduce(DataFrame.union, parts) if parts else self.no_rows()
-
-    def _files(self, writes: Sequence[Write]) -> DataFrame:
-        """The rows of one link, or of several ordinary writes, with their period if the layout has one."""
-        layout, paths = self.layout, [write.path for write in writes]
-        if writes[0].is_link:
-            rows = self.spark.read.schema(layout.schema).parquet(linked_source(self.spark, writes[0]))
-        elif layout.partitioned:
-            schema = schemas.struct(layout.schema, **{_PERIOD: schemas.DATE})
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        else:
-            rows = self.spark.read.schema(layout.schema).parquet(*paths)
-        return rows.withColumn(_PERIOD, layout.period()) if layout.time else rows
-
-    def _write(self, rows: DataFrame, since: date | None, label: str | None) -> Write:
-        done = [write for write in self.writes() if write.label == label] if label else []
-        return done[0] if done else self._save(rows, since, label)
-
-    def _save(self, rows: DataFrame, since: date | None, label: str | None) -> Write:
-        rows = rows.to(self.layout.schema)
+        done = [write for write in writes if label and write.label == label]
+        spans = [write.number - (write.first_replaced or write.number - 1) for write in _live_writes(writes)]
+        if not done and len(spans) > FOLD_WRITES and spans[-FOLD_WRITES] <= sum(spans[1 - FOLD_WRITES :]):
+            self.compact(FOLD_WRITES)
+        return self._scan(done[:1] or [self._save(rows, mode, label, parts)])
+
+    def _save(self, rows: DataFrame, mode: str, label: str | None, parts: frozenset[int] | None) -> Write:
+        rows, folders = rows.to(self.layout.schema), []
         if self.layout.partitioned:
             # Rebalancing merges small periods and splits crowded ones, so files come out evenly sized.
-            writer = rows.withColumn(_PERIOD, self.layout.period()).hint("rebalance", _PERIOD).write
-            writer = writer.partitionBy(_PERIOD)
-        else:
-            writer = rows.write
-        return save(self.spark, writer.format("parquet"), self.path, since, label)
+            rows = self.layout.placed(rows).hint("rebalance", "period" if self.layout.time else "bucket")
+            rows, folders = rows.sortWithinPartitions("period", "bucket"), ["period"]
+        note = None if parts is None else " ".join(map(str, sorted(parts)))
+        return save(self.spark, rows.write.partitionBy(folders).format("parquet"), self.path, mode, label, note)
 
 
-def _live_writes(writes: Sequence[Write]) -> dict[tuple[date, bool], list[Write]]:
-    """The writes that still count, by the date from which later ones have replaced their rows. A link stands alone."""
-    live = defaultdict(list)
-    until = date.max
-    for write in reversed(writes):
-        if (write.since or date.min) < until:
-            live[until, write.is_link].append(write)
-        until = min(until, write.since or date.max)
-    return live
-
+def _parts(write: Write) -> frozenset[int]:
+    """The partitions that a merge, or the merges in a fold, took over from earlier writes."""
+    return frozenset(map(int, write.note.split() if write.mode == "merge" or write.first_replaced else ()))
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Store a report or dataset as Parquet in place of its previous edition, and return it as stored."""
-    spark = rows.sparkSession
-    write = save(spark, rows.write.format("parquet"), str(path), date.min)
-    return spark.read.schema(rows.schema).parquet(write.path)
 
-
-def published_path(spark: SparkSession, path: str) -> str:
-    """The folder with the current edition of a report or export."""
-    writes = finished_writes(spark, str(path))
-    if not writes:
-        raise FileNotFoundError(f"nothing has been published at {path}")
-    return writes[-1].path
+def _live_writes(writes: Sequence[Write]) -> dict[Write, frozenset[int]]:
+    """The writes that still count, oldest first, each with the partitions that later ones have replaced."""
+    live, replaced, folded_from = {}, frozenset(), float("inf")
+    for write in reversed(writes):
+        if write.number < folded_from and not (write.mode == "merge" and _parts(write) <= replaced):
+            live[write] = replaced
+            replaced |= _parts(write)
+            folded_from = write.first_replaced if write.mode == "replace" else folded_from
+    return dict(reversed(live.items()))
 
 
 def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

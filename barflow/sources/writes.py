@@ -3,9 +3,10 @@
 Spark's overwrite mode removes the old files before the new ones exist, and its append mode can leave part of a
 batch behind. Here each write gets a folder of its own and counts once Spark has put `_SUCCESS` in it:
 
-    bars/write=000001_replace/
-    bars/write=000002_append_run-7/
-    bars/write=000003_replace-from-2024-01-01/
+    write=000001_link/              stands for the plain Parquet data that its note names
+    write=000002_append_run-7/      adds rows, under the label of a run
+    write=000003_merge/             replaces the partitions that its note lists
+    write=000004_replace-from-2/    replaces the writes from that number on, or without one all of them
 
 A folder has one writer at a time; readers are never disturbed.
 """
@@ -13,58 +14,73 @@ A folder has one writer at a time; readers are never disturbed.
 import logging
 import re
 from dataclasses import dataclass
-from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 logger = logging.getLogger(__name__)
 
-_HADOOP_PATH = "org.apache.hadoop.fs.Path"
-_FOLDER_NAME = re.compile(r"write=(\d+)_(append|replace|link)(?:-from-([\d-]{10}))?(?:_([\w-]+))?")
+_FOLDER_NAME = re.compile(r"write=(\d+)_(append|merge|replace|link)(?:-from-(\d+))?(?:_([\w-]+))?")
 
 
 @dataclass(frozen=True)
 class Write:
-    """One folder. It replaces earlier rows dated `since` or later, or none if that is None.
-
-    The folder of a link holds no rows, only the path of the Parquet data that stands in for them.
-    """
-
+    spark: SparkSession
     path: str
     number: int
-    since: date | None
+    mode: str
+    first_replaced: int
     label: str | None
-    is_link: bool
+
+    @property
+    def note_path(self) -> str:
+        return f"{self.path.rpartition('/')[0]}/_note-{self.number:06d}"
+
+    @cached_property
+    def note(self) -> str:
+        storage, location = locate(self.spark, self.note_path)
+        stream = storage.open(location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which reach every kind of storage that Spark does."""
-    location = getattr(spark._jvm, _HADOOP_PATH)(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _put(spark: SparkSession, path: str, text: str) -> None:
+    storage, location = locate(spark, path)
+    stream = storage.create(location)
+    stream.write(text.encode())
+    stream.close()
+
+
 def _entries(spark: SparkSession, path: str) -> list[str]:
     """The visible names in a folder. Only a missing folder is empty: any other error is raised."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    storage, location = locate(spark, path)
+    names = [status.getPath().getName() for status in storage.listStatus(location)] if storage.exists(location) else []
     return [name for name in names if not name.startswith((".", "_"))]
 
 
-def _parse(root: str, name: str) -> Write:
+def _parse(spark: SparkSession, root: str, name: str) -> Write:
     match = _FOLDER_NAME.fullmatch(name)
     if not match:
         raise ValueError(f"{root}/{name} is not a numbered write; a table needs a folder of its own")
-    number, mode, since, label = match.groups()
-    replaces_from = None if mode == "append" else date.fromisoformat(since) if since else date.min
-    return Write(f"{root}/{name}", int(number), replaces_from, label, is_link=mode == "link")
+    number, mode, first_replaced, label = match.groups()
+    return Write(spark, f"{root}/{name}", int(number), mode, int(first_replaced or 0), label)
 
 
-def _next_write(spark: SparkSession, root: str, mode: str, label: str | None = None) -> Write:
-    """The numbers of unfinished writes are not used again."""
-    number = 1 + max((_parse(root, name).number for name in _entries(spark, root)), default=0)
-    return _parse(root, f"write={number:06d}_{mode}" + (f"_{label}" if label else ""))
+def _start(spark: SparkSession, root: str, mode: str, label: str | None, note: str | None) -> Write:
+    """The next write, with its note stored. The numbers of unfinished writes are not used again."""
+    number = 1 + max((_parse(spark, root, name).number for name in _entries(spark, root)), default=0)
+    write = _parse(spark, root, f"write={number:06d}_{mode}" + (f"_{label}" if label else ""))
+    if note is not None:
+        _put(spark, write.note_path, note)
+    return write
 
 
 def holds_writes(spark: SparkSession, root: str) -> bool:
@@ -72,19 +88,23 @@ def holds_writes(spark: SparkSession, root: str) -> bool:
     return any(_FOLDER_NAME.fullmatch(name) for name in _entries(spark, root))
 
 
-def finished_writes(spark: SparkSession, root: str) -> list[Write]:
-    """The writes that ran to their end, oldest first."""
-    file_system, location = locate(spark, root)
-    started = {name: _parse(root, name) for name in _entries(spark, root)}
-    finished = [write for name, write in started.items() if file_system.exists(location.suffix(f"/{name}/_SUCCESS"))]
-    return sorted(finished, key=lambda write: write.number)
+def is_finished(write: Write) -> bool:
+    storage, marker = locate(write.spark, f"{write.path}/_SUCCESS")
+    return storage.exists(marker)
+
+
+def finished_writes(spark: SparkSession, root: str, known: tuple[Write, ...] = ()) -> tuple[Write, ...]:
+    """The writes that ran to their end, oldest first. Only folders newer than the `known` result are looked into."""
+    listed = {_parse(spark, root, name) for name in _entries(spark, root)}
+    newer = [write for write in listed if not known or write.number > known[-1].number]
+    return *filter(listed.__contains__, known), *sorted(filter(is_finished, newer), key=lambda write: write.number)
 
 
 def save(
-    spark: SparkSession, writer: DataFrameWriter, root: str, since: date | None, label: str | None = None
+    spark: SparkSession, writer: DataFrameWriter, root: str, mode: str, label: str | None = None, note: str | None = None
 ) -> Write:
     """Run `writer` into the next folder."""
-    write = _next_write(spark, root, {None: "append", date.min: "replace"}.get(since, f"replace-from-{since}"), label)
+    write = _start(spark, root, mode, label, note)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(write.path)
     logger.info("wrote %s", write.path)
     return write
@@ -92,20 +112,6 @@ def save(
 
 def link(spark: SparkSession, root: str, source: str) -> None:
     """Let a table's first folder point to existing Parquet data."""
-    source_system, source_location = locate(spark, source)
-    absolute = source_system.getFileStatus(source_location).getPath().toString()
-    file_system, folder = locate(spark, _next_write(spark, root, "link").path)
-    pointer = file_system.create(folder.suffix("/_SOURCE"))
-    pointer.writeUTF(absolute)
-    pointer.close()
-    file_system.create(folder.suffix("/_SUCCESS")).close()
-
-
-def linked_source(spark: SparkSession, write: Write) -> str:
-    """The path that a link points to."""
-    file_system, location = locate(spark, f"{write.path}/_SOURCE")
-    pointer = file_system.open(location)
-    try:
-        return pointer.readUTF()
-    finally:
-        pointer.close()
+    storage, location = locate(spark, source)
+    write = _start(spark, root, "link", None, storage.getFileStatus(location).getPath().toString())
+    _put(spark, f"{write.path}/_SUCCESS", "")

@@ -18,7 +18,9 @@ from barflow.operators.series import DAILY, Series, finite_closes, in_date_order
 from barflow.operators.training_data import INPUT_DAYS
 from barflow.plans.features import extend_features
 from barflow.schemas import BOOLEAN, DATE, DOUBLES, INT, LONG, STRING, TIME
-from barflow.sources.tables import Layout, Table
+from barflow.sources.layouts import TICKER_BUCKETS
+from barflow.sources.partitioning import Layout
+from barflow.sources.tables import Table
 from barflow.streaming.running import for_each_batch
 
 LIVE_BARS = Layout(
@@ -27,23 +29,29 @@ LIVE_BARS = Layout(
     time="date",
     grain="month",
     partitioned=True,
+    buckets=TICKER_BUCKETS,
 )
 
 SERVED_CLOSES = schemas.struct(
     ticker=STRING, first_date=DATE, last_date=DATE, n_bars=INT, closes=DOUBLES, ready=BOOLEAN
 )
-LATEST_CLOSES = Layout(schemas.struct(SERVED_CLOSES, dates=ArrayType(DATE), arrival_ids=ArrayType(LONG)), ["ticker"])
+LATEST_CLOSES = Layout(
+    schemas.struct(SERVED_CLOSES, dates=ArrayType(DATE), arrival_ids=ArrayType(LONG)),
+    ["ticker"],
+    partitioned=True,
+    buckets=TICKER_BUCKETS,
+)
 
 _BY_ARRIVAL = Series(("ticker",), ("arrival_id",))
 
 
-def ingest_bars(feed: DataFrame, traced_bars: Table, rejects: Table) -> DataStreamWriter:
+def ingest_bars(feed: DataFrame, bars: Table, rejects: Table) -> DataStreamWriter:
     """Insert finished bars however late they come, never overwriting one. Rows without a key are set aside."""
 
     def handle(batch: DataFrame) -> None:
         finished = first_arrivals(keyed_arrivals(batch).where(is_finished()))
         now = F.localtimestamp()
-        traced_bars.insert_missing(finished.withColumns({"created_at": now, "last_modified_at": now}))
+        bars.insert_missing(finished.withColumns({"created_at": now, "last_modified_at": now}))
         rejects.insert_missing(keyless_arrivals(batch))
 
     return for_each_batch(feed, handle)
@@ -81,12 +89,14 @@ def keep_features(feed: DataFrame, features: Table, tails: Table) -> DataStreamW
 def keep_latest_closes(downloads: DataFrame, latest_closes: Table) -> DataStreamWriter:
     """Keep a row per ticker with the closes that a prediction needs. A late bar takes its place by date."""
 
+    def updated(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        touched = arrivals.select("ticker").distinct()
+        kept = only_listed(stored, touched).select("ticker", F.inline(F.arrays_zip("dates", "arrival_ids", "closes")))
+        return _latest_closes(arrivals.union(kept)).unionByName(stored.join(touched, "ticker", "left_anti"))
+
     def handle(batch: DataFrame) -> None:
         arrivals = keyed_arrivals(finite_closes(batch)).select("ticker", "date", "arrival_id", "close")
-        stored, touched = latest_closes.read(), arrivals.select("ticker").distinct()
-        kept = only_listed(stored, touched).select("ticker", F.inline(F.arrays_zip("dates", "arrival_ids", "closes")))
-        updated = _latest_closes(arrivals.union(kept))
-        latest_closes.replace(updated.unionByName(stored.join(touched, "ticker", "left_anti")))
+        latest_closes.merge(arrivals, updated)
 
     return for_each_batch(downloads, handle)
 

@@ -12,7 +12,8 @@ from barflow.operators.series import finite_closes
 from barflow.operators.skew import salted_join
 from barflow.schemas import DATE, DOUBLE, INT, LONG, STRING
 from barflow.session import checkpoint
-from barflow.sources.tables import Layout, Table
+from barflow.sources.partitioning import Layout
+from barflow.sources.tables import Table
 from barflow.streaming.running import for_each_batch
 
 _COUNTS = ["n_rows", "n_missing_key", "n_missing_value", "n_implausible", "n_valid", "n_unfinished", "n_late"]
@@ -28,7 +29,7 @@ DAILY_QUALITY = Layout(schemas.struct(fetch_date=DATE, **dict.fromkeys(_COUNTS,
 SEEN_CLOSES = Layout(
     schemas.struct(ticker=STRING, target_date=DATE, actual=DOUBLE), ["ticker", "target_date"], "target_date"
 )
-OPEN_PREDICTIONS = Layout(_PREDICTIONS, _PREDICTION_KEY)
+OPEN_PREDICTIONS = Layout(_PREDICTIONS, _PREDICTION_KEY, "target_date", "day", partitioned=True)
 FORECAST_ERRORS = Layout(
     schemas.struct(_PREDICTIONS, actual=DOUBLE, error=DOUBLE), _PREDICTION_KEY, "target_date", "month"
 )
@@ -56,21 +57,28 @@ def monitor_forecasts(
     open_predictions: Table,
     forecast_errors: Table,
 ) -> DataStreamWriter:
-    """Append each prediction's error once both it and its close have come, whichever is first and by however long."""
+    """Append each prediction's error once both it and its close have come, whichever is first and by however long.
+
+    A batch reads and rewrites the open predictions only of the days for which it brings a prediction or a close.
+    """
 
     def handle(batch: DataFrame) -> None:
         closes = finite_closes(batch).select("ticker", "date", "close").toDF(*SEEN_CLOSES.schema.names)
         seen_closes.insert_missing(closes.dropDuplicates(SEEN_CLOSES.key))
 
-        waiting = checkpoint(dated_predictions(batch, calendar).unionByName(open_predictions.read()).distinct())
-        months = forecast_errors.periods_of(waiting)
-        if not months:
+        arrived = dated_predictions(batch, calendar)
+        touched = OPEN_PREDICTIONS.periods_of(arrived.select("target_date").union(closes.select("target_date")))
+        still_open = open_predictions.read(OPEN_PREDICTIONS.in_periods(touched))
+        waiting = checkpoint(arrived.unionByName(still_open).distinct())
+        days = OPEN_PREDICTIONS.periods_of(waiting)
+        if not days:
             return
-        paired = salted_join(waiting, seen_closes.read_since(months[0]), SEEN_CLOSES.key, "left", "forecast_id")
+        known = seen_closes.read().where(F.col("target_date").isin(days))
+        paired = checkpoint(salted_join(waiting, known, SEEN_CLOSES.key, "left", "forecast_id"))
         matched = paired.dropna(subset="actual").withColumn("error", F.col("prediction") - F.col("actual"))
         # Errors are stored first: should the job stop here, the matched predictions are still open.
-        forecast_errors.insert_missing(matched, months)
-        open_predictions.replace(paired.where(F.col("actual").isNull()))
+        forecast_errors.insert_missing(matched, days)
+        open_predictions.replace(paired.where(F.col("actual").isNull()), OPEN_PREDICTIONS.parts_of(waiting))
 
     both = forecasts.unionByName(bars.select("ticker", "date", "close"), allowMissingColumns=True)
     return for_each_batch(both, handle)

@@ -5,7 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barflow import schemas
 from barflow.operators import trades
-from barflow.sources.tables import Layout, Table
+from barflow.sources.layouts import TICKER_BUCKETS
+from barflow.sources.partitioning import Layout
+from barflow.sources.tables import Table
 from barflow.streaming.running import for_each_batch
 
 _TRADE = schemas.struct(ts=schemas.TIME, tick_id=schemas.LONG)
@@ -17,6 +19,7 @@ HOURLY_BARS = Layout(
     time="hour_start",
     grain="day",
     partitioned=True,
+    buckets=TICKER_BUCKETS,
 )
 
 

@@ -10,23 +10,23 @@ from barflow.sources import writes
 Result = TypeVar("Result")
 
 _STOP = "stopped by the test"
-_MAX_STARTS = 12
+_MAX_STARTS = 20
 
 
 class Stops:
-    """Its `save` stands in for that of `barflow.sources.tables`. Jobs in different folders may run at once."""
+    """Its `save` stands in for that of `barflow.sources.writes`. Jobs in different folders may run at once."""
 
     def __init__(self):
         self._reached: dict[Path, set] = {}
 
-    def save(self, spark, writer, root, since, label=None):
+    def save(self, spark, writer, root, mode, label=None, note=None):
         reached = self._reached.get(Path(root).parent)
         # A summary's label is a number that grows with every attempt, so it does not tell writes apart.
-        write = root, since, (label or "").lstrip(digits)
+        write = root, mode, (label or "").lstrip(digits)
         if reached is not None and write not in reached:
             reached.add(write)
             raise RuntimeError(_STOP)
-        return writes.save(spark, writer, root, since, label)
+        return writes.save(spark, writer, root, mode, label, note)
 
     def run(self, folder: Path, job: Callable[[], Result]) -> Result:
         """Stop `job` once before each of its writes to a table in `folder`, and start it again until it ends."""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from barflow import cli, schemas
 from barflow.sources import layouts
-from barflow.sources.tables import Table, published_path
+from barflow.sources.reports import published_path
+from barflow.sources.tables import Table
 from barflow.streaming.bars import LIVE_BARS
 from tests.support import QUERIES, day, download, frame, tuples
 
@@ -44,7 +45,7 @@ def test_first_load_and_next_morning(spark, barflow, land, new_table, tmp_path,
     barflow(f"load-history {inputs} --rejects ~/rejects --run-time 2024-01-03T07:00")
     barflow(
         f"run-morning {inputs} --feed ~/feed --features ~/features --tails ~/tails --training ~/training"
-        " --unusable-bars ~/unusable --log ~/log --run-time 2024-01-04T07:00"
+        " --latest-dates ~/latest --unusable-bars ~/unusable --log ~/log --run-time 2024-01-04T07:00"
     )
     assert tuples(new_table("training", layouts.TRAINING_FRAME).read(), "date", "SMA_20") == [(day(2), 11)]
 

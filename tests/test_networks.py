@@ -14,7 +14,7 @@ from barflow.plans.serving import forecast_with_networks
 from barflow.plans.training import tune_networks
 from barflow.queries.workspace import RUN_TIME
 from barflow.sources import layouts
-from barflow.sources.tables import published_path
+from barflow.sources.reports import published_path
 from tests.support import NAN, bars_of, day, frame, records, run_sql, series, start_queries, tuples
 
 QUICK_LEARNER = {"units": 8, "dropout": 0.0, "learning_rate": 0.03}

@@ -13,7 +13,7 @@ from barflow.plans.features import build_features
 from barflow.plans.serving import feed_dashboard
 from barflow.queries.workspace import RUN_TIME, Workspace
 from barflow.sources import layouts
-from barflow.sources.tables import published_path
+from barflow.sources.reports import published_path
 from tests.support import NAN, bars_of, day, download, frame, midnight, series, tickers_of, tuples
 
 
@@ -51,17 +51,45 @@ def test_first_load_keeps_stored_bars_unless_told_to_reset(spark, new_table):
 
 def test_repair_changes_and_stamps_only_faulty_bars(spark, new_table, tmp_path):
     bars, created = new_table("bars", layouts.BARS), midnight(day(5))
-    bars.append(bars_of(spark, series("A", [1.0, NAN, 100.0], open=1.0, high=1.0, low=1.0, created_at=created)))
+    bars.append(bars_of(spark, series("A", [9.0, NAN, 100.0], open=9.0, high=9.0, low=9.0, created_at=created)))
     arrivals = [download(1, "A", 0), download(2, "A", 1), download(3, "A", 1, NAN), download(4, "A", 2, volume=0)]
 
     loading.repair_bars(frame(spark, schemas.DOWNLOADS, arrivals), bars, tmp_path / "report", RUN_TIME)
     assert tuples(bars.read(), "close", "created_at", "last_modified_at") == [
-        (1, created, None),
+        (9, created, None),
         (10, created, RUN_TIME),
         (100, created, None),
     ]
 
 
+def test_repair_leaves_restated_tickers_alone_and_reports_the_same_again(spark, new_table, tmp_path):
+    factors = {"DIVIDEND": 0.97, "SAME": 1.0, "SPLIT": 0.5}
+    stored = [series(ticker, [33.0, 34.0, 35.0], open=34.0, high=35.0, low=33.0) for ticker in factors]
+    for own in stored:
+        own[1]["volume"] = 0
+    bars = new_table("bars", layouts.BARS)
+    bars.append(bars_of(spark, *stored))
+    fetched = [(ticker, on, factor * (33 + on)) for ticker, factor in factors.items() for on in range(3)]
+    downloads = [download(number, *bar, fetched_at=RUN_TIME) for number, bar in enumerate(fetched)]
+
+    for _ in range(2):
+        report = loading.repair_bars(frame(spark, schemas.DOWNLOADS, downloads), bars, tmp_path / "report", RUN_TIME)
+        actions = tuples(report, "ticker", "action")
+        assert actions == [("DIVIDEND", "needs_reload"), ("SAME", "repaired"), ("SPLIT", "needs_reload")]
+    middle = tuples(bars.read().where("close = 34"), "ticker", "volume")
+    assert middle == [("DIVIDEND", 0), ("SAME", 100), ("SPLIT", 0)]
+
+
+def test_load_after_compaction_and_revision_leaves_the_quarantine_as_it_is(spark, new_table):
+    bars, rejects = new_table("bars", layouts.BARS), new_table("rejects", layouts.REJECTS)
+    downloads = frame(spark, schemas.DOWNLOADS, [download(1, "A", 0), download(2, "A", 0), download(3, " a", 1)])
+    loading.load_clean_bars(downloads, bars, rejects, RUN_TIME)
+    loading.upsert_bars(frame(spark, schemas.DOWNLOADS, [download(2, "A", 1, 11.0)]), bars, RUN_TIME)
+    bars.compact()
+    loading.load_clean_bars(downloads, bars, rejects, RUN_TIME)
+    assert tuples(rejects.read(), "arrival_id", "reason") == [(2, "duplicate_key")]
+
+
 def test_bars_and_tickers_without_features_are_accounted_for(spark, new_table, tmp_path, published):
     bars = bars_of(spark, series("A", [1.0, None]), series("VOID", [NAN]), series("UNLISTED", [NAN, 1.0]))
     tickers = tickers_of(spark, "A", "VOID", "UNKNOWN")
@@ -83,7 +111,10 @@ def test_unusable_trades_are_set_aside_with_their_reason(spark, tmp_path, publis
 
 def test_dashboard_reports_every_ticker_that_it_has_no_predictions_for(spark, awkward, tmp_path, published):
     work = Workspace(spark, awkward)
-    served = feed_dashboard(work.bars, work.read("model_versions"), work.calendar, tmp_path / "a", tmp_path / "report")
+    inputs = work.bars, work.read("model_versions"), work.calendar
+    for _ in range(2):
+        served = feed_dashboard(*inputs, tmp_path / "served", tmp_path / "report")
+    assert spark.read.parquet(str(tmp_path / "served")).count() == served.count()
     reasons = dict(tuples(published("report"), "ticker", "reason"))
     unpredicted = work.bars.select("ticker").subtract(served.where("step = 5").select("ticker"))
     assert [(ticker,) for ticker in reasons] == tuples(unpredicted, "ticker")
@@ -93,7 +124,9 @@ def test_dashboard_reports_every_ticker_that_it_has_no_predictions_for(spark, aw
 def test_export_gives_each_symbol_a_safe_folder_and_replaces_the_previous_one(spark, tmp_path):
     symbols = ["^IDX", "A-B", "A.B", "../UP", "A%2DB"]
     files.export_per_ticker(bars_of(spark, series("DELISTED", [1.0])), tmp_path)
-    files.export_per_ticker(bars_of(spark, *[series(symbol, [0.0001, NAN, None]) for symbol in symbols]), tmp_path)
+    bars = bars_of(spark, *[series(symbol, [0.0001, NAN, None]) for symbol in symbols])
+    assert tuples(files.export_per_ticker(bars, tmp_path), "n_rows") == [(3,)] * len(symbols)
+    assert spark.read.csv(str(tmp_path), header=True).count() == bars.count()
 
     exported = {
         unquote(file.parent.name): list(csv.reader(file.read_text().splitlines()))

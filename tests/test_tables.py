@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from barflow import schemas
 from barflow.plans.features import append_features
 from barflow.session import shared_folder
-from barflow.sources import layouts
-from barflow.sources.tables import Layout, publish, published_path, read_parquet
+from barflow.sources import layouts, tables, writes
+from barflow.sources.partitioning import Layout
+from barflow.sources.reports import publish, published_path
+from barflow.sources.tables import read_parquet
 from tests.support import bars_of, frame, series, tuples
 
 SCHEMA = schemas.struct(date=schemas.DATE, value=schemas.LONG)
@@ -42,8 +44,9 @@ def test_life_of_a_table(rows, new_table, tmp_path, layout):
     with pytest.raises(FileExistsError):
         table.start_from(source)
     assert content(table.insert_missing(rows({2020: 1, 2021: 1, 2023: 1}))) == [(2021, 1), (2023, 1)]
-    table.replace(rows({2024: 2}), since=date(2022, 1, 1))
-    assert content(table.read_since(date(2021, 1, 1))) == [(2021, 1), (2024, 2)]
+    table.replace(rows({2024: 2}), layout.parts_of(rows({2022: 0, 2023: 0, 2024: 0})))
+    recent = layout.in_periods(date(year, 3, 4) for year in range(2021, 2025))
+    assert content(table.read(recent)) == [(2021, 1), (2024, 2)]
     assert table.superseded() == []
 
     table.compact()
@@ -90,6 +93,33 @@ def test_summary_counts_each_row_once_across_compactions(rows, new_table):
     assert content(totals.read()) == [(2020, 1), (2021, 111)]
 
 
+def test_many_small_writes_leave_few_folders_to_check_and_read(rows, new_table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_WRITES", 3)
+    checks = mock.Mock(wraps=writes.is_finished)
+    monkeypatch.setattr(writes, "is_finished", checks)
+    table, expected = new_table("table", PLAIN), dict.fromkeys(range(2000, 2004), 0)
+    table.append(rows(expected))
+    for step in range(1, 14):
+        if step % 3:
+            table.merge(rows({2000 + step % 2: step}), lambda _, new: new)
+        else:
+            table.append(rows({2010 + step: step}))
+        expected[2000 + step % 2 if step % 3 else 2010 + step] = step
+    assert content(table.read()) == sorted(expected.items())
+    assert len(table.writes()) - len(table.superseded()) <= 5
+    assert checks.call_count == len(table.writes())
+
+
+def test_summary_reads_only_new_rows_when_its_source_folds(rows, new_table, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_WRITES", 2)
+    source, copy, seen = new_table("source", PLAIN), new_table("copy", PLAIN), []
+    for year in range(2020, 2026):
+        source.append(rows({year: 1}))
+        copy.catch_up(source, lambda added: seen.append(added.count()) or added, lambda old, new: old.union(new))
+    assert source.superseded() and seen == [1] * 6
+    assert content(copy.read()) == content(source.read())
+
+
 def test_unreadable_feature_table_is_not_taken_for_an_absent_one(spark, new_table):
     features = new_table("features", layouts.FEATURES)
     folder = Path(features.path) / "write=000001_append"
