@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import WORD, pack, text_of, unpack
-from barflow.llm.offsets import with_offsets
+from barflow.operators.offsets import with_offsets
 from barflow.operators.skew import broadcast_if_small, lookup
 from barflow.session import checkpoint
 

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import text_of
-from barflow.llm.offsets import with_offsets
 from barflow.llm.tasks import cut_bytes, per_worker, slices
 from barflow.llm.token_shards import ShardReader, ShardWriter
 from barflow.llm.vocabulary import TokenizerFile, library_encoder
+from barflow.operators.offsets import with_offsets
 from barflow.operators.skew import spread
 from barflow.schemas import LONG, STRING, struct
 from barflow.session import checkpoint
-from barflow.sources.tables import Layout, Table
+from barflow.sources.partitioning import Layout
+from barflow.sources.tables import Table
 from barflow.sources.writes import locate
 
 SHARD_TOKENS = 1 << 27
