@@ -58,16 +58,18 @@ def remove_boilerplate(
     but counts among the host's pages, and a text that is all boilerplate becomes empty. The work per text is linear
     in its length.
     """
-    page = F.xxhash64("doc_id", host, "text")
+    page = F.struct("doc_id", F.xxhash64(host, "text"))
     common = checkpoint(boilerplate_lines(docs, host, ratio, min_pages).drop("share"))
-    lines = docs.select(F.struct("doc_id", page).alias("page"), F.posexplode(_line_keys(host)).alias("at", "line_key"))
+    # In one select with the generator, the page's digest would be computed anew for every line.
+    keyed = docs.select(page.alias("page"), _line_keys(host).alias("keys"))
+    lines = keyed.select("page", F.posexplode_outer("keys").alias("at", "line_key"))
     cuts = checkpoint(
         lookup(lines, common, "line_key", "left_semi", spread_by="page", size="n_pages")
         .groupBy("page")
         .agg(F.collect_set("at").alias("cut"))
     )
 
-    pages = pack(docs, page=F.struct("doc_id", page))
+    pages = pack(docs, page=page)
     if (cuts.agg(F.sum(F.size("cut"))).first()[0] or 0) <= MAX_BROADCAST_POSITIONS:
         cuts = F.broadcast(cuts)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
