@@ -4,6 +4,10 @@ The correlation of two return series is the cosine of their centred vectors. Loc
 with a high cosine into a common bucket: a vector's hash names the random direction it lies closest to (Andoni et al.,
 "Practical and Optimal LSH for Angular Distance", 2015). Tickers that share a bucket and have similar sign sketches
 (Charikar, 2002) become candidates, and only for these is the true correlation computed.
+
+Two tickers are compared on their common dates, which may be few of all. The period is therefore cut into segments, and
+what is hashed is a window: a few segments in a row among those that some ticker traded in. Each ticker is hashed in
+every window that it covers, so new listings, delistings and halted tickers meet their partners where both have returns.
 """
 
 import math
@@ -13,6 +17,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,24 +33,63 @@ _MAX_DIRECTIONS = 64
 _SKETCH_WORDS = 4
 _TILE_ROWS = 2_000
 
-# The chance of missing a pair that only just qualifies and has more missing days than most.
-_MISS_RATE = 0.01
+# The shortest qualifying overlap is one segment longer than a window, so it holds one wherever it starts.
+_WINDOW_SEGMENTS = 4
+
+# In one window, a qualifying pair's cosine may be only this share of the threshold: by chance, or for missing days.
+_WINDOW_SLACK = 0.85
+
+# The chance that even such a pair shares no bucket in a window.
+_MISS_RATE = 0.05
+
+
+@dataclass(frozen=True)
+class _Calendar:
+    """The days on which any ticker has a return, and the segment of each."""
+
+    days: np.ndarray
+    segments: np.ndarray
+
+    @classmethod
+    def of(cls, series: DataFrame, min_days: int) -> "_Calendar":
+        days = np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])
+        n_segments = max(_WINDOW_SEGMENTS, math.ceil(len(days) * (_WINDOW_SEGMENTS + 1) / min_days))
+        return cls(days, np.arange(len(days)) * min(n_segments, len(days)) // max(1, len(days)))
+
+    def covered(self, aligned: np.ndarray) -> np.ndarray:
+        """Per ticker and segment, whether it traded on half of the days. A very sparse one covers its best segments."""
+        members = self.segments[:, None] == np.unique(self.segments)
+        shares = ~np.isnan(aligned) @ (members / members.sum(axis=0))
+        enough = np.sort(shares, axis=1)[:, -_WINDOW_SEGMENTS:][:, :1]
+        return shares >= np.minimum(enough, 0.499)
+
+    def align(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Give each ticker its returns by day, null where it has none, and its own windows."""
+        for batch in batches:
+            aligned = np.full((len(batch), len(self.days)), np.nan)
+            owner = np.repeat(np.arange(len(batch)), batch["days"].map(len))
+            aligned[owner, np.searchsorted(self.days, np.concatenate(batch["days"]))] = np.concatenate(batch["returns"])
+            traded = map(np.flatnonzero, self.covered(aligned))
+            windows = [sliding_window_view(own, min(len(own), _WINDOW_SEGMENTS)).tolist() for own in traded]
+            yield batch[["ticker"]].assign(returns=list(aligned), windows=windows)
 
 
 @dataclass(frozen=True)
 class _Hashing:
-    """`tables` buckets per ticker, each from `depth` choices among `directions` random directions and their signs."""
+    """Per window, `tables` buckets, each from `depth` choices among `directions` random directions and their signs."""
 
-    days: tuple[int, ...]
+    calendar: _Calendar
+    windows: list[list[int]]
     tables: int
     depth: int
     directions: int
     max_differing_bits: int
 
     @classmethod
-    def design(cls, days: list[int], n_tickers: int, cosine: float) -> "_Hashing":
+    def design(cls, calendar: _Calendar, aligned: DataFrame, cosine: float) -> "_Hashing":
         """Keep buckets small however many tickers there are, with enough tables to catch pairs of this cosine."""
-        cells = max(2, n_tickers / _TICKERS_PER_BUCKET)
+        windows = sorted(window for (window,) in aligned.select(F.explode("windows")).distinct().collect())
+        cells = max(2, aligned.count() / _TICKERS_PER_BUCKET)
         depth = math.ceil(math.log(cells, 2 * _MAX_DIRECTIONS))
         directions = math.ceil(cells ** (1 / depth) / 2)
 
@@ -55,26 +99,29 @@ class _Hashing:
         collision = np.mean(_nearest(one) == _nearest(other)) ** depth
 
         bits, flip = 64 * _SKETCH_WORDS, math.acos(cosine) / math.pi
-        differing = bits * flip + 3.5 * math.sqrt(bits * flip * (1 - flip))
-        return cls(tuple(days), math.ceil(-math.log(_MISS_RATE) / collision), depth, directions, math.ceil(differing))
+        differing = math.ceil(bits * flip + 3 * math.sqrt(bits * flip * (1 - flip)))
+        return cls(calendar, windows, math.ceil(-math.log(_MISS_RATE) / collision), depth, directions, differing)
 
     def sign(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Give each ticker its returns aligned by day, its buckets and its sketch. Missing days count as average."""
+        """Give each ticker its buckets and its sketch in every window that it covers. Missing days count as average."""
         for batch in batches:
-            aligned = np.full((len(batch), len(self.days)), np.nan)
-            owner = np.repeat(np.arange(len(batch)), batch["days"].map(len))
-            aligned[owner, np.searchsorted(self.days, np.concatenate(batch["days"]))] = np.concatenate(batch["returns"])
-            centred = np.nan_to_num(aligned - np.nanmean(aligned, axis=1, keepdims=True))
-
-            random = np.random.default_rng(_SEED)
-            buckets = np.tile(np.arange(self.tables), (len(batch), 1))
-            for bucket in buckets.T:
-                for _ in range(self.depth):
-                    choice = _nearest(centred @ random.standard_normal((len(self.days), self.directions)))
-                    bucket[:] = bucket * 2 * self.directions + choice
-            signs = centred @ random.standard_normal((len(self.days), 64 * _SKETCH_WORDS)) > 0
-            sketches = np.packbits(signs, axis=1).view(np.int64)
-            yield batch[["ticker"]].assign(returns=list(aligned), buckets=list(buckets), sketch=list(sketches))
+            aligned = np.stack(batch["returns"])
+            covered = self.calendar.covered(aligned)
+            for number, window in enumerate(self.windows):
+                if (present := covered[:, window].all(axis=1)).any():
+                    returns = aligned[present][:, np.isin(self.calendar.segments, window)]
+                    centred = np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True))
+                    yield batch.loc[present, ["ticker"]].assign(**self._hashes(centred, number))
+
+    def _hashes(self, centred: np.ndarray, window: int) -> dict[str, list]:
+        random, n_days = np.random.default_rng([_SEED, window]), centred.shape[1]
+        buckets = np.tile(window * self.tables + np.arange(self.tables), (len(centred), 1))
+        for bucket in buckets.T:
+            for _ in range(self.depth):
+                choice = _nearest(centred @ random.standard_normal((n_days, self.directions)))
+                bucket[:] = bucket * 2 * self.directions + choice
+        signs = centred @ random.standard_normal((n_days, 64 * _SKETCH_WORDS)) > 0
+        return {"buckets": list(buckets), "sketch": list(np.packbits(signs, axis=1).view(np.int64))}
 
 
 def _nearest(projections: np.ndarray) -> np.ndarray:
@@ -86,27 +133,20 @@ def correlated_pairs(bars: DataFrame, since: date, threshold: float = 0.8, min_d
 
     Only the choice of pairs is approximate: every pair returned qualifies, and its figures are exact.
     """
-    usable = positive_closes(bars)
-    hashing = _design_for(usable.where(F.col("date") >= since), threshold, min_days)
-    signed = checkpoint(
-        return_series(clipped_returns(closes_since(usable, since)), min_days)
-        .where(F.array_min("returns") < F.array_max("returns"))
-        .mapInPandas(hashing.sign, "ticker string, returns array<double>, buckets array<long>, sketch array<long>")
+    series = return_series(clipped_returns(closes_since(positive_closes(bars), since)), min_days)
+    series = checkpoint(series.where(F.array_min("returns") < F.array_max("returns")))
+    calendar = _Calendar.of(series, min_days)
+    aligned = checkpoint(
+        series.mapInPandas(calendar.align, "ticker string, returns array<double>, windows array<array<int>>")
     )
-    return _true_correlations(_candidates(signed, hashing), signed.select("ticker", "returns")).where(
+    hashing = _Hashing.design(calendar, aligned, threshold * _WINDOW_SLACK)
+    aligned = aligned.drop("windows")
+    signed = checkpoint(aligned.mapInPandas(hashing.sign, "ticker string, buckets array<long>, sketch array<long>"))
+    return _true_correlations(_candidates(signed, hashing), aligned).where(
         (F.col("n_days") >= min_days) & (F.col("correlation") >= threshold)
     )
 
 
-def _design_for(current: DataFrame, threshold: float, min_days: int) -> _Hashing:
-    """Size the hashing for these bars. Days that only one of two tickers has lower their cosine."""
-    days = sorted(row[0] for row in current.select(F.unix_date("date")).distinct().collect())
-    lengths = current.groupBy("ticker").count().where(F.col("count") >= min_days)
-    n_tickers, quantiles = lengths.agg(F.count("*"), F.percentile_approx("count", [0.1, 0.5])).first()
-    coverage = math.sqrt(math.prod(quantiles)) / len(days) if n_tickers else 1
-    return _Hashing.design(days, n_tickers, threshold * coverage)
-
-
 def _candidates(signed: DataFrame, hashing: _Hashing) -> DataFrame:
     differing = sum(
         F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word])) for word in range(_SKETCH_WORDS)

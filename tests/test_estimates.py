@@ -4,9 +4,11 @@ from bisect import bisect_left, bisect_right
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
+from barflow.operators import similar_tickers
 from barflow.operators.similar_tickers import correlated_pairs
 from barflow.queries.exploration_sql import EXACT_CORRELATED_PAIRS, EXACT_DOWNLOAD_COVERAGE, EXACT_SORTED_MEASURES
 from barflow.queries.indicators_sql import EXACT_LATEST_EMA
@@ -90,3 +92,26 @@ def test_pairs_that_only_just_qualify_are_found_among_many_tickers(spark):
     assert len(exact) > 300
     assert found <= exact
     assert len(found) >= 0.95 * len(exact)
+
+
+def test_new_listings_delistings_and_halts_find_their_partners_among_few_candidates(spark, monkeypatch):
+    random, n_days = np.random.default_rng(4), 125
+    full = random.standard_normal((700, n_days))
+    short = np.sqrt(0.7) * full[:66] + np.sqrt(0.3) * random.standard_normal((66, n_days))
+    for number, own in enumerate(short):
+        missing = n_days - 60 - number % 11
+        first = [0, n_days - missing, random.integers(5, n_days - missing - 5)][number % 3]
+        own[first : first + missing] = np.nan
+    returns = 0.01 * np.vstack([full, short])
+    closes = np.nancumprod(1 + np.pad(returns, [(0, 0), (1, 0)]), axis=1)
+    closes[:, 1:][np.isnan(returns)] = np.nan
+    bars = bars_of(spark, *[series(f"T{number:03}", own.tolist()) for number, own in enumerate(closes)])
+
+    compared, verify = [], similar_tickers._true_correlations
+    monkeypatch.setattr(similar_tickers, "_true_correlations", lambda *both: compared.append(both[0]) or verify(*both))
+    found = set(tuples(correlated_pairs(bars, day(0)), "ticker_a", "ticker_b"))
+    exact = list(zip(*np.nonzero(np.triu(pd.DataFrame(returns.T).corr(min_periods=60) >= 0.8, 1))))
+    for kind in range(3):
+        hits = [(f"T{a:03}", f"T{b:03}") in found for a, b in exact if a % 3 == kind]
+        assert len(hits) > 10 and np.mean(hits) >= 0.9
+    assert compared[0].count() < 0.05 * len(returns) ** 2 / 2
