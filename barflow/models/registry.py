@@ -61,11 +61,10 @@ def best_models(scores: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def with_verdict(contests: DataFrame) -> DataFrame:
-    """Add `action` and `live_id`. A challenger is deployed if it has no champion to beat, or beats it clearly."""
+def with_verdict(contests: DataFrame, wins: Column) -> DataFrame:
+    """Add `action` and `live_id`. A challenger is deployed if there is one and it `wins`."""
     champion, challenger = F.col("champion_id"), F.col("challenger_id")
-    beats = F.col("challenger_rmse") < CLEAR_WIN * F.col("champion_rmse")
-    takes_over = challenger.isNotNull() & (champion.isNull() | beats)
+    takes_over = challenger.isNotNull() & wins
     return contests.withColumns(
         {
             "action": F.when(takes_over, "deploy").otherwise("keep"),
@@ -90,7 +89,8 @@ def promotions(scores: DataFrame, registry: DataFrame) -> DataFrame:
         .select("ticker", "champion.model_id", "challenger.model_id", "champion.rmse", "challenger.rmse")
         .toDF("ticker", "champion_id", "challenger_id", "champion_rmse", "challenger_rmse")
     )
-    return with_verdict(contests)
+    beats = F.col("challenger_rmse") < CLEAR_WIN * F.col("champion_rmse")
+    return with_verdict(contests, F.isnull("champion_id") | beats)
 
 
 def with_deployments(registry: DataFrame, verdicts: DataFrame, run_time: datetime) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.functions.labels import first_label
 from barflow.functions.numbers import dot, is_finite
 from barflow.functions.trading_days import TradingCalendar
 from barflow.models.registry import MODEL_KEY, deployed_models
@@ -26,21 +27,32 @@ def roll_forward(closes: Column) -> Column:
     return F.reverse(F.slice(extended, 1, HORIZON))
 
 
-def _intact_models(registry: DataFrame) -> DataFrame:
+def model_defect() -> Column:
+    """Why `roll_forward` cannot run a registry row, or null if it can."""
+    return first_label(
+        {
+            "not_linear": F.col("family") != LINEAR,
+            "bad_intercept": ~is_finite("intercept"),
+            "wrong_number_of_weights": ~F.array_size("weights").eqNullSafe(INPUT_DAYS),
+            "bad_weights": ~F.forall("weights", is_finite),
+        }
+    )
+
+
+def intact_models(registry: DataFrame) -> DataFrame:
     """The linear models with a finite intercept and a finite weight for each close of a window."""
-    intact = is_finite("intercept") & (F.size("weights") == INPUT_DAYS) & F.forall("weights", is_finite)
-    return registry.where((F.col("family") == LINEAR) & intact)
+    return registry.where((F.col("family") == LINEAR) & F.isnull(model_defect()))
 
 
 def serving_models(registry: DataFrame) -> DataFrame:
     """Each ticker's most recently deployed linear model among those that are intact."""
-    return deployed_models(_intact_models(registry), "intercept", "weights")
+    return deployed_models(intact_models(registry), "intercept", "weights")
 
 
 def linear_forecasts(bars: DataFrame, registry: DataFrame) -> DataFrame:
     """(ticker, model_id, as_of, predicted) by every intact linear model, deployed or not, from the latest closes."""
     latest = latest_windows(finite_closes(bars))
-    inputs = salted_join(_intact_models(registry), latest, ["ticker"], "inner", spread_by="model_id")
+    inputs = salted_join(intact_models(registry), latest, ["ticker"], "inner", spread_by="model_id")
     return inputs.select(*MODEL_KEY, "as_of", roll_forward(F.reverse("closes")).alias("predicted"))
 
 

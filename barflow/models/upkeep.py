@@ -2,17 +2,15 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.labels import first_label
 from barflow.functions.numbers import root_mean_square
-from barflow.models.registry import MIN_PAIRS, deployed_models, new_versions
-from barflow.models.serving import LINEAR, roll_forward
-from barflow.models.window_linear import close_weights, fit_window_models
-from barflow.operators.downloads import only_listed
-from barflow.operators.series import finite_closes
-from barflow.operators.training_data import windows
+from barflow.models.backtest import replayed_pairs
+from barflow.models.registry import CLEAR_WIN, MIN_PAIRS, deployed_models, new_versions
+from barflow.models.serving import LINEAR
+from barflow.models.window_linear import fit_window_models, servable
 
 
 def retraining_reasons(tickers: DataFrame, registry: DataFrame, **checks: DataFrame) -> DataFrame:
@@ -30,29 +28,31 @@ def retraining_reasons(tickers: DataFrame, registry: DataFrame, **checks: DataFr
 
 def train_challengers(bars: DataFrame, split_date: date, run_time: datetime) -> DataFrame:
     """Registry rows of linear models that the dashboard can serve, trained on the bars before `split_date`."""
-    fitted = fit_window_models(bars, split_date).withColumns({"intercept": F.lit(0.0), "weights": close_weights()})
-    return new_versions(fitted, LINEAR, run_time)
+    return new_versions(servable(fit_window_models(bars, split_date)), LINEAR, run_time)
 
 
-def backtest(challengers: DataFrame, champion_pairs: DataFrame, bars: DataFrame, split_date: date) -> DataFrame:
-    """(ticker, champion_rmse, challenger_rmse) over the same predictions, all made from `split_date` on.
+def held_out_scores(challengers: DataFrame, champion_pairs: DataFrame, bars: DataFrame, split_date: date) -> DataFrame:
+    """Per ticker, the errors on the days from `split_date` on, which its challenger has not seen.
 
-    The champion's are those it really served. The challenger, which has not seen these days, makes them anew.
+    `held_out_rmse` and `naive_rmse` are those of the challenger and of no change over all these days. `champion_rmse`
+    and `challenger_rmse` cover only the predictions that the champion really served. Too few give a null.
     """
-    replayed = (
-        windows(only_listed(finite_closes(bars), challengers), targets_since=split_date, inputs="close")
-        .where(F.col("date") >= split_date)
-        .join(challengers, "ticker")
-        .select("ticker", F.col("date").alias("as_of"), roll_forward(F.reverse("inputs")).alias("replayed"))
-    )
+    served = champion_pairs.select("ticker", "as_of", "horizon", F.col("error").alias("champion_error"))
+    errors = {
+        "held_out_rmse": F.col("error"),
+        "naive_rmse": F.col("naive_error"),
+        "champion_rmse": F.col("champion_error"),
+        "challenger_rmse": F.when(F.isnotnull("champion_error"), F.col("error")),
+    }
     return (
-        champion_pairs.join(replayed, ["ticker", "as_of"])
+        replayed_pairs(challengers, bars, F.lit(split_date))
+        .join(served, ["ticker", "as_of", "horizon"], "left")
         .groupBy("ticker")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            root_mean_square(F.col("error")).alias("champion_rmse"),
-            root_mean_square(F.element_at("replayed", F.col("horizon")) - F.col("close")).alias("challenger_rmse"),
-        )
-        .where(F.col("n_pairs") >= MIN_PAIRS)
-        .drop("n_pairs")
+        .agg(*[F.when(F.count(error) >= MIN_PAIRS, root_mean_square(error)).alias(name) for name, error in errors.items()])
     )
+
+
+def challenger_wins() -> Column:
+    """It has to beat a scored champion clearly, and without one the forecast that nothing changes."""
+    beats_champion = F.col("challenger_rmse") < CLEAR_WIN * F.col("champion_rmse")
+    return F.coalesce(beats_champion, F.col("held_out_rmse") < F.col("naive_rmse"))

@@ -9,12 +9,16 @@ from barflow.functions.times import local_time
 from barflow.functions.trading_days import TradingCalendar
 from barflow.models.layers import FAMILIES
 from barflow.models.networks import predict_next_closes
-from barflow.models.registry import MODEL_KEY, deployed_models, derived_id
+from barflow.models.registry import MODEL_KEY, deployed_models
 from barflow.models.serving import dashboard_rows, linear_forecasts, unserved_tickers
+from barflow.operators.offsets import with_offsets
 from barflow.plans.runs import run_label
+from barflow.session import checkpoint
 from barflow.sources.reports import hide_earlier_editions, publish
 from barflow.sources.tables import Table
 
+_IDS_PER_SECOND = 10**9
+
 
 def feed_dashboard(
     bars: DataFrame, registry: DataFrame, calendar: TradingCalendar, target: str, report: str
@@ -35,7 +39,7 @@ def forecast_with_linear_models(
     """
     origin = [*MODEL_KEY, "as_of"]
     due = linear_forecasts(bars, registry).join(forecasts.read().select(origin).distinct(), origin, "left_anti")
-    return forecasts.append(_as_requests(due, run_time))
+    return forecasts.append(_as_requests(due, forecasts, run_time))
 
 
 def forecast_with_networks(
@@ -47,14 +51,14 @@ def forecast_with_networks(
     run_time: datetime,
     candidates: bool = False,
 ) -> DataFrame:
-    """Log and return the next closes by each ticker's most recently deployed network, or by its `candidates` too.
+    """Log and return the next closes by each ticker's live model if that is a network, or by all `candidates` too.
 
     The report lists the networks that gave no forecast, for want of stored weights or of closes.
     """
-    registered = registry.where(F.col("family").isin(*FAMILIES))
-    asked = registered.select(MODEL_KEY) if candidates else deployed_models(registered)
+    models = registry if candidates else deployed_models(registry, "family")
+    asked = models.where(F.col("family").isin(*FAMILIES)).select(MODEL_KEY)
     predictions = predict_next_closes(networks.join(asked, MODEL_KEY, "left_semi"), bars)
-    logged = forecasts.append(_as_requests(predictions, run_time), run_label("networks", run_time))
+    logged = forecasts.append(_as_requests(predictions, forecasts, run_time), run_label("networks", run_time))
 
     silent = asked.join(logged, MODEL_KEY, "left_anti")
     has_weights = networks.select(*MODEL_KEY, F.lit("too_few_closes").alias("reason"))
@@ -62,6 +66,9 @@ def forecast_with_networks(
     return logged
 
 
-def _as_requests(predictions: DataFrame, run_time: datetime) -> DataFrame:
-    made_at = local_time(run_time)
-    return predictions.withColumns({"forecast_id": derived_id("model_id", "as_of", made_at), "made_at": made_at})
+def _as_requests(predictions: DataFrame, forecasts: Table, run_time: datetime) -> DataFrame:
+    """Add `made_at`, and a unique `forecast_id` that rises with it, as scoring takes the highest id for the latest."""
+    first = int((run_time - datetime(1970, 1, 1)).total_seconds()) * _IDS_PER_SECOND
+    taken = forecasts.read().where(F.col("forecast_id").between(first, first + _IDS_PER_SECOND - 1)).count()
+    numbered = with_offsets(checkpoint(predictions), "forecast_id", F.lit(1), "model_id")
+    return numbered.withColumns({"forecast_id": F.col("forecast_id") + first + taken, "made_at": local_time(run_time)})

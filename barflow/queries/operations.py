@@ -103,7 +103,7 @@ def forecast_log_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five-day forecasts of live and candidate linear models that this morning adds to the forecast log."""
     work = Workspace(spark, sf_dir)
     log = work.copy("forecasts", layouts.FORECASTS)
-    return forecast_with_linear_models(work.bars, work.read("model_versions"), log, RUN_TIME).drop("forecast_id")
+    return forecast_with_linear_models(work.bars, work.read("model_versions"), log, RUN_TIME)
 
 
 def run_step_health(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ FROM ahead JOIN live USING (model_id), {HOLIDAYS} WHERE step > 0
 
 FORECAST_LOG_APPEND = f"""
 {_ROLLED_FORWARD}
-SELECT ticker, model_id, as_of, {RUN_TIME} AS made_at, list_reverse(closes[:5]) AS predicted
+SELECT epoch_ns({RUN_TIME}) + row_number() OVER (ORDER BY model_id) - 1 AS forecast_id,
+    ticker, model_id, as_of, {RUN_TIME} AS made_at, list_reverse(closes[:5]) AS predicted
 FROM ahead JOIN models USING (model_id) ANTI JOIN forecasts USING (ticker, model_id, as_of) WHERE step = 5
 """
 

@@ -68,7 +68,14 @@ MODEL_VERSIONS = struct(
 )
 FORECASTS = struct(forecast_id=LONG, ticker=STRING, model_id=LONG, as_of=DATE, made_at=TIME, predicted=DOUBLES)
 TUNING_TRIALS = struct(
-    trial_id=LONG, ticker=STRING, family=STRING, params=PARAMS, status=STRING, started_at=TIME, val_loss=DOUBLES
+    trial_id=LONG,
+    ticker=STRING,
+    family=STRING,
+    params=PARAMS,
+    status=STRING,
+    started_at=TIME,
+    val_loss=DOUBLES,
+    metric=STRING,
 )
 NETWORK_REQUESTS = struct(model_id=LONG, ticker=STRING, family=STRING, params=PARAMS)
 NETWORKS = struct(

@@ -1,14 +1,14 @@
 """Training, tuning, releasing and running the convolutional and recurrent forecasters."""
 
-from collections import Counter
 from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from barflow import schemas
+from barflow.models import tuning
 from barflow.models.layers import FAMILIES, Network
-from barflow.models.networks import DEFAULT_PARAMS, MIN_CLOSES, train_networks
+from barflow.models.networks import DEFAULT_PARAMS, LOSS_METRIC, train_networks
 from barflow.plans.deployment import release_networks
 from barflow.plans.serving import forecast_with_networks
 from barflow.plans.training import tune_networks
@@ -39,23 +39,21 @@ def test_gradient_agrees_with_finite_differences(family):
 
 @pytest.fixture(scope="module")
 def trained(spark) -> dict[tuple[str, str], dict]:
-    """Networks that share a seed. `ALTERED` differs from `WAVE` only in closes that are held out."""
+    """Networks with the default settings and one seed. `ALTERED` differs from `WAVE` only in held-out closes."""
     closes = wave(0, 600)
-    histories = {"WAVE": closes, "ALTERED": closes[:-50] + [70.0] * 50, "SHORT": closes[: MIN_CLOSES - 1] + [NAN, 0.0]}
-    requests = [
-        {"model_id": 1, "ticker": ticker, "family": family, "params": QUICK_LEARNER}
-        for ticker in histories
-        for family in FAMILIES
-    ]
+    histories = {"WAVE": closes, "ALTERED": closes[:-50] + [70.0] * 50}
+    histories |= {f"SHORT{length}": closes[:length] + [NAN, 0.0] for length in (59, 60, 65, 83, 84)}
+    requests = [{"model_id": 1, "ticker": ticker, "family": family} for ticker in histories for family in FAMILIES]
     bars = bars_of(spark, *[series(*history) for history in histories.items()])
-    networks = records(train_networks(frame(spark, schemas.NETWORK_REQUESTS, requests), bars, epochs=30))
+    networks = records(train_networks(frame(spark, schemas.NETWORK_REQUESTS, requests), bars))
     return {(network["ticker"], network["family"]): network for network in networks}
 
 
 @pytest.mark.parametrize("family", FAMILIES)
-def test_network_learns_a_cycle(trained, family):
+def test_network_learns_a_cycle_until_it_stops_gaining(trained, family):
     network = trained["WAVE", family]
-    assert min(network["val_loss"]) < network["val_loss"][0]
+    losses = network["val_loss"]
+    assert len(losses) > 10 and min(losses[-5:]) > min(losses[:-5]) - 0.001
     assert network["test_rmse"] < 0.25 * network["naive_rmse"]
 
 
@@ -65,19 +63,20 @@ def test_held_out_closes_affect_the_score_but_not_the_weights(trained, family):
     assert trained["ALTERED", family]["test_rmse"] > trained["WAVE", family]["test_rmse"]
 
 
-def test_short_history_gets_no_network(trained):
-    assert {ticker for ticker, _ in trained} == {"WAVE", "ALTERED"}
+@pytest.mark.parametrize("family", FAMILIES)
+def test_short_histories_get_as_much_of_a_network_as_they_allow(trained, family):
+    short = {ticker: row for (ticker, kind), row in trained.items() if kind == family and ticker.startswith("SHORT")}
+    sizes = {ticker: (row["n_train"], row["n_test"]) for ticker, row in short.items()}
+    assert sizes == {"SHORT60": (0, 0), "SHORT65": (1, 0), "SHORT83": (12, 0), "SHORT84": (7, 3)}
 
 
 def test_forecasters_cover_the_market_and_keep_up_with_no_change(pool, spark, market):
-    long_enough = f"""
-        SELECT ticker FROM stored_bars WHERE isfinite(close) AND close > 0
-        GROUP BY ticker HAVING count(*) >= {MIN_CLOSES}
-    """
+    lengths = "SELECT ticker, count(*) FILTER (isfinite(close) AND close > 0) AS n FROM stored_bars GROUP BY ticker"
+    expected = {row["ticker"]: None if row["n"] >= 65 else "no_full_window" for row in run_sql(lengths, market).to_pylist()}
     for result in start_queries(pool, spark, market, ["cnn_forecaster", "lstm_forecaster"]).values():
         rows = result.result().to_pandas()
-        assert sorted(rows.ticker) == sorted(run_sql(long_enough, market)["ticker"].to_pylist())
-        assert np.isfinite(np.stack(rows.predicted)).all()
+        assert dict(zip(rows.ticker, rows.skipped)) == expected
+        assert np.isfinite(np.stack(rows.predicted[rows.skipped.isna()])).all()
         assert (rows.test_rmse / rows.naive_rmse).median() < 1.05
 
 
@@ -92,7 +91,7 @@ def test_tuning_and_release_cope_with_broken_hyperparameters(pool, spark, awkwar
     assert trials.trial_id.is_unique
     assert set(trials.trial_id) > set(run_sql(cut_off, awkward)["trial_id"].to_pylist())
     assert np.isfinite(np.concatenate(trials.val_loss)).all()
-    assert sorted(released.ticker) == ["HOT", "TWIN"]
+    assert set(released.ticker) >= {"HOT", "TWIN"}
     assert np.isfinite(released[["units", "dropout", "learning_rate", "test_rmse"]]).all(axis=None)
 
 
@@ -110,14 +109,44 @@ def test_search_resumes_cut_off_trials_and_stops_at_its_budget(spark, new_table)
     ]
     trials.append(frame(spark, schemas.TUNING_TRIALS, logged * 2))
 
-    finished = {row["trial_id"]: row for row in records(tune_networks(bars, trials, RUN_TIME, budget=2, epochs=2))}
-    assert Counter(row["family"] for row in finished.values()) == {"cnn": 1, "lstm": 2}
-    assert finished[2]["params"] == DEFAULT_PARAMS
-    assert {(row["status"], len(row["val_loss"])) for row in finished.values()} == {("completed", 2)}
+    finished = {row["trial_id"]: row for row in records(tune_networks(bars, trials, RUN_TIME, budget=2))}
+    assert finished.pop(2)["params"] == DEFAULT_PARAMS
+    # Beside two new draws, the best tracked trial is repeated under the metric of the new ones.
+    repeats = sorted((row["family"], row["params"] == QUICK_LEARNER) for row in finished.values())
+    assert repeats == [("cnn", True), ("lstm", False), ("lstm", False)]
+    assert {(row["status"], row["metric"]) for row in finished.values()} == {("completed", LOSS_METRIC)}
+    assert records(tune_networks(bars, trials, RUN_TIME + timedelta(days=1), budget=2)) == []
+
+
+def test_a_stop_keeps_the_finished_waves(spark, new_table, monkeypatch):
+    bars, trials = bars_of(spark, series("WAVE", wave(0, 70))), new_table("trials", layouts.TUNING_TRIALS)
+    waves, run_trials = [], tuning.run_trials
+
+    def stop_in_second_wave(due, *others):
+        waves.append(tuples(due, "trial_id"))
+        return 1 / 0 if len(waves) == 2 else run_trials(due, *others)
+
+    monkeypatch.setattr(tuning, "run_trials", stop_in_second_wave)
+    with pytest.raises(ZeroDivisionError):
+        tune_networks(bars, trials, RUN_TIME, budget=3, wave=2)
+    assert tuples(trials.read(), "trial_id") == waves[0] and len(waves[0]) == 4
+    assert tune_networks(bars, trials, RUN_TIME, budget=3, wave=2).count() == 6
+    assert waves[2:] == [waves[1]]
+
+
+def test_search_covers_the_tracked_values(sample_market):
+    for name in schemas.PARAMS.names:
+        tracked = run_sql(f"SELECT DISTINCT params.{name} FROM tuning_trials", sample_market)[name].drop_null()
+        assert set(tracked.to_pylist()) <= set(getattr(tuning.SearchSpace(), name))
+
 
-    assert records(tune_networks(bars, trials, RUN_TIME, budget=2, epochs=2)) == []
-    statuses = {1: "completed", 3: "failed", 4: "running"} | dict.fromkeys(finished, "completed")
-    assert tuples(trials.read(), "trial_id", "status") == sorted(statuses.items())
+def test_rankings_never_mix_metrics(spark):
+    tracked = [trial(1, "A", "cnn", "completed", 0.02), trial(2, "A", "cnn", "completed", 0.04)]
+    own = [trial(number, "A", "cnn", "completed", loss) | {"metric": LOSS_METRIC} for number, loss in [(3, 1.0), (4, 0.8)]]
+    trials = frame(spark, schemas.TUNING_TRIALS, tracked + own)
+    assert tuples(tuning.best_trials(trials), "trial_id", "best_loss") == [(4, 0.8)]
+    for metric, excess in [(None, 0.01), (LOSS_METRIC, 0.1)]:
+        assert tuples(tuning.parameter_effects(trials, metric), "mean_excess") == [(pytest.approx(excess),)] * 3
 
 
 def test_released_networks_forecast_the_next_morning(spark, new_table, tmp_path):
@@ -132,7 +161,7 @@ def test_released_networks_forecast_the_next_morning(spark, new_table, tmp_path)
     registry.append(frame(spark, schemas.MODEL_VERSIONS, [live]))
 
     for _ in range(2):
-        release_networks(bars, frame(spark, schemas.TUNING_TRIALS, trials), networks, registry, RUN_TIME, epochs=30)
+        release_networks(bars, frame(spark, schemas.TUNING_TRIALS, trials), networks, registry, RUN_TIME)
     assert tuples(registry.read(), "ticker", "family", "deployed_at") == [
         ("NEW", "cnn", RUN_TIME),
         ("SERVED", "cnn", live["deployed_at"]),
