@@ -97,8 +97,9 @@ class Table:
         folded = live[-last:]
         if folded:
             covered = folded[-1].label if (folded[-1].label or "").isdigit() else None
-            masked = frozenset().union(*map(_parts, folded)) if folded != live else frozenset()
-            self._save(self._scan(folded), f"replace-from-{folded[0].number if folded != live else 1}", covered, masked)
+            first = 1 if folded == live else folded[0].first_replaced or folded[0].number
+            taken_over = frozenset(part for write in folded for part in _parts(write) if first > 1)
+            self._save(self._scan(folded), f"replace-from-{first}", covered, taken_over)
 
     def superseded(self) -> list[str]:
         """Folders that later writes have replaced entirely, for the storage's retention policy to expire."""
