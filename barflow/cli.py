@@ -15,6 +15,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.functions.trading_days import TradingCalendar
+from barflow.operators.adjustments import at_adjusted_prices
 from barflow.plans import (
     database,
     datasets,
@@ -25,6 +26,7 @@ from barflow.plans import (
     monitoring,
     morning,
     serving,
+    setup,
     training,
 )
 from barflow.queries.catalog import all_queries
@@ -39,6 +41,7 @@ from barflow.streaming import bars, monitors, trades
 from barflow.streaming.running import read_landing, run_stream
 
 BATCH_JOBS = [
+    setup.run_setup,
     loading.load_history,
     loading.reload_tickers,
     loading.append_daily_bars,
@@ -60,10 +63,17 @@ BATCH_JOBS = [
     features.publish_indicators,
     morning.run_morning,
     database.import_ticker_tables,
+    database.create_database_bars,
+    database.reload_database_tickers,
+    database.fill_database_gaps,
     database.append_database_bars,
+    database.upsert_database_bars,
+    database.store_database_models,
     database.update_database_features,
     database.assemble_database_frame,
     datasets.assemble_training_frame,
+    datasets.adjust_for_splits,
+    datasets.load_adjusted_closes,
     datasets.write_close_windows,
     datasets.write_indicator_windows,
     training.train_baselines,
@@ -75,6 +85,7 @@ BATCH_JOBS = [
     training.tune_networks,
     training.choose_hyperparameters,
     monitoring.report_scores,
+    monitoring.backtest_models,
     monitoring.report_data_drift,
     monitoring.report_model_drift,
     monitoring.report_step_health,
@@ -117,6 +128,7 @@ LAYOUTS = {
     "log": layouts.RUN_LOG,
     "networks": layouts.NETWORKS,
     "open_predictions": monitors.OPEN_PREDICTIONS,
+    "quotes": layouts.QUOTES,
     "registry": layouts.REGISTRY,
     "rejects": layouts.REJECTS,
     "retrainings": layouts.RETRAININGS,
@@ -146,15 +158,18 @@ _HELP = {
     "calendar": "Parquet with the `closed_on` dates of the exchange's holidays",
     "csv_exports": "folder of <ticker>_daily_stock_data.csv files",
     "feature_table": "name of the feature table in the database",
+    "model_table": "name of the model table in the database",
     "models": "folder in which the models are published",
     "quarantine": "folder in which the rows that were set aside are published",
     "report": "folder in which the report is published",
+    "reports": "folder under which the reports are published",
     "review_date": "first day of the period on which live and new models are judged",
     "run_time": "stamps and names the run; the same time again resumes it",
     "split_date": "first day of the validation or current period",
     "target": "folder in which the result is published",
     "ticker_files": "folder of JSON ticker lists",
     "tickers": "a .json ticker list, or Parquet with a `ticker` column",
+    "weight_table": "name of the table of model weights in the database",
 }
 
 # JDBC properties come from the environment, since a command line is visible to others and ends up in logs.
@@ -179,6 +194,9 @@ def _add_job(commands, job: Callable) -> None:
     command.set_defaults(action=_run_job, job=job)
     for name, parameter in inspect.signature(job).parameters.items():
         option, kind = f"--{name.replace('_', '-')}", _kind(parameter)
+        if (name, kind) == ("bars", DataFrame) and job in BATCH_JOBS:
+            hint = "--bars was published by load-adjusted-closes; take adj_close as the price"
+            command.add_argument("--adjusted", action="store_true", help=hint)
         if kind is bool:
             command.add_argument(option, action="store_true")
         else:
@@ -239,7 +257,10 @@ def _open(spark: SparkSession, parameter: inspect.Parameter, value, streaming: b
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     streaming = options.job in STREAMING_JOBS
     parameters = inspect.signature(options.job).parameters.values()
-    result = options.job(*[_open(spark, each, getattr(options, each.name), streaming) for each in parameters])
+    arguments = {each.name: _open(spark, each, getattr(options, each.name), streaming) for each in parameters}
+    if getattr(options, "adjusted", False):
+        arguments["bars"] = at_adjusted_prices(read_parquet(spark, options.bars, layouts.ADJUSTED_BARS))
+    result = options.job(**arguments)
     if streaming:
         run_stream(result, options.checkpoint, options.interval)
 

@@ -25,14 +25,16 @@ def derived_id(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 1)
 
 
-def new_versions(models: DataFrame, family: Column | str, run_time: datetime, job: str = "") -> DataFrame:
-    """Registry rows for freshly trained, undeployed models. Registry columns that `models` lacks are null.
+def version_id(family: Column, run_time: datetime, job: str) -> Column:
+    """The id of a ticker's new model. `job` keeps apart two jobs that train the same family at the same time."""
+    return derived_id("ticker", family, F.lit(job), local_time(run_time))
+
 
-    `job` keeps the ids apart where two jobs may train the same family at the same time.
-    """
+def new_versions(models: DataFrame, family: Column | str, run_time: datetime, job: str = "") -> DataFrame:
+    """Registry rows for freshly trained, undeployed models. Registry columns that `models` lacks are null."""
     family = F.lit(family)
     identity = {
-        "model_id": derived_id("ticker", family, F.lit(job), local_time(run_time)),
+        "model_id": version_id(family, run_time, job),
         "family": family,
         "trained_at": local_time(run_time),
     }

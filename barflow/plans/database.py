@@ -7,12 +7,23 @@ from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.functions.symbols import BAR_TABLE_SUFFIX
+from barflow.models import scoring
+from barflow.models.registry import MODEL_KEY
 from barflow.operators import increments
-from barflow.operators.downloads import stamped
+from barflow.operators.downloads import (
+    first_arrivals,
+    keyed_arrivals,
+    last_arrivals,
+    newest_downloads,
+    only_listed,
+    stamped,
+)
 from barflow.operators.features import missing_features
+from barflow.operators.revisions import merge_revisions, real_changes
 from barflow.plans.datasets import assemble_training_frame
 from barflow.session import checkpoint
-from barflow.sources.database import Database
+from barflow.sources.database import DAILY_KEY, Change, Database
+from barflow.sources.model_store import ModelStore
 from barflow.sources.reports import publish
 from barflow.sources.tables import Table
 
@@ -25,6 +36,61 @@ def import_ticker_tables(database: Database, bars: Table) -> DataFrame:
     return bars.insert_missing(checkpoint(database.read_ticker_tables(BAR_TABLE_SUFFIX, schemas.BARS)))
 
 
+def create_database_bars(bars: DataFrame, database: Database, bar_table: str, reset: bool = False) -> None:
+    """Copy bars, with their stamps, into a SQL table. Its rows stay, unless `reset` asks to drop it first."""
+    if reset:
+        database.drop_if_present(bar_table)
+    _insert_missing(bars.to(schemas.BARS), database, bar_table)
+
+
+def _stored_beside(bars: DataFrame, database: Database, bar_table: str) -> DataFrame:
+    """The database's bars on the days that `bars` have. The calendar bounds the list, and the database applies it."""
+    days = [day for (day,) in bars.select("date").distinct().collect()]
+    return database.read(bar_table, schemas.BARS, days)
+
+
+def _insert_missing(bars: DataFrame, database: Database, bar_table: str) -> None:
+    database.create_if_absent(bar_table, schemas.BARS)
+    database.append_missing(
+        bar_table, lambda: bars.join(_stored_beside(bars, database, bar_table), schemas.BAR_KEY, "left_anti")
+    )
+
+
+def reload_database_tickers(
+    tickers: DataFrame, history: DataFrame, database: Database, bar_table: str, run_time: datetime
+) -> None:
+    """Replace listed tickers' rows in a SQL table with their newest download, in one transaction. Others stay."""
+    fresh = stamped(only_listed(newest_downloads(keyed_arrivals(history)), tickers), run_time)
+    database.create_if_absent(bar_table, schemas.BARS)
+    database.apply(Change(bar_table, fresh.to(schemas.BARS), schemas.BAR_KEY, replacing=["ticker"]))
+
+
+def fill_database_gaps(
+    tickers: DataFrame, downloads: DataFrame, database: Database, bar_table: str, run_time: datetime
+) -> None:
+    """Insert the listed tickers' finished bars that a SQL table lacks, however old they are. Stored rows win."""
+    finished = first_arrivals(keyed_arrivals(downloads).where(F.col("date") < run_time.date()))
+    _insert_missing(checkpoint(stamped(only_listed(finished, tickers), run_time).to(schemas.BARS)), database, bar_table)
+
+
+def upsert_database_bars(feed: DataFrame, database: Database, bar_table: str, run_time: datetime) -> None:
+    """Merge the last arrival of every finished bar into a SQL table. Only rows that change are sent and stamped."""
+    database.create_if_absent(bar_table, schemas.BARS)
+    revised = checkpoint(database.storable(last_arrivals(keyed_arrivals(feed).where(F.col("date") < run_time.date()))))
+    stored = checkpoint(_stored_beside(revised, database, bar_table))
+    changes = real_changes(stored, revised)
+    merged = merge_revisions(stored.join(changes, schemas.BAR_KEY, "left_semi"), changes, run_time)
+    database.apply(Change(bar_table, merged, DAILY_KEY))
+
+
+def store_database_models(
+    registry: DataFrame, forecasts: DataFrame, bars: DataFrame, database: Database, model_table: str, weight_table: str
+) -> None:
+    """Keep every model's hyperparameters, weights, deployment and the score of its forecasts in a SQL database."""
+    scores = scoring.score_models(scoring.forecast_pairs(forecasts, bars))
+    ModelStore(database, model_table, weight_table).put(registry.join(scores, MODEL_KEY, "left"))
+
+
 def append_database_bars(
     tickers: DataFrame,
     feed: DataFrame,

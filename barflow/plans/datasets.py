@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators import training_data
+from barflow.operators import adjustments, training_data
 from barflow.operators.downloads import only_listed
+from barflow.session import checkpoint
 from barflow.sources.reports import publish
 
 
@@ -21,6 +22,26 @@ def assemble_training_frame(
     return frame
 
 
+def adjust_for_splits(bars: DataFrame, target: str, report: str, quarantine: str) -> DataFrame:
+    """Publish the bars on their latest share basis, as an input for any job that takes bars.
+
+    Reports the splits found and sets aside the bars left out. Returns each bar's ratio, factor and adjusted values.
+    """
+    adjusted = checkpoint(adjustments.split_adjusted(bars))
+    publish(adjustments.as_plain_bars(adjusted), target)
+    publish(adjusted.where(F.col("split_ratio") != 1).select("ticker", "date", "split_ratio"), report)
+    publish(bars.withColumn("reason", adjustments.price_defect()).dropna(subset="reason"), quarantine)
+    return adjusted
+
+
+def load_adjusted_closes(bars: DataFrame, quotes: DataFrame, target: str) -> DataFrame:
+    """Publish a copy of the bar table with `adj_close`, carried back from the feed's adjusted closes.
+
+    Other jobs read it at these prices through `at_adjusted_prices`, which the command line calls `--adjusted`.
+    """
+    return publish(adjustments.with_adjusted_close(bars, quotes), target)
+
+
 def write_close_windows(bars: DataFrame, target: str) -> DataFrame:
     """Publish the windows of 60 closes in and five out."""
     return publish(training_data.close_windows(bars), target)

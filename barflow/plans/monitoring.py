@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barflow.models import scoring
+from barflow.models.backtest import backtest_scores
+from barflow.models.serving import model_defect
 from barflow.operators.drift import population_stability
 from barflow.operators.run_log import resume_points, step_health
 from barflow.sources.reports import publish
@@ -15,6 +17,12 @@ def report_scores(forecasts: DataFrame, bars: DataFrame, report: str) -> DataFra
     return publish(scoring.score_models(scoring.forecast_pairs(forecasts, bars)), report)
 
 
+def backtest_models(registry: DataFrame, bars: DataFrame, target: str, report: str) -> DataFrame:
+    """Publish every linear model's errors over all days since its training, and report those that cannot be replayed."""
+    publish(registry.select("ticker", "model_id", model_defect().alias("reason")).dropna(subset="reason"), report)
+    return publish(backtest_scores(registry, bars), target)
+
+
 def report_data_drift(bars: DataFrame, report: str, split_date: date) -> DataFrame:
     """Publish how far each ticker's closes, volumes and returns have moved since `split_date`."""
     return publish(population_stability(bars, split_date), report)

@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.queries import datasets, exploration, features, indicators, loading, operations, quality, streams, training
+from barflow.queries import (
+    database,
+    datasets,
+    exploration,
+    features,
+    indicators,
+    loading,
+    operations,
+    quality,
+    streams,
+    training,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [loading, quality, features, indicators, exploration, datasets, training, operations, streams]
+_MODULES = [loading, database, quality, features, indicators, exploration, datasets, training, operations, streams]
 
 
 def all_queries() -> dict[str, Query]:

@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow import schemas
 from barflow.operators import training_data
 from barflow.operators.features import created_before
 from barflow.operators.series import finite_closes
 from barflow.plans import datasets
+from barflow.plans.datasets import adjust_for_splits, load_adjusted_closes
 from barflow.plans.features import append_features
 from barflow.queries.workspace import SPLIT_DATE, Workspace
 from barflow.sources import layouts
@@ -43,3 +45,16 @@ def feature_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Windows of closes and indicators, split by time into training and validation."""
     work = Workspace(spark, sf_dir)
     return datasets.write_indicator_windows(work.bars, work.path("windows"), SPLIT_DATE)
+
+
+def split_adjusted_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored bars on their ticker's latest share basis, with the splits that their prices show."""
+    work = Workspace(spark, sf_dir)
+    return adjust_for_splits(work.bars, work.path("bars"), work.path("splits"), work.path("left_out"))
+
+
+def adj_close_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stored bar's adjusted close, and the feed's quote that it rests on."""
+    work = Workspace(spark, sf_dir)
+    adjusted = load_adjusted_closes(work.bars, work.read("feed_bars", schemas.ADJUSTED_DOWNLOADS), work.path("bars"))
+    return adjusted.select("ticker", "date", "close", "adj_close", "factor", "factor_date")

@@ -1,6 +1,6 @@
 """The results of `barflow.queries.datasets`, stated in DuckDB's SQL."""
 
-from barflow.queries.sql_parts import BAR, BY_DATE, FINITE_BARS, LISTED, features, trailing
+from barflow.queries.sql_parts import BAR, BY_DATE, FINITE_BARS, LISTED, features, trailing, winners
 
 _AHEAD = f"OVER ({BY_DATE} ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)"
 
@@ -48,3 +48,33 @@ SELECT ticker, date,
     list(f.SMA_20) {trailing(60)} AS sma_20, list(close) {_AHEAD} AS targets
 FROM {features("stored_bars")} AS f QUALIFY len(closes) = 60 AND len(targets) = 5 AND split IS NOT NULL
 """
+
+SPLIT_ADJUSTED_BARS = f"""
+WITH sound AS (
+    SELECT *, lag(close) OVER ({BY_DATE}) AS previous FROM stored_bars
+    WHERE isfinite(high) AND low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
+), ratios AS (
+    SELECT *, CASE
+        WHEN previous / open >= 1.8 THEN floor(previous / open + 0.5)
+        WHEN open / previous >= 1.8 THEN 1 / floor(open / previous + 0.5)
+        ELSE 1
+    END AS split_ratio
+    FROM sound
+)
+SELECT ticker, date, close, split_ratio,
+    coalesce(product(split_ratio) OVER ({BY_DATE} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS factor,
+    open / factor AS adj_open, high / factor AS adj_high, low / factor AS adj_low, close / factor AS adj_close,
+    volume * factor AS adj_volume
+FROM ratios
+"""
+
+_IS_QUOTE = "fetched_at::DATE > date AND isfinite(close) AND isfinite(adj_close) AND close > 0 AND adj_close > 0"
+
+ADJ_CLOSE_LOAD = f"""
+WITH quotes AS (
+    SELECT ticker, date, adj_close / close AS ratio FROM {winners("feed_bars", "arrival_id DESC", _IS_QUOTE)}
+)
+SELECT bars.ticker, bars.date, close, CASE WHEN isfinite(close) THEN close * coalesce(ratio, 1) END AS adj_close,
+    coalesce(ratio, 1) AS factor, quotes.date AS factor_date
+FROM stored_bars AS bars ASOF LEFT JOIN quotes ON quotes.ticker = bars.ticker AND bars.date <= quotes.date
+"""

@@ -17,6 +17,12 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.report_scores(work.read("forecasts"), work.bars, work.path("scores"))
 
 
+def model_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every intact linear model's error per horizon since its training, beside that of forecasting no change."""
+    work = Workspace(spark, sf_dir)
+    return monitoring.backtest_models(work.read("model_versions"), work.bars, work.path("scores"), work.path("skipped"))
+
+
 def family_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model families' errors by horizon, beside the forecast that nothing changes."""
     work = Workspace(spark, sf_dir)

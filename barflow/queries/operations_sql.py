@@ -141,14 +141,34 @@ WITH errors AS (
 SELECT *, rolling_rmse / nullif(base_rmse, 0) AS ratio, coalesce(ratio > 1.5, false) AS drifted FROM rolling
 """
 
-_ROLLED_FORWARD = f"""WITH RECURSIVE past AS (
-    SELECT ticker, 1 - row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS step, date, close
-    FROM {FINITE_BARS} QUALIFY step > -60
-), models AS (
+_INTACT_MODELS = """(
     SELECT * FROM model_versions
     WHERE family = 'linear' AND isfinite(intercept) AND len(weights) = 60
         AND len(list_filter(weights, lambda weight: isfinite(weight))) = 60
-), ahead AS (
+)"""
+
+MODEL_BACKTEST = f"""
+WITH RECURSIVE origins AS (
+    SELECT ticker, date, close, list_reverse(list(close) OVER ({BY_DATE} ROWS 59 PRECEDING)) AS closes,
+        list(close) OVER ({BY_DATE} ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS actuals
+    FROM {FINITE_BARS} QUALIFY len(closes) = 60 AND len(actuals) = 5
+), models AS {_INTACT_MODELS}, ahead AS (
+    SELECT model_id, 0 AS horizon, close, closes, actuals
+    FROM origins JOIN models USING (ticker) WHERE date >= trained_at::DATE
+    UNION ALL
+    SELECT model_id, horizon + 1, close, list_prepend(intercept + list_dot_product(weights, closes[:60]), closes), actuals
+    FROM ahead JOIN models USING (model_id) WHERE horizon < 5
+)
+SELECT model_id, horizon, ticker, count(close) AS n_origins, sqrt(avg((closes[1] - actuals[horizon]) ^ 2)) AS rmse,
+    sqrt(avg((close - actuals[horizon]) ^ 2)) AS naive_rmse
+FROM (SELECT model_id, ticker, unnest([1, 2, 3, 4, 5]) AS horizon FROM models) LEFT JOIN ahead USING (model_id, horizon)
+GROUP BY ALL
+"""
+
+_ROLLED_FORWARD = f"""WITH RECURSIVE past AS (
+    SELECT ticker, 1 - row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS step, date, close
+    FROM {FINITE_BARS} QUALIFY step > -60
+), models AS {_INTACT_MODELS}, ahead AS (
     SELECT model_id, 0 AS step, max(date) AS as_of, list(close ORDER BY date DESC) AS closes
     FROM past JOIN models USING (ticker) GROUP BY model_id HAVING count(*) = 60
     UNION ALL

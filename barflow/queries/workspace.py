@@ -1,13 +1,18 @@
 """The tables that the queries read, the dates they assume, and the place where they write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barflow import schemas
 from barflow.functions.trading_days import TradingCalendar
+from barflow.plans.database import create_database_bars
 from barflow.session import scratch_folder
+from barflow.sources.database import Database
 from barflow.sources.partitioning import Layout
 from barflow.sources.tables import Table
 from barflow.sources.ticker_lists import listed_tickers
@@ -44,8 +49,8 @@ class Workspace:
         self.spark = spark
         self.folder = folder
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self._input(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.schema(schema or TABLES[name]).parquet(self._input(name))
 
     def _input(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -79,6 +84,22 @@ class Workspace:
             table.start_from(self._input(name))
         return table
 
+    @cached_property
+    def database(self) -> Database:
+        """The one at the setting `spark.barflow.database.url`.
+
+        Without it, an in-memory Derby database inside this process is used, which executors elsewhere cannot see.
+        """
+        url = self.spark.conf.get("spark.barflow.database.url", None)
+        return Database(self.spark, url) if url else Database.embedded(self.spark, "barflow")
+
+    @contextmanager
+    def database_bars(self) -> Iterator[str]:
+        """The name of a new table in the database with a copy of the stored bars, for the duration of the block."""
+        with self.database.scratch_table("bars") as table:
+            create_database_bars(self.bars, self.database, table, reset=True)
+            yield table
+
     @cached_property
     def replay(self) -> Replay:
         return Replay(self.spark, self.path("replay"))

@@ -30,6 +30,7 @@ CSV_FILES = struct(file_id=LONG, file_name=STRING, content=STRING)
 HOLIDAYS = struct(closed_on=DATE, reason=STRING)
 
 DOWNLOADS = struct(arrival_id=LONG, ticker=STRING, ts=TIME, **_VALUES, fetched_at=TIME)
+ADJUSTED_DOWNLOADS = struct(DOWNLOADS, adj_close=DOUBLE)
 TRADES = struct(tick_id=LONG, ticker=STRING, ts=TIME, price=DOUBLE, shares=LONG)
 RECEIVED_TRADES = struct(TRADES, received_at=TIME)
 

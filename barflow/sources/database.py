@@ -1,12 +1,13 @@
-"""A SQL database as source and target of (ticker, date) tables, through JDBC.
+"""A SQL database as source and target of keyed tables, through JDBC.
 
-The SQL is standard, with quoted identifiers, as PostgreSQL and Derby accept it.
+The SQL is standard, with quoted identifiers, as PostgreSQL (from 15 on) and Derby accept it.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -15,23 +16,71 @@ from pyspark.sql.types import StructType
 
 from barflow import schemas
 from barflow.functions.numbers import finite_or_null
+from barflow.session import checkpoint
 
 _SQL_TYPES = {
     schemas.STRING: "VARCHAR(255)",
     schemas.DATE: "DATE",
     schemas.TIME: "TIMESTAMP",
     schemas.DOUBLE: "DOUBLE PRECISION",
+    schemas.INT: "INTEGER",
     schemas.LONG: "BIGINT",
 }
 _JDBC_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 _TABLES_PER_STATEMENT = 50
 _APPEND_ATTEMPTS = 3
+_MAX_LISTED_DAYS = 500
+
+# The key of daily rows leads with the date, by which a table is read in parallel and at whose end it grows.
+DAILY_KEY = ("date", "ticker")
 
 
 def _quoted(text: str, quote: str = '"') -> str:
     return quote + text.replace(quote, 2 * quote) + quote
 
 
+def _on_days(days: Sequence[date] | None) -> str:
+    """A condition that holds on these days at least: on each of them by name if they are few, else on their span."""
+    if not days:
+        return "1 = 1" if days is None else "1 = 0"
+    if len(days) > _MAX_LISTED_DAYS:
+        return f"\"date\" BETWEEN '{min(days)}' AND '{max(days)}'"
+    return '"date" IN (' + ", ".join(f"CAST('{day}' AS DATE)" for day in sorted(days)) + ")"
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(_quoted, names))
+
+
+@dataclass(frozen=True)
+class Change:
+    """Rows, unique in `key`, that are to be inserted into `table` or to update the stored ones.
+
+    With `replacing`, the leading columns of `key`, they take the place of all stored rows that agree in those.
+    """
+
+    table: str
+    rows: DataFrame
+    key: Sequence[str]
+    replacing: Sequence[str] = ()
+
+    def statements(self, staging: str) -> list[str]:
+        """The SQL that applies the rows once they stand in the table `staging`."""
+        table, staged, columns = _quoted(self.table), _quoted(staging), _listed(self.rows.columns)
+        matching = " AND ".join(f"{table}.{name} = {staged}.{name}" for name in map(_quoted, self.replacing or self.key))
+        if self.replacing:
+            return [
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {matching})",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}",
+            ]
+        values = {name: f"{staged}.{_quoted(name)}" for name in self.rows.columns}
+        updates = ", ".join(f"{_quoted(name)} = {value}" for name, value in values.items() if name not in self.key)
+        return [
+            f"MERGE INTO {table} USING {staged} ON {matching} WHEN MATCHED THEN UPDATE SET {updates} "
+            f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({', '.join(values.values())})"
+        ]
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings, supplied by the caller and kept out of `repr`.
@@ -53,22 +102,31 @@ class Database:
         database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.storage.pageSize', '32768')")
         return database
 
-    def execute(self, statement: str) -> None:
+    def execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def has_table(self, table: str) -> bool:
         """Ask the catalog. A failure is raised, never taken for an absent table."""
         return table in self._tables_like(table)
 
-    def create_if_absent(self, table: str, schema: StructType) -> None:
-        """Create the table with a primary key, so that no retried task can double a row.
-
-        The key leads with the date, by which the table is read in parallel and at whose end it grows.
-        """
+    def create_if_absent(self, table: str, schema: StructType, key: Sequence[str] = DAILY_KEY) -> None:
+        """Create the table with a primary key, so that no retried task can double a row."""
         if not self.has_table(table):
             columns = ", ".join(f"{_quoted(column.name)} {_SQL_TYPES[column.dataType]}" for column in schema)
-            self.execute(f'CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ("date", "ticker"))')
+            self.execute(f"CREATE TABLE {_quoted(table)} ({columns}, PRIMARY KEY ({_listed(key)}))")
+
+    def drop_if_present(self, table: str) -> None:
+        if self.has_table(table):
+            self.execute(f"DROP TABLE {_quoted(table)}")
 
     @contextmanager
     def scratch_table(self, stem: str) -> Iterator[str]:
@@ -77,12 +135,16 @@ class Database:
         try:
             yield table
         finally:
-            if self.has_table(table):
-                self.execute(f"DROP TABLE {_quoted(table)}")
+            self.drop_if_present(table)
+
+    def read(self, table: str, schema: StructType, days: Sequence[date] | None = None) -> DataFrame:
+        """The columns of `schema` on all dates or at least on `days`, fetched in parallel as ranges of like size."""
+        return self._read(_quoted(table), self._date_ranges(table, _on_days(days))).to(schema)
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The columns of `schema`, fetched in parallel as date ranges of about equally many rows."""
-        return self._read(_quoted(table), self._date_ranges(table)).to(schema)
+    def read_by_id(self, table: str, schema: StructType, column: str) -> DataFrame:
+        """The columns of `schema`, fetched in parallel by the remainder of a non-null whole number."""
+        shares = [f"ABS(MOD({_quoted(column)}, {self.connections})) = {share}" for share in range(self.connections)]
+        return self._read(_quoted(table), shares).to(schema)
 
     def read_latest_dates(self, table: str) -> DataFrame:
         """(ticker, date) of each ticker's newest row. The database aggregates, so no other row leaves it."""
@@ -105,14 +167,18 @@ class Database:
         ]
         return reduce(DataFrame.union, parts).coalesce(self.connections)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Insert in batches, each ticker in one transaction. NaN and infinities, which few databases hold, get null."""
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """The rows as this database will hold them. Derby has no NaN or infinity, so there they become null."""
         doubles = [column.name for column in rows.schema if column.dataType == schemas.DOUBLE]
-        rows = rows.withColumns({name: finite_or_null(name) for name in doubles})
-        rows = rows.repartition(self.connections, "ticker").sortWithinPartitions("date", "ticker")
+        return rows.withColumns({name: finite_or_null(name) for name in doubles if self.url.startswith("jdbc:derby:")})
+
+    def append(self, table: str, rows: DataFrame, key: Sequence[str] = DAILY_KEY) -> None:
+        """Insert in batches, in the order of the table's key. A ticker's rows, or else an id's, commit together."""
+        together = "ticker" if "ticker" in key else key[0]
+        rows = self.storable(rows).repartition(self.connections, together).sortWithinPartitions(*key)
         rows.write.jdbc(self.url, _quoted(table), "append", _JDBC_OPTIONS | self.properties)
 
-    def append_missing(self, table: str, find_missing: Callable[[], DataFrame]) -> None:
+    def append_missing(self, table: str, find_missing: Callable[[], DataFrame], key: Sequence[str] = DAILY_KEY) -> None:
         """Append the rows that the table lacks.
 
         A task that commits just before its executor is lost runs into its own rows when Spark retries it. What is
@@ -120,18 +186,32 @@ class Database:
         """
         for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
             try:
-                return self.append(table, find_missing())
+                return self.append(table, find_missing(), key)
             except Py4JJavaError as error:
                 if not attempts_left or "duplicate key" not in str(error):
                     raise
 
+    def apply(self, *changes: Change) -> None:
+        """Make all the changes or none. Spark fills staging tables in parallel, and one transaction takes them in."""
+        with ExitStack() as scratch:
+            statements = []
+            for change in changes:
+                staging = scratch.enter_context(self.scratch_table("staged"))
+                self._stage(staging, checkpoint(change.rows), list(change.key))
+                statements += change.statements(staging)
+            self.execute(*statements)
+
+    def _stage(self, table: str, rows: DataFrame, key: list[str]) -> None:
+        self.create_if_absent(table, rows.schema, key)
+        self.append_missing(table, lambda: rows.join(self._read(_quoted(table)), key, "left_anti"), key)
+
     def _read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=_JDBC_OPTIONS | self.properties)
 
-    def _date_ranges(self, table: str) -> list[str]:
-        """Predicates that cover every date once. The database counts rows per day, as most bars are recent."""
-        per_day = self._read(f'(SELECT "date", COUNT(*) AS "n" FROM {_quoted(table)} GROUP BY "date") AS days')
-        days = sorted(per_day.collect())
+    def _date_ranges(self, table: str, wanted: str) -> list[str]:
+        """Predicates that cover every wanted date once. The database counts rows per day, as most bars are recent."""
+        per_day = f'SELECT "date", COUNT(*) AS "n" FROM {_quoted(table)} WHERE {wanted} GROUP BY "date"'
+        days = sorted(self._read(f"({per_day}) AS days").collect())
         share = sum(count for _, count in days) / self.connections
         ranges, lower, taken = [], "1 = 1", 0
         for day, count in days:
@@ -139,7 +219,7 @@ class Database:
                 ranges.append(f"{lower} AND \"date\" < '{day}'")
                 lower, taken = f"\"date\" >= '{day}'", 0
             taken += count
-        return [*ranges, lower]
+        return [f"{wanted} AND {within}" for within in (*ranges, lower)]
 
     def _tables_like(self, pattern: str) -> list[str]:
         with self._connection() as connection:

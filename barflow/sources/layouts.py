@@ -39,5 +39,7 @@ TICKER_FILES = Layout(schemas.TICKER_FILES)
 CSV_FILES = Layout(schemas.CSV_FILES)
 HOLIDAYS = Layout(schemas.HOLIDAYS)
 DOWNLOADS = Layout(schemas.DOWNLOADS)
+QUOTES = Layout(schemas.ADJUSTED_DOWNLOADS)
+ADJUSTED_BARS = Layout(schemas.struct(schemas.BARS, adj_close=schemas.DOUBLE, factor=schemas.DOUBLE))
 TRADES = Layout(schemas.RECEIVED_TRADES)
 FORECASTS = Layout(schemas.FORECASTS)

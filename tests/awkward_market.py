@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barflow.queries.workspace import TABLES
+from barflow.schemas import ADJUSTED_DOWNLOADS
 from tests.support import INF, NAN, midnight
 
 HOLIDAYS = [date(2024, 1, 1), date(2024, 6, 19), *(date(2024, 7, 1) + timedelta(days=n) for n in range(12))]
@@ -254,7 +255,7 @@ _CSV_FILES = [
 
 def write_tables(folder: Path, rows_by_table: dict[str, list[dict]]) -> str:
     """Write every table of a market; those not named are empty."""
-    for name, schema in TABLES.items():
+    for name, schema in (TABLES | {"feed_bars": ADJUSTED_DOWNLOADS}).items():
         table = pa.Table.from_pylist(rows_by_table.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -281,4 +282,6 @@ def write(folder: Path, seed: int = 1) -> str:
         "tuning_trials": _tuning_trials(draw),
         "run_events": _run_events(draw),
     }
+    for arrival in tables["feed_bars"]:
+        arrival["adj_close"] = [None, 0.0, float("nan"), 9.5, 41.25, None, 77.0][arrival["arrival_id"] % 7]
     return write_tables(folder, {name: draw.sample(rows, len(rows)) for name, rows in tables.items()})

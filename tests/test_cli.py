@@ -12,7 +12,7 @@ from barflow.sources import layouts
 from barflow.sources.reports import published_path
 from barflow.sources.tables import Table
 from barflow.streaming.bars import LIVE_BARS
-from tests.support import QUERIES, day, download, frame, tuples
+from tests.support import QUERIES, bars_of, day, download, frame, series, tuples
 
 
 @pytest.fixture
@@ -58,6 +58,26 @@ def test_first_load_and_next_morning(spark, barflow, land, new_table, tmp_path,
     assert tuples(new_table("bars", layouts.BARS).read(), "close") == [(10,), (11,), (12,)]
 
 
+def test_features_on_adjusted_prices(spark, barflow, new_table, tmp_path):
+    bars = [bar | dict.fromkeys(schemas.PRICES, bar["close"]) for bar in series("A", [60.0, 62.0, -1.0, 20.0, 41.0])]
+    bars_of(spark, bars).write.parquet(str(tmp_path / "bars"))
+    quotes = [download(1, "A", 1, 62.0, adj_close=31.0)]
+    frame(spark, schemas.ADJUSTED_DOWNLOADS, quotes).write.parquet(str(tmp_path / "feed"))
+
+    def feature_inputs(options: str) -> list[tuple]:
+        barflow(f"build-features {options} --features ~/features --quarantine ~/unusable")
+        return [row[1:] for row in tuples(new_table("features", layouts.FEATURES).read(), "date", "close", "volume")]
+
+    barflow("adjust-for-splits --bars ~/bars --target ~/even --report ~/splits --quarantine ~/left_out")
+    assert feature_inputs("--bars ~/even") == [(40, 150), (62 / 1.5, 150), (40, 50), (41, 100)]
+    splits, left_out = (spark.read.parquet(published_path(spark, tmp_path / name)) for name in ("splits", "left_out"))
+    assert tuples(splits, "date", "split_ratio") == [(day(3), 3), (day(4), 0.5)]
+    assert tuples(left_out, "date", "reason") == [(day(2), "bad_price")]
+
+    barflow("load-adjusted-closes --bars ~/bars --quotes ~/feed --target ~/quoted")
+    assert [close for close, _ in feature_inputs("--bars ~/quoted --adjusted")] == [30, 31, -1, 20, 41]
+
+
 def test_csv_files_on_disk(spark, barflow, tmp_path):
     (tmp_path / "csv").mkdir()
     # The last line is damaged on purpose, for the test.

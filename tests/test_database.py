@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import replace
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,12 +14,29 @@ from barflow.operators.training_data import join_features
 from barflow.plans.database import (
     append_database_bars,
     assemble_database_frame,
+    create_database_bars,
+    fill_database_gaps,
     import_ticker_tables,
+    reload_database_tickers,
     update_database_features,
+    upsert_database_bars,
 )
 from barflow.sources import layouts
-from barflow.sources.database import Database
-from tests.support import NAN, assert_same_rows, bars_of, day, download, frame, midnight, series, tickers_of, tuples
+from barflow.sources.database import Change, Database
+from barflow.sources.model_store import ModelStore
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    bars_of,
+    day,
+    download,
+    frame,
+    midnight,
+    series,
+    tickers_of,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -56,6 +74,69 @@ def test_rows_that_a_lost_task_had_committed_are_not_doubled(spark, database):
     assert_same_rows(database.read("bars", schemas.BARS), bars)
 
 
+def test_gaps_are_filled_and_tickers_reloaded_while_other_rows_stay(spark, database):
+    def closes() -> list[tuple]:
+        return tuples(database.read("bars", schemas.BARS), "ticker", "close")
+
+    create_database_bars(bars_of(spark, series("A", [1.0], 5), series("B", [2.0], 5)), database, "bars")
+    fetched = [download(1, "A", 0, 7.0), download(2, "A", 0, 8.0), download(3, "A", 5), download(4, "B", 0, 9.0)]
+    inputs = frame(spark, schemas.DOWNLOADS, fetched), database, "bars", midnight(day(9))
+    for _ in range(2):
+        fill_database_gaps(tickers_of(spark, "A"), *inputs)
+        reload_database_tickers(tickers_of(spark, "B", "C"), *inputs)
+    assert closes() == [("A", 1), ("A", 7), ("B", 9)]
+
+    create_database_bars(bars_of(spark, series("B", [3.0, 4.0])), database, "bars")
+    assert closes() == [("A", 1), ("A", 7), ("B", 4), ("B", 9)]
+    create_database_bars(bars_of(spark, series("B", [3.0])), database, "bars", reset=True)
+    assert closes() == [("B", 3)]
+
+
+def test_upsert_stamps_only_what_changes_and_only_once(spark, database):
+    created, merged = midnight(day(4)), midnight(day(5))
+    create_database_bars(bars_of(spark, series("A", [None, None], created_at=created)), database, "bars")
+    feed = frame(spark, schemas.DOWNLOADS, [download(1, "A", 0, NAN), download(2, "A", 1), download(3, "A", 2)])
+    for run_time in (merged, midnight(day(6))):
+        upsert_database_bars(feed, database, "bars", run_time)
+    assert tuples(database.read("bars", schemas.BARS), "date", "close", "created_at", "last_modified_at") == [
+        (day(0), None, created, None),
+        (day(1), 10, created, merged),
+        (day(2), 10, merged, merged),
+    ]
+
+
+def test_a_change_that_fails_halfway_leaves_no_trace(spark, database):
+    stored = bars_of(spark, series("A", [1.0, 2.0]))
+    create_database_bars(stored, database, "bars")
+    reload = Change("bars", bars_of(spark, series("A", [5.0])), schemas.BAR_KEY, replacing=["ticker"])
+    with pytest.raises(Py4JJavaError, match="does not exist"):
+        database.apply(reload, replace(reload, table="absent"))
+    assert_same_rows(database.read("bars", schemas.BARS), stored)
+    assert database._tables_like("%") == ["bars"]
+
+
+def test_model_store_sends_only_changes_and_gives_weights_back_as_they_were(spark, database):
+    def put(weights: dict, deployed: int | None = None) -> None:
+        rows = [{"model_id": key, "ticker": "A", "family": "linear", "weights": own} for key, own in weights.items()]
+        rows = [row | {"deployed_at": midnight(day(0))} if row["model_id"] == deployed else row for row in rows]
+        store.put(frame(spark, schemas.MODEL_VERSIONS, rows))
+
+    store = ModelStore(database, "models", "weights")
+    put({-1: [3.0, NAN, 1.0], 2: None, 3: [], 4: [1.0, 2.0], 5: [1.0], 6: [6.0]})
+    with mock.patch.object(Database, "apply", autospec=True, side_effect=Database.apply) as applied:
+        put({-1: [3.0, NAN, 1.0], 2: None, 4: [9.0], 5: []}, deployed=-1)
+    assert [change.rows.count() for change in applied.call_args.args[1:]] == [3, 1]
+    expected = {-1: [3, None, 1], 2: None, 3: [], 4: [9], 5: [], 6: [6]}
+    assert dict(tuples(store.read(), "model_id", "weights")) == expected
+
+
+def test_only_derby_loses_values_that_are_not_finite(spark, database):
+    bars = bars_of(spark, series("A", [INF]))
+    assert tuples(database.storable(bars), "close") == [(None,)]
+    # The address is made up for the test, and nothing connects to it.
+    assert tuples(Database(spark, "jdbc:postgresql://db/prices").storable(bars), "close") == [(INF,)]
+
+
 def test_import_of_a_table_per_ticker(database, new_table):
     columns = """
         "date" DATE PRIMARY KEY, "open" NUMERIC(12, 4), "high" NUMERIC(12, 4), "low" NUMERIC(12, 4),
