@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 from barflow.operators.skew import lookup
 from barflow.session import checkpoint
 
+_ROWS_PER_TASK = 100_000
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow `rows`, to be read by no more tasks than their number calls for. Loops shrink their tables."""
+    rows = checkpoint(rows)
+    return rows.coalesce(1 + rows.count() // _ROWS_PER_TASK)
+
 
 def _downward(one: Column, other: Column) -> list[Column]:
     return [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
@@ -20,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpointed. The steps end when only stars are left.
     """
     ends = _downward(*map(F.col, links.columns))
-    edges = checkpoint(links.select(ends).where(F.col("high") != F.col("low")))
+    edges = stored(links.select(ends).where(F.col("high") != F.col("low")))
     while True:
-        parents = checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = stored(edges.groupBy("high").agg(F.min("low").alias("parent")))
         joined = lookup(edges, parents.toDF("low", "low_parent"), "low", "left", spread_by="high")
         joined = lookup(joined, parents, "high", "inner", spread_by="low")
 

@@ -18,9 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.components import connected_components, with_component
+from barflow.llm.components import connected_components, stored, with_component
 from barflow.llm.subspaces import Points, Subspaces, codes_of, rescaled, rotation, unite
+from barflow.llm.tasks import cut_bytes, flat_bytes
 from barflow.operators.skew import lookup
+from barflow.schemas import BOOLEAN, LONG, struct
 from barflow.session import checkpoint
 
 MIN_COSINE = 0.9
@@ -29,57 +31,72 @@ CELL_ROWS = 8192
 
 _VISITORS_PER_RESIDENT = 4
 _VALUES_PER_BATCH = 1 << 20
+_CELL = struct(dimensions=LONG, block=LONG, number=LONG)
+_FOUND = struct(node=LONG, n_links=LONG, root=LONG)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each vector its `point`: its code and its own values as one run of bytes, which Spark moves at little cost."""
+    turn = cache(rotation)
+    for dimensions, rows in _by_dimensions(batches, _VALUES_PER_BATCH):
+        vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), dimensions)
+        data = np.hstack([codes_of(vectors, turn(dimensions)).view(np.uint8), vectors.view(np.uint8)])
+        points = cut_bytes(data, data.shape[1] * np.arange(len(rows) + 1))
+        yield rows.drop_columns("vector").append_column("point", points.cast(pa.binary()))
+
+
+def _decode(points: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and the vectors in these points."""
+    codes, vectors = np.hsplit(flat_bytes(points)[0].reshape(len(points), -1), [2 * dimensions])
+    return codes.view(np.int16), vectors.view(f"f{vectors.shape[1] // dimensions}")
+
+
+def _by_dimensions(batches: Iterator[pa.RecordBatch], max_values: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for dimensions in pc.unique(batch["dimensions"]).to_pylist():
+            rows, step = batch.filter(pc.equal(batch["dimensions"], dimensions)), max(1, max_values // dimensions)
+            yield from ((dimensions, rows.slice(first, step)) for first in range(0, len(rows), step))
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], min_cosine: float, width: int, halvings: int
+    batches: Iterator[pa.RecordBatch], min_cosine: float, width: int, halvings: int, carried: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each vector, with its code, for every cell that it lives in or visits."""
-    turn = cache(rotation)
-    step = max(1, _VALUES_PER_BATCH >> halvings)
-    for batch in (whole.slice(first, step) for whole in batches for first in range(0, len(whole), step)):
-        lengths = pc.list_value_length(batch["vector"])
-        for dimensions in pc.unique(lengths).to_pylist():
-            space, rows = Subspaces(dimensions, width, min_cosine), batch.filter(pc.equal(lengths, dimensions))
-            codes = codes_of(_matrix(rows["vector"]), turn(dimensions))
-            rows = rows.append_column("code", pa.array(list(codes), pa.list_(pa.int16())))
-            for number, block in enumerate(space.blocks):
-                at, cells, is_home = space.cells(codes, block, halvings)
-                for part in np.array_split(np.arange(len(at)), 1 + len(at) * dimensions // _VALUES_PER_BATCH):
-                    address = [np.full(len(part), dimensions), np.full(len(part), number), cells[part]]
-                    cell = pa.StructArray.from_arrays(address, ["dimensions", "block", "number"])
-                    yield rows.take(at[part]).append_column("cell", cell).append_column("is_home", pa.array(is_home[part]))
-
-
-def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
-    """Cut each cell into a grid: its residents into lines, and everyone in it into columns."""
-
-    def parts(size: Column, most: int) -> Column:
-        return F.ceil(size / most)
-
-    cells = placed.groupBy("cell").agg(
+    """Repeat the `carried` columns of each vector for every cell that it lives in or visits."""
+    for dimensions, rows in _by_dimensions(batches, (_VALUES_PER_BATCH * width) >> halvings):
+        space, (codes, _) = Subspaces(dimensions, width, min_cosine), _decode(rows["point"], dimensions)
+        for number, block in enumerate(space.blocks):
+            at, cells, is_home = space.cells(codes, block, halvings)
+            address = [np.full(len(at), dimensions), np.full(len(at), number), cells]
+            placement = {"cell": pa.StructArray.from_arrays(address, _CELL.names), "is_home": is_home}
+            yield pa.record_batch({name: rows[name].take(at) for name in carried} | placement)
+
+
+def _grids(placements: DataFrame, cell_rows: int) -> DataFrame:
+    """For each inhabited cell, into how many lines to cut its residents, and into how many columns everyone in it."""
+    cells = placements.groupBy("cell").agg(
         F.count("*").alias("n_rows"),
-        parts(F.count_if("is_home"), 2 * cell_rows).alias("n_lines"),
-        parts(F.count("*"), 2 * cell_rows * _VISITORS_PER_RESIDENT).alias("n_columns"),
+        F.ceil(F.count_if("is_home") / (2 * cell_rows)).alias("n_lines"),
+        F.ceil(F.count("*") / (2 * cell_rows * _VISITORS_PER_RESIDENT)).alias("n_columns"),
     )
-    rows = lookup(placed, checkpoint(cells.where("n_lines > 0")), "cell", "inner", spread_by="node", size="n_rows")
-    line, column = F.pmod(F.xxhash64("node"), "n_lines"), F.pmod(F.xxhash64("node"), "n_columns")
-
-    def tile(line: Column, column: Column) -> Column:
-        return F.struct(line.alias("line"), column.alias("column"))
-
-    visited = F.transform(F.sequence(F.lit(0), F.col("n_lines") - 1), lambda other: tile(other, column))
-    hosted = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda other: tile(line, other))
-    return rows.select("*", F.inline(F.when(F.col("is_home"), F.array_union(visited, hosted)).otherwise(visited))).select(
-        *placed.columns,
-        "line",
-        "column",
-        (F.col("is_home") & (F.col("line") == line)).alias("resides"),
-        (F.col("column") == column).alias("visits"),
+    return stored(cells.where("n_lines > 0"))
+
+
+def _tiles(placed: DataFrame, grids: DataFrame) -> DataFrame:
+    """Send each row to all tiles of its column, and a resident to the other tiles of its line as well."""
+    own_line, own_column = F.pmod(F.xxhash64("node"), "n_lines"), F.pmod(F.xxhash64("node"), "n_columns")
+    n_tiles = F.col("n_lines") + F.when(F.col("is_home"), F.col("n_columns") - 1).otherwise(0)
+    sideways = F.greatest(F.col("turn") - F.col("n_lines"), F.lit(0))
+    line = F.when(sideways == 0, F.col("turn") - 1).otherwise(own_line)
+    return (
+        lookup(placed, grids, "cell", "inner", spread_by="node", size="n_rows")
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), n_tiles)))
+        .select(
+            *placed.columns,
+            line.alias("line"),
+            F.pmod(own_column + sideways, "n_columns").alias("column"),
+            (F.col("is_home") & (line == own_line)).alias("resides"),
+            (sideways == 0).alias("visits"),
+        )
     )
 
 
@@ -87,7 +104,8 @@ def _link_tile(tile: pa.Table, min_cosine: float, width: int) -> pa.Table:
     """(node, n_links, root) for the vectors that have a link in this tile."""
     cell = tile["cell"][0].as_py()
     nodes, copies, is_home = (tile[name].to_numpy() for name in ("node", "copies", "is_home"))
-    points = Points(np.arange(len(tile)), _matrix(tile["code"]).astype(np.float32), rescaled(_matrix(tile["vector"])))
+    codes, vectors = _decode(tile["point"].combine_chunks(), cell["dimensions"])
+    points = Points(np.arange(len(tile)), codes.astype(np.float32), rescaled(vectors))
     residents, visitors = points[tile["resides"].to_numpy()], points[tile["visits"].to_numpy()]
 
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -100,6 +118,20 @@ def _link_tile(tile: pa.Table, min_cosine: float, width: int) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
 
+def _join(vectors: DataFrame, min_cosine: float, width: int, cell_rows: int) -> DataFrame:
+    """The rows of `_link_tile` over all tiles, for distinct (node, copies, vector) rows."""
+    vectors = vectors.select("node", "copies", F.size("vector").alias("dimensions"), "vector")
+    points = checkpoint(vectors.mapInArrow(_encode, "node long, copies long, dimensions int, point binary"))
+    halvings = math.ceil(math.log2(max(1, points.count() / cell_rows)))
+
+    def placed(*carried: str) -> DataFrame:
+        place = partial(_place, min_cosine=min_cosine, width=width, halvings=halvings, carried=list(carried))
+        return points.mapInArrow(place, struct(points.select(*carried).schema, cell=_CELL, is_home=BOOLEAN))
+
+    tiles = _tiles(placed("node", "copies", "point"), _grids(placed(), cell_rows)).groupBy("cell", "line", "column")
+    return stored(tiles.applyInArrow(lambda tile: _link_tile(tile, min_cosine, width), _FOUND))
+
+
 def _is_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return finite & F.exists(vector, lambda value: value != 0)
@@ -116,6 +148,8 @@ def near_duplicate_vectors(
     that repeat an id count as one vector, the smallest usable one, and all get its result. No rows give no rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     vectors = checkpoint(
         rows.where(F.isnotnull("vec_id") & _is_usable(F.col("vector")))
         .groupBy("vec_id")
@@ -123,23 +157,11 @@ def near_duplicate_vectors(
         .withColumn("digest", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
     )
     # Exact copies take part as one node, whose links count once for each of them.
-    classes = checkpoint(vectors.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    classes = stored(vectors.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     members = lookup(vectors, classes, "digest", "inner", spread_by="vec_id", size="copies")
-    distinct = checkpoint(members.where(F.col("vec_id") == F.col("node")).select("node", "copies", "vector"))
-
-    halvings = math.ceil(math.log2(max(1, distinct.count() / cell_rows)))
-    placed = distinct.mapInArrow(
-        partial(_place, min_cosine=min_cosine, width=block_width, halvings=halvings),
-        f"node long, copies long, vector {dict(rows.dtypes)['vector']}, code array<smallint>, "
-        "cell struct<dimensions: long, block: long, number: long>, is_home boolean",
-    )
-    found = checkpoint(
-        _tiles(placed, cell_rows)
-        .groupBy("cell", "line", "column")
-        .applyInArrow(lambda tile: _link_tile(tile, min_cosine, block_width), "node long, n_links long, root long")
-    )
+    found = _join(members.where(F.col("vec_id") == F.col("node")), min_cosine, block_width, cell_rows)
 
-    counts = checkpoint(found.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+    counts = stored(found.groupBy("node").agg(F.sum("n_links").alias("n_links")))
     members = lookup(members.select("vec_id", "node", "copies"), counts, "node", "left", spread_by="vec_id")
     members = with_component(members, connected_components(found.select("node", "root").distinct()), "vec_id")
     component = F.coalesce("component", "vec_id")

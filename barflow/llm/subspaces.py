@@ -18,7 +18,8 @@ from barflow.llm.tasks import ranges
 
 # The length of a code. Inner products of codes stay below 2^24, up to which 32-bit floats count exactly.
 _SCALE = 1024
-_PAIRS_AT_ONCE = 1 << 20
+_LEAF_ROWS = 128
+_VISITORS_AT_ONCE = 8192
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -42,11 +43,37 @@ def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 
 
-def _products(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The inner products of left[i] and right[j]. For many pairs, the whole matrix is cheaper than gathering rows."""
-    if len(i) * left.shape[1] > len(left) * len(right):
-        return (left @ right.T)[i, j]
-    return np.einsum("ij,ij->i", left[i], right[j])
+def _products(left: np.ndarray, right: np.ndarray, some: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The inner products of left[i] and right[some][j]. For many pairs, a whole matrix is cheaper than gathered rows."""
+    if len(i) > 4 * len(some):
+        return (left @ right.take(some, axis=0).T)[i, j]
+    return np.einsum("ij,ij->i", left.take(i, axis=0), right.take(some[j], axis=0))
+
+
+def _leaves(codes: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows in small, compact groups, by halving along the coordinate that varies most."""
+    if len(rows) > _LEAF_ROWS:
+        order = np.argsort(codes[rows, codes[rows].var(axis=0).argmax()])
+        for half in np.array_split(rows[order], 2):
+            yield from _leaves(codes, half)
+    elif len(rows):
+        yield rows
+
+
+def _within(ours: np.ndarray, theirs: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Range-join two sets of short codes. Yields some rows of each, and the positions in those of the close pairs."""
+    # With this column, one product gives x.y - |y|²/2, and the range test is a comparison per row.
+    extended = np.column_stack([theirs, -_squares(theirs) / 2])
+    by_axis = np.ascontiguousarray(theirs.T)
+    for leaf in _leaves(ours, np.arange(len(ours))):
+        own = ours[leaf]
+        gaps = by_axis - np.minimum(np.maximum(by_axis, own.min(axis=0)[:, None]), own.max(axis=0)[:, None])
+        near_box = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
+        for first in range(0, len(near_box), _VISITORS_AT_ONCE):
+            near = near_box[first : first + _VISITORS_AT_ONCE]
+            nearness = np.column_stack([own, np.ones(len(own), own.dtype)]) @ extended.take(near, axis=0).T
+            close = nearness >= ((_squares(own) - budget) / 2)[:, None]
+            yield leaf, near, *np.divmod(np.flatnonzero(close), len(near))
 
 
 @dataclass(frozen=True)
@@ -105,27 +132,18 @@ class Subspaces:
     def links(self, residents: Points, visitors: Points, number: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of the pairs that are close in this block and in no earlier one, and reach the cosine."""
         *earlier, block = self.blocks[: number + 1]
-        theirs = [np.ascontiguousarray(visitors.codes[:, part]) for part in (*earlier, block)]
+        theirs = [np.ascontiguousarray(visitors.codes[:, part]) for part in earlier]
         their_squares, their_lengths = [_squares(codes) for codes in theirs], _squares(visitors.vectors)
-        # With this column, one product gives x.y - |y|²/2, and the range test is a comparison per row.
-        extended = np.column_stack([theirs[-1], -their_squares[-1] / 2]).T
-
-        step = max(1, _PAIRS_AT_ONCE // max(1, len(visitors.at)))
-        for first in range(0, len(residents.at), step):
-            some = residents[first : first + step]
-            ours = some.codes[:, block]
-            nearness = np.column_stack([ours, np.ones(len(ours), ours.dtype)]) @ extended
-            close = nearness >= ((_squares(ours) - self.budget(block)) / 2)[:, None]
-            i, j = np.divmod(np.flatnonzero(close), max(1, len(visitors.at)))
-
-            lengths = np.sqrt(_squares(some.vectors)[i] * their_lengths[j])
-            linked = _products(some.vectors, visitors.vectors, i, j) / lengths >= self.min_cosine
+        for leaf, near, i, j in _within(residents.codes[:, block], visitors.codes[:, block], self.budget(block)):
+            some = residents[leaf]
+            lengths = np.sqrt(_squares(some.vectors)[i] * their_lengths[near[j]])
+            linked = _products(some.vectors, visitors.vectors, near, i, j) / lengths >= self.min_cosine
             i, j = i[linked], j[linked]
-            for part, codes, squares in zip(earlier, theirs, their_squares):
+            for part, codes, squares in zip(earlier, theirs, their_squares) if len(i) else ():
                 ours = some.codes[:, part]
-                apart = _squares(ours)[i] + squares[j] - 2 * _products(ours, codes, i, j) > self.budget(part)
-                i, j = i[apart], j[apart]
-            yield some.at[i], visitors.at[j]
+                distances = _squares(ours)[i] + squares[near[j]] - 2 * _products(ours, codes, near, i, j)
+                i, j = i[distances > self.budget(part)], j[distances > self.budget(part)]
+            yield some.at[i], visitors.at[near[j]]
 
 
 def unite(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
