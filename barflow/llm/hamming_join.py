@@ -9,13 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.components import with_component
+from barflow.llm.components import stored, with_component
 from barflow.llm.signatures import chunk_errors, chunk_number, probe_keys
 from barflow.operators.skew import lookup
-from barflow.session import checkpoint
 
 TILE_ROWS = 1024
 
+# With more members than this outside a bucket's largest component, screening them costs less than comparing them.
+CROWD = 256
+
 # Near copies share dozens of buckets. Sharing fewer than this is no reason to be tried ahead of the full join.
 _MIN_PIVOT_VOTES = 3
 
@@ -41,13 +43,13 @@ class Buckets:
         """Index (node, signature) rows, each node being a component of its own."""
         chunks = signatures.select("node", F.posexplode("signature").alias("number", "chunk"))
         entries = chunks.select(F.explode(probe_keys(F.col("number"), F.col("chunk"))).alias("key"), "node")
-        shared = checkpoint(entries.groupBy("key").count().where(F.col("count") > 1))
+        shared = stored(entries.groupBy("key").count().where(F.col("count") > 1))
         members = lookup(entries, shared, "key", "left_semi", spread_by="node", size="count")
         return cls._summarised(members.withColumn("component", F.col("node")), draw=0)
 
     @classmethod
     def _summarised(cls, members: DataFrame, draw: int) -> "Buckets":
-        members = checkpoint(members)
+        members = stored(members.select("key", "node", "component"))
         lot, size = F.xxhash64("node", F.lit(draw)), F.col("size").cast("double")
         summary = (
             members.groupBy("key", "component")
@@ -62,7 +64,7 @@ class Buckets:
                 F.min_by("component", lot).alias("pivot_component"),
             )
         )
-        return cls(members, checkpoint(summary.where(F.col("n_minor") > 0)))
+        return cls(members, stored(summary.where(F.col("n_minor") > 0)))
 
     def _open_members(self, *columns: str) -> DataFrame:
         summary = self.summary.select("key", "n_members", *columns)
@@ -78,6 +80,18 @@ class Buckets:
         members, pairs = self.summary.agg(F.sum("n_members"), F.sum("n_pairs")).first()
         return members or 0, pairs or 0.0
 
+    def crowd(self) -> DataFrame | None:
+        """The distinct (node, component) of the crowded buckets, if there are any."""
+        if self.summary.where(F.col("n_minor") > CROWD).isEmpty():
+            return None
+        return self._open_members("n_minor").where(F.col("n_minor") > CROWD).select("node", "component").distinct()
+
+    def thinned(self, staying: DataFrame) -> "Buckets":
+        """The buckets with only these nodes left in the crowded ones."""
+        staying = stored(staying.withColumn("stays", F.lit(True)))
+        members = lookup(self._open_members("n_minor"), staying, "node", "left", spread_by="key")
+        return self._summarised(members.where(F.col("stays") | (F.col("n_minor") <= CROWD)), draw=0)
+
     def pivot_pairs(self) -> DataFrame:
         """(a, b), one pair per node at most: the node and the pivot of another component that it meets most often."""
         return (
@@ -90,10 +104,10 @@ class Buckets:
             .agg(F.max(F.struct("count", "pivot"))["pivot"].alias("b"))
         )
 
-    def close_pairs(self, signatures: DataFrame, distance: int, plausible: Column) -> DataFrame:
+    def close_pairs(self, signatures: DataFrame, distance: int, wanted: Column) -> DataFrame:
         """(a, b): all pairs of nodes in different components whose signatures differ in `distance` symbols at most.
 
-        `plausible` is a cheap condition on the structs `a` and `b`, two rows of `signatures`. A bucket's largest
+        `wanted` is a further condition on the structs `a` and `b`, two rows of `signatures`. A bucket's largest
         component is compared only with the rest, and a crowded bucket is cut into tiles of bounded size.
         """
 
@@ -115,11 +129,12 @@ class Buckets:
         a, b, tile = F.col("a"), F.col("b"), ["key", "line", "column"]
         errors = chunk_errors(a.signature, b.signature)
         is_close = F.aggregate(errors, F.lit(0), lambda total, more: total + more) <= distance
-        met_before = F.exists(F.slice(errors, 1, chunk_number(F.col("key"))), lambda wrong: wrong <= 1)
+        earlier = [F.slice(side.signature, 1, chunk_number(F.col("key"))) for side in (a, b)]
+        met_before = F.exists(chunk_errors(*earlier), lambda wrong: wrong <= 1)
         return (
             minor.toDF(*tile, "a")
             .join(anyone.toDF(*tile, "b"), tile)
-            .where((b.is_major | (a.component < b.component)) & plausible & is_close & ~met_before)
+            .where((b.is_major | (a.component < b.component)) & is_close & ~met_before & wanted)
             .select(F.greatest(a.node, b.node).alias("a"), F.least(a.node, b.node).alias("b"))
             .distinct()
         )

@@ -4,9 +4,11 @@
 2. The nodes' signatures go into the multi-index of `hamming_join`.
 3. Each node is checked against one pivot of its buckets. That joins a group of n near copies with n checks instead of
    n², and is repeated with new pivots for as long as it pays.
-4. All pairs within the signature distance that still lie in different components are checked too.
+4. A common passage crowds some buckets with unrelated nodes. Those with too many shingles of their own leave them.
+5. All pairs within the signature distance that still lie in different components are checked too, unless their sizes
+   or parity bitmaps prove that they are too far apart.
 
-So the components are those of all close pairs that pass the check; step 3 only spares pairs that cannot change them.
+So the components are those of all close pairs that pass the check; only pairs that cannot change them are spared.
 With 20 chunks, a pair with a similarity of exactly 0.75 lies beyond the signature distance once in a million times,
 and one of 0.8 twice in a billion.
 """
@@ -17,13 +19,13 @@ from functools import lru_cache, partial
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import pack, text_of, unpack
-from barflow.llm.components import connected_components, with_component
+from barflow.llm.components import connected_components, stored, with_component
 from barflow.llm.hamming_join import Buckets, max_distance
-from barflow.llm.signatures import SIGNED, shingle_set, sign
+from barflow.llm.signatures import SIGNED, hashed_shingles, least_difference, shingle_set, sign
 from barflow.operators.skew import broadcast_if_small, lookup, salted_join
 from barflow.session import checkpoint
 
@@ -44,6 +46,10 @@ class Similarity:
     width: int = 5
     chunks: int = 20
 
+    def __post_init__(self):
+        if not 50 < self.percent <= 100:
+            raise ValueError("the signature distance only covers similarities above 50 percent")
+
     def reached(self, shared, total):
         return 100 * shared >= self.percent * total
 
@@ -62,7 +68,7 @@ def _check(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (a, b) whose full shingle sets, of words rather than hashes, are similar enough."""
-    pairs = checkpoint(pairs)
+    pairs = stored(pairs)
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = checkpoint(texts.join(wanted, "doc_id", "left_semi").select("doc_id", F.col("text").cast("binary")))
     rows = salted_join(pairs, texts.toDF("a", "text_a"), ["a"], "inner", "b", _PAIRS_PER_PART)
@@ -70,8 +76,33 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return rows.mapInArrow(partial(_check, similarity=similarity), "a long, b long")
 
 
+def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those (node, component) that share enough shingles with all other components together to link with any."""
+    theirs = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(nodes), "node")
+    sets = checkpoint(theirs.select("node", "component", hashed_shingles("text", similarity.width).alias("set")))
+    shingles = sets.withColumn("size", F.size("set")).withColumn("shingle", F.explode("set")).drop("set")
+    common = stored(
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("is_common"))
+        .where("is_common")
+    )
+    shared = lookup(shingles, common, "shingle", "left_semi", spread_by="node", size="holders")
+    counts = shared.groupBy("node", "size").count()
+    return counts.where(similarity.reached(F.col("count"), F.col("size"))).select("node").distinct()
+
+
+def _may_link(a: Column, b: Column, similarity: Similarity) -> Column:
+    """Two sets with sizes that add up to t, and d shingles in just one, have a similarity of (t - d) / (t + d)."""
+    total = a.n_shingles + b.n_shingles
+
+    def allows(difference: Column) -> Column:
+        return (100 + similarity.percent) * difference <= (100 - similarity.percent) * total
+
+    return allows(F.abs(a.n_shingles - b.n_shingles)) & allows(least_difference(a.parity, b.parity))
+
+
 def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of nodes that connect just what all links between the (node, n_shingles, signature) rows would."""
+    """Pairs of nodes that connect just what all links between the signed sets would."""
     buckets = Buckets.index(sets)
     members, open_pairs = buckets.load()
     links = sets.select("node", "node").limit(0)
@@ -82,9 +113,9 @@ def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
         if open_pairs <= _CHEAP_PAIRS_PER_MEMBER * members or open_pairs > before / 2:
             break
 
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    sizes_allow = similarity.reached(F.least(*sizes), F.greatest(*sizes))
-    rest = buckets.close_pairs(sets, max_distance(similarity.chunks), sizes_allow)
+    if (crowd := buckets.crowd()) is not None:
+        buckets = buckets.thinned(_linkable(crowd, texts, similarity))
+    rest = buckets.close_pairs(sets, max_distance(similarity.chunks), _may_link(F.col("a"), F.col("b"), similarity))
     return _confirmed(rest, texts, similarity).union(links)
 
 
@@ -101,10 +132,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     usable = signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
 
     classes = usable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    classes = checkpoint(classes.where(F.col("copies") > 1))
+    classes = stored(classes.where(F.col("copies") > 1))
     usable = lookup(usable, classes, "fingerprint", "left", spread_by="doc_id", size="copies")
     is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    sets = checkpoint(usable.where(~is_copy).select(F.col("doc_id").alias("node"), "n_shingles", "signature").distinct())
+    sets = usable.where(~is_copy).select(F.col("doc_id").alias("node"), "n_shingles", "signature", "parity", "copies")
+    # Only a set that occurs more than once can be left here twice, by a repeated row.
+    sets = stored(sets.where(F.isnull("copies")).union(sets.dropna(subset="copies").distinct()).drop("copies"))
 
     links = _spanning_links(sets, texts, similarity).union(usable.where(is_copy).select("doc_id", "first"))
     rows = signed.select(F.col("doc_id").alias("node"), "n_shingles")

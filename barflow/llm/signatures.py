@@ -3,6 +3,9 @@
 A signature is a list of chunks. A chunk is one long that holds `CHUNK_SYMBOLS` symbols, and a symbol is `SYMBOL_BITS`
 bits of the set's smallest shingle under one permutation (Li and König, "b-bit minwise hashing"). Two sets disagree in a
 symbol with a probability of one minus their Jaccard similarity.
+
+A set's parity bitmap has each shingle flip one bit (Sandes, Teodoro and Melo, "Bitmap filter"). Shared shingles cancel
+out, so two bitmaps never differ in more bits than their sets do in shingles.
 """
 
 from collections.abc import Iterator
@@ -16,12 +19,14 @@ from pyspark.sql import functions as F
 SYMBOL_BITS = 15
 CHUNK_SYMBOLS = 4
 
-SIGNED = "doc_id long, n_shingles long, fingerprint binary, signature array<long>"
+SIGNED = "doc_id long, n_shingles long, fingerprint binary, signature array<long>, parity array<long>"
 
 _SYMBOL = (1 << SYMBOL_BITS) - 1
 _SHIFTS = [SYMBOL_BITS * place for place in range(CHUNK_SYMBOLS)]
 _CHUNK_BITS = SYMBOL_BITS * CHUNK_SYMBOLS
 _SHINGLES_AT_ONCE = 2048
+_PARITY_BITS_PER_SHINGLE = 4
+_MAX_PARITY_BITS = 1 << 16
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -56,22 +61,43 @@ def _signature(hashes: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     return (symbols.astype(np.int64).reshape(-1, CHUNK_SYMBOLS) << _SHIFTS).sum(axis=1)
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """The length is a power of two, so folding a bitmap in half gives the next shorter one of the same set."""
+    n_bits = min(_MAX_PARITY_BITS, max(64, 1 << (_PARITY_BITS_PER_SHINGLE * len(hashes)).bit_length()))
+    flips = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % n_bits, minlength=n_bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
+def hashed_shingles(text: Column | str, width: int) -> Column:
+    """A text's set of shingles as an array of 64-bit hashes."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        factors = _odd_factors(width, b"places")
+        sets = [_shingle_hashes(text.as_py(), factors).view(np.int64) for text in texts.cast(pa.large_binary())]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return shingles(text)
+
+
 def sign(batches: Iterator[pa.RecordBatch], width: int, chunks: int) -> Iterator[pa.RecordBatch]:
     """Turn (doc_id, text) into `SIGNED` rows. Equal sets share a fingerprint; an empty one has no signature."""
     factors, permutations = _odd_factors(width, b"places"), _odd_factors(chunks * CHUNK_SYMBOLS, b"permutations")
     for batch in batches:
-        sizes, fingerprints, signatures = [], [], []
+        sizes, fingerprints, signatures, parities = [], [], [], []
         for text in batch["text"].cast(pa.large_binary()):
             hashes = _shingle_hashes(text.as_py(), factors)
             sizes.append(len(hashes))
             fingerprints.append(xxhash.xxh3_128_digest(hashes))
             signatures.append(_signature(hashes, permutations) if len(hashes) else None)
+            parities.append(_parity(hashes))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "signature": pa.array(signatures, pa.list_(pa.int64())),
+                "parity": pa.array(parities, pa.list_(pa.int64())),
             }
         )
 
@@ -106,3 +132,14 @@ def chunk_errors(one: Column, other: Column) -> Column:
         return F.bit_count((bits.bitwiseAND(lower_bits) + lower_bits).bitwiseOR(bits).bitwiseAND(top_bits))
 
     return F.zip_with(one, other, differing)
+
+
+def least_difference(one: Column, other: Column) -> Column:
+    """At least this many shingles are in just one of two sets, by their bitmaps. One may be twice the other's length."""
+    words = F.least(F.size(one), F.size(other))
+
+    def add_word(total: Column, at: Column) -> Column:
+        folded = F.coalesce(F.get(one, at + words), F.get(other, at + words), F.lit(0))
+        return total + F.bit_count(one[at].bitwiseXOR(other[at]).bitwiseXOR(folded))
+
+    return F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add_word)
