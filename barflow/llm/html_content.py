@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from barflow.llm.html_tree import Element, Page
 
 # Tags, ARIA roles, and words in class names and ids that mark something other than the article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -31,7 +33,13 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 PATH_STEPS = 6
 
 # The share of a container's score that counts for the container around it.
-_DECAY = 0.7
+_DECAY = 0.5
+
+# Factors on the score of an article, of a container named like one, and of the innermost with the title and a body.
+_ARTICLE_BONUS, _NAME_BONUS, _TITLE_BONUS = 4.0, 1.3, 1.5
+
+# Beside the title, this much may stand between a container and the ancestor that is taken for the whole article.
+_BYLINE_CHARS = 120
 
 
 class _Node:
@@ -48,6 +56,7 @@ class _Node:
         role = values.get("role", "").lower()
 
         self.is_article = "article" in (self.tag, role) or values.get("itemprop") == "articleBody"
+        self.is_container = self.is_article or self.tag in _CONTAINERS
         self.is_main = "main" in (self.tag, role)
         self.is_header = self.tag == "header" or ("header" in words and self.tag not in _HEADINGS)
         self.is_furniture = (
@@ -58,13 +67,41 @@ class _Node:
             or bool(_INVISIBLE.search(values.get("style", "")))
         )
         self.is_suspect = self.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        self.bonus = 4.0 if self.is_article else 1.3 if self.is_main or not words.isdisjoint(_ARTICLE_WORDS) else 1.0
+        named_like_article = self.is_main or not words.isdisjoint(_ARTICLE_WORDS)
+        self.bonus = _ARTICLE_BONUS if self.is_article else _NAME_BONUS if named_like_article else 1.0
 
-        self.holds_title, self.holds_main = self.tag == "h1", self.is_main
-        self.chars = self.link_chars = self.n_links = self.own_chars = self.direct_chars = self.kept_chars = 0
-        self.score = 0.0
+        # Filled in by `_measure`: characters of its own, and those in all of it, in its links and in its <h1>.
+        self.own_chars = self.chars = self.link_chars = self.title_chars = self.n_links = 0
+        self.holds_main = self.is_main
+
+        # Filled in by `_mark_furniture`.
         self.in_article = self.in_header = self.in_heading = self.dropped = False
 
+        # Filled in by `_score`: the shown characters outside links, and those of them that no inner container holds.
+        self.kept_chars = self.direct_chars = 0
+        self.score = 0.0
+        self.holds_story = False
+
+    @property
+    def holds_title(self) -> bool:
+        return self.title_chars > 0
+
+    @property
+    def is_titled_article(self) -> bool:
+        return self.is_article and self.holds_title
+
+    @property
+    def rank(self) -> tuple[bool, float]:
+        return self.is_titled_article, self.score * self.bonus
+
+    @property
+    def can_repeat(self) -> bool:
+        """Whether several such elements are parts of one thing. Nameless boxes share a path without being that."""
+        return bool(self.names) or self.tag in ("article", "section")
+
+    def is_twin_of(self, other: "_Node") -> bool:
+        return self is other or (self.parent == other.parent and self.can_repeat and self.step == other.step)
+
     @property
     def step(self) -> str:
         """The tag and its sorted class names, without the numbers that differ from page to page."""
@@ -85,6 +122,8 @@ class Content:
         self._measure()
         self._mark_furniture()
         self._score()
+        self._containers = [node for node in self._nodes if node.is_container and not node.dropped]
+        self._best = self._widened(max(self._containers, key=lambda node: node.rank))
 
     def _measure(self) -> None:
         for position, text in self._pieces:
@@ -93,12 +132,14 @@ class Content:
             node.chars += node.own_chars
             if node.tag == "a":
                 node.link_chars, node.n_links = node.chars, 1
-            node.holds_main |= node.is_article and node.holds_title
+            elif node.tag == "h1":
+                node.title_chars = node.chars
+            node.holds_main |= node.is_titled_article
             if (parent := self._nodes[node.parent]) is not node and not node.is_furniture:
                 parent.chars += node.chars
                 parent.link_chars += node.link_chars
                 parent.n_links += node.n_links
-                parent.holds_title |= node.holds_title
+                parent.title_chars += node.title_chars
                 parent.holds_main |= node.holds_main
 
     def _mark_furniture(self) -> None:
@@ -123,11 +164,14 @@ class Content:
             node.score += own
             node.kept_chars += own
             node.direct_chars += own
+            has_body = node.kept_chars > node.title_chars + _BYLINE_CHARS
+            if node.is_container and node.holds_title and has_body and not node.holds_story:
+                node.bonus, node.holds_story = node.bonus * _TITLE_BONUS, True
             if (parent := self._nodes[node.parent]) is not node and node.tag != "a":
-                is_container = node.tag in _CONTAINERS
-                parent.score += node.score * (_DECAY if is_container else 1)
+                parent.score += node.score * (_DECAY if node.is_container else 1)
                 parent.kept_chars += node.kept_chars
-                parent.direct_chars += 0 if is_container else node.direct_chars
+                parent.holds_story |= node.holds_story
+                parent.direct_chars += 0 if node.is_container else node.direct_chars
 
     def _lineage(self, node: _Node, steps: int) -> list[_Node]:
         """The node and its nearest ancestors."""
@@ -139,40 +183,39 @@ class Content:
     def _path(self, node: _Node) -> str:
         return ">".join(step.step for step in reversed(self._lineage(node, PATH_STEPS)))
 
-    def _containers(self) -> list[_Node]:
-        return [node for node in self._nodes if (node.tag in _CONTAINERS or node.is_article) and not node.dropped]
-
-    def best_path(self) -> str:
-        """The path of the container that looks most like the article, judging by this page alone.
-
-        An article with the page's title wins outright. Any other best container is widened to the article around it,
-        or else to an ancestor that adds paragraphs of its own, or the title and little more.
-        """
-        best = max(self._containers(), key=lambda node: (node.is_article and node.holds_title, node.score * node.bonus))
-        for ancestor in self._lineage(best, len(self._nodes))[1:-1]:
-            if best.is_article and (best.holds_title or not ancestor.in_article):
+    def _widened(self, best: _Node) -> _Node:
+        """The article around a container, or else an ancestor that adds mainly its own paragraphs or the title."""
+        for ancestor in self._lineage(best, PATH_STEPS)[1:]:
+            if ancestor is self._nodes[0] or (best.is_article and (best.holds_title or not ancestor.in_article)):
                 break
-            adds_title = ancestor.holds_title and not best.holds_title
-            adds_little = ancestor.kept_chars <= 1.25 * best.kept_chars + 200
-            adds_prose = ancestor is self._nodes[best.parent] and ancestor.direct_chars > 0
-            if ancestor.is_article or adds_prose or (adds_title and adds_little):
+            twins = sum(node.kept_chars for node in self._containers if node.is_twin_of(best))
+            added = ancestor.kept_chars - twins
+            adds_prose = ancestor is self._nodes[best.parent] and 2 * ancestor.direct_chars > added
+            adds_title = ancestor.holds_title and not best.holds_title and added <= ancestor.title_chars + _BYLINE_CHARS
+            if ancestor.is_container and (ancestor.is_article or adds_prose or adds_title):
                 best = ancestor
-        return self._path(best)
+        return best
+
+    def best_path(self) -> str:
+        """The path of the container that looks most like the article, judging by this page alone."""
+        return self._path(self._best)
 
     def extract(self, winners: Sequence[str] = ()) -> tuple[str, str]:
         """The text under the first of the winning paths that the page has, and that path.
 
-        The page's own best path goes first if it is a winner, and last if not.
+        The page's own best path goes first if it is a winner or leads to an article with the title, and else last.
         """
-        own = self.best_path()
         at_path: dict[str, list[_Node]] = {}
-        for node in self._containers():
+        for node in self._containers:
             at_path.setdefault(self._path(node), []).append(node)
-        path = own if own in winners else next((path for path in winners if path in at_path), own)
-        chosen = at_path.get(path) or [node for node in self._nodes if self._path(node) == path]
-        if not chosen[0].names and chosen[0].tag not in ("article", "section"):
-            # Nameless boxes share a path without being parts of one thing.
+        own = self.best_path()
+        is_sure = own in winners or self._best.is_titled_article
+        path = own if is_sure else next((path for path in winners if path in at_path), own)
+        chosen = at_path[path]
+        if not chosen[0].can_repeat:
             chosen = [max(chosen, key=lambda node: node.score)]
+        elif titled := [node for node in chosen if node.is_titled_article]:
+            chosen = titled
 
         inside = set(chosen)
         for node in self._nodes:

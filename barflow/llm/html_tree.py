@@ -6,8 +6,12 @@ from dataclasses import dataclass
 from html import unescape
 
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)|<[!?/][^>]*>?""",
-    re.DOTALL,
+    r"""
+    <!--(?:-?>|.*?(?:-->|\Z))                                                       # a comment
+    | <(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)        # a tag and its attributes
+    | <[!?/][^>]*>?                                                                 # a declaration
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 
 # Tags without content, tags whose content is no page text, and tags that start a new block of text.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import pack, text_of, trimmed, unpack, words_of
+from barflow.sources.reports import publish
 
 # When each rule fails. Its position is its bit in stored ledgers, so new rules go at the end.
 RULES = {
@@ -50,10 +51,8 @@ class Policy:
 
 
 BASE_POLICY = Policy("v1", ("too_few_words", "repeated_phrases"))
-CURRENT_POLICY = Policy(
-    "v2",
-    (*BASE_POLICY.rules, "many_symbols", "repeated_lines", "short_words", "long_words", "few_letters", "mostly_capitals"),
-)
+_ADDED_IN_V2 = ("many_symbols", "repeated_lines", "short_words", "long_words", "few_letters", "mostly_capitals")
+CURRENT_POLICY = Policy("v2", BASE_POLICY.rules + _ADDED_IN_V2)
 
 
 def _sorted_windows(words: Column) -> Column:
@@ -169,3 +168,10 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE_POLICY, CURR
             F.bit_and(F.when(fails, F.col("failure_bits"))).alias("implied_bits"),
         )
     )
+
+
+def store_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Publish the documents' ledger at `<path>/ledger` and its `ablations` beside it. Returns the ledger as stored."""
+    ledger = publish(evaluate_rules(docs), f"{path}/ledger")
+    publish(ablations(ledger), f"{path}/ablations")
+    return ledger

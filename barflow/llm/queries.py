@@ -9,14 +9,13 @@ from barflow.llm.html_extraction import extract_main_text
 from barflow.llm.line_dedup import remove_boilerplate
 from barflow.llm.minhash_dedup import near_duplicates
 from barflow.llm.mixing import cyclic_weights, plan_mix
-from barflow.llm.quality_rules import BASE_POLICY, apply_policy, evaluate_rules
+from barflow.llm.quality_rules import BASE_POLICY, apply_policy, store_ledger
 from barflow.llm.tasks import limit_batches
 from barflow.llm.token_counts import TokenLedger, count_tokens
 from barflow.llm.token_files import read_token_files, write_token_files
 from barflow.llm.toxicity import score_toxicity
 from barflow.llm.vocabulary import TokenizerFile
 from barflow.session import scratch_folder
-from barflow.sources.reports import publish
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -76,7 +75,7 @@ def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored ledger of all documents, judged by the base policy and by the current one."""
-    ledger = publish(evaluate_rules(_read(spark, sf_dir, "documents")), scratch_folder(spark, "quality-ledger"))
+    ledger = store_ledger(_read(spark, sf_dir, "documents"), scratch_folder(spark, "quality"))
     return apply_policy(ledger).select(
         "doc_id",
         "n_words",

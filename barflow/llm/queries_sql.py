@@ -1,6 +1,7 @@
 """DuckDB SQL that states the results of the corpus queries by brute force, for tables of sample size."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_PLACED_WORDS = "FROM split SELECT doc_id, len(words) n, unnest(words) word, generate_subscripts(words, 1) place"
 
 # From `links(a, b)`, which holds both directions: the smallest id that each linked id can reach.
 _COMPONENTS = """
@@ -51,7 +52,7 @@ MINHASH_DEDUP = f"""
         ) AS words
         FROM documents
     ),
-    placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    placed AS ({_PLACED_WORDS}),
     shingles AS (
         SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
         WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
@@ -79,14 +80,16 @@ QUALITY_RULES = rf"""
             list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
         FROM documents
     ),
-    placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    placed AS ({_PLACED_WORDS}),
     windows AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER three AS phrase FROM placed
         WINDOW three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
         QUALIFY place <= n - 2
     ),
     twice AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
-    repeats AS (SELECT doc_id, count(DISTINCT place + step) AS covered FROM twice, range(3) steps(step) GROUP BY doc_id),
+    repeats AS (
+        SELECT doc_id, count(DISTINCT place + step) AS covered FROM twice, range(3) steps(step) GROUP BY doc_id
+    ),
     measured AS (
         SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
             len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,

@@ -82,7 +82,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
 
 def count_terms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """For (doc_id, text) rows: doc_id, n_words, the rising positions of their `terms` in the vocabulary, and `counts`."""
+    """For (doc_id, text) rows: doc_id, n_words, their `terms` as rising places in the vocabulary, and `counts`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(vocabulary, pa.string())

@@ -158,7 +158,7 @@ def score_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> DataFrame:
-    """For each (doc_id, text) row: doc_id, a `score` from 0 to 1, and as evidence its `neighbours` and heaviest `terms`.
+    """For each (doc_id, text) row: doc_id, a `score` from 0 to 1, and as evidence its `neighbours` and main `terms`.
 
     `labels` (doc_id, toxic) marks some of the documents. At most `max_examples` of them are learned from and at most
     `max_terms` terms chosen, which bounds the model. Every whole text is scored, from its words alone; an example

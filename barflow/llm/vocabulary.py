@@ -128,7 +128,7 @@ class ChunkEncoder:
         return pc.replace_with_mask(packed, packed.is_null(), ids)
 
     def _encode_new(self, chunks: pa.Array) -> pa.Array:
-        """Calls cost more than words, so chunks that meet at a cut go in as one text and are parted by their lengths."""
+        """Calls cost more than words, so chunks that meet at a cut go in as one text, to be parted by length."""
         data, offsets = flat_bytes(chunks)
         starts_text = ~_cuts(data)[offsets]
         starts_text[::_CHUNKS_PER_CALL] = True

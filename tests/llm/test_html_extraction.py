@@ -23,7 +23,9 @@ LAYOUTS = {
         </form><form><label>Your name</label><textarea>{NOISE}</textarea></form>""",
     "sections": f"""<main><h1 id="on-comments">Title</h1><section><p>{FIRST}</p></section><p hidden>{NOISE}</p>
         <section><p>{SECOND}</p></section><div style="display: none">{NOISE}</div></main>""",
-    "teasers": f"<article><h1>Title</h1>{BODY}</article><div><article><h2>More</h2>{NOISE}</article></div>",
+    "teasers": f"<article><h1>Title</h1>{BODY}</article><article><h2>More</h2>{NOISE}</article>",
+    "meaningless names": f"""<div class="x1"><p>We use cookies.</p><div class="x2"><h1>Title</h1>
+        <div class="x3">{FIRST}</div><div class="x3">{SECOND}</div></div><div class="x4">{NOISE[:150]}</div></div>""",
 }
 
 

@@ -8,7 +8,12 @@ from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import tuples
 
 COUNTS = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
-FIRST = [(1, "web", "en", "v1", 10), (2, "web", "en", "v1", 20), (3, "books", "de", "v1", 30), (3, "books", "de", "v2", 3)]
+FIRST = [
+    (1, "web", "en", "v1", 10),
+    (2, "web", "en", "v1", 20),
+    (3, "books", "de", "v1", 30),
+    (3, "books", "de", "v2", 3),
+]
 
 
 @pytest.fixture

@@ -48,14 +48,16 @@ def test_hopeless_blocks_stay_closed(monkeypatch):
 
 
 def test_words_and_their_starts_are_counted(spark):
-    counted = count_terms(documents(spark, [(1, "ÉCLAIR, éclat; ec-lair éc"), (2, "")]), ["lair", "écl*", "éc", "éclat*"])
+    texts = documents(spark, [(1, "ÉCLAIR, éclat; ec-lair éc"), (2, "")])
+    counted = count_terms(texts, ["lair", "écl*", "éc", "éclat*"])
     assert tuples(counted, *counted.columns) == [(1, 5, [0, 1, 2, 3], [1, 2, 1, 1]), (2, 0, [], [])]
 
 
 def test_held_out_texts_are_told_apart_with_evidence(spark):
     toxic = {number: number % 7 == 0 for number in range(700)}
     docs = documents(spark, [(number, text_of(number, rude)) for number, rude in toxic.items()])
-    scores = score_toxicity(docs, labels_of(spark, [(number, int(toxic[number])) for number in range(500)]), max_examples=400)
+    labels = labels_of(spark, [(number, int(toxic[number])) for number in range(500)])
+    scores = score_toxicity(docs, labels, max_examples=400)
     for row in records(scores.where("doc_id >= 500")):
         assert row["score"] > 0.8 if toxic[row["doc_id"]] else row["score"] < 0.05
         assert toxic[row["neighbours"][0]["doc_id"]] == toxic[row["doc_id"]] == bool(row["terms"])
