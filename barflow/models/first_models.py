@@ -79,9 +79,10 @@ def with_best(scores: DataFrame) -> DataFrame:
 
 def overview(counts: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per ticker of `counts`, with the error of each family and the name of the best."""
+    by_family = {name: F.when(F.col("family") == name, F.col("test_rmse")) for name in (LINEAR, *FAMILIES)}
     errors = scores.groupBy("ticker").agg(
         F.min_by("naive_rmse", "family").alias("naive_rmse"),
-        *[F.max(F.when(F.col("family") == name, F.col("test_rmse"))).alias(f"{name}_rmse") for name in (LINEAR, *FAMILIES)],
+        *[F.max(error).alias(f"{name}_rmse") for name, error in by_family.items()],
         F.max(F.when(F.col("best"), F.col("family"))).alias("best_family"),
     )
     return counts.drop("last_seen").join(errors, "ticker", "left")

@@ -44,11 +44,12 @@ def held_out_scores(challengers: DataFrame, champion_pairs: DataFrame, bars: Dat
         "champion_rmse": F.col("champion_error"),
         "challenger_rmse": F.when(F.isnotnull("champion_error"), F.col("error")),
     }
+    scores = [F.when(F.count(own) >= MIN_PAIRS, root_mean_square(own)).alias(name) for name, own in errors.items()]
     return (
         replayed_pairs(challengers, bars, F.lit(split_date))
         .join(served, ["ticker", "as_of", "horizon"], "left")
         .groupBy("ticker")
-        .agg(*[F.when(F.count(error) >= MIN_PAIRS, root_mean_square(error)).alias(name) for name, error in errors.items()])
+        .agg(*scores)
     )
 
 

@@ -39,7 +39,7 @@ class Series:
 
     @property
     def later(self) -> WindowSpec:
-        """All rows after this one, newest first: Spark keeps a running result only for frames that grow at their end."""
+        """All rows after this one, newest first: Spark keeps a running result only if a frame grows at its end."""
         return self.whole.orderBy(*[F.desc(name) for name in self.order]).rowsBetween(Window.unboundedPreceding, -1)
 
     def trailing(self, length: int) -> WindowSpec:

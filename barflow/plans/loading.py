@@ -49,7 +49,7 @@ def reload_tickers(tickers: DataFrame, history: DataFrame, bars: Table, run_time
 
 
 def stored_reach(tickers: DataFrame, bars: Table, latest_dates: Table, label: str) -> DataFrame:
-    """How far each listed ticker's bars reached before the write `label`. Reads only bars that are new to the summary."""
+    """How far each listed ticker's bars reached before the write `label`. Reads only bars new to the summary."""
     latest_dates.catch_up(bars, increments.reach, increments.joint_reach, before=label)
     return checkpoint(tickers.join(latest_dates.read(), "ticker", "left"))
 

@@ -18,7 +18,7 @@ def report_scores(forecasts: DataFrame, bars: DataFrame, report: str) -> DataFra
 
 
 def backtest_models(registry: DataFrame, bars: DataFrame, target: str, report: str) -> DataFrame:
-    """Publish every linear model's errors over all days since its training, and report those that cannot be replayed."""
+    """Publish every linear model's errors since its training, and report the models that cannot be replayed."""
     publish(registry.select("ticker", "model_id", model_defect().alias("reason")).dropna(subset="reason"), report)
     return publish(backtest_scores(registry, bars), target)
 

@@ -156,7 +156,8 @@ WITH RECURSIVE origins AS (
     SELECT model_id, 0 AS horizon, close, closes, actuals
     FROM origins JOIN models USING (ticker) WHERE date >= trained_at::DATE
     UNION ALL
-    SELECT model_id, horizon + 1, close, list_prepend(intercept + list_dot_product(weights, closes[:60]), closes), actuals
+    SELECT model_id, horizon + 1, close,
+        list_prepend(intercept + list_dot_product(weights, closes[:60]), closes), actuals
     FROM ahead JOIN models USING (model_id) WHERE horizon < 5
 )
 SELECT model_id, horizon, ticker, count(close) AS n_origins, sqrt(avg((closes[1] - actuals[horizon]) ^ 2)) AS rmse,

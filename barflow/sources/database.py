@@ -67,7 +67,8 @@ class Change:
     def statements(self, staging: str) -> list[str]:
         """The SQL that applies the rows once they stand in the table `staging`."""
         table, staged, columns = _quoted(self.table), _quoted(staging), _listed(self.rows.columns)
-        matching = " AND ".join(f"{table}.{name} = {staged}.{name}" for name in map(_quoted, self.replacing or self.key))
+        compared = map(_quoted, self.replacing or self.key)
+        matching = " AND ".join(f"{table}.{name} = {staged}.{name}" for name in compared)
         if self.replacing:
             return [
                 f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {matching})",

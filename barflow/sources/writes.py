@@ -20,6 +20,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 logger = logging.getLogger(__name__)
 
+_STRING_UTILS = "org.apache.commons.lang3.StringUtils"
 _FOLDER_NAME = re.compile(r"write=(\d+)_(append|merge|replace|link)(?:-from-(\d+))?(?:_([\w-]+))?")
 
 
@@ -62,8 +63,11 @@ def _put(spark: SparkSession, path: str, text: str) -> None:
 def _entries(spark: SparkSession, path: str) -> list[str]:
     """The visible names in a folder. Only a missing folder is empty: any other error is raised."""
     storage, location = locate(spark, path)
-    names = [status.getPath().getName() for status in storage.listStatus(location)] if storage.exists(location) else []
-    return [name for name in names if not name.startswith((".", "_"))]
+    if not storage.exists(location):
+        return []
+    # One listing, handed over as one string: a call per entry would make every access slower as a table ages.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
+    return re.findall(r"/([^._/\n][^/\n]*)$", getattr(spark._jvm, _STRING_UTILS).join(paths, "\n"), re.MULTILINE)
 
 
 def _parse(spark: SparkSession, root: str, name: str) -> Write:
@@ -101,7 +105,12 @@ def finished_writes(spark: SparkSession, root: str, known: tuple[Write, ...] = (
 
 
 def save(
-    spark: SparkSession, writer: DataFrameWriter, root: str, mode: str, label: str | None = None, note: str | None = None
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    root: str,
+    mode: str,
+    label: str | None = None,
+    note: str | None = None,
 ) -> Write:
     """Run `writer` into the next folder."""
     write = _start(spark, root, mode, label, note)

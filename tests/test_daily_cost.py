@@ -24,7 +24,7 @@ def bars(spark, new_table):
     """Three tickers with two bars in each of three years."""
     table = new_table("bars", layouts.BARS)
     prices = dict.fromkeys(["open", "high", "low"], 10.0)
-    table.append(bars_of(spark, *[series(ticker, [10.0] * 2, on, **prices) for ticker in "ABC" for on in DAYS.values()]))
+    table.append(bars_of(spark, *[series(name, [10.0] * 2, on, **prices) for name in "ABC" for on in DAYS.values()]))
     return table
 
 

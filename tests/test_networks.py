@@ -72,7 +72,8 @@ def test_short_histories_get_as_much_of_a_network_as_they_allow(trained, family)
 
 def test_forecasters_cover_the_market_and_keep_up_with_no_change(pool, spark, market):
     lengths = "SELECT ticker, count(*) FILTER (isfinite(close) AND close > 0) AS n FROM stored_bars GROUP BY ticker"
-    expected = {row["ticker"]: None if row["n"] >= 65 else "no_full_window" for row in run_sql(lengths, market).to_pylist()}
+    counted = run_sql(lengths, market).to_pylist()
+    expected = {row["ticker"]: None if row["n"] >= 65 else "no_full_window" for row in counted}
     for result in start_queries(pool, spark, market, ["cnn_forecaster", "lstm_forecaster"]).values():
         rows = result.result().to_pandas()
         assert dict(zip(rows.ticker, rows.skipped)) == expected
@@ -142,8 +143,8 @@ def test_search_covers_the_tracked_values(sample_market):
 
 def test_rankings_never_mix_metrics(spark):
     tracked = [trial(1, "A", "cnn", "completed", 0.02), trial(2, "A", "cnn", "completed", 0.04)]
-    own = [trial(number, "A", "cnn", "completed", loss) | {"metric": LOSS_METRIC} for number, loss in [(3, 1.0), (4, 0.8)]]
-    trials = frame(spark, schemas.TUNING_TRIALS, tracked + own)
+    own = [trial(3, "A", "cnn", "completed", 1.0), trial(4, "A", "cnn", "completed", 0.8)]
+    trials = frame(spark, schemas.TUNING_TRIALS, tracked + [row | {"metric": LOSS_METRIC} for row in own])
     assert tuples(tuning.best_trials(trials), "trial_id", "best_loss") == [(4, 0.8)]
     for metric, excess in [(None, 0.01), (LOSS_METRIC, 0.1)]:
         assert tuples(tuning.parameter_effects(trials, metric), "mean_excess") == [(pytest.approx(excess),)] * 3
