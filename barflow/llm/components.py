@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from barflow.operators.skew import lookup
 from barflow.session import checkpoint
 
-_ROWS_PER_TASK = 100_000
 
-
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """Checkpoint narrow `rows`, to be read by no more tasks than their number calls for. Loops shrink their tables."""
     rows = checkpoint(rows)
-    return rows.coalesce(1 + rows.count() // _ROWS_PER_TASK)
+    return rows.coalesce(1 + rows.count() // rows_per_task)
 
 
 def _downward(one: Column, other: Column) -> list[Column]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from barflow.llm.components import connected_components, stored, with_component
 from barflow.llm.subspaces import Points, Subspaces, codes_of, rescaled, rotation, unite
 from barflow.llm.tasks import cut_bytes, flat_bytes
+from barflow.llm.tiles import with_tiles
 from barflow.operators.skew import lookup
 from barflow.schemas import BOOLEAN, LONG, struct
 from barflow.session import checkpoint
@@ -36,7 +37,7 @@ _FOUND = struct(node=LONG, n_links=LONG, root=LONG)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each vector its `point`: its code and its own values as one run of bytes, which Spark moves at little cost."""
+    """Give each vector its `point`: its code and its own values as one run of bytes, which Spark moves cheaply."""
     turn = cache(rotation)
     for dimensions, rows in _by_dimensions(batches, _VALUES_PER_BATCH):
         vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), dimensions)
@@ -82,22 +83,8 @@ def _grids(placements: DataFrame, cell_rows: int) -> DataFrame:
 
 
 def _tiles(placed: DataFrame, grids: DataFrame) -> DataFrame:
-    """Send each row to all tiles of its column, and a resident to the other tiles of its line as well."""
-    own_line, own_column = F.pmod(F.xxhash64("node"), "n_lines"), F.pmod(F.xxhash64("node"), "n_columns")
-    n_tiles = F.col("n_lines") + F.when(F.col("is_home"), F.col("n_columns") - 1).otherwise(0)
-    sideways = F.greatest(F.col("turn") - F.col("n_lines"), F.lit(0))
-    line = F.when(sideways == 0, F.col("turn") - 1).otherwise(own_line)
-    return (
-        lookup(placed, grids, "cell", "inner", spread_by="node", size="n_rows")
-        .withColumn("turn", F.explode(F.sequence(F.lit(1), n_tiles)))
-        .select(
-            *placed.columns,
-            line.alias("line"),
-            F.pmod(own_column + sideways, "n_columns").alias("column"),
-            (F.col("is_home") & (line == own_line)).alias("resides"),
-            (sideways == 0).alias("visits"),
-        )
-    )
+    rows = lookup(placed, grids, "cell", "inner", spread_by="node", size="n_rows")
+    return with_tiles(rows, F.col("is_home"), F.col("n_lines"), F.col("n_columns")).drop(*grids.columns[1:])
 
 
 def _link_tile(tile: pa.Table, min_cosine: float, width: int) -> pa.Table:

@@ -4,22 +4,32 @@ If two signatures of m chunks differ in fewer than 2m symbols, some chunk differ
 indexed once for each symbol that may be the wrong one, so every such pair is certain to meet in a bucket.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.components import stored, with_component
 from barflow.llm.signatures import chunk_errors, chunk_number, probe_keys
-from barflow.operators.skew import lookup
+from barflow.llm.tasks import ranges
+from barflow.llm.tiles import with_tiles
+from barflow.operators.skew import lookup, salted_join, spread
 
-TILE_ROWS = 1024
+TILE_ROWS = 2048
 
 # With more members than this outside a bucket's largest component, screening them costs less than comparing them.
-CROWD = 256
+CROWD = 2 * TILE_ROWS
 
 # Near copies share dozens of buckets. Sharing fewer than this is no reason to be tried ahead of the full join.
 _MIN_PIVOT_VOTES = 3
+_PAIRS_AT_ONCE = 4096
+
+# Tells for rows of signatures, and pairs of positions in them, which pairs are of interest.
+PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 
 def max_distance(chunks: int) -> int:
@@ -32,7 +42,7 @@ class Buckets:
     """The buckets of the index that hold nodes of more than one component.
 
     `members` has (key, node, component). `summary` has a row per key with the numbers of members and of open pairs,
-    the component that has most members, and one member drawn as the pivot.
+    the component that has most members, and one member as the pivot.
     """
 
     members: DataFrame
@@ -40,40 +50,47 @@ class Buckets:
 
     @classmethod
     def index(cls, signatures: DataFrame) -> "Buckets":
-        """Index (node, signature) rows, each node being a component of its own."""
+        """Index (node, signature) rows, each node being a component of its own.
+
+        A bucket's pivot is the member that meets most others over all its buckets: among copies, the original.
+        """
         chunks = signatures.select("node", F.posexplode("signature").alias("number", "chunk"))
         entries = chunks.select(F.explode(probe_keys(F.col("number"), F.col("chunk"))).alias("key"), "node")
         shared = stored(entries.groupBy("key").count().where(F.col("count") > 1))
-        members = lookup(entries, shared, "key", "left_semi", spread_by="node", size="count")
-        return cls._summarised(members.withColumn("component", F.col("node")), draw=0)
+        members = salted_join(entries, shared.hint("shuffle_hash"), ["key"], "inner", spread_by="node", size="count")
+        meetings = F.sum("count").over(Window.partitionBy("node"))
+        return cls._summarised(members.withColumn("component", F.col("node")), meetings)
 
     @classmethod
-    def _summarised(cls, members: DataFrame, draw: int) -> "Buckets":
-        members = stored(members.select("key", "node", "component"))
-        lot, size = F.xxhash64("node", F.lit(draw)), F.col("size").cast("double")
+    def _summarised(cls, members: DataFrame, claim: Column) -> "Buckets":
+        """The member with the highest `claim`, and then the highest id, becomes the pivot."""
+        members = stored(members.select("key", "node", "component", claim.alias("claim")))
+        size = F.col("size").cast("double")
         summary = (
             members.groupBy("key", "component")
-            .agg(F.count("*").alias("size"), F.min_by("node", lot).alias("node"))
+            .agg(F.count("*").alias("size"), F.max(F.struct("claim", "node", "component")).alias("pivot"))
             .groupBy("key")
             .agg(
                 F.sum("size").alias("n_members"),
                 (F.sum("size") - F.max("size")).alias("n_minor"),
                 ((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("n_pairs"),
                 F.max_by("component", "size").alias("major"),
-                F.min_by("node", lot).alias("pivot"),
-                F.min_by("component", lot).alias("pivot_component"),
+                F.max("pivot").alias("pivot"),
             )
         )
         return cls(members, stored(summary.where(F.col("n_minor") > 0)))
 
     def _open_members(self, *columns: str) -> DataFrame:
         summary = self.summary.select("key", "n_members", *columns)
-        return lookup(self.members, summary, "key", "inner", spread_by="node", size="n_members")
+        return salted_join(self.members.drop("claim"), summary, ["key"], "inner", spread_by="node", size="n_members")
 
-    def merged(self, components: DataFrame, draw: int) -> "Buckets":
-        """What is still open once the nodes have joined these components, with newly drawn pivots."""
+    def merged(self, components: DataFrame, draw: int = 0) -> "Buckets":
+        """What is still open once the nodes have joined these components, with pivots drawn at random."""
         members = with_component(self._open_members().select("key", "node"), components, spread_by="key")
-        return self._summarised(members, draw)
+        return self._summarised(members, F.xxhash64("node", F.lit(draw)))
+
+    def only(self, keys: DataFrame) -> "Buckets":
+        return Buckets(self.members, stored(self.summary.join(keys.distinct(), "key", "left_semi")))
 
     def load(self) -> tuple[int, float]:
         """The numbers of members and of open pairs, over all buckets."""
@@ -90,51 +107,75 @@ class Buckets:
         """The buckets with only these nodes left in the crowded ones."""
         staying = stored(staying.withColumn("stays", F.lit(True)))
         members = lookup(self._open_members("n_minor"), staying, "node", "left", spread_by="key")
-        return self._summarised(members.where(F.col("stays") | (F.col("n_minor") <= CROWD)), draw=0)
+        return self._summarised(members.where(F.col("stays") | (F.col("n_minor") <= CROWD)), F.lit(0))
 
     def pivot_pairs(self) -> DataFrame:
-        """(a, b), one pair per node at most: the node and the pivot of another component that it meets most often."""
+        """(a, b), one pair per node at most: the node and the strongest pivot of another component that it meets."""
         return (
-            self._open_members("pivot", "pivot_component")
-            .where(F.col("component") != F.col("pivot_component"))
+            self._open_members("pivot")
+            .where(F.col("component") != F.col("pivot.component"))
             .groupBy("node", "pivot")
             .count()
             .where(F.col("count") >= _MIN_PIVOT_VOTES)
             .groupBy(F.col("node").alias("a"))
-            .agg(F.max(F.struct("count", "pivot"))["pivot"].alias("b"))
+            .agg(F.max(F.struct("count", "pivot"))["pivot"]["node"].alias("b"))
         )
 
-    def close_pairs(self, signatures: DataFrame, distance: int, wanted: Column) -> DataFrame:
-        """(a, b): all pairs of nodes in different components whose signatures differ in `distance` symbols at most.
+    def close_pairs(self, signatures: DataFrame, wanted: PairTest, partners: int) -> DataFrame:
+        """(a, b, key): the `wanted` pairs of nodes in different components whose signatures are within `max_distance`.
 
-        `wanted` is a further condition on the structs `a` and `b`, two rows of `signatures`. A bucket's largest
-        component is compared only with the rest, and a crowded bucket is cut into tiles of bounded size.
+        A bucket's largest component is compared only with the rest, in tiles of bounded size. A tile names only the
+        nearest `partners` of a node. If it held any back, `key` names its bucket, which then has to be joined again.
         """
-
-        def parts(size: str) -> Column:
-            return F.ceil(F.col(size) / TILE_ROWS)
-
-        def own(size: str) -> Column:
-            return F.pmod(F.xxhash64("node"), parts(size))
-
-        def every(size: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), parts(size) - 1))
-
         rows = self._open_members("major", "n_minor").join(signatures, "node")
-        rows = rows.withColumn("is_major", F.col("component") == F.col("major"))
-        row = F.struct("component", "is_major", *signatures.columns)
-        minor = rows.where(~F.col("is_major")).select("key", own("n_minor"), every("n_members"), row)
-        anyone = rows.select("key", every("n_minor"), own("n_members"), row)
-
-        a, b, tile = F.col("a"), F.col("b"), ["key", "line", "column"]
-        errors = chunk_errors(a.signature, b.signature)
-        is_close = F.aggregate(errors, F.lit(0), lambda total, more: total + more) <= distance
-        earlier = [F.slice(side.signature, 1, chunk_number(F.col("key"))) for side in (a, b)]
-        met_before = F.exists(chunk_errors(*earlier), lambda wrong: wrong <= 1)
-        return (
-            minor.toDF(*tile, "a")
-            .join(anyone.toDF(*tile, "b"), tile)
-            .where((b.is_major | (a.component < b.component)) & is_close & ~met_before & wanted)
-            .select(F.greatest(a.node, b.node).alias("a"), F.least(a.node, b.node).alias("b"))
-            .distinct()
-        )
+        is_minor = F.col("component") != F.col("major")
+        tiles = with_tiles(rows, is_minor, *(F.ceil(F.col(size) / TILE_ROWS) for size in ("n_minor", "n_members")))
+        tile = F.xxhash64("key", "line", "column").alias("tile")
+        roles = is_minor.alias("is_minor"), "resides", "visits"
+        tiles = tiles.select(tile, "key", "component", *roles, *signatures.columns)
+        join = partial(_join_tiles, wanted=wanted, partners=partners)
+        return spread(tiles, "tile").sortWithinPartitions("tile").mapInArrow(join, "a long, b long, key long")
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches so that none ends inside a tile. Most tiles are too small for a call of their own."""
+    pending = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*pending, batch])
+        last = int(np.searchsorted(rows["tile"], rows["tile"][-1].as_py()))
+        yield from [rows[:last]] if last else []
+        pending = [rows[last:]]
+    yield from pending
+
+
+def _meetings(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of each resident and the visitors of its tile from other components, some residents at a time."""
+    tile, component, is_minor, resides, visits = (
+        rows[name].to_numpy(zero_copy_only=False) for name in ("tile", "component", "is_minor", "resides", "visits")
+    )
+    starts, ends = np.searchsorted(tile, tile), np.searchsorted(tile, tile, "right")
+    residents = np.flatnonzero(resides)
+    turns = np.cumsum((ends - starts)[residents]) // _PAIRS_AT_ONCE
+    for some in np.split(residents, np.flatnonzero(np.diff(turns)) + 1):
+        i, j = np.repeat(some, ends[some] - starts[some]), ranges(starts[some], ends[some])
+        meet = visits[j] & (~is_minor[j] | (component[i] < component[j]))
+        yield i[meet], j[meet]
+
+
+def _join_tiles(batches: Iterator[pa.RecordBatch], wanted: PairTest, partners: int) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_tiles(batches):
+        nodes, keys = rows["node"].to_numpy(), rows["key"].to_numpy()
+        signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
+        for i, j in _meetings(rows):
+            errors = chunk_errors(signatures[i], signatures[j])
+            distance = errors.sum(axis=1)
+            # A pair meets in many buckets, of which only those of its first close chunk report it.
+            is_first = (errors <= 1).argmax(axis=1) == chunk_number(keys[i])
+            found = np.flatnonzero(is_first & (distance <= max_distance(signatures.shape[1])))
+            if len(found) and len(found := found[wanted(rows, i[found], j[found])]):
+                found = found[np.lexsort((nodes[j[found]], distance[found], i[found]))]
+                i, j = i[found], j[found]
+                named = np.arange(len(i)) - np.searchsorted(i, i) < partners
+                unfinished = pa.array(keys[i], mask=~np.isin(i, i[~named]))
+                pairs = {"a": np.maximum(nodes[i], nodes[j]), "b": np.minimum(nodes[i], nodes[j]), "key": unfinished}
+                yield pa.record_batch(pairs).filter(named)

@@ -6,7 +6,8 @@
    n², and is repeated with new pivots for as long as it pays.
 4. A common passage crowds some buckets with unrelated nodes. Those with too many shingles of their own leave them.
 5. All pairs within the signature distance that still lie in different components are checked too, unless their sizes
-   or parity bitmaps prove that they are too far apart.
+   or parity bitmaps prove that they are too far apart. A node with many such partners tries the nearest first, and the
+   others only if they are still in other components after that.
 
 So the components are those of all close pairs that pass the check; only pairs that cannot change them are spared.
 With 20 chunks, a pair with a similarity of exactly 0.75 lies beyond the signature distance once in a million times,
@@ -18,18 +19,21 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import pack, text_of, unpack
 from barflow.llm.components import connected_components, stored, with_component
-from barflow.llm.hamming_join import Buckets, max_distance
+from barflow.llm.hamming_join import Buckets
 from barflow.llm.signatures import SIGNED, hashed_shingles, least_difference, shingle_set, sign
 from barflow.operators.skew import broadcast_if_small, lookup, salted_join
 from barflow.session import checkpoint
 
 _PAIRS_PER_PART = 2000
+_SETS_PER_TASK = 10_000
+_FIRST_PARTNERS = 8
 
 # At this many open pairs per bucket member, comparing all of them costs less than another pass with pivots.
 _CHEAP_PAIRS_PER_MEMBER = 16
@@ -91,14 +95,12 @@ def _linkable(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return counts.where(similarity.reached(F.col("count"), F.col("size"))).select("node").distinct()
 
 
-def _may_link(a: Column, b: Column, similarity: Similarity) -> Column:
+def _may_link(sets: pa.RecordBatch, i: np.ndarray, j: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Two sets with sizes that add up to t, and d shingles in just one, have a similarity of (t - d) / (t + d)."""
-    total = a.n_shingles + b.n_shingles
-
-    def allows(difference: Column) -> Column:
-        return (100 + similarity.percent) * difference <= (100 - similarity.percent) * total
-
-    return allows(F.abs(a.n_shingles - b.n_shingles)) & allows(least_difference(a.parity, b.parity))
+    sizes = sets["n_shingles"].to_numpy()
+    total = sizes[i] + sizes[j]
+    difference = np.maximum(np.abs(sizes[i] - sizes[j]), least_difference(sets["parity"], i, j))
+    return similarity.reached(total - difference, total + difference)
 
 
 def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -115,8 +117,14 @@ def _spanning_links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -
 
     if (crowd := buckets.crowd()) is not None:
         buckets = buckets.thinned(_linkable(crowd, texts, similarity))
-    rest = buckets.close_pairs(sets, max_distance(similarity.chunks), _may_link(F.col("a"), F.col("b"), similarity))
-    return _confirmed(rest, texts, similarity).union(links)
+    partners = _FIRST_PARTNERS
+    while True:
+        close = stored(buckets.close_pairs(sets, partial(_may_link, similarity=similarity), partners))
+        links = _confirmed(close.select("a", "b").distinct(), texts, similarity).union(links)
+        if (unfinished := close.select("key").dropna()).isEmpty():
+            return links
+        links = connected_components(links)
+        buckets, partners = buckets.only(unfinished).merged(links), partners**3
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -137,7 +145,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
     sets = usable.where(~is_copy).select(F.col("doc_id").alias("node"), "n_shingles", "signature", "parity", "copies")
     # Only a set that occurs more than once can be left here twice, by a repeated row.
-    sets = stored(sets.where(F.isnull("copies")).union(sets.dropna(subset="copies").distinct()).drop("copies"))
+    sets = sets.where(F.isnull("copies")).union(sets.dropna(subset="copies").distinct())
+    sets = stored(sets.drop("copies"), _SETS_PER_TASK)
 
     links = _spanning_links(sets, texts, similarity).union(usable.where(is_copy).select("doc_id", "first"))
     rows = signed.select(F.col("doc_id").alias("node"), "n_shingles")

@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barflow.llm.tasks import offsets_of, ranges
+
 SYMBOL_BITS = 15
 CHUNK_SYMBOLS = 4
 
@@ -115,31 +117,30 @@ def probe_keys(number: Column, chunk: Column) -> Column:
     )
 
 
-def chunk_number(key: Column) -> Column:
-    """The number of the chunk that a probe key was made from."""
-    shift = (F.shiftright(key, _CHUNK_BITS) * SYMBOL_BITS).cast("int")
-    return F.call_function("shiftright", key, shift).bitwiseAND(_SYMBOL).cast("int")
+def chunk_number(keys: np.ndarray) -> np.ndarray:
+    """The numbers of the chunks that these probe keys were made from."""
+    return (keys >> (keys >> _CHUNK_BITS) * SYMBOL_BITS) & _SYMBOL
 
 
-def chunk_errors(one: Column, other: Column) -> Column:
-    """For each chunk of two signatures, the number of symbols that differ."""
+def chunk_errors(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each pair of chunks, the number of symbols that differ."""
     lower_bits = sum((_SYMBOL >> 1) << shift for shift in _SHIFTS)
     top_bits = sum(1 << (shift + SYMBOL_BITS - 1) for shift in _SHIFTS)
-
-    def differing(left: Column, right: Column) -> Column:
-        bits = left.bitwiseXOR(right)
-        # The addition carries into a symbol's top bit if any of its lower bits is set.
-        return F.bit_count((bits.bitwiseAND(lower_bits) + lower_bits).bitwiseOR(bits).bitwiseAND(top_bits))
-
-    return F.zip_with(one, other, differing)
+    bits = one ^ other
+    # The addition carries into a symbol's top bit if any of its lower bits is set.
+    return np.bitwise_count((((bits & lower_bits) + lower_bits) | bits) & top_bits)
 
 
-def least_difference(one: Column, other: Column) -> Column:
-    """At least this many shingles are in just one of two sets, by their bitmaps. One may be twice the other's length."""
-    words = F.least(F.size(one), F.size(other))
+def least_difference(bitmaps: pa.ListArray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """At least this many shingles are in just one of the sets i and j. One bitmap may be twice the other's length."""
+    words, starts = bitmaps.values.to_numpy().view(np.uint64), bitmaps.offsets.to_numpy()
+    lengths = np.diff(starts)
+    short, long = np.where(lengths[i] <= lengths[j], [i, j], [j, i])
+    size = lengths[short]
 
-    def add_word(total: Column, at: Column) -> Column:
-        folded = F.coalesce(F.get(one, at + words), F.get(other, at + words), F.lit(0))
-        return total + F.bit_count(one[at].bitwiseXOR(other[at]).bitwiseXOR(folded))
+    def run_from(first: np.ndarray) -> np.ndarray:
+        return words[ranges(first, first + size)]
 
-    return F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), add_word)
+    upper_half = run_from(starts[long + 1] - size) * np.repeat(lengths[long] > size, size)
+    differing = np.bitwise_count(run_from(starts[short]) ^ run_from(starts[long]) ^ upper_half)
+    return np.diff(offsets_of(differing)[offsets_of(size)])

@@ -44,7 +44,7 @@ def _squares(rows: np.ndarray) -> np.ndarray:
 
 
 def _products(left: np.ndarray, right: np.ndarray, some: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The inner products of left[i] and right[some][j]. For many pairs, a whole matrix is cheaper than gathered rows."""
+    """The inner products of left[i] and right[some][j]. For many pairs, a whole matrix beats gathering rows."""
     if len(i) > 4 * len(some):
         return (left @ right.take(some, axis=0).T)[i, j]
     return np.einsum("ij,ij->i", left.take(i, axis=0), right.take(some[j], axis=0))

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
+import pytest
 
 from barflow.llm import hamming_join, minhash_dedup
 from barflow.llm.hamming_join import Buckets, max_distance
@@ -40,17 +40,16 @@ def test_hamming_join_finds_every_pair_within_the_distance(spark, monkeypatch):
     packed = (symbols.reshape(-1, chunks, CHUNK_SYMBOLS) << SYMBOL_BITS * np.arange(CHUNK_SYMBOLS)).sum(axis=2)
     signatures = spark.createDataFrame(list(enumerate(packed.tolist())), "node long, signature array<long>")
     close = np.tril((symbols[:, None] != symbols).sum(axis=2) <= max_distance(chunks), -1)
-    found = Buckets.index(signatures).close_pairs(signatures, max_distance(chunks), F.lit(True))
-    assert tuples(found, "a", "b") == list(zip(*np.nonzero(close)))
+    found = Buckets.index(signatures).close_pairs(signatures, lambda _, i, j: i != j, partners=250)
+    assert tuples(found.distinct(), "a", "b", "key") == [(*pair, None) for pair in zip(*np.nonzero(close))]
 
 
-def test_parity_bitmaps_bound_the_difference_closely_from_below(spark):
+def test_parity_bitmaps_bound_the_difference_closely_from_below():
     draw = random.Random(3)
     pairs = [(prose(size, size), edited(prose(size, size + 9), 3, draw)) for size in range(40, 300, 3)]
-    sides = [pa.record_batch({"doc_id": range(len(pairs)), "text": texts}) for texts in zip(*pairs)]
-    one, other = sign(iter(sides), width=5, chunks=1)
-    rows = spark.createDataFrame(pa.table({"pair": one["doc_id"], "a": one["parity"], "b": other["parity"]}))
-    bounds = np.array(tuples(rows.select("pair", least_difference(F.col("a"), F.col("b"))), "*"))[:, 1]
+    texts = pa.record_batch({"doc_id": range(2 * len(pairs)), "text": [text for pair in pairs for text in pair]})
+    (signed,) = sign(iter([texts]), width=5, chunks=1)
+    bounds = least_difference(signed["parity"], *np.arange(len(texts)).reshape(-1, 2).T)
     exact = [len(shingle_set(a.encode(), 5) ^ shingle_set(b.encode(), 5)) for a, b in pairs]
     assert (bounds <= exact).all()
     assert bounds.sum() > 0.9 * sum(exact)
@@ -58,6 +57,7 @@ def test_parity_bitmaps_bound_the_difference_closely_from_below(spark):
 
 def test_groups_match_brute_force(spark, either_join, monkeypatch):
     monkeypatch.setattr(hamming_join, "CROWD", 4)
+    monkeypatch.setattr(minhash_dedup, "_FIRST_PARTNERS", 2)
     draw = random.Random(1)
     texts = [edited(prose(seed, 150), draw.randint(0, 6), draw) for seed in range(12) for _ in range(12)]
     chain = prose(20, 400).split()
@@ -71,7 +71,9 @@ def test_groups_match_brute_force(spark, either_join, monkeypatch):
     assert tuples(found, *found.columns) == groups_by_brute_force(texts)
 
 
-def test_a_large_group_takes_about_one_check_per_member(spark, monkeypatch):
+@pytest.mark.parametrize("votes, most_checks", [(3, 2), (99, 100)], ids=["with pivots", "without"])
+def test_a_large_group_takes_few_checks_per_member(spark, monkeypatch, votes, most_checks):
+    monkeypatch.setattr(hamming_join, "_MIN_PIVOT_VOTES", votes)
     checked, confirmed = [], minhash_dedup._confirmed
 
     def counting(pairs, *others):
@@ -82,7 +84,7 @@ def test_a_large_group_takes_about_one_check_per_member(spark, monkeypatch):
     draw = random.Random(2)
     docs = documents(spark, [(number, edited(prose(0, 200), number % 3, draw)) for number in range(1500)])
     assert tuples(near_duplicates(docs).where("kept"), "doc_id") == [(0,)]
-    assert sum(checked) < 3000
+    assert sum(checked) < 1000 * most_checks
 
 
 def test_odd_rows(spark):
