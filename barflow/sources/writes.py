@@ -20,7 +20,6 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 logger = logging.getLogger(__name__)
 
-_STRING_UTILS = "org.apache.commons.lang3.StringUtils"
 _FOLDER_NAME = re.compile(r"write=(\d+)_(append|merge|replace|link)(?:-from-(\d+))?(?:_([\w-]+))?")
 
 
@@ -67,7 +66,8 @@ def _entries(spark: SparkSession, path: str) -> list[str]:
         return []
     # One listing, handed over as one string: a call per entry would make every access slower as a table ages.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
-    return re.findall(r"/([^._/\n][^/\n]*)$", getattr(spark._jvm, _STRING_UTILS).join(paths, "\n"), re.MULTILINE)
+    lines = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+    return [name for name in (line.rpartition("/")[2] for line in lines) if not name.startswith((".", "_"))]
 
 
 def _parse(spark: SparkSession, root: str, name: str) -> Write:
