@@ -10,8 +10,8 @@
    others only if they are still in other components after that.
 
 So the components are those of all close pairs that pass the check; only pairs that cannot change them are spared.
-With 20 chunks, a pair with a similarity of exactly 0.75 lies beyond the signature distance once in a million times,
-and one of 0.8 twice in a billion.
+With 20 chunks, a pair with a similarity of exactly 0.75 lies beyond the signature distance about once in a million
+times, and one of 0.8 twice in a billion.
 """
 
 from collections.abc import Iterator

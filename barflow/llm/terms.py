@@ -4,6 +4,7 @@ A term is a lower-case word, or the start of one ("idio*"), which carries a labe
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.tasks import slices
+from barflow.session import checkpoint
 
 PREFIX_LENGTHS = range(3, 9)
 
@@ -19,6 +21,22 @@ PREFIX_LENGTHS = range(3, 9)
 MIN_LIFT = 10
 MIN_EVIDENCE = 16
 
+# A text stresses a term if it repeats it and the term makes up this share of its words. Few terms are ever stressed,
+# so a second look at those alone can do with less evidence.
+STRESSED_SHARE = 0.005
+MIN_SECOND_EVIDENCE = 12
+
+
+class Term(NamedTuple):
+    """If `only_stressed`, clean texts mention the term too, and it counts only in a text that stresses it."""
+
+    text: str
+    only_stressed: bool = False
+
+
+def _is_stressed(times: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return times >= np.maximum(2, STRESSED_SHARE * n_words)
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For each word in the texts, the position of its text and its position among the distinct words; and those."""
@@ -43,23 +61,27 @@ def _tally(owners: np.ndarray, terms: np.ndarray, n_terms: int) -> tuple[np.ndar
     return *np.divmod(pairs, max(1, n_terms)), counts
 
 
-def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-        toxic = rows["toxic"].to_numpy(zero_copy_only=False)
-        owners, uses, words = _words(rows["text"])
-        owners, uses, _ = _tally(owners, uses, len(words))
-        for form in map(pc.dictionary_encode, _forms(words)):
-            size = len(form.dictionary)
-            texts, terms, _ = _tally(owners, form.indices.fill_null(-1).to_numpy()[uses], size)
-            counts = [np.bincount(terms[chosen], minlength=size) for chosen in (toxic[texts], ~toxic[texts])]
-            yield pa.record_batch([form.dictionary, *counts], ["term", "toxic", "clean"])
+def _label_counts(examples: DataFrame) -> DataFrame:
+    """(term, stressed, toxic, clean): how many texts of each label hold a term, and how many stress it."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            toxic = rows["toxic"].to_numpy(zero_copy_only=False)
+            owners, uses, words = _words(rows["text"])
+            n_words = np.bincount(owners)
+            for form in map(pc.dictionary_encode, _forms(words)):
+                size = len(form.dictionary)
+                texts, terms, times = _tally(owners, form.indices.fill_null(-1).to_numpy()[uses], size)
+                for stressed, counted in [(False, True), (True, _is_stressed(times, n_words[texts]))]:
+                    both = [np.bincount(terms[counted & (toxic[texts] == label)], minlength=size) for label in (1, 0)]
+                    columns = [form.dictionary, pa.repeat(stressed, size), *both]
+                    yield pa.record_batch(columns, ["term", "stressed", "toxic", "clean"]).filter(sum(both) > 0)
 
-def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that mark the toxic ones among (text, toxic) rows most clearly, by the texts that hold them."""
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not n_toxic or not n_clean:
-        return []
+    counts = examples.mapInArrow(count, "term string, stressed boolean, toxic long, clean long")
+    return counts.groupBy("term", "stressed").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _strongest(counts: DataFrame, n_toxic: int, n_clean: int, min_evidence: float, limit: int) -> list[Term]:
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
 
@@ -71,30 +93,49 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         for found, total in ((toxic, n_toxic), (clean, n_clean))
     )
     chosen = (
-        examples.mapInArrow(_label_counts, "term string, toxic long, clean long")
+        counts.where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (evidence >= min_evidence))
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
+        .agg(F.max(evidence).alias("evidence"), F.bool_and("stressed").alias("only_stressed"))
+        .orderBy(F.desc("evidence"), "term")
+        .limit(limit)
     )
-    return [row.term for row in chosen.collect()]
+    return [Term(row.term, row.only_stressed) for row in chosen.collect()]
+
+
+def telling_terms(examples: DataFrame, max_terms: int) -> list[Term]:
+    """The terms that mark the toxic ones among (doc_id, text, toxic) rows most clearly.
+
+    A common kind of abuse drowns out the evidence for a rare one. So the toxic texts without any term of the first
+    choice get a second look by themselves, for which a tenth of the places is kept free.
+    """
+    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not n_toxic or not n_clean:
+        return []
+    counts = checkpoint(_label_counts(examples).where(F.col("toxic") > 1))
+    terms = _strongest(counts, n_toxic, n_clean, MIN_EVIDENCE, max_terms - max_terms // 10)
+
+    toxic = examples.where("toxic")
+    unexplained = checkpoint(toxic.join(count_terms(toxic, terms).where(F.size("terms") == 0), "doc_id", "left_semi"))
+    theirs = _label_counts(unexplained).where("stressed").drop("clean").join(counts.drop("toxic"), ["term", "stressed"])
+    return terms + _strongest(theirs, unexplained.count(), n_clean, MIN_SECOND_EVIDENCE, max_terms - len(terms))
 
 
-def count_terms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def count_terms(texts: DataFrame, vocabulary: Sequence[Term]) -> DataFrame:
     """For (doc_id, text) rows: doc_id, n_words, their `terms` as rising places in the vocabulary, and `counts`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(vocabulary, pa.string())
+        known = pa.array([term.text for term in vocabulary], pa.string())
+        only_stressed = np.array([term.only_stressed for term in vocabulary], bool)
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             owners, uses, words = _words(rows["text"])
             numbers = np.array([pc.index_in(form, known).fill_null(-1).to_numpy() for form in _forms(words)])
             hits = (numbers >= 0).any(axis=0)[uses]
             found = numbers[:, uses[hits]]
             holders, terms, counts = _tally(np.broadcast_to(owners[hits], found.shape), found, len(known))
-            offsets = np.searchsorted(holders, np.arange(len(rows) + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (terms, counts)]
-            columns = [rows["doc_id"], np.bincount(owners, minlength=len(rows)), *lists]
-            yield pa.record_batch(columns, ["doc_id", "n_words", "terms", "counts"])
+            n_words = np.bincount(owners, minlength=len(rows))
+            kept = ~only_stressed[terms] | _is_stressed(counts, n_words[holders])
+            offsets = np.searchsorted(holders[kept], np.arange(len(rows) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, values[kept].astype(np.int32)) for values in (terms, counts)]
+            yield pa.record_batch([rows["doc_id"], n_words, *lists], ["doc_id", "n_words", "terms", "counts"])
 
     return texts.mapInArrow(count, "doc_id long, n_words long, terms array<int>, counts array<int>")

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barflow.llm.block_max import BlockMaxIndex, SparseVector
 from barflow.llm.columns import text_of
-from barflow.llm.terms import count_terms, telling_terms
+from barflow.llm.terms import Term, count_terms, telling_terms
 from barflow.session import checkpoint
 
 MAX_EXAMPLES = 30_000
@@ -107,7 +107,7 @@ def _fit_curve(trials: np.ndarray) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class _Model:
-    vocabulary: list[str]
+    vocabulary: list[Term]
     idf: np.ndarray
     jury: _Jury
     slope: float
@@ -118,7 +118,7 @@ class _Model:
         vote, neighbours = self.jury.vote(vector)
         heaviest = terms[np.argsort(-weights[:-1], kind="stable")[:_EVIDENCE_TERMS]]
         score = _logistic(self.slope * vote + self.intercept)
-        return {"score": score, "neighbours": neighbours, "terms": [self.vocabulary[term] for term in heaviest]}
+        return {"score": score, "neighbours": neighbours, "terms": [self.vocabulary[term].text for term in heaviest]}
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.RecordBatch]:

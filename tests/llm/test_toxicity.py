@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from barflow.llm.block_max import BlockMaxIndex
-from barflow.llm.terms import count_terms
+from barflow.llm.terms import Term, count_terms, telling_terms
 from barflow.llm.toxicity import score_toxicity
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import records, tuples
@@ -49,10 +49,18 @@ def test_hopeless_blocks_stay_closed(monkeypatch):
 
 def test_words_and_their_starts_are_counted(spark):
     texts = documents(spark, [(1, "ÉCLAIR, éclat; ec-lair éc"), (2, "")])
-    counted = count_terms(texts, ["lair", "écl*", "éc", "éclat*"])
+    counted = count_terms(texts, [Term("lair"), Term("écl*", True), Term("éc"), Term("éclat*"), Term("ec", True)])
     assert tuples(counted, *counted.columns) == [(1, 5, [0, 1, 2, 3], [1, 2, 1, 1]), (2, 0, [], [])]
 
 
+def test_a_rare_kind_of_abuse_is_found_behind_a_common_one(spark):
+    endings = ["zrälk"] * 60 + ["qwöx qwöx"] * 2 + [""] * 200
+    rows = [(number, f"{prose(number, 30)} {ending}", bool(ending)) for number, ending in enumerate(endings)]
+    terms = telling_terms(spark.createDataFrame(rows, "doc_id long, text string, toxic boolean"), max_terms=100)
+    assert terms[:4] == [Term(text) for text in ("zrä*", "zräl*", "zrälk", "zrälk*")]
+    assert terms[4:] == [Term(text, only_stressed=True) for text in ("qwö*", "qwöx", "qwöx*")]
+
+
 def test_held_out_texts_are_told_apart_with_evidence(spark):
     toxic = {number: number % 7 == 0 for number in range(700)}
     docs = documents(spark, [(number, text_of(number, rude)) for number, rude in toxic.items()])
