@@ -24,20 +24,20 @@ TOXIC_FROM = 0.3
 END_ID = 2
 
 
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that are boilerplate in its source."""
-    cleaned = remove_boilerplate(_read(spark, sf_dir, "documents").select("doc_id", "source", "text"))
+    cleaned = remove_boilerplate(read_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector with its number of near duplicates and its group."""
-    return near_duplicate_vectors(_read(spark, sf_dir, "embeddings"))
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
 
 
 def _is_held_out() -> Column:
@@ -46,7 +46,8 @@ def _is_held_out() -> Column:
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity with its evidence. A quarter of the labels is held out to measure accuracy on."""
-    scores = score_toxicity(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels").where(~_is_held_out()))
+    learned = read_table(spark, sf_dir, "labels").where(~_is_held_out())
+    scores = score_toxicity(read_table(spark, sf_dir, "documents"), learned)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select(
         "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "neighbours", "terms"
@@ -60,22 +61,22 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training mix takes of every document."""
-    return standard_mix(_read(spark, sf_dir, "documents"))
+    return standard_mix(read_table(spark, sf_dir, "documents"))
 
 
 def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(_read(spark, sf_dir, "pages"))
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
 
 
 def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
-    return near_duplicates(_read(spark, sf_dir, "documents"))
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored ledger of all documents, judged by the base policy and by the current one."""
-    ledger = store_ledger(_read(spark, sf_dir, "documents"), scratch_folder(spark, "quality"))
+    ledger = store_ledger(read_table(spark, sf_dir, "documents"), scratch_folder(spark, "quality"))
     return apply_policy(ledger).select(
         "doc_id",
         "n_words",
@@ -94,14 +95,14 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The totals of a new token ledger after all documents have been committed to it."""
     ledger = TokenLedger(spark, scratch_folder(spark, "token-ledger"))
-    ledger.commit(0, count_tokens(_read(spark, sf_dir, "documents"), TokenizerFile.load()))
+    ledger.commit(0, count_tokens(read_table(spark, sf_dir, "documents"), TokenizerFile.load()))
     return ledger.totals()
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     tokenizer = TokenizerFile.load()
-    return bpe.decode(bpe.encode(_read(spark, sf_dir, "documents"), tokenizer), tokenizer).select(
+    return bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
@@ -112,5 +113,5 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token shards, and read back each one's place, length and checksum."""
     path = scratch_folder(spark, "token-files")
-    write_token_files(_read(spark, sf_dir, "documents"), path, TokenizerFile.load(), END_ID)
+    write_token_files(read_table(spark, sf_dir, "documents"), path, TokenizerFile.load(), END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

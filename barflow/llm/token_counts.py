@@ -15,6 +15,7 @@ from barflow.llm.tasks import per_worker
 from barflow.llm.vocabulary import TokenizerFile, library_encoder
 from barflow.operators.skew import broadcast_if_small
 from barflow.schemas import LONG, STRING, struct
+from barflow.session import checkpoint
 from barflow.sources.partitioning import Layout
 from barflow.sources.tables import Table
 
@@ -79,18 +80,20 @@ class TokenLedger:
         source and language. A null count is 0, and null is a source or language like any other. Rows with a null id
         are all counted but can never be revised. Deleting an unknown id and an empty batch change nothing.
         """
-        entries = self._journal.no_rows() if counts is None else _bookings(counts)
-        if self._journal.exists():
-            entries = _net(entries.unionByName(self._reversals(counts, deleted)), "doc_id")
-        self._journal.append(entries, label=f"batch-{batch_id}")
+        label, nothing = f"batch-{batch_id}", self._journal.no_rows()
+        if all(write.label != label for write in self._journal.writes()):
+            entries = nothing if counts is None else _bookings(counts)
+            if self._journal.exists():
+                entries = checkpoint(entries)
+                reversals = self._reversals(entries, nothing if deleted is None else deleted)
+                entries = _net(entries.unionByName(reversals), "doc_id")
+            self._journal.append(entries, label)
         self._totals.catch_up(self._journal, _net, lambda totals, delta: _net(totals.unionByName(delta)))
 
-    def _reversals(self, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
+    def _reversals(self, booked: DataFrame, deleted: DataFrame) -> DataFrame:
         """The earlier entries of the documents that a batch touches, with their signs turned."""
-        nothing = self._journal.no_rows()
-        revised = (nothing if counts is None else counts).select("doc_id", F.xxhash64("tokenizer").alias("version"))
-        removed = (nothing if deleted is None else deleted).select("doc_id", F.lit(None).cast("long"))
-        touched = broadcast_if_small(revised.union(removed).withColumnRenamed("doc_id", "id").distinct())
+        revised = booked.select(F.col("doc_id").alias("id"), F.xxhash64("tokenizer").alias("version"))
+        touched = broadcast_if_small(revised.union(deleted.select("doc_id", F.lit(None).cast("long")).distinct()))
         same_version = F.isnull("version") | (F.col("version") == F.xxhash64("tokenizer"))
         earlier = self._journal.read().join(touched, (F.col("doc_id") == F.col("id")) & same_version, "left_semi")
         return earlier.withColumns({"n_documents": -F.col("n_documents"), "n_tokens": -F.col("n_tokens")})
