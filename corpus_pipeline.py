@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 of the documents. Odd rows fare as the operators' docstrings say; a null text, for one, fails the quality rules.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from barflow.llm.quality_rules import keep_passing
 from barflow.llm.queries import standard_mix
 from barflow.llm.tasks import limit_batches
 from barflow.llm.vocabulary import TokenizerFile
-from barflow.session import scratch_folder
+from barflow.session import build_session, scratch_folder
 from barflow.sources.reports import publish
 
 
@@ -63,10 +65,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `<sf_dir>/documents.parquet`. Each result is written to the shared folder and read again."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to `<sf_dir>/documents.parquet`.
+
+    Each result is published under `target`, by default a new place in the shared folder, and read again from there.
+    """
+    target = target or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = publish(stage(spark, docs, sf_dir), f"{target}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder under which the result of each stage is published")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data, options.target)
