@@ -3,8 +3,8 @@
 from barflow import schemas
 from barflow.sources.partitioning import Layout
 
-# A change to one ticker rewrites this small a share of each period that it touches. Stored tables depend on the number.
-TICKER_BUCKETS = 256
+# A change to one ticker rewrites this small a share of each month that it touches. Stored tables depend on the number.
+TICKER_BUCKETS = 1024
 
 # One table holds all tickers. Folders are per year, since a folder per ticker would mean millions of tiny files.
 # `arrival_id` names the download that created a row, where that is known.

@@ -1,5 +1,6 @@
 """How a table's rows fall into partitions: by period of time and by hashed bucket of tickers."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,8 @@ class Layout:
     `time` names the column that dates a row and `grain` the length of a period. A `partitioned` table has a folder per
     period, whose files are sorted by bucket: Parquet's statistics then skip the other buckets without a folder and a
     tiny file for each. Any other table is written as it comes, without an extra shuffle.
+
+    What a change rewrites is a partition: one bucket of one month, or of one day if that is the period.
     """
 
     schema: StructType
@@ -42,7 +45,8 @@ class Layout:
 
     @property
     def _part(self) -> str:
-        return f"unix_date(period) * {self.buckets} + bucket"
+        first_day = f"trunc({self.time}, 'month')" if self.time and self.grain == "year" else "period"
+        return f"unix_date({first_day}) * {self.buckets}L + bucket"
 
     def parts_of(self, rows: DataFrame) -> frozenset[int]:
         """The numbers of the partitions that `rows` fall into. The calendar and the buckets bound how many they are."""
@@ -62,9 +66,15 @@ class Layout:
         return _among("bucket", (bucket for (bucket,) in tickers.select(self.bucket()).distinct().collect()))
 
     def in_parts(self, parts: frozenset[int]) -> Column:
-        days = (date.fromordinal(_EPOCH + part // self.buckets) for part in parts)
-        buckets = _among("bucket", (part % self.buckets for part in parts))
-        return self.in_periods(days) & buckets & _among(self._part, parts)
+        """Whether a row is in one of the partitions. A month with all its buckets is named once, for a small plan."""
+        sizes = Counter(part // self.buckets for part in parts)
+        whole = (day * self.buckets for day, size in sizes.items() if size == self.buckets)
+        single = (part for part in parts if sizes[part // self.buckets] < self.buckets)
+        return (
+            self.in_periods(date.fromordinal(_EPOCH + day) for day in sizes)
+            & _among("bucket", (part % self.buckets for part in parts))
+            & (_among(f"{self._part} - bucket", whole) | _among(self._part, single))
+        )
 
 
 def _among(expression: str, literals: Iterable) -> Column:

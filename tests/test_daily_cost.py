@@ -47,13 +47,13 @@ def test_upsert_writes_only_the_partitions_that_really_change(spark, bars):
     assert tuples(bars.read(), "close") == [(10,)] * 16 + [(11,), (12,)]
 
 
-def test_reload_empties_the_years_that_the_download_lacks(spark, bars):
+def test_reload_empties_the_months_that_the_download_lacks(spark, bars):
     loading.reload_tickers(tickers_of(spark, "A", "B"), downloads(spark, ("A", DAYS[2000], 5.0)), bars, RUN_TIME)
     assert last_written(bars) == [("A", 2000, 1)]
     assert tuples(bars.read().groupBy("ticker").count(), "*") == [("A", 1), ("B", 6), ("C", 6)]
 
 
-def test_refresh_writes_only_the_changed_ticker_from_its_year_on(spark, bars, new_table):
+def test_refresh_writes_only_the_changed_ticker_from_its_month_on(spark, bars, new_table):
     features = new_table("features", layouts.FEATURES)
     features.append(compute_features(bars.read()))
     loading.upsert_bars(downloads(spark, ("B", DAYS[2000] + 1, 11.0)), bars, RUN_TIME)
