@@ -13,10 +13,15 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adslot advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav
-    navbar navigation newsletter notice overlay pager pagination popup promo recommended related replies reply respond
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot adv alert aside copyright disclaimer discussion disqus foot ftr gdpr login
+    masthead modal navigation overlay pager pagination popup promo recommended related replies reply respond share
+    sharing side signup social subscribe toolbar topbar""".split()
+)
+
+# These mark furniture even as part of a longer word, like "cookiebar" or "topnav".
+_FURNITURE_STEMS = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|^nav(?!al|y)|nav$|newsletter|notice|sidebar"
+    r"|sponsor|widget"
 )
 
 # Words that mark the article, and class names that describe one page or its state rather than the element.
@@ -36,9 +41,9 @@ PATH_STEPS = 6
 _DECAY = 0.5
 
 # Factors on the score of an article, of a container named like one, and of the innermost with the title and a body.
-_ARTICLE_BONUS, _NAME_BONUS, _TITLE_BONUS = 4.0, 1.3, 1.5
+_ARTICLE_BONUS, _NAME_BONUS, _TITLE_BONUS = 2.0, 1.3, 1.5
 
-# Beside the title, this much may stand between a container and the ancestor that is taken for the whole article.
+# Text up to this length, such as a byline, is neither the body of an article nor a rival to it.
 _BYLINE_CHARS = 120
 
 
@@ -66,7 +71,8 @@ class _Node:
             or values.get("aria-hidden") == "true"
             or bool(_INVISIBLE.search(values.get("style", "")))
         )
-        self.is_suspect = self.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+        named_like_furniture = any(word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word) for word in words)
+        self.is_suspect = self.tag == "form" or named_like_furniture
         named_like_article = self.is_main or not words.isdisjoint(_ARTICLE_WORDS)
         self.bonus = _ARTICLE_BONUS if self.is_article else _NAME_BONUS if named_like_article else 1.0
 
@@ -100,7 +106,14 @@ class _Node:
         return bool(self.names) or self.tag in ("article", "section")
 
     def is_twin_of(self, other: "_Node") -> bool:
-        return self is other or (self.parent == other.parent and self.can_repeat and self.step == other.step)
+        alike = (self.parent, self.tag, self.names) == (other.parent, other.tag, other.names)
+        return self is other or (alike and self.can_repeat)
+
+    @property
+    def is_menu(self) -> bool:
+        """Several links with next to nothing else, be it only a heading."""
+        rest = self.chars - self.link_chars
+        return self.n_links >= 3 and rest <= min(self.link_chars / 4, _BYLINE_CHARS / 2)
 
     @property
     def step(self) -> str:
@@ -132,6 +145,9 @@ class Content:
             node.chars += node.own_chars
             if node.tag == "a":
                 node.link_chars, node.n_links = node.chars, 1
+            elif node.tag == "p" and node.link_chars < 0.9 * node.chars:
+                # Links that are woven into prose make no menu, however many they are.
+                node.link_chars = node.n_links = 0
             elif node.tag == "h1":
                 node.title_chars = node.chars
             node.holds_main |= node.is_titled_article
@@ -152,9 +168,8 @@ class Content:
             node.in_article = parent.in_article or node.is_article
             node.in_heading = parent.in_heading or node.tag in _HEADINGS
             node.in_header = parent.in_header or (node.is_header and not wraps)
-            is_menu = node.n_links >= 3 and node.link_chars >= 0.8 * node.chars and node.tag != "p"
-            is_site_header = node.is_header and parent.bonus == 1
-            suspect = node.is_suspect or (not node.in_article and (is_menu or is_site_header))
+            is_site_header = node.is_header and parent.bonus == 1 and not node.in_article
+            suspect = node.is_suspect or node.is_menu or is_site_header
             node.dropped = parent.dropped or node.is_furniture or (suspect and not wraps)
 
     def _score(self) -> None:
@@ -184,16 +199,21 @@ class Content:
         return ">".join(step.step for step in reversed(self._lineage(node, PATH_STEPS)))
 
     def _widened(self, best: _Node) -> _Node:
-        """The article around a container, or else an ancestor that adds mainly its own paragraphs or the title."""
-        for ancestor in self._lineage(best, PATH_STEPS)[1:]:
-            if ancestor is self._nodes[0] or (best.is_article and (best.holds_title or not ancestor.in_article)):
+        """The article around a container, or an ancestor that adds mainly its own paragraphs, or a title and a lead."""
+        lineage, trailing = self._lineage(best, PATH_STEPS), 0
+        for child, ancestor in zip(lineage, lineage[1:]):
+            if ancestor is self._nodes[0] or best.is_titled_article:
                 break
-            twins = sum(node.kept_chars for node in self._containers if node.is_twin_of(best))
-            added = ancestor.kept_chars - twins
-            adds_prose = ancestor is self._nodes[best.parent] and 2 * ancestor.direct_chars > added
-            adds_title = ancestor.holds_title and not best.holds_title and added <= ancestor.title_chars + _BYLINE_CHARS
-            if ancestor.is_container and (ancestor.is_article or adds_prose or adds_title):
-                best = ancestor
+            siblings = [node for node in self._nodes if node.parent == child.parent]
+            later = siblings[siblings.index(child) + 1 :]
+            trailing += sum(node.kept_chars for node in later if not node.is_twin_of(best))
+            size = sum(node.kept_chars for node in self._containers if node.is_twin_of(best))
+            added = ancestor.kept_chars - size
+            adds_prose = child is best and not best.is_article and 2 * ancestor.direct_chars > added
+            adds_lead = trailing <= _BYLINE_CHARS and added <= ancestor.title_chars + max(size, _BYLINE_CHARS)
+            adds_title = ancestor.holds_title and not best.holds_title and adds_lead
+            if ancestor.is_container and (ancestor.is_article or adds_title or (adds_prose and not best.holds_story)):
+                best, trailing = ancestor, 0
         return best
 
     def best_path(self) -> str:
@@ -211,13 +231,10 @@ class Content:
         own = self.best_path()
         is_sure = own in winners or self._best.is_titled_article
         path = own if is_sure else next((path for path in winners if path in at_path), own)
-        chosen = at_path[path]
-        if not chosen[0].can_repeat:
-            chosen = [max(chosen, key=lambda node: node.score)]
-        elif titled := [node for node in chosen if node.is_titled_article]:
-            chosen = titled
 
-        inside = set(chosen)
+        top = max(at_path[path], key=lambda node: node.rank)
+        alike = [node for node in at_path[path] if (node.names, node.rank[0]) == (top.names, top.rank[0])]
+        inside = set(alike if top.can_repeat else [top])
         for node in self._nodes:
             if self._nodes[node.parent] in inside:
                 inside.add(node)

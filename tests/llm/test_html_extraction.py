@@ -9,6 +9,9 @@ from tests.support import tuples
 
 FIRST, SECOND, NOISE = prose(1, 40), prose(2, 30), prose(3, 200)
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+LEAD = prose(1, 25)
+REST = FIRST.removeprefix(LEAD)
+LINKED = " ".join(f'<a href="/{word}">{word}</a>' for word in FIRST.split())
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in NOISE.split()[:9])
 
 LAYOUTS = {
@@ -24,8 +27,12 @@ LAYOUTS = {
     "sections": f"""<main><h1 id="on-comments">Title</h1><section><p>{FIRST}</p></section><p hidden>{NOISE}</p>
         <section><p>{SECOND}</p></section><div style="display: none">{NOISE}</div></main>""",
     "teasers": f"<article><h1>Title</h1>{BODY}</article><article><h2>More</h2>{NOISE}</article>",
-    "meaningless names": f"""<div class="x1"><p>We use cookies.</p><div class="x2"><h1>Title</h1>
-        <div class="x3">{FIRST}</div><div class="x3">{SECOND}</div></div><div class="x4">{NOISE[:150]}</div></div>""",
+    "lead and body": f"""<div class="topnav">{NOISE}</div><div class="story"><h1>Title</h1><div class="lead">{LEAD}
+        </div><div class="body">{REST} {SECOND}<ul>{LINKS}</ul></div></div><div id="cookiebar">{NOISE}</div>""",
+    "linked prose": f"<main><h1>Title</h1><article><p>{LINKED} {SECOND}</article></main>",
+    "meaningless names": f"""<div class="x11"><p>We use cookies.</p><div class="x12"><h1>Title</h1>
+        <div class="x13">{FIRST}</div><div class="x13">{SECOND}</div></div>
+        <div class="x14">{NOISE[:150]}</div></div>""",
 }
 
 
@@ -46,6 +53,7 @@ def test_only_the_article_is_left(layout):
         ('<script>x = "</p><p>no"</SCRIPT ><style>p{}</style><!-- <p>no --><P title="a>b">yes</div>', "yes"),
         ("<p>cut off <a href='/x", "cut off"),
         ("<p>a<!-- never closed <p>b", "a"),
+        (f"<div><ul>{LINKS * 40}</ul><div>{FIRST}</div></div>", FIRST),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         (f"&#{'9' * 5000};", "�"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
