@@ -38,10 +38,10 @@ _FOUND = struct(node=LONG, n_links=LONG, root=LONG)
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each vector its `point`: its code and its own values as one run of bytes, which Spark moves cheaply."""
-    turn = cache(rotation)
+    rotation_for = cache(rotation)
     for dimensions, rows in _by_dimensions(batches, _VALUES_PER_BATCH):
         vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), dimensions)
-        data = np.hstack([codes_of(vectors, turn(dimensions)).view(np.uint8), vectors.view(np.uint8)])
+        data = np.hstack([codes_of(vectors, rotation_for).view(np.uint8), vectors.view(np.uint8)])
         points = cut_bytes(data, data.shape[1] * np.arange(len(rows) + 1))
         yield rows.drop_columns("vector").append_column("point", points.cast(pa.binary()))
 

@@ -8,7 +8,7 @@ The rotated coordinates are rounded to integers, with the budget widened by the
 distances are then exact, and every task agrees on the first block that a pair is close in, which alone reports it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -18,6 +18,10 @@ from barflow.llm.tasks import ranges
 
 # The length of a code. Inner products of codes stay below 2^24, up to which 32-bit floats count exactly.
 _SCALE = 1024
+
+# A vector travels once for each block, so long vectors get wider blocks rather than more.
+_MAX_BLOCKS = 16
+_MAX_ROTATED = 512
 _LEAF_ROWS = 128
 _VISITORS_AT_ONCE = 8192
 
@@ -34,9 +38,12 @@ def rotation(dimensions: int) -> np.ndarray:
     return basis * np.sign(np.diag(triangle))
 
 
-def codes_of(vectors: np.ndarray, turn: np.ndarray) -> np.ndarray:
+def codes_of(vectors: np.ndarray, rotation_for: Callable[[int], np.ndarray] = rotation) -> np.ndarray:
+    """The rotated directions as integers. A very long vector is rotated piece by piece, which keeps distances too."""
     vectors = rescaled(vectors)
-    return np.rint(vectors @ turn * (_SCALE / np.linalg.norm(vectors, axis=1, keepdims=True))).astype(np.int16)
+    pieces = np.array_split(vectors, -(-vectors.shape[1] // _MAX_ROTATED), axis=1)
+    rotated = np.hstack([piece @ rotation_for(piece.shape[1]) for piece in pieces])
+    return np.rint(rotated * (_SCALE / np.linalg.norm(vectors, axis=1, keepdims=True))).astype(np.int16)
 
 
 def _squares(rows: np.ndarray) -> np.ndarray:
@@ -90,7 +97,7 @@ class Points:
 
 @dataclass(frozen=True)
 class Subspaces:
-    """The blocks of `width` coordinates of a space, and their shares of the distance budget."""
+    """The blocks of `width` or more coordinates of a space, and their shares of the distance budget."""
 
     dimensions: int
     width: int
@@ -98,7 +105,8 @@ class Subspaces:
 
     @property
     def blocks(self) -> list[slice]:
-        return [slice(at, min(at + self.width, self.dimensions)) for at in range(0, self.dimensions, self.width)]
+        width = max(self.width, -(-self.dimensions // _MAX_BLOCKS))
+        return [slice(at, min(at + width, self.dimensions)) for at in range(0, self.dimensions, width)]
 
     def budget(self, block: slice) -> int:
         reach = _SCALE * np.sqrt(2 - 2 * self.min_cosine) + np.sqrt(self.dimensions)
@@ -114,7 +122,7 @@ class Subspaces:
         rows, spent = np.arange(len(codes)), np.zeros(len(codes))
         cells, homes = np.zeros_like(rows), np.zeros_like(rows)
         spread = NormalDist(0, _SCALE / np.sqrt(self.dimensions))
-        for axis, values in enumerate(codes.T):
+        for axis, values in enumerate(codes.T[:halvings]):
             bins = 2 ** len(range(axis, halvings, codes.shape[1]))
             edges = np.array([-np.inf, *(round(spread.inv_cdf(cut / bins)) for cut in range(1, bins)), np.inf])
             homes = homes * bins + np.searchsorted(edges, values, "right") - 1

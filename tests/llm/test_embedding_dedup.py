@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from barflow.llm.embedding_dedup import near_duplicate_vectors
-from barflow.llm.subspaces import Subspaces, codes_of, rotation
+from barflow.llm.subspaces import Subspaces, codes_of
 from tests.llm.support import smallest_in_reach, with_clashing_columns
 from tests.support import tuples
 
@@ -35,7 +35,7 @@ def test_links_and_groups_match_brute_force(spark, dimensions, settings):
 
 def test_a_tight_threshold_visits_few_cells():
     space = Subspaces(64, 8, min_cosine=0.999)
-    codes = codes_of(np.random.default_rng(0).standard_normal((500, 64)), rotation(64))
+    codes = codes_of(np.random.default_rng(0).standard_normal((500, 64)))
     rows, _, is_home = space.cells(codes, space.blocks[0], halvings=12)
     assert is_home.sum() == 500
     assert len(rows) < 4 * 500
@@ -47,7 +47,7 @@ def test_odd_rows(spark, either_join):
     # The cosine of the first two is exactly 0.9.
     rows += [(1, [3.0, 1.0, 0.0]), (2, [3.0, 0.0, 1.0]), (2, [3.0, 0.0, 1.0]), (None, [3.0, 1.0, 0.0])]
     rows += [(3, [3.0, 1.0]), (4, [-1e300, 0.0, 1e300]), (5, [-1e-300, 0.0, 1e-300])]
-    rows += [(6, [1.0] * 700), (7, [2.0] * 700)]
+    rows += [(6, [1.0] * 20_000), (7, [2.0] * 20_000)]
     found = near_duplicate_vectors(with_clashing_columns(embeddings(spark, rows, "double")))
     expected = [(1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 6)]
     expected += [(vec_id, 0, vec_id) for vec_id in [*range(20, 32), None]]
