@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from barflow import schemas
+from barflow.functions.trading_days import TradingCalendar
 from barflow.operators.features import compute_features
 from barflow.operators.run_log import resume_points, step_health
 from barflow.plans import loading, morning
 from barflow.plans.features import refresh_features
 from barflow.queries.workspace import RUN_TIME
 from barflow.sources import layouts
+from barflow.streaming import monitors
 from barflow.streaming import bars as bar_streams
 from barflow.streaming.running import read_landing, run_stream
 from tests.support import NAN, assert_same_rows, bars_of, day, download, frame, midnight, series, tickers_of, tuples
@@ -72,6 +74,23 @@ def test_stream_batch_rewrites_only_its_tickers(spark, new_table, tmp_path):
     assert tuples(served.read(), "ticker", "n_bars") == [("A", 1), ("B", 2), ("C", 1)]
 
 
+def test_prediction_that_never_meets_its_close_is_not_written_again(spark, new_table, tmp_path):
+    names = ["SEEN_CLOSES", "OPEN_PREDICTIONS", "FORECAST_ERRORS"]
+    seen, waiting, errors = (new_table(name, getattr(monitors, name)) for name in names)
+    calendar = TradingCalendar.from_table(frame(spark, schemas.HOLIDAYS, []))
+    for on in (0, 7):
+        request = {"forecast_id": on, "ticker": "A", "as_of": day(on), "predicted": [11.0, 12.0]}
+        closes = bars_of(spark, series("A", [10.0], 8))
+        landed = {"forecasts": frame(spark, schemas.FORECASTS, [request]), "closes": closes}
+        for name, rows in landed.items():
+            rows.write.parquet(str(tmp_path / name), mode="append")
+        streams = [read_landing(spark, tmp_path / name, rows.schema) for name, rows in landed.items()]
+        run_stream(monitors.monitor_forecasts(*streams, calendar, seen, waiting, errors), tmp_path / "progress")
+    assert tuples(errors.read(), "target_date", "error") == [(day(8), 1)]
+    assert tuples(waiting.read(), "target_date") == [(day(1),), (day(2),), (day(9),)]
+    assert tuples(spark.read.parquet(waiting.writes()[-1].path), "target_date") == [(day(9),)]
+
+
 @pytest.fixture
 def outputs(new_table) -> dict:
     names = ["latest_dates", "features", "tails", "unusable_bars"]
