@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from barflow.llm.tasks import cut_bytes, flat_bytes, offsets_of, slices
 
-MAX_CACHED_CHUNKS = 600_000
+MAX_CACHED_CHUNKS = 300_000
 _MAX_CACHED_BYTES = 48
 _CHUNKS_PER_CALL = 256
 
