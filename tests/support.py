@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from concurrent.futures import Executor, Future
 from datetime import date, datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from barflow import schemas
 from barflow.queries.catalog import all_queries
-from barflow.queries.workspace import TABLES
 
 NAN, INF = math.nan, math.inf
 TOLERANCE = 1e-9
@@ -89,8 +89,8 @@ def selected_names(request, test) -> list[str]:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
