@@ -6,13 +6,12 @@ import re
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from barflow.llm import queries, queries_sql
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, run_sql, tuples
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -21,10 +20,7 @@ def table(folder: str, name: str) -> list[dict]:
 
 @pytest.mark.parametrize("name", ["line_dedup", "embedding_dedup", "minhash_dedup", "quality_rules"])
 def test_query_equals_its_sql(spark, sample_market, name):
-    with duckdb.connect() as connection:
-        for view in ("documents", "embeddings"):
-            connection.read_parquet(f"{sample_market}/{view}.parquet").create_view(view)
-        expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table().to_pylist()
+    expected = run_sql(getattr(queries_sql, name.upper()), sample_market).to_pylist()
     assert_same_rows(getattr(queries, name)(spark, sample_market), expected)
 
 
@@ -33,7 +29,7 @@ def test_toxicity_on_held_out_labels(spark, sample_market):
     rows = tuples(queries.toxicity(spark, sample_market), "doc_id", "held_out", "predicted")
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, held_out, _ in rows)
     outcomes = Counter((labels.get(doc_id), predicted) for doc_id, held_out, predicted in rows if held_out)
-    assert outcomes[1, 1] >= 0.6 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
 
