@@ -68,7 +68,8 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile, text: str = "text", into:
     def bpe_ids(texts: pa.Array) -> pa.Array:
         return encoder()(texts)
 
-    return docs.withColumn(into, bpe_ids(text_of(text)))
+    # Without this mark, Spark copies the call into every Python function that takes the ids, and encodes for each.
+    return docs.withColumn(into, bpe_ids.asNondeterministic()(text_of(text)))
 
 
 def decode(docs: DataFrame, tokenizer: TokenizerFile, ids: str = "token_ids", into: str = "decoded") -> DataFrame:

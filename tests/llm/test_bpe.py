@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from barflow.llm import bpe, tasks, vocabulary
 from barflow.llm.merge_trees import Merges
 from barflow.llm.vocabulary import TokenizerFile, library_encoder, token_bytes
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, plan_of, prose, with_clashing_columns
 from tests.support import records
 
 FRAGMENTS = [*" \n\t\r.,'!aZ09\x00\x1c\x85\xa0    　éà中😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
@@ -70,6 +70,11 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library_ids):
         assert (row["token_ids"], row["decoded"]) == (library_ids(row["text"]), row["text"] or "")
 
 
+def test_texts_are_encoded_once_however_often_the_ids_are_used(spark, tokenizer):
+    rows = bpe.decode(bpe.encode(documents(spark, [(1, "a")]), tokenizer), tokenizer)
+    assert plan_of(rows.withColumn("packed", bpe.packed_ids("token_ids"))).count("bpe_ids(") == 1
+
+
 def test_no_rows(spark, tokenizer):
     assert records(bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer)) == []
 
