@@ -1,6 +1,8 @@
 """All pages and addresses here are made up for the tests."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from barflow.llm.html_content import Content
 from barflow.llm.html_extraction import extract_main_text
@@ -64,6 +66,18 @@ def test_markup(html, text):
     assert Content(html).extract()[0] == text
 
 
+_TAGS = "article div p a h1 header nav main table td li script form".split()
+_SOUP = [f"<{end}{tag}>" for tag in _TAGS for end in ("", "/")]
+_SOUP += [*"<>&=\"' /xİ", "<!--", "-->", "&#x", " class=ad", FIRST]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(_SOUP), max_size=60).map("".join))
+def test_any_tag_soup_gives_tidy_text(html):
+    text, _ = Content(html).extract(["body>div", "body>article"])
+    assert text == " ".join(text.split())
+
+
 def test_the_host_outvotes_a_misleading_page(spark, either_join):
     def page(number: int, own: str, chatter: str) -> str:
         return f'<div class="left item-{100 + number}"><p>{own}</p></div><div class="right"><p>{chatter}</p></div>'
