@@ -98,7 +98,8 @@ def test_second_morning_continues_known_tickers_and_catches_up_on_others(spark,
     tables = {
         "bars": new_table("bars", layouts.BARS),
         "features": new_table("features", layouts.FEATURES),
-        "tails": new_table("tails", layouts.FEATURES),
+        "latest_dates": new_table("latest_dates", layouts.LATEST_DATES),
+        "tails": new_table("tails", layouts.TAILS),
         "training": new_table("training", layouts.TRAINING_FRAME),
         "unusable_bars": new_table("unusable_bars", layouts.UNUSABLE_BARS),
         "log": new_table("log", layouts.RUN_LOG),
@@ -121,7 +122,7 @@ def test_second_morning_continues_known_tickers_and_catches_up_on_others(spark,
     assert tuples(delivered, "ticker", "date") == [(ticker, day(on)) for ticker in gained for on in gained[ticker]]
     assert tuples(tables["unusable_bars"].read(), "ticker", "date") == [("FAULTY", day(30))]
     # FAULTY gained no usable bar on the first morning, and NEW had no stored bars for the increment to build on.
-    assert tuples(tables["log"].read().where("status <> 'Success'"), "ticker", "step", "status") == [
+    assert tuples(tables["log"].read().where("status NOT IN ('Started', 'Success')"), "ticker", "step", "status") == [
         ("FAULTY", "ingestion", "Empty"),
         ("NEW", "sourcing", "Failed"),
         *[("UNKNOWN", step, "Failed") for step in ("features", "ingestion", "sourcing")],
