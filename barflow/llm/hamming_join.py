@@ -26,7 +26,7 @@ CROWD = 2 * TILE_ROWS
 
 # Near copies share dozens of buckets. Sharing fewer than this is no reason to be tried ahead of the full join.
 _MIN_PIVOT_VOTES = 3
-_PAIRS_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 12_000
 
 # Tells for rows of signatures, and pairs of positions in them, which pairs are of interest.
 PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
@@ -162,17 +162,29 @@ def _meetings(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield i[meet], j[meet]
 
 
+def _first_meetings(chunks: np.ndarray, number: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(i, j, distance) of the pairs within `max_distance` that have no close chunk before that of their bucket.
+
+    `chunks` has a row per chunk. Alike signatures soon show a close chunk, and unlike ones use the distance up, so
+    going chunk by chunk leaves ever fewer pairs.
+    """
+    distance = np.zeros(len(i), np.int16)
+    for at, chunk in enumerate(chunks):
+        errors = chunk_errors(chunk.take(i), chunk.take(j))
+        distance += errors
+        stays = ((errors > 1) | (number.take(i) <= at)) & (distance <= max_distance(len(chunks)))
+        if not stays.all():
+            i, j, distance = (values.compress(stays) for values in (i, j, distance))
+    return i, j, distance
+
+
 def _join_tiles(batches: Iterator[pa.RecordBatch], wanted: PairTest, partners: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
         nodes, keys = rows["node"].to_numpy(), rows["key"].to_numpy()
-        signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
-        for i, j in _meetings(rows):
-            errors = chunk_errors(signatures[i], signatures[j])
-            distance = errors.sum(axis=1)
-            # A pair meets in many buckets, of which only those of its first close chunk report it.
-            is_first = (errors <= 1).argmax(axis=1) == chunk_number(keys[i])
-            found = np.flatnonzero(is_first & (distance <= max_distance(signatures.shape[1])))
-            if len(found) and len(found := found[wanted(rows, i[found], j[found])]):
+        chunks, number = rows["signature"].flatten().to_numpy().reshape(len(rows), -1).T.copy(), chunk_number(keys)
+        for meetings in _meetings(rows):
+            i, j, distance = _first_meetings(chunks, number, *meetings)
+            if len(i) and len(found := np.flatnonzero(wanted(rows, i, j))):
                 found = found[np.lexsort((nodes[j[found]], distance[found], i[found]))]
                 i, j = i[found], j[found]
                 named = np.arange(len(i)) - np.searchsorted(i, i) < partners

@@ -29,6 +29,7 @@ _CHUNK_BITS = SYMBOL_BITS * CHUNK_SYMBOLS
 _SHINGLES_AT_ONCE = 2048
 _PARITY_BITS_PER_SHINGLE = 4
 _MAX_PARITY_BITS = 1 << 16
+_PARITY_WORDS_AT_ONCE = 1 << 19
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -137,6 +138,9 @@ def least_difference(bitmaps: pa.ListArray, i: np.ndarray, j: np.ndarray) -> np.
     lengths = np.diff(starts)
     short, long = np.where(lengths[i] <= lengths[j], [i, j], [j, i])
     size = lengths[short]
+    if size.sum() > _PARITY_WORDS_AT_ONCE:
+        halves = zip(np.array_split(i, 2), np.array_split(j, 2))
+        return np.concatenate([least_difference(bitmaps, *half) for half in halves])
 
     def run_from(first: np.ndarray) -> np.ndarray:
         return words[ranges(first, first + size)]

@@ -44,7 +44,8 @@ def test_hamming_join_finds_every_pair_within_the_distance(spark, monkeypatch):
     assert tuples(found.distinct(), "a", "b", "key") == [(*pair, None) for pair in zip(*np.nonzero(close))]
 
 
-def test_parity_bitmaps_bound_the_difference_closely_from_below():
+def test_parity_bitmaps_bound_the_difference_closely_from_below(monkeypatch):
+    monkeypatch.setattr("barflow.llm.signatures._PARITY_WORDS_AT_ONCE", 100)
     draw = random.Random(3)
     pairs = [(prose(size, size), edited(prose(size, size + 9), 3, draw)) for size in range(40, 300, 3)]
     texts = pa.record_batch({"doc_id": range(2 * len(pairs)), "text": [text for pair in pairs for text in pair]})
