@@ -2,12 +2,13 @@
 
 The correlation of two return series is the cosine of their centred vectors. Locality-sensitive hashing puts vectors
 with a high cosine into a common bucket: a vector's hash names the random direction it lies closest to (Andoni et al.,
-"Practical and Optimal LSH for Angular Distance", 2015). Tickers that share a bucket and have similar sign sketches
-(Charikar, 2002) become candidates, and only for these is the true correlation computed.
+"Practical and Optimal LSH for Angular Distance", 2015). Buckets are large and compared by matrix products, so a few
+hash tables are enough and each series is shuffled only a few times, in half precision. The pairs that come close to
+the threshold there become candidates, and only for these is the true correlation computed.
 
-Two tickers are compared on their common dates, which may be few of all. The period is therefore cut into segments, and
-what is hashed is a window: a few segments in a row among those that some ticker traded in. Each ticker is hashed in
-every window that it covers, so new listings, delistings and halted tickers meet their partners where both have returns.
+Two tickers are compared on their common dates, and the fewer these are, the further apart their whole vectors lie.
+A new listing, a delisting or a halted ticker therefore also looks in its next closest buckets, the more the more
+days it lacks. Tickers without gaps pay nothing for that.
 """
 
 import math
@@ -17,115 +18,112 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.numbers import pearson
 from barflow.operators.correlations import return_series
 from barflow.operators.series import clipped_returns, closes_since, positive_closes
-from barflow.operators.skew import matching_pairs, salted_join
+from barflow.operators.skew import TILE, bucket_tiles, salted_join, spread
 from barflow.session import checkpoint
 
 _SEED = 7
-_TICKERS_PER_BUCKET = 8
-_MAX_DIRECTIONS = 64
-_SKETCH_WORDS = 4
-_TILE_ROWS = 2_000
+_TABLES = 10
+_TICKERS_PER_BUCKET = 1_000
+_TILE_ROWS = 8_000
+_STRIP_ROWS = 128
 
-# The shortest qualifying overlap is one segment longer than a window, so it holds one wherever it starts.
-_WINDOW_SEGMENTS = 4
+# By chance, a qualifying pair's cosine may be only this share of what the threshold and its common days suggest.
+_COSINE_SLACK = 0.95
 
-# In one window, a qualifying pair's cosine may be only this share of the threshold: by chance, or for missing days.
-_WINDOW_SLACK = 0.85
-
-# The chance that even such a pair shares no bucket in a window.
+# The chance that even such a pair meets in no table.
 _MISS_RATE = 0.05
 
+# The cosines for which the number of buckets to look in is worked out.
+_COSINES = np.linspace(0, 1, 51)
+
+# A day on which fewer than this share of the tickers have a return is no market day.
+_MARKET_SHARE = 0.1
+
+# Half precision moves a correlation by far less than this.
+_ROUNDING_MARGIN = 0.005
+
 
 @dataclass(frozen=True)
 class _Calendar:
-    """The days on which any ticker has a return, and the segment of each."""
+    """The days on which any ticker has a return, and which of them are market days."""
 
     days: np.ndarray
-    segments: np.ndarray
+    on_market: np.ndarray
 
     @classmethod
-    def of(cls, series: DataFrame, min_days: int) -> "_Calendar":
-        days = np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])
-        n_segments = max(_WINDOW_SEGMENTS, math.ceil(len(days) * (_WINDOW_SEGMENTS + 1) / min_days))
-        return cls(days, np.arange(len(days)) * min(n_segments, len(days)) // max(1, len(days)))
-
-    def covered(self, aligned: np.ndarray) -> np.ndarray:
-        """Per ticker and segment, whether it traded on half of the days. A very sparse one covers its best segments."""
-        members = self.segments[:, None] == np.unique(self.segments)
-        shares = ~np.isnan(aligned) @ (members / members.sum(axis=0))
-        enough = np.sort(shares, axis=1)[:, -_WINDOW_SEGMENTS:][:, :1]
-        return shares >= np.minimum(enough, 0.499)
+    def of(cls, series: DataFrame, n_tickers: int) -> "_Calendar":
+        counted = sorted(series.select(F.explode("days").alias("day")).groupBy("day").count().collect())
+        days, counts = np.array(counted, np.int64).reshape(-1, 2).T
+        return cls(days, counts >= _MARKET_SHARE * n_tickers)
 
     def align(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Give each ticker its returns by day, null where it has none, and its own windows."""
+        """Give each ticker its returns by day, null where it has none."""
         for batch in batches:
             aligned = np.full((len(batch), len(self.days)), np.nan)
             owner = np.repeat(np.arange(len(batch)), batch["days"].map(len))
             aligned[owner, np.searchsorted(self.days, np.concatenate(batch["days"]))] = np.concatenate(batch["returns"])
-            traded = map(np.flatnonzero, self.covered(aligned))
-            windows = [sliding_window_view(own, min(len(own), _WINDOW_SEGMENTS)).tolist() for own in traded]
-            yield batch[["ticker"]].assign(returns=list(aligned), windows=windows)
+            yield batch[["ticker"]].assign(returns=list(aligned))
+
+    def least_overlap(self, present: np.ndarray, min_days: int) -> np.ndarray:
+        """Per ticker, the lowest ratio of cosine to correlation that gaps allow with a partner of no fewer days."""
+        n_days, n_market = present.sum(axis=1, keepdims=True), self.on_market.sum()
+        lacking = (self.on_market & ~present).sum(axis=1, keepdims=True)
+        partner = np.maximum(np.arange(n_market + 1), n_days)
+        return (np.clip(partner - lacking, min_days, n_days) / np.sqrt(n_days * partner)).min(axis=1)
 
 
 @dataclass(frozen=True)
 class _Hashing:
-    """Per window, `tables` buckets, each from `depth` choices among `directions` random directions and their signs."""
+    """Each table has a bucket per random direction and sign. `probes` tells, by cosine, how many to look in."""
 
     calendar: _Calendar
-    windows: list[list[int]]
-    tables: int
-    depth: int
+    threshold: float
+    min_days: int
     directions: int
-    max_differing_bits: int
+    probes: np.ndarray
 
     @classmethod
-    def design(cls, calendar: _Calendar, aligned: DataFrame, cosine: float) -> "_Hashing":
-        """Keep buckets small however many tickers there are, with enough tables to catch pairs of this cosine."""
-        windows = sorted(window for (window,) in aligned.select(F.explode("windows")).distinct().collect())
-        cells = max(2, aligned.count() / _TICKERS_PER_BUCKET)
-        depth = math.ceil(math.log(cells, 2 * _MAX_DIRECTIONS))
-        directions = math.ceil(cells ** (1 / depth) / 2)
-
-        # The chance that two such vectors choose alike has no closed form, so it is sampled.
-        one, noise = np.random.default_rng(_SEED).standard_normal((2, 20_000, directions))
-        other = cosine * one + math.sqrt(1 - cosine**2) * noise
-        collision = np.mean(_nearest(one) == _nearest(other)) ** depth
-
-        bits, flip = 64 * _SKETCH_WORDS, math.acos(cosine) / math.pi
-        differing = math.ceil(bits * flip + 3 * math.sqrt(bits * flip * (1 - flip)))
-        return cls(calendar, windows, math.ceil(-math.log(_MISS_RATE) / collision), depth, directions, differing)
+    def design(cls, calendar: _Calendar, n_tickers: int, threshold: float, min_days: int) -> "_Hashing":
+        """Keep buckets at their size however many tickers there are."""
+        directions = max(1, math.ceil(n_tickers / _TICKERS_PER_BUCKET / 2))
+        one, noise = np.random.default_rng(_SEED).standard_normal((2, 4_000, directions))
+        own = _closeness(one)
 
-    def sign(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Give each ticker its buckets and its sketch in every window that it covers. Missing days count as average."""
-        for batch in batches:
-            aligned = np.stack(batch["returns"])
-            covered = self.calendar.covered(aligned)
-            for number, window in enumerate(self.windows):
-                if (present := covered[:, window].all(axis=1)).any():
-                    returns = aligned[present][:, np.isin(self.calendar.segments, window)]
-                    centred = np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True))
-                    yield batch.loc[present, ["ticker"]].assign(**self._hashes(centred, number))
+        # The rank of a partner's bucket among a vector's own has no closed form, so it is sampled.
+        def probes(cosine: float) -> int:
+            theirs = _closeness(cosine * one + math.sqrt(1 - cosine**2) * noise).argmax(axis=1, keepdims=True)
+            ranks = (own >= np.take_along_axis(own, theirs, axis=1)).sum(axis=1)
+            return math.ceil(np.quantile(ranks, 1 - _MISS_RATE ** (1 / _TABLES)))
 
-    def _hashes(self, centred: np.ndarray, window: int) -> dict[str, list]:
-        random, n_days = np.random.default_rng([_SEED, window]), centred.shape[1]
-        buckets = np.tile(window * self.tables + np.arange(self.tables), (len(centred), 1))
-        for bucket in buckets.T:
-            for _ in range(self.depth):
-                choice = _nearest(centred @ random.standard_normal((n_days, self.directions)))
-                bucket[:] = bucket * 2 * self.directions + choice
-        signs = centred @ random.standard_normal((n_days, 64 * _SKETCH_WORDS)) > 0
-        return {"buckets": list(buckets), "sketch": list(np.packbits(signs, axis=1).view(np.int64))}
+        return cls(calendar, threshold, min_days, directions, np.array([probes(cosine) for cosine in _COSINES]))
 
-
-def _nearest(projections: np.ndarray) -> np.ndarray:
-    return np.hstack([projections, -projections]).argmax(axis=1)
+    def sign(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Give each ticker its vector and, per table, its buckets from the closest. Missing days count as average."""
+        for batch in batches:
+            vectors = np.stack(batch["returns"])
+            vectors -= np.nanmean(vectors, axis=1, keepdims=True)
+            vectors /= np.nanstd(vectors, axis=1, keepdims=True)
+            cosines = _COSINE_SLACK * self.threshold * self.calendar.least_overlap(~np.isnan(vectors), self.min_days)
+            probes = self.probes[np.searchsorted(_COSINES[1:], cosines)]
+            filled, buckets = np.nan_to_num(vectors), [[] for _ in probes]
+            for table in range(_TABLES):
+                directions = np.random.default_rng([_SEED, table]).standard_normal((filled.shape[1], self.directions))
+                ranked = np.argsort(-_closeness(filled @ directions), axis=1) * _TABLES + table
+                for own, order, count in zip(buckets, ranked, probes):
+                    own.append(order[:count].tolist())
+            # Measured from their median, ordinary returns keep their digits beside a far larger one.
+            halves = (vectors - np.nanmedian(vectors, axis=1, keepdims=True)).astype(np.float16)
+            yield batch[["ticker"]].assign(vector=[own.tobytes() for own in halves], buckets=buckets)
+
+
+def _closeness(projections: np.ndarray) -> np.ndarray:
+    return np.hstack([projections, -projections])
 
 
 def correlated_pairs(bars: DataFrame, since: date, threshold: float = 0.8, min_days: int = 60) -> DataFrame:
@@ -135,25 +133,48 @@ def correlated_pairs(bars: DataFrame, since: date, threshold: float = 0.8, min_d
     """
     series = return_series(clipped_returns(closes_since(positive_closes(bars), since)), min_days)
     series = checkpoint(series.where(F.array_min("returns") < F.array_max("returns")))
-    calendar = _Calendar.of(series, min_days)
-    aligned = checkpoint(
-        series.mapInPandas(calendar.align, "ticker string, returns array<double>, windows array<array<int>>")
-    )
-    hashing = _Hashing.design(calendar, aligned, threshold * _WINDOW_SLACK)
-    aligned = aligned.drop("windows")
-    signed = checkpoint(aligned.mapInPandas(hashing.sign, "ticker string, buckets array<long>, sketch array<long>"))
+    n_tickers = series.count()
+    calendar = _Calendar.of(series, n_tickers)
+    aligned = checkpoint(series.mapInPandas(calendar.align, "ticker string, returns array<double>"))
+    hashing = _Hashing.design(calendar, n_tickers, threshold, min_days)
+    signed = checkpoint(aligned.mapInPandas(hashing.sign, "ticker string, vector binary, buckets array<array<int>>"))
     return _true_correlations(_candidates(signed, hashing), aligned).where(
         (F.col("n_days") >= min_days) & (F.col("correlation") >= threshold)
     )
 
 
 def _candidates(signed: DataFrame, hashing: _Hashing) -> DataFrame:
-    differing = sum(
-        F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word])) for word in range(_SKETCH_WORDS)
+    """A ticker is a member of its closest bucket in each table, and meets the members of all that it looks in."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        return _close_pairs(tile, hashing.threshold - _ROUNDING_MARGIN, hashing.min_days)
+
+    visits = signed.withColumn("buckets", F.explode("buckets")).select(
+        "ticker", "vector", F.posexplode("buckets").alias("rank", "bucket")
     )
-    bucketed = signed.select("ticker", "sketch", F.explode("buckets").alias("bucket"))
-    pairs = matching_pairs(bucketed, "bucket", "ticker", differing <= hashing.max_differing_bits, _TILE_ROWS)
-    return checkpoint(pairs.select("a.ticker", "b.ticker").toDF("ticker_a", "ticker_b").distinct())
+    tiles = bucket_tiles(visits, "bucket", "ticker", F.col("rank") == 0, _TILE_ROWS).drop("rank")
+    pairs = spread(tiles, "bucket", *TILE).groupBy("bucket", *TILE).applyInPandas(compare, "a string, b string")
+    return checkpoint(pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("ticker_a", "ticker_b").distinct())
+
+
+def _close_pairs(tile: pd.DataFrame, threshold: float, min_days: int) -> pd.DataFrame:
+    """The tile's seekers and members that correlate by `threshold` on their common days."""
+    vectors = np.frombuffer(b"".join(tile["vector"]), np.float16).reshape(len(tile), -1).astype(np.float32)
+    values = np.nan_to_num(vectors)
+    powers = np.stack([~np.isnan(vectors), values, np.square(values)])
+    tickers, seekers, members = tile["ticker"].to_numpy(), np.flatnonzero(tile.seeker), np.flatnonzero(tile.member)
+    has_b, b, b_squared = np.ascontiguousarray(powers[:, members].transpose(0, 2, 1))
+    found = [np.empty((0, 2), int)]
+    for start in range(0, len(seekers), _STRIP_ROWS):
+        strip = seekers[start : start + _STRIP_ROWS]
+        has_a, a, a_squared = powers[:, strip]
+        count, sum_a, sum_b = has_a @ has_b, a @ has_b, has_a @ b
+        spreads = (count * (a_squared @ has_b) - sum_a**2) * (count * (has_a @ b_squared) - sum_b**2)
+        close = count * (a @ b) - sum_a * sum_b > threshold * np.sqrt(np.abs(spreads))
+        line, column = np.unravel_index(np.flatnonzero(close & (count >= min_days)), close.shape)
+        found.append(np.column_stack([strip[line], members[column]]))
+    pairs = np.concatenate(found)
+    return pd.DataFrame(tickers[pairs[pairs[:, 0] != pairs[:, 1]]], columns=["a", "b"])
 
 
 def _true_correlations(pairs: DataFrame, aligned: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_PART = 500_000
 
+# The columns by which `bucket_tiles` tells the tiles of a bucket apart.
+TILE = ("_line", "_column")
+
 # Values that differ only in this many low bits share a bucket, which so has about a million distinct ones at most.
 _BUCKET_BITS = 20
 
@@ -100,6 +103,22 @@ def matching_pairs(rows: DataFrame, bucket: str, identity: str, matches: Column,
     return left.join(right, [*same_tile, F.col("a")[identity] < F.col("b")[identity], matches]).select("a", "b")
 
 
+def bucket_tiles(rows: DataFrame, bucket: str, identity: str, is_member: Column, rows_per_part: int) -> DataFrame:
+    """Deal each bucket into tiles, in exactly one of which each row, as `seeker`, meets each `member` of the bucket.
+
+    A tile has about `rows_per_part` of either kind at most. Only the rows of crowded buckets are repeated.
+    """
+    tiled = rows
+    for side, role, takes_role in zip(TILE, ("seeker", "member"), (F.lit(True), is_member)):
+        tiled = (
+            tiled.join(_hot_keys(rows.where(takes_role), [bucket], rows_per_part), bucket, "left")
+            .withColumn(side, _every_part())
+            .withColumn(role, takes_role & (F.col(side) == _own_part(identity)))
+            .drop("_parts")
+        )
+    return tiled.where("seeker OR member")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """(keys, median) of the non-null integers in `value`, for groups of any size.
 

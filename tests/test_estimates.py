@@ -115,3 +115,39 @@ def test_new_listings_delistings_and_halts_find_their_partners_among_few_candida
         hits = [(f"T{a:03}", f"T{b:03}") in found for a, b in exact if a % 3 == kind]
         assert len(hits) > 10 and np.mean(hits) >= 0.9
     assert compared[0].count() < 0.05 * len(returns) ** 2 / 2
+
+
+def gappy_pairs(spark, n_pairs: int):
+    """Bars of pairs that only just qualify, every fourth with a long gap, and the true pairs with and without one."""
+    random, n_days = np.random.default_rng(5), 125
+    returns = np.repeat(random.standard_normal((n_pairs, n_days)), 2, axis=0)
+    returns = 0.01 * (np.sqrt(0.82) * returns + np.sqrt(0.18) * random.standard_normal(returns.shape))
+    for own in returns[::8]:
+        missing = random.integers(10, 66)
+        own[random.integers(0, n_days - missing + 1) :][:missing] = np.nan
+    closes = np.nancumprod(1 + np.pad(returns, [(0, 0), (1, 0)]), axis=1)
+    closes[:, 1:][np.isnan(returns)] = np.nan
+    bars = bars_of(spark, *[series(f"T{number:04}", own.tolist()) for number, own in enumerate(closes)])
+    exact = np.argwhere(np.triu(pd.DataFrame(returns.T).corr(min_periods=60) >= 0.8, 1))
+    return bars, [{(f"T{a:04}", f"T{b:04}") for a, b in exact if (a % 8 == 0) == gap} for gap in (True, False)]
+
+
+def test_halts_of_some_tickers_do_not_multiply_the_shuffled_copies_of_all(spark, monkeypatch):
+    hashed, find = [], similar_tickers._candidates
+    monkeypatch.setattr(similar_tickers, "_candidates", lambda *both: hashed.append(both[0]) or find(*both))
+    correlated_pairs(gappy_pairs(spark, 100)[0], day(0))
+    assert sum(len(np.hstack(buckets)) for (buckets,) in tuples(hashed[0], "buckets")) <= 20 * 200
+
+
+def test_pairs_are_found_across_many_buckets_and_their_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similar_tickers, "_TICKERS_PER_BUCKET", 10)
+    monkeypatch.setattr(similar_tickers, "_TILE_ROWS", 12)
+    bars, kinds = gappy_pairs(spark, 500)
+    found = tuples(correlated_pairs(bars, day(0)), "ticker_a", "ticker_b")
+    assert len(set(found)) == len(found) and set(found) <= set.union(*kinds)
+    for exact in kinds:
+        assert len(exact) > 50 and len(exact & set(found)) >= 0.9 * len(exact)
+
+
+def test_no_pairs_without_enough_returns(spark):
+    assert correlated_pairs(bars_of(spark, series("SHORT", [1.0, 2.0, 1.5])), day(0)).count() == 0
