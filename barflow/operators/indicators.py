@@ -11,6 +11,7 @@ from barflow.functions.numbers import finite_or_null
 from barflow.operators.ema import decay_of, decayed_sums, with_emas
 from barflow.operators.features import EMA_SPANS, macd, with_bands, with_features, with_macd
 from barflow.operators.series import DAILY, finite_closes, with_returns
+from barflow.operators.skew import in_bounded_tasks
 from barflow.schemas import BAR_KEY, FEATURE_INPUT, FEATURES
 
 # The customary lengths of the simple averages.
@@ -46,6 +47,7 @@ def with_simple_averages(rows: DataFrame, lengths: Sequence[int] = SMA_LENGTHS)
 
 def exponential_averages(bars: DataFrame, spans: Mapping[str, Sequence[int]]) -> DataFrame:
     """`ema_<column>_<span>` for each column and its spans, on every bar. Each skips its own non-finite values."""
+    bars = in_bounded_tasks(bars, DAILY)
     rows, names = bars.withColumns({column: finite_or_null(F.col(column).cast("double")) for column in spans}), []
     for column, lengths in spans.items():
         wanted = {f"ema_{column}_{span}": span for span in lengths}

@@ -1,5 +1,6 @@
-"""Joins and an exact median that hold up at any size, and when one key has a large share of all rows."""
+"""Partitioning, joins and an exact median that hold up at any size, and when one key has a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from barflow.session import checkpoint
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_PART = 500_000
+ROWS_PER_WINDOW_TASK = 200_000
 
 # The columns by which `bucket_tiles` tells the tiles of a bucket apart.
 TILE = ("_line", "_column")
@@ -34,6 +36,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def in_bounded_tasks(rows: DataFrame, series: Series, row_count: int | None = None) -> DataFrame:
+    """Partition rows for the windows over `series`, into more tasks rather than larger ones as they grow.
+
+    Windows of different orders each sort all rows of their task, and the sorts hold their memory side by side. Spark
+    sizes tasks by compressed bytes and knows nothing of that. The windows reuse this shuffle. `row_count` may be
+    generous; without it the rows are counted, which plain Parquet answers without a scan.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = (rows.count() if row_count is None else row_count) / ROWS_PER_WINDOW_TASK
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows
+    return rows.repartition(cores * math.ceil(tasks / cores), *series.keys)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small in bytes but heavy in work. The explicit count stops Spark from merging them."""
     spark = rows.sparkSession

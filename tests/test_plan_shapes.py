@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from barflow.operators import skew
 from barflow.operators.features import compute_features, continued_features, missing_features
 from barflow.operators.indicators import all_indicators
 from barflow.operators.training_data import close_windows
 from barflow.queries.workspace import Workspace
 from barflow.schemas import FEATURES
-from tests.support import QUERIES
+from tests.support import QUERIES, assert_same_rows, records
 
 
 @pytest.fixture
@@ -72,3 +73,16 @@ def test_latest_bars_are_picked_before_the_shuffle(spark, awkward, plan_of, name
 def test_date_range_reaches_the_scan(spark, awkward, plan_of):
     plan = plan_of(QUERIES["listed_range_scan"](spark, awkward))
     assert "GreaterThanOrEqual(ts,2023-07-05T00:00), LessThan(ts,2024-04-02T00:00)" in plan
+
+
+def window_tasks(plan: str) -> list[int]:
+    return [int(count) for count in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_more_bars_make_more_averaging_tasks_rather_than_larger_ones(spark, awkward, plan_of, monkeypatch):
+    expected = records(QUERIES["ema_any_span"](spark, awkward))
+    monkeypatch.setattr(skew, "ROWS_PER_WINDOW_TASK", Workspace(spark, awkward).bars.count() // 20)
+    averages = QUERIES["ema_any_span"](spark, awkward)
+    plan = plan_of(averages)
+    assert shuffles(plan) == ["ticker"] and window_tasks(plan)[0] >= 20
+    assert_same_rows(averages, expected)
