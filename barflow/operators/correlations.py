@@ -11,7 +11,7 @@ from barflow.functions.numbers import pearson, relative_change
 from barflow.operators.downloads import only_listed
 from barflow.operators.features import with_features
 from barflow.operators.series import DAILY, Series, positive_closes, with_returns
-from barflow.operators.skew import salted_join, spread
+from barflow.operators.skew import in_bounded_tasks, salted_join, spread
 
 # Fewer observations than this give no correlation.
 MIN_OBSERVATIONS = 20
@@ -25,6 +25,7 @@ _CONSTANT_SHARE = 1e-13
 
 def feature_correlations(bars: DataFrame) -> DataFrame:
     """Per ticker, each feature's correlation with the next bar's return."""
+    bars = in_bounded_tasks(bars, DAILY)
     rows = positive_closes(bars).withColumn("target", relative_change(DAILY.following("close"), "close"))
     features = one_row_each({name: F.col(name).cast("double") for name in schemas.INDICATORS.names}, "feature")
     return (

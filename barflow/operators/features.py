@@ -9,6 +9,7 @@ from barflow import schemas
 from barflow.functions.times import local_time
 from barflow.operators.ema import resume_emas, with_emas
 from barflow.operators.series import DAILY, Series, finite_closes
+from barflow.operators.skew import in_bounded_tasks
 from barflow.schemas import BAR_KEY
 
 # The customary settings: spans of the averages, bars under the bands, and the bands' width in deviations.
@@ -49,8 +50,9 @@ def with_features(rows: DataFrame, series: Series = DAILY) -> DataFrame:
     return with_macd(with_volume_change(with_bands(rows, series), series), series)
 
 
-def compute_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """One feature row per bar with a finite close."""
+def compute_features(bars: DataFrame, series: Series = DAILY, row_count: int | None = None) -> DataFrame:
+    """One feature row per bar with a finite close. A generous `row_count` saves counting the bars."""
+    bars = in_bounded_tasks(bars, series, row_count)
     inputs = [*series.keys, *series.order, "close", "volume"]
     return with_features(finite_closes(bars).select(inputs), series).select(*inputs, *schemas.INDICATORS.names)
 
@@ -62,10 +64,9 @@ def missing_features(bars: DataFrame, stored: DataFrame) -> DataFrame:
     shuffled for an anti-join, and tickers that lack nothing drop out before any feature is computed.
     """
     keys = stored.select(*BAR_KEY, F.lit(True).alias("_stored"))
+    rows = finite_closes(bars).select(schemas.FEATURE_INPUT.names).unionByName(keys, allowMissingColumns=True)
     marked = (
-        finite_closes(bars)
-        .select(schemas.FEATURE_INPUT.names)
-        .unionByName(keys, allowMissingColumns=True)
+        in_bounded_tasks(rows, DAILY, bars.count())
         .withColumn("_missing", F.max("_stored").over(DAILY.ordered.rangeBetween(0, 0)).isNull())
         .where(F.col("_stored").isNull())
     )
@@ -109,7 +110,7 @@ def changed_since(bars: DataFrame, last_run: datetime) -> DataFrame:
 
 def stale_features(bars: DataFrame, last_run: datetime, tolerance: float = 1e-6) -> DataFrame:
     """Feature rows stored at `last_run` whose averages have since been made wrong by bars that came late."""
-    was_stored = F.col("_was_stored")
+    bars, was_stored = in_bounded_tasks(bars, DAILY), F.col("_was_stored")
     rows = finite_closes(bars).select(*BAR_KEY, "close", created_before(last_run).alias("_was_stored"))
     first_late = F.min(F.when(~was_stored, F.col("date"))).over(DAILY.whole)
     last_stored = F.max(F.when(was_stored, F.col("date"))).over(DAILY.whole)

@@ -22,7 +22,7 @@ _BLOCK = 10
 
 def all_indicators(bars: DataFrame) -> DataFrame:
     """The feature table's columns, the simple averages, RSI, return and volatility, all from one shuffle."""
-    rows = finite_closes(bars).select(FEATURE_INPUT.names)
+    rows = finite_closes(in_bounded_tasks(bars, DAILY)).select(FEATURE_INPUT.names)
     rows = with_relative_strength(with_features(with_volatility(with_simple_averages(rows))))
     return rows.select(*FEATURES.names, *[name for name in rows.columns if name not in FEATURES.names])
 
@@ -119,7 +119,7 @@ def crossing_signals(bars: DataFrame, margin: float = 1e-6) -> DataFrame:
     }
     entered = [F.when(~F.col(name).eqNullSafe(DAILY.previous(name)), F.col(name)) for name in states]
     return (
-        with_macd(with_bands(finite_closes(bars)))
+        with_macd(with_bands(finite_closes(in_bounded_tasks(bars, DAILY))))
         .withColumns(states)
         .withColumn("_entered", F.array(*entered))
         .select(*BAR_KEY, F.explode("_entered").alias("signal"), "close")

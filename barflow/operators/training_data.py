@@ -9,6 +9,7 @@ from barflow.functions.labels import first_label
 from barflow.operators.downloads import only_listed
 from barflow.operators.features import with_bands, with_macd
 from barflow.operators.series import DAILY, finite_closes, in_date_order
+from barflow.operators.skew import in_bounded_tasks
 from barflow.schemas import BAR_KEY, BAR_VALUES
 
 # Models look at this many bars and predict this many.
@@ -113,9 +114,10 @@ def indicator_windows(bars: DataFrame, split_date: date) -> dict[str, DataFrame]
     Windows whose targets straddle `split_date` are in neither, so that no close is a target on both sides.
     """
     inputs = {"closes": "close", "ema_10": "EMA_10", "macd": "MACD", "sma_20": "SMA_20"}
+    row_count = bars.count()
 
     def with_inputs(seen: DataFrame) -> DataFrame:
-        return with_macd(with_bands(finite_closes(seen)))
+        return with_macd(with_bands(finite_closes(in_bounded_tasks(seen, DAILY, row_count))))
 
     splits = {
         "train": windows(with_inputs(bars.where(F.col("date") < split_date)), **inputs),

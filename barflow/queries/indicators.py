@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import indicators, trades
 from barflow.operators.features import compute_features
-from barflow.operators.series import HOURLY, finite_closes
+from barflow.operators.series import DAILY, HOURLY, finite_closes
+from barflow.operators.skew import in_bounded_tasks
 from barflow.plans.features import publish_indicators
 from barflow.plans.files import load_trades
 from barflow.queries.workspace import Workspace
@@ -12,7 +13,7 @@ from barflow.schemas import BAR_KEY
 
 
 def _closes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return finite_closes(Workspace(spark, sf_dir).bars).select(*BAR_KEY, "close")
+    return finite_closes(in_bounded_tasks(Workspace(spark, sf_dir).bars, DAILY)).select(*BAR_KEY, "close")
 
 
 def indicator_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def ticks_to_daily_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hourly_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table's columns, computed on hourly bars made from the trades."""
     ticks = Workspace(spark, sf_dir).read("trade_ticks")
-    return compute_features(trades.hourly_bars(trades.usable_trades(ticks)), HOURLY)
+    return compute_features(trades.hourly_bars(trades.usable_trades(ticks)), HOURLY, ticks.count())
 
 
 def tick_ema_macd(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from barflow.operators import skew
+from barflow.operators.correlations import feature_correlations
 from barflow.operators.features import compute_features, continued_features, missing_features
-from barflow.operators.indicators import all_indicators
+from barflow.operators.indicators import all_indicators, crossing_signals
 from barflow.operators.training_data import close_windows
 from barflow.queries.workspace import Workspace
 from barflow.schemas import FEATURES
@@ -86,3 +87,13 @@ def test_more_bars_make_more_averaging_tasks_rather_than_larger_ones(spark, awkw
     plan = plan_of(averages)
     assert shuffles(plan) == ["ticker"] and window_tasks(plan)[0] >= 20
     assert_same_rows(averages, expected)
+
+
+@pytest.mark.parametrize("operator", [all_indicators, compute_features, crossing_signals, feature_correlations])
+def test_indicators_of_many_bars_take_one_narrow_shuffle_to_many_tasks(spark, awkward, plan_of, monkeypatch, operator):
+    bars = Workspace(spark, awkward).bars
+    monkeypatch.setattr(skew, "ROWS_PER_WINDOW_TASK", bars.count() // 100)
+    plan = plan_of(operator(bars))
+    assert shuffles(plan) == ["ticker"] and window_tasks(plan)[0] >= 100
+    assert re.search(r"ReadSchema: struct<ticker:string,date:date,close:double(,volume:bigint)?>", plan)
+    assert re.search(r"PushedFilters: .*IsNotNull\(close\)", plan)
