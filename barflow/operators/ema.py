@@ -97,8 +97,7 @@ def with_emas_across(segments: Segments, column: str, spans: Mapping[str, float]
 
     Every segment is averaged on its own and then corrected by the true average at the cut before it.
     """
-    each = segments.each
-    rows = without_copies(segments.rows, each)
+    each, rows = segments.each, segments.distinct
     if not segments.any_cut:
         return with_emas(rows, each, column, spans)
     rows = rows.withColumns({"_steps": each.position(), "_start": F.first(column).over(each.so_far)})

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.series import Series
+from barflow.operators.skew import in_bounded_tasks
 from barflow.session import checkpoint
 
 SEGMENT = "_segment"
@@ -40,6 +41,7 @@ class Segments:
 
     rows: DataFrame
     series: Series
+    row_count: int
     any_cut: bool
 
     @property
@@ -57,6 +59,13 @@ class Segments:
         """The rows of the segments that end in a cut. Short series have none."""
         return self.rows.where(_FOLLOWED)
 
+    @property
+    def distinct(self) -> DataFrame:
+        """The rows without their copies, partitioned for further windows over `each`."""
+        # Without cuts the segment is a constant. Spark drops that from the windows' keys, and would shuffle again.
+        dealt_by = self.each if self.any_cut else self.series
+        return without_copies(in_bounded_tasks(self.rows, dealt_by, self.row_count), self.each)
+
 
 def split_series(rows: DataFrame, series: Series, row_count: int, segment_rows: int | None = None) -> Segments:
     """Cut the long series among `rows`. Keys and order must not be null, and rows equal in both must be copies.
@@ -77,9 +86,10 @@ def split_series(rows: DataFrame, series: Series, row_count: int, segment_rows:
         if (draws or 0) > _MAX_DRAWS:
             rows = rows.distinct()
     if not total:
-        return Segments(rows.withColumns({SEGMENT: F.lit(0), _FOLLOWED: F.lit(False)}), series, any_cut=False)
+        whole = rows.withColumns({SEGMENT: F.lit(0), _FOLLOWED: F.lit(False)})
+        return Segments(whole, series, row_count, any_cut=False)
     cuts = F.broadcast(cuts.where(F.col("_n_cuts") > 0).select(*series.keys, "_cuts", "_tails"))
-    return Segments(_number_segments(rows, series, cuts, longest), series, any_cut=True)
+    return Segments(_number_segments(rows, series, cuts, longest), series, row_count, any_cut=True)
 
 
 def _cut_points(rows: DataFrame, series: Series, segment_rows: int) -> DataFrame:
@@ -137,7 +147,7 @@ def with_lookback(segments: Segments, lookback: int, compute: Callable[[DataFram
         raise ValueError(f"a segment is only sure to lend {_SAMPLES_PER_TAIL} rows, not {lookback}")
     ahead = F.explode(F.when(F.col(_IN_TAIL), F.lit([0, 1])).otherwise(F.lit([0]))) if segments.any_cut else F.lit(0)
     rows = segments.rows.withColumn("_ahead", ahead).withColumn(SEGMENT, F.col(SEGMENT) + F.col("_ahead"))
-    computed = compute(without_copies(rows, segments.each), segments.each)
+    computed = compute(replace(segments, rows=rows).distinct, segments.each)
     return replace(segments, rows=computed.where(F.col("_ahead") == 0).drop("_ahead"))
 
 

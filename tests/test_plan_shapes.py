@@ -8,6 +8,7 @@ from barflow.operators import skew
 from barflow.operators.correlations import feature_correlations
 from barflow.operators.features import compute_features, continued_features, missing_features
 from barflow.operators.indicators import all_indicators, crossing_signals
+from barflow.operators.trades import trade_bands, trade_macd
 from barflow.operators.training_data import close_windows
 from barflow.queries.workspace import Workspace
 from barflow.schemas import FEATURES
@@ -97,3 +98,14 @@ def test_indicators_of_many_bars_take_one_narrow_shuffle_to_many_tasks(spark, aw
     assert shuffles(plan) == ["ticker"] and window_tasks(plan)[0] >= 100
     assert re.search(r"ReadSchema: struct<ticker:string,date:date,close:double(,volume:bigint)?>", plan)
     assert re.search(r"PushedFilters: .*IsNotNull\(close\)", plan)
+
+
+@pytest.mark.parametrize("operator", [trade_macd, trade_bands])
+@pytest.mark.parametrize("segment_rows", [700, 10**9])
+def test_more_trades_make_more_tasks_rather_than_larger_ones(spark, awkward, monkeypatch, operator, segment_rows):
+    ticks = Workspace(spark, awkward).read("trade_ticks")
+    expected = records(operator(ticks, segment_rows))
+    monkeypatch.setattr(skew, "ROWS_PER_WINDOW_TASK", ticks.count() // 20)
+    rows = records(operator(ticks, segment_rows).selectExpr("*", "spark_partition_id() AS task"))
+    assert max([row.pop("task") for row in rows]) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(rows, expected)
