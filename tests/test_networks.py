@@ -1,5 +1,6 @@
 """Training, tuning, releasing and running the convolutional and recurrent forecasters."""
 
+import tracemalloc
 from datetime import timedelta
 
 import numpy as np
@@ -37,6 +38,27 @@ def test_gradient_agrees_with_finite_differences(family):
     assert Network(family, 3, weights).gradient(returns, targets) == pytest.approx(slopes, abs=1e-6)
 
 
+def bytes_allocated(action) -> int:
+    """The most new memory that a second call of `action` holds at once."""
+    action()
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_recurrent_steps_reuse_their_arrays_and_keep_nothing_of_earlier_batches():
+    random = np.random.default_rng(0)
+    network = Network("lstm", 16, random.standard_normal(len(Network("lstm", 16).weights), np.float32))
+    returns, targets = random.standard_normal((2, 64, 59), np.float32), random.standard_normal((64, 5), np.float32)
+    gates_of_all_steps = 12 * 4 * 16 * 64 * returns.itemsize
+    assert bytes_allocated(lambda: network.gradient(returns[0], targets)) < gates_of_all_steps
+    fresh = Network("lstm", 16, network.weights)
+    assert np.array_equal(network.gradient(returns[1], targets), fresh.gradient(returns[1], targets))
+
+
 @pytest.fixture(scope="module")
 def trained(spark) -> dict[tuple[str, str], dict]:
     """Networks with the default settings and one seed. `ALTERED` differs from `WAVE` only in held-out closes."""
