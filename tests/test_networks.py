@@ -9,7 +9,7 @@ import pytest
 from barflow import schemas
 from barflow.models import tuning
 from barflow.models.layers import FAMILIES, Network
-from barflow.models.networks import DEFAULT_PARAMS, LOSS_METRIC, train_networks
+from barflow.models.networks import DEFAULT_PARAMS, LOSS_METRIC, _Adam, train_networks
 from barflow.plans.deployment import release_networks
 from barflow.plans.serving import forecast_with_networks
 from barflow.plans.training import tune_networks
@@ -59,6 +59,17 @@ def test_recurrent_steps_reuse_their_arrays_and_keep_nothing_of_earlier_batches(
     assert np.array_equal(network.gradient(returns[1], targets), fresh.gradient(returns[1], targets))
 
 
+def test_optimiser_follows_adam_without_copying_the_weights():
+    gradients = np.random.default_rng(0).standard_normal((5, 10_000), np.float32)
+    adam, expected, mean, square = _Adam(np.zeros(10_000, np.float32), 0.01), 0, 0, 0
+    for step, gradient in enumerate(gradients, 1):
+        adam.step(gradient)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        expected -= 0.01 * (mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8))
+    assert np.array_equal(adam.weights, expected)
+    assert bytes_allocated(lambda: adam.step(gradients[0])) < adam.weights.nbytes
+
+
 @pytest.fixture(scope="module")
 def trained(spark) -> dict[tuple[str, str], dict]:
     """Networks with the default settings and one seed. `ALTERED` differs from `WAVE` only in held-out closes."""
