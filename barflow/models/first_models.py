@@ -21,6 +21,7 @@ from barflow.operators.skew import spread
 from barflow.operators.training_data import HORIZON, INPUT_DAYS
 
 _JOB = "setup"
+_CLOSES_PER_TASK = 20_000
 
 
 def window_counts(bars: DataFrame, split_date: date) -> DataFrame:
@@ -67,7 +68,8 @@ def first_networks(bars: DataFrame, split_date: date, run_time: datetime) -> Dat
     """Rows of `NETWORKS`, one of each family, for tickers that all have windows on both sides of the split."""
     closes = positive_closes(bars).select(*schemas.BAR_KEY, "close", (F.col("date") < split_date).alias("before"))
     columns = {column.name: column.dataType for column in schemas.NETWORKS if column.name not in MODEL_KEY}
-    fitted = fit_per_ticker(spread(closes, "ticker"), _fit_networks, **columns)
+    dealt = spread(closes, "ticker", min_tasks=closes.count() / _CLOSES_PER_TASK)
+    fitted = fit_per_ticker(dealt, _fit_networks, **columns)
     return fitted.withColumn("model_id", version_id(F.col("family"), run_time, _JOB))
 
 

@@ -51,11 +51,14 @@ def in_bounded_tasks(rows: DataFrame, series: Series, row_count: int | None = No
     return rows.repartition(cores * math.ceil(tasks / cores), *series.keys)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are small in bytes but heavy in work. The explicit count stops Spark from merging them."""
+def spread(rows: DataFrame, *keys: str, min_tasks: float = 0) -> DataFrame:
+    """Partition rows that are small in bytes but heavy in work. The explicit count stops Spark from merging them.
+
+    A caller that knows the amount of work asks for `min_tasks`, so that tasks do not get longer as it grows.
+    """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, math.ceil(min_tasks)), *keys)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int, size: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from barflow import schemas
-from barflow.models import tuning
+from barflow.models import first_models, tuning
 from barflow.models.layers import FAMILIES, Network
 from barflow.models.networks import DEFAULT_PARAMS, LOSS_METRIC, _Adam, train_networks
 from barflow.plans.deployment import release_networks
@@ -103,6 +103,12 @@ def test_short_histories_get_as_much_of_a_network_as_they_allow(trained, family)
     assert sizes == {"SHORT60": (0, 0), "SHORT65": (1, 0), "SHORT83": (12, 0), "SHORT84": (7, 3)}
 
 
+def test_first_networks_of_more_closes_train_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(first_models, "_CLOSES_PER_TASK", 2)
+    bars = bars_of(spark, *[series(ticker, wave(0, 100)) for ticker in "ABCDEF"])
+    assert first_models.first_networks(bars, day(80), RUN_TIME).rdd.getNumPartitions() >= 300
+
+
 def test_forecasters_cover_the_market_and_keep_up_with_no_change(pool, spark, market):
     lengths = "SELECT ticker, count(*) FILTER (isfinite(close) AND close > 0) AS n FROM stored_bars GROUP BY ticker"
     counted = run_sql(lengths, market).to_pylist()
