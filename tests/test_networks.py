@@ -109,6 +109,12 @@ def test_first_networks_of_more_closes_train_in_more_tasks(spark, monkeypatch):
     assert first_models.first_networks(bars, day(80), RUN_TIME).rdd.getNumPartitions() >= 300
 
 
+def test_more_requests_train_in_more_tasks(spark):
+    requests = [{"model_id": number, "ticker": "WAVE", "family": "cnn"} for number in range(30_000)]
+    bars = bars_of(spark, series("WAVE", wave(0, 70)))
+    assert train_networks(frame(spark, schemas.NETWORK_REQUESTS, requests), bars).rdd.getNumPartitions() >= 300
+
+
 def test_forecasters_cover_the_market_and_keep_up_with_no_change(pool, spark, market):
     lengths = "SELECT ticker, count(*) FILTER (isfinite(close) AND close > 0) AS n FROM stored_bars GROUP BY ticker"
     counted = run_sql(lengths, market).to_pylist()
